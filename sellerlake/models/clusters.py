@@ -44,14 +44,13 @@ def buyer_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
     recency = F.datediff(F.lit(today), "last_date").cast("long").alias("recency_days")
     buyers = totals.dropna(subset="buyer").select("channel", "buyer", recency, "orders", "amount")
     if buyers.isEmpty():
-        return buyers.withColumn("segment", F.lit(0).cast("long"))
+        return _with_cluster(buyers, None, "segment")
 
     logs = (F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "orders", "amount"))
     points = buyers.withColumns({"logs": array_to_vector(F.array(*logs)), "weight": F.lit(1)})
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(points)
     scaled = scaler.transform(points)
-    segment = F.col("prediction").cast("long").alias("segment")
-    return best_k_means(scaled, SEGMENTS).transform(scaled).select(*buyers.columns, segment)
+    return _with_cluster(scaled, best_k_means(scaled, SEGMENTS), "segment").select(*buyers.columns, "segment")
 
 
 def chat_topics(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -71,21 +70,24 @@ def chat_topics(spark: SparkSession, landing_dir: str, warehouse_dir: str | None
     common = uses.where(F.col("count") * MESSAGES_PER_USE >= messages.agg(F.count("*")).scalar())
     vocabulary = sorted(row.word for row in common.collect())
     if not vocabulary:
-        return messages.select(*INPUT_ORDER, "word_count", F.lit(0).cast("long").alias("topic"))
+        return _with_cluster(messages, None, "topic").drop("words")
 
     presence = CountVectorizerModel.from_vocabulary(vocabulary, "words", "presence", binary=True)
     vectors = Normalizer(inputCol="presence", outputCol="features").transform(presence.transform(messages))
     # Canned replies make most vectors repeats, which are clustered once with their weight.
     model = best_k_means(vectors.groupBy("features").agg(F.count("*").alias("weight")), TOPICS)
-    typical = spark.createDataFrame(_typical_words(model, vocabulary))
-    Warehouse(spark, warehouse_dir).overwrite(TOPIC_WORDS_TABLE, typical)
-    topic = F.col("prediction").cast("long").alias("topic")
-    return model.transform(vectors).select(*INPUT_ORDER, "word_count", topic)
+    if model:
+        typical = spark.createDataFrame(_typical_words(model, vocabulary))
+        Warehouse(spark, warehouse_dir).overwrite(TOPIC_WORDS_TABLE, typical)
+    return _with_cluster(vectors, model, "topic").select(*INPUT_ORDER, "word_count", "topic")
 
 
-def best_k_means(points: DataFrame, clusters: int) -> KMeansModel:
-    """The tightest of several k-means runs over ``features``, weighted by ``weight``."""
+def best_k_means(points: DataFrame, clusters: int) -> KMeansModel | None:
+    """The tightest of several k-means runs over weighted ``features``; None if no two differ."""
     with cached(checkpoint(points.select("features", "weight"))) as stored:
+        [has_spread] = stored.agg(F.min("features") != F.max("features")).first()
+        if not has_spread:
+            return None
 
         def fit(seed: int) -> KMeansModel:
             return KMeans(k=clusters, seed=seed, weightCol="weight", tol=0.01).fit(stored)
@@ -94,6 +96,11 @@ def best_k_means(points: DataFrame, clusters: int) -> KMeansModel:
     return min(models, key=lambda model: model.summary.trainingCost)
 
 
+def _with_cluster(points: DataFrame, model: KMeansModel | None, name: str) -> DataFrame:
+    predicted = model.transform(points) if model else points.withColumn("prediction", F.lit(0))
+    return predicted.withColumn(name, F.col("prediction").cast("long")).drop("prediction")
+
+
 def _typical_words(model: KMeansModel, vocabulary: list[str]) -> pa.Table:
     """The words in which each centre most exceeds the average centre."""
     centres = np.array(model.clusterCenters())

@@ -18,7 +18,6 @@ from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
 from sellerlake.sinks.exports import export_periods
 from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import Landing
-from sellerlake.storage import has_files
 
 logger = logging.getLogger(__name__)
 
@@ -114,7 +113,7 @@ def _summary(
     warehouse: Warehouse,
 ) -> DataFrame:
     spark = landing.spark
-    delivered = deliveries([it for it in loads if has_files(spark, landing.location(it.source))], landing)
+    delivered = deliveries([it for it in loads if landing.has_table(it.source)], landing)
     outcomes = spark.range(1).select(
         F.explode(F.lit([*loaded, *failed]).cast("array<string>")).alias("table_name")
     )

@@ -75,8 +75,12 @@ def shopee_sales_overview_load(spark: SparkSession, landing_dir: str, warehouse_
 
 def shopee_traffic_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load daily traffic into ``Shopee_Traffic``. Time spent is returned as a number of minutes."""
-    stored = run_load(TRAFFIC, spark, landing_dir, warehouse_dir)
-    return stored.withColumn("avg_time_spent", F.col("avg_time_spent").try_cast("double"))
+    return with_minutes_spent(run_load(TRAFFIC, spark, landing_dir, warehouse_dir))
+
+
+def with_minutes_spent(traffic: DataFrame) -> DataFrame:
+    """Stored traffic rows with their time spent, which the table declares as text, as a number."""
+    return traffic.withColumn("avg_time_spent", F.col("avg_time_spent").try_cast("double"))
 
 
 def shopee_product_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -68,7 +68,7 @@ def workbook_key_metrics_load(spark: SparkSession, landing_dir: str, warehouse_d
 def workbook_traffic_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load Shopee's daily traffic from Excel bytes, finding its sheet by name."""
     leading = [*INPUT_ORDER, "period"]
-    return _load_workbooks(shopee.TRAFFIC, spark, landing_dir, warehouse_dir, leading)
+    return shopee.with_minutes_spent(_load_workbooks(shopee.TRAFFIC, spark, landing_dir, warehouse_dir, leading))
 
 
 def _load_workbooks(

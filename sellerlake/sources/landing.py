@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from sellerlake.functions.file_names import is_period
+from sellerlake.storage import has_files
 
 # The text cells that are read from each row export.
 CELLS = {
@@ -71,6 +72,7 @@ SCHEMAS = {
         "upload_id bigint, file_name string, account_id bigint, uploaded_at timestamp_ntz, "
         "content string"
     ),
+    "ingested_files": f"upload_id bigint, {_FILE}",
     "table_catalog": (
         "table_name string, table_no bigint, file_format string, "
         "column_specs array<struct<name: string, type: string, mode: string>>"
@@ -90,6 +92,10 @@ class Landing:
         """Where a table lies; a single Parquet file or a folder of them."""
         return f"{self.folder}/{name}.parquet"
 
+    def has_table(self, name: str) -> bool:
+        """Whether anything has landed for a table yet."""
+        return has_files(self.spark, self.location(name))
+
     def table(self, name: str) -> DataFrame:
         """A table under its declared schema."""
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
