@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.functions.arrays import with_value
@@ -13,7 +13,7 @@ from sellerlake.functions.dates import time_of_day
 from sellerlake.functions.file_names import file_period
 from sellerlake.functions.labels import office_hours, quick_reply
 from sellerlake.operators.joins import asof_join
-from sellerlake.operators.rows import INPUT_ORDER, all_filled, last_per_group, where_parsed
+from sellerlake.operators.rows import INPUT_ORDER, all_filled, last_per_group, spread, where_parsed
 from sellerlake.reports.chats import replies
 from sellerlake.reports.orders import latest_per_order, shopee_order_rows
 from sellerlake.sources.landing import Landing
@@ -62,21 +62,20 @@ def chat_conversion_by_reply_speed(spark: SparkSession, landing_dir: str) -> Dat
 def chat_keyword_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How often, in how many messages and to how many senders each word is used per month."""
 
-    def uses(words):
-        # Every use of a word counts as an occurrence, and one more entry counts its message.
-        return F.concat(
-            F.transform(words, lambda word: F.struct(word.alias("word"), F.lit(False).alias("is_message"))),
-            F.transform(F.array_distinct(words), lambda word: F.struct(word.alias("word"), F.lit(True).alias("is_message"))),
-        )
+    def uses(words: Column) -> Column:
+        def use(word: Column, place: Column) -> Column:
+            return F.struct(word.alias("word"), word.eqNullSafe(F.get(words, place - 1)).alias("is_repeat"))
+
+        return F.transform(words, use)
 
     return (
-        replies(Landing(spark, landing_dir).table("chat_replies"))
+        replies(spread(Landing(spark, landing_dir).table("chat_replies"), *INPUT_ORDER))
         .dropna(subset="period")
-        .select("period", "sender", F.inline(with_value(F.col("words"), uses)))
+        .select("period", "sender", F.inline(with_value(F.sort_array("words"), uses)))
         .groupBy("period", "word")
         .agg(
-            F.count_if(~F.col("is_message")).alias("occurrences"),
-            F.count_if("is_message").alias("messages"),
+            F.count("*").alias("occurrences"),
+            F.count_if(~F.col("is_repeat")).alias("messages"),
             F.count_distinct("sender").alias("senders"),
         )
     )

@@ -9,7 +9,7 @@ from sellerlake.functions.cells import integer, number, present, total
 from sellerlake.functions.dates import day
 from sellerlake.operators.joins import Lookup
 from sellerlake.operators.rows import EXPORT_ORDER, all_filled, last_per_group, stack, where_parsed
-from sellerlake.reports.orders import in_current_file, order_rows, shopee_order_rows
+from sellerlake.reports.orders import in_current_file, newest_file, order_rows, shopee_order_rows
 from sellerlake.sources.landing import Landing
 from sellerlake.sources.sheets import layouts_of, named_cells
 from sellerlake.storage import checkpoint
@@ -44,7 +44,7 @@ def fulfilment_reconciliation(spark: SparkSession, landing_dir: str) -> DataFram
     )
     is_shipment = F.col("file_name").isNull()
     shipped_orders = lines.groupBy(*order).agg(
-        F.max(F.struct("exported_at", "file_name"))["file_name"].alias("current_file"),
+        newest_file().alias("current_file"),
         F.bool_or(is_shipment).alias("is_shipped"),
     )
     surplus = F.col("shipped_units") - F.col("ordered_units")

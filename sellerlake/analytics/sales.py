@@ -41,13 +41,14 @@ def omnichannel_order_lines(spark: SparkSession, landing_dir: str, warehouse_dir
     latest = F.max(F.struct("exported_at", "row_no", "account_id", "buyer"))
     lines = checkpoint(
         orders.order_rows(landing)
-        .groupBy("channel", "order_id", "sku", "file_name")
+        .groupBy("source", "channel", "order_id", "sku", "file_name")
         .agg(
             *(latest[name].alias(name) for name in ("exported_at", "account_id", "buyer")),
             F.min("created_at").alias("created_at"),
             F.sum("units").alias("units"),
             F.sum("amount").alias("amount"),
             total(F.when(F.col("cancelled"), F.col("units"))).alias("cancelled_units"),
+            F.count("*").alias("order_rows"),
         )
     )
     names = Lookup(listings(landing.table("price_list")).select("sku", "product_name"), ["sku"])
@@ -56,7 +57,7 @@ def omnichannel_order_lines(spark: SparkSession, landing_dir: str, warehouse_dir
         *("units", "amount", "cancelled_units", "product_name"),
     )
     warehouse.overwrite(ORDER_LINES_TABLE, facts)
-    warehouse.overwrite(SOURCE_COUNTS_TABLE, _source_counts(landing))
+    warehouse.overwrite(SOURCE_COUNTS_TABLE, _source_counts(landing, lines))
     return warehouse.read(ORDER_LINES_TABLE)
 
 
@@ -178,12 +179,10 @@ def channel_conversion_funnel(spark: SparkSession, landing_dir: str) -> DataFram
     )
 
 
-def _source_counts(landing: Landing) -> DataFrame:
-    return stack(
-        shape(landing.table(name)).agg(
-            F.lit(name).alias("source"),
-            F.count("*").alias("rows"),
-            F.count_if(~orders.is_order_row()).alias("unusable_rows"),
-        )
-        for name, shape in orders.SOURCES.items()
+def _source_counts(landing: Landing, lines: DataFrame) -> DataFrame:
+    landed = (landing.table(name).select(F.lit(name).alias("source"), F.lit(1).alias("rows")) for name in orders.SOURCES)
+    return (
+        stack([*landed, lines])
+        .groupBy("source")
+        .agg(total("rows").alias("rows"), (total("rows") - total("order_rows")).alias("unusable_rows"))
     )

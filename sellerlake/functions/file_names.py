@@ -16,9 +16,13 @@ from sellerlake.functions.dates import MONTH_NAMES, YEAR
 _TOKEN = rf"(?:{'|'.join(MONTH_NAMES)}){YEAR}"
 
 
+def _file_token() -> Column:
+    return F.regexp_extract("file_name", rf"_({_TOKEN})", 1)
+
+
 def file_period() -> Column:
     """The first day of the month that ``file_name`` carries, or null."""
-    token = F.regexp_extract("file_name", rf"_({_TOKEN})", 1)
+    token = _file_token()
     month = F.find_in_set(F.substring(token, 1, 3), F.lit(",".join(MONTH_NAMES)))
     return F.concat_ws("-", F.substring(token, 4, 4), month).try_cast("date")
 
@@ -28,6 +32,11 @@ def file_report() -> Column:
     return F.get(F.regexp_extract_all("file_name", F.lit(rf"(?s)\A(.*?)_{_TOKEN}")), 0)
 
 
+def file_stem() -> Column:
+    """``file_name`` up to and including its month; empty if it has none."""
+    return F.regexp_extract("file_name", rf"(?s)\A.*?_{_TOKEN}", 0)
+
+
 def is_report(reports: Collection[str]) -> Column:
     """Whether ``file_name`` is of one of ``reports``. The prefix test reaches the Parquet scan."""
     name = F.col("file_name")
@@ -37,8 +46,9 @@ def is_report(reports: Collection[str]) -> Column:
 
 def is_period(periods: Collection[dt.date]) -> Column:
     """Whether ``file_name`` is of one of ``periods``. The token test reaches the Parquet scan."""
-    tests = (F.col("file_name").contains(f"_{period_token(period)}") for period in periods)
-    return reduce(operator.or_, tests, F.lit(False)) & file_period().isin(list(periods))
+    tokens = [period_token(period) for period in periods]
+    mentions = (F.col("file_name").contains(token) for token in tokens)
+    return reduce(operator.or_, mentions, F.lit(False)) & _file_token().isin(tokens)
 
 
 def period_token(period: dt.date) -> str:

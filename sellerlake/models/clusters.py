@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, StandardScaler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.operators.rows import INPUT_ORDER, where_parsed
+from sellerlake.operators.rows import INPUT_ORDER, spread, where_parsed
 from sellerlake.reports.chats import replies
 from sellerlake.reports.orders import sold_rows
 from sellerlake.session import run_concurrently
@@ -19,6 +20,9 @@ from sellerlake.sources.landing import Landing
 from sellerlake.storage import cached, checkpoint
 
 SEGMENTS = 5
+# Buyers are summed up on a grid with this many cells per standard deviation before centres are
+# sought. Every buyer counts, yet the passes of k-means do not grow with their number.
+GRID_CELLS = 16
 TOPICS = 6
 TOPIC_WORDS_TABLE = "Chat_Topic_Words"
 TYPICAL_WORDS = 10
@@ -47,10 +51,11 @@ def buyer_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
         return _with_cluster(buyers, None, "segment")
 
     logs = (F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "orders", "amount"))
-    points = buyers.withColumns({"logs": array_to_vector(F.array(*logs)), "weight": F.lit(1)})
-    scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(points)
-    scaled = scaler.transform(points)
-    return _with_cluster(scaled, best_k_means(scaled, SEGMENTS), "segment").select(*buyers.columns, "segment")
+    points = buyers.withColumn("logs", array_to_vector(F.array(*logs)))
+    scaled = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(points).transform(points)
+    cell = F.transform(vector_to_array(F.col("features")), lambda value: F.floor(value * GRID_CELLS))
+    cells = scaled.groupBy(cell).agg(Summarizer.mean(F.col("features")).alias("features"), F.count("*").alias("weight"))
+    return _with_cluster(scaled, best_k_means(cells, SEGMENTS), "segment").select(*buyers.columns, "segment")
 
 
 def chat_topics(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -58,7 +63,7 @@ def chat_topics(spark: SparkSession, landing_dir: str, warehouse_dir: str | None
 
     ``Chat_Topic_Words`` lists the most typical words of each topic.
     """
-    chats = replies(Landing(spark, landing_dir).table("chat_replies"))
+    chats = replies(spread(Landing(spark, landing_dir).table("chat_replies"), *INPUT_ORDER))
     messages = checkpoint(
         where_parsed(chats, F.size("words") > 0).select(
             *INPUT_ORDER,

@@ -35,7 +35,7 @@ def running_totals(
     crowded = Lookup(sizes.where(F.col("_rows") > WINDOW_ROWS).drop("_rows"), keys)
     if not crowded.count:
         return _within_window(rows, keys, order, amounts)
-    ordinary = _within_window(crowded.join(rows, "left_anti"), keys, order, amounts)
+    ordinary = _within_window(crowded.join(rows, "left_anti").select(*rows.columns), keys, order, amounts)
     return ordinary.unionByName(_across_slices(crowded.join(rows, "left_semi"), keys, order, amounts))
 
 

@@ -20,6 +20,17 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def spread(scan: DataFrame, *order: Column | str) -> DataFrame:
+    """Deal a scan that has fewer splits than there are cores into even ranges of ``order``.
+
+    Exports compress so well that one split can hold a long stretch of parsing. Any input that is
+    large enough to occupy the cluster passes unchanged, without a shuffle.
+    """
+    if scan.rdd.getNumPartitions() * 2 > scan.sparkSession.sparkContext.defaultParallelism:
+        return scan
+    return scan.repartitionByRange(*order)
+
+
 def all_filled(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
     return F.expr(" AND ".join(f"{quote_name(name)} IS NOT NULL" for name in names))

@@ -64,8 +64,8 @@ class Backfill:
             return
         landing = Landing(self.landing.spark, self.landing.folder, periods)
         with prepare(load, landing, self.warehouse) as batch:
-            for table, rows in batch.outputs().items():
-                self.warehouse.replace_periods(table, rows, periods)
+            outputs = batch.outputs().items()
+            run_concurrently(landing.spark, lambda output: self.warehouse.replace_periods(*output, periods), outputs)
 
 
 def order_backfill_resume(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.functions.file_names import file_period, file_report, is_report
-from sellerlake.operators.rows import stack
+from sellerlake.operators.rows import INPUT_ORDER, spread, stack
 from sellerlake.reports.verdicts import MAX_BAD_ROWS, Screened, screen
-from sellerlake.session import WIDE_ROWS, session_defaults
+from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
 from sellerlake.sinks.warehouse import Warehouse
-from sellerlake.sources.landing import Landing
+from sellerlake.sources.landing import CELLS, Landing
 from sellerlake.storage import scratch_folder, write_through
 
 # Where each stored row came from. Only rows of staged JSON files have an upload.
@@ -108,10 +108,13 @@ def prepare(
     ``source`` stands in for the landing table. The batch can be used until the block ends.
     """
     spark = landing.spark
+    if source is None:
+        source = landing.table(load.source)
+    if load.source in CELLS:
+        source = spread(source, file_period(), *INPUT_ORDER)
     with scratch_folder(spark, "checked") as folder:
-        checked = load.check(landing.table(load.source) if source is None else source)
         with session_defaults(spark, WIDE_ROWS):
-            checked = write_through(checked, f"{folder}/rows")
+            checked = write_through(load.check(source), f"{folder}/rows")
         rows = screen(checked, load.max_bad_rows)
         if load.extend:
             rows = Screened(load.extend(rows.accepted, landing), rows.rejected)
@@ -123,8 +126,7 @@ def append_load(
 ) -> None:
     """Append a load's accepted rows to its tables and all others to its quarantine."""
     with prepare(load, landing, warehouse, source) as batch:
-        for table, rows in batch.outputs().items():
-            warehouse.append(table, rows)
+        run_concurrently(landing.spark, lambda output: warehouse.append(*output), batch.outputs().items())
         batch.record_notes()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sellerlake.functions.cells import present
 from sellerlake.functions.file_names import file_period
 from sellerlake.operators.joins import Lookup
-from sellerlake.operators.rows import last_per_group, stack, where_parsed
+from sellerlake.operators.rows import EXPORT_ORDER, stack
 from sellerlake.reports import dimensions, orders
 from sellerlake.reports.verdicts import screen
 from sellerlake.sinks.warehouse import Periods, Warehouse, in_periods, periods_of
@@ -26,43 +26,44 @@ def order_line_upsert(spark: SparkSession, landing_dir: str, warehouse_dir: str
     A re-exported order replaces all of its older lines. Returns the table as stored.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    lines = Landing(spark, landing_dir).table("shopee_order_lines").withColumn("period", file_period())
-    for periods in _in_batches(periods_of(lines)):
-        merge_order_lines(warehouse, lines.where(in_periods(periods)))
+    rows = checkpoint(mergeable_rows(Landing(spark, landing_dir).table("shopee_order_lines")))
+    for periods in _in_batches(periods_of(rows)):
+        merge_order_lines(warehouse, rows.where(in_periods(periods)))
     return warehouse.read(CURRENT_ORDERS_TABLE).select(
         "order_id", "sku", "order_status", "units", "amount", "file_name"
     )
 
 
-def merge_order_lines(warehouse: Warehouse, order_lines: DataFrame) -> None:
-    """Merge whole Shopee files into the current-state table, in any order and any number of times.
+def mergeable_rows(order_lines: DataFrame) -> DataFrame:
+    """Shopee's lines with only the typed columns that :func:`merge_order_lines` needs."""
+    return orders.shopee_rows(order_lines).select(
+        *EXPORT_ORDER, *orders.ESSENTIALS, present("order_status").alias("order_status"), file_period().alias("period")
+    )
+
+
+def merge_order_lines(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Merge the rows of whole files into the current-state table, in any order and any number of times.
 
     Every stored line carries the export that its order came from, so an older export never
     overwrites a newer one. Only the months that hold a replaced order are rewritten.
     """
-    rows = orders.shopee_rows(order_lines)
     _quarantine_unusable(warehouse, rows)
     lines = checkpoint(
-        orders.only_order_rows(rows)
-        .groupBy("order_id", "file_name", "sku")
+        rows.where(orders.is_order_row())
+        .groupBy("order_id", "sku", "file_name", "period")
         .agg(
-            F.max_by(present("order_status"), F.struct("exported_at", "row_no")).alias("order_status"),
+            F.max_by("order_status", F.struct("exported_at", "row_no")).alias("order_status"),
             F.sum("units").alias("units"),
             F.sum("amount").alias("amount"),
             F.max("exported_at").alias("exported_at"),
         )
-        .withColumn("period", file_period())
     )
     warehouse.create(CURRENT_ORDERS_TABLE, lines.schema)
-    versions = stack(
-        side.select("order_id", "exported_at", "file_name", F.lit(is_new).alias("is_new"))
-        for side, is_new in ((warehouse.read(CURRENT_ORDERS_TABLE), False), (lines, True))
-    )
-    # On a tie the batch wins, so that merging it again repairs a merge that was cut short.
-    newest = last_per_group(versions, ["order_id"], ["exported_at", "file_name", "is_new"])
-    winners = Lookup(newest.where("is_new").select("order_id", "file_name"), ["order_id", "file_name"])
-    replaced = Lookup(winners.rows.select("order_id"), ["order_id"])
-    warehouse.replace_rows(CURRENT_ORDERS_TABLE, winners.join(lines), replaced)
+    contests = Lookup(_contested_orders(warehouse.read(CURRENT_ORDERS_TABLE), lines), ["order_id"])
+    winner = F.col("winner")
+    has_won = winner.isNull() | (winner["is_new"] & (winner["file_name"] == F.col("file_name")))
+    replaced = Lookup(contests.rows.where(winner["is_new"]).select("order_id"), ["order_id"])
+    warehouse.replace_rows(CURRENT_ORDERS_TABLE, contests.join(lines, "left").where(has_won).drop("winner"), replaced)
 
 
 def product_name_history(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -96,10 +97,25 @@ def merge_product_names(warehouse: Warehouse, products: DataFrame) -> None:
     warehouse.overwrite(NAME_HISTORY_TABLE, checkpoint(history))
 
 
+def _contested_orders(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch's orders that exist in several versions, each with the newest as ``winner``.
+
+    On a tie the batch wins, so that merging it again repairs a merge that was cut short.
+    """
+    version = F.struct("exported_at", "file_name", "is_new")
+    return (
+        stack([stored.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True))])
+        .groupBy("order_id")
+        .agg(F.max(version).alias("winner"), F.min(version).alias("oldest"), F.bool_or("is_new").alias("in_batch"))
+        .where("in_batch AND winner != oldest")
+        .select("order_id", "winner")
+    )
+
+
 def _quarantine_unusable(warehouse: Warehouse, rows: DataFrame) -> None:
     table = f"{CURRENT_ORDERS_TABLE}_Quarantine"
     lacking = F.concat_ws(", ", *(F.when(F.col(name).isNull(), name) for name in orders.ESSENTIALS))
-    rejected = where_parsed(rows, ~orders.is_order_row()).select(
+    rejected = rows.where(~orders.is_order_row()).select(
         "file_name", "row_no", F.concat(F.lit("no usable "), lacking).alias("detail")
     )
     warehouse.append_missing(table, rejected.hint("rebalance"), ["file_name", "row_no"])

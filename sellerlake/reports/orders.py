@@ -100,9 +100,10 @@ def shopee_order_rows(landing: Landing) -> DataFrame:
 
 
 def order_rows(landing: Landing) -> DataFrame:
-    """The order rows of all four channels."""
+    """The order rows of all four channels, with the landing table as their ``source``."""
     return stack(
-        only_order_rows(shape(landing.table(name))).select(*COLUMNS) for name, shape in SOURCES.items()
+        only_order_rows(shape(landing.table(name))).select(*COLUMNS, F.lit(name).alias("source"))
+        for name, shape in SOURCES.items()
     )
 
 
@@ -118,7 +119,18 @@ def latest_per_order(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def in_current_file(rows: DataFrame, order_key: Sequence[str]) -> DataFrame:
-    """Only the rows in each order's most recently exported file: a re-export replaces an order."""
-    newest = F.max(F.struct("exported_at", "file_name"))["file_name"].alias("file_name")
-    current_files = Lookup(rows.groupBy(*order_key).agg(newest), [*order_key, "file_name"])
-    return current_files.join(rows)
+    """Only the rows in each order's most recently exported file: a re-export replaces an order.
+
+    Few orders are exported more than once, and only those are joined back to the rows.
+    """
+    files = rows.groupBy(*order_key).agg(
+        newest_file().alias("current_file"), (F.min("file_name") != F.max("file_name")).alias("is_repeated")
+    )
+    re_exported = Lookup(files.where("is_repeated").drop("is_repeated"), order_key)
+    is_current = F.col("current_file").isNull() | (F.col("current_file") == F.col("file_name"))
+    return re_exported.join(rows, "left").where(is_current).drop("current_file")
+
+
+def newest_file() -> Column:
+    """Aggregate: the most recently exported file of a group."""
+    return F.max(F.struct("exported_at", "file_name"))["file_name"]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from sellerlake.functions.file_names import file_stem
 from sellerlake.operators.rows import stack
 from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import Landing
@@ -88,24 +89,25 @@ def nested_record_load(spark: SparkSession, landing_dir: str, warehouse_dir: str
 def staged_date_repair(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rewrite every upload with ISO dates and without broken lines, and say what became of each.
 
-    The rewritten uploads lie under ``exports/repaired``, one folder each. The lines left out are
-    kept in ``Staged_Date_Rejects``.
+    The usable lines are written under ``exports/repaired``, one folder per report and month, and
+    the others to ``Staged_Date_Rejects``. ``Staged_Date_Repairs`` keeps every line by upload.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    uploads = Landing(spark, landing_dir).table("staged_files").select("upload_id", "content")
-    repaired = records.repair_dates(records.split_records(uploads))
+    uploads = Landing(spark, landing_dir).table("staged_files")
+    uploads = uploads.select("upload_id", "content", file_stem().alias("file"))
+    repaired = records.repair_dates(records.split_records(uploads, "file"))
     columns = ["upload_id", "line_no", "outcome", "date"]
-    warehouse.overwrite(REPAIRS_TABLE, repaired.select(*columns, records.repaired_line().alias("line")))
+    warehouse.overwrite(REPAIRS_TABLE, repaired.select(*columns, "file", records.repaired_line().alias("line")))
     lines = warehouse.read(REPAIRS_TABLE)
     warehouse.overwrite(REJECTS_TABLE, lines.where(~records.is_usable()).drop("date"))
     (
         lines.where(records.is_usable())
-        .repartitionByRange("upload_id", "line_no")
-        .sortWithinPartitions("upload_id", "line_no")
-        .select("upload_id", "line")
+        .repartitionByRange("file", "upload_id", "line_no")
+        .sortWithinPartitions("file", "upload_id", "line_no")
+        .select("file", "line")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("upload_id")
+        .partitionBy("file")
         .text(warehouse.export_folder("repaired"))
     )
     return lines.select(*columns)

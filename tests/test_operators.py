@@ -50,13 +50,13 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, monkeypatch):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals(spark, dice, any_scale, keys):
-    rows = [(key or "none", place, dice.randint(-3, 9)) for place, key in enumerate(skewed_keys(dice, 80))]
+    rows = [(place, key or "none", dice.randint(-3, 9)) for place, key in enumerate(skewed_keys(dice, 80))]
     expected = []
     for row in rows:
-        group = [other for other in rows if not keys or other[0] == row[0]]
-        so_far = [other for other in group if (-other[2], other[1]) <= (-row[2], row[1])]
+        group = [other for other in rows if not keys or other[1] == row[1]]
+        so_far = [other for other in group if (-other[2], other[0]) <= (-row[2], row[0])]
         expected.append((*row, len(so_far), sum(it[2] for it in so_far), len(group), sum(it[2] for it in group)))
-    frame = spark.createDataFrame(rows, "key string, id long, value long")
+    frame = spark.createDataFrame(rows, "id long, key string, value long")
     amounts = {"place": F.lit(1), "sum": F.col("value")}
     assert_rows(running_totals(frame, keys, [F.desc("value"), "id"], amounts), expected)
 

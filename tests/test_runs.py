@@ -79,7 +79,8 @@ def test_a_newer_export_replaces_an_order_in_any_batch_order(spark, landing, war
     landing.export("shopee_order_lines", "Shopee_Order_Oct2024.xlsx", new, exported_at=dt.datetime(2024, 11, 2))
 
     for month in months:
-        merges.merge_order_lines(warehouse, Landing(spark, landing.folder, [month]).table("shopee_order_lines"))
+        files = Landing(spark, landing.folder, [month]).table("shopee_order_lines")
+        merges.merge_order_lines(warehouse, merges.mergeable_rows(files))
 
     stored = warehouse.read(merges.CURRENT_ORDERS_TABLE)
     assert rows_of(stored, "order_id", "sku", "order_status", "units") == [("a", "x", "Cancelled", 2), ("b", "x", "Open", 1)]

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from sellerlake.analytics.finance import ad_spend_return
-from sellerlake.duckdb_terms import PERIOD, SOLD_ROWS
+from sellerlake.duckdb_terms import PERIOD, REPORT, SOLD_ROWS
 from sellerlake.plans.shopee import shopee_traffic_load
 from sellerlake.staged import jobs, loader
 from sellerlake.streaming.arrivals import stream_staged_arrivals
@@ -82,15 +82,16 @@ def test_date_repair_changes_only_the_date(spark, folder, uploads, warehouse):
         jobs.staged_date_repair(spark, folder, warehouse.folder),
         [(upload.row["upload_id"], it.line_no, it.outcome, it.date) for upload in uploads for it in upload.records],
     )
-    export = Path(warehouse.export_folder("repaired").removeprefix("file:"))
-    for upload in uploads:
-        parts = sorted(export.glob(f"upload_id={upload.row['upload_id']}/part-*"))
-        rewritten = [parse(line) for part in parts for line in part.read_bytes().decode().split("\n") if line]
-        assert rewritten == [
-            [(name, str(it.date) if name == "Date" and it.date else value) for name, value in parse(it.line)]
-            for it in upload.records
-            if it.is_usable
-        ]
+    stems = dict(query(folder, f"SELECT file_name, {REPORT} || strftime({PERIOD}, '_%b%Y') FROM staged_files").fetchall())
+    expected, rewritten = defaultdict(list), defaultdict(list)
+    for upload in sorted(uploads, key=lambda it: it.row["upload_id"]):
+        for record in filter(lambda it: it.is_usable, upload.records):
+            iso = {"Date": str(record.date)} if record.date else {}
+            fields = [(name, iso.get(name, value)) for name, value in parse(record.line)]
+            expected[stems[upload.row["file_name"]] or "__HIVE_DEFAULT_PARTITION__"].append(fields)
+    for part in sorted(Path(warehouse.export_folder("repaired").removeprefix("file:")).glob("*/part-*")):
+        rewritten[part.parent.name.removeprefix("file=")] += map(parse, part.read_bytes().decode().split("\n")[:-1])
+    assert rewritten == expected
 
 
 def test_violations(spark, folder, uploads):
