@@ -430,6 +430,15 @@ REPORT_PERIOD_COVERAGE = f"""
     FROM (SELECT DISTINCT account_id, report FROM dated) JOIN months USING (report)
     LEFT JOIN dated USING (account_id, report, period) GROUP BY 1, 2, 3"""
 
+DUPLICATE_DOWNLOAD_REPORT = f"""
+    WITH files AS (
+        SELECT account_id, file_name, count(*) AS row_count,
+            list((sheet_no, row_no, cells) ORDER BY sheet_no, row_no) AS content
+        FROM sheet_rows GROUP BY ALL)
+    SELECT account_id, file_name,
+        min(file_name) OVER (PARTITION BY account_id, {REPORT}, {PERIOD}, content) AS copy_of, row_count
+    FROM files QUALIFY file_name <> copy_of"""
+
 ORDER_CELL_PROFILE = f"""
     WITH cells AS (
         SELECT {PERIOD} AS period, column_name, {text("raw")} AS cell,

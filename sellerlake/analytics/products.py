@@ -15,7 +15,7 @@ from sellerlake.operators.joins import Lookup
 from sellerlake.operators.pairs import frequent_pairs, most_similar_sets
 from sellerlake.operators.rows import INPUT_ORDER, stack
 from sellerlake.reports.dimensions import listings, recipes
-from sellerlake.reports.orders import sold_rows
+from sellerlake.reports.orders import sales_by, sold_rows
 from sellerlake.sources.landing import Landing
 from sellerlake.storage import checkpoint
 
@@ -32,7 +32,7 @@ CODE_COLUMNS = {
 def bundle_component_demand(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Monthly unit demand per SKU, once sold bundles are opened into their direct components."""
     landing = Landing(spark, landing_dir)
-    sales = sold_rows(landing).groupBy(month_of("created_at").alias("month"), "sku").agg(F.sum("units").alias("units"))
+    sales = sales_by(landing, month_of("created_at").alias("month"), "sku")
     units, is_bundle = F.col("units"), F.col("components").isNotNull()
     return (
         sales.join(recipes(landing.table("bundle_rows")), F.col("sku") == F.col("sku_combo"), "left")
@@ -63,7 +63,7 @@ def nested_bundle_expansion(spark: SparkSession, landing_dir: str) -> DataFrame:
 def list_price_realization(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The price that each SKU fetched per channel, against the current price list."""
     landing = Landing(spark, landing_dir)
-    sales = sold_rows(landing).groupBy("channel", "sku").agg(F.sum("units").alias("units"), F.sum("amount").alias("amount"))
+    sales = sales_by(landing, "channel", "sku")
     listed = listings(landing.table("price_list")).withColumn("is_listed", F.lit(True))
     average, list_price = F.try_divide("amount", "units"), F.col("list_price")
     return sales.join(listed, "sku", "left").select(
@@ -82,9 +82,7 @@ def sku_price_response(spark: SparkSession, landing_dir: str) -> DataFrame:
         return F.when(F.abs(value) <= 1e-9, 0.0).otherwise(value)
 
     points = (
-        sold_rows(Landing(spark, landing_dir))
-        .groupBy("sku", month_of("created_at"))
-        .agg(F.sum("units").alias("units"), F.sum("amount").alias("amount"))
+        sales_by(Landing(spark, landing_dir), "sku", month_of("created_at"))
         .where("units > 0 AND amount > 0")
         .selectExpr("sku", "ln(amount / units) AS x", "ln(units) AS y")
     )
@@ -120,7 +118,10 @@ def sku_alias_groups(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = Landing(spark, landing_dir)
     rows = checkpoint(
         stack(
-            landing.table(table).select(*columns).distinct().select(F.array_compact(F.array(*map(present, columns))).alias("codes"))
+            landing.table(table)
+            .select(*columns)
+            .distinct()
+            .select(F.array_compact(F.array(*map(present, columns))).alias("codes"))
             for table, columns in CODE_COLUMNS.items()
         )
     )

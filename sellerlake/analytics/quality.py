@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sellerlake.functions.arrays import with_value
 from sellerlake.functions.cells import integer, number, present, total
-from sellerlake.functions.file_names import file_period, file_report
+from sellerlake.functions.file_names import file_period, file_report, file_stem
 from sellerlake.functions.text import capitalized, header_key, underscored
 from sellerlake.operators.joins import Lookup
 from sellerlake.operators.rows import INPUT_ORDER, stack
@@ -98,6 +98,31 @@ def report_period_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def duplicate_download_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Worksheet files that repeat an earlier file cell for cell, and so would be loaded twice.
+
+    Files of one account, report and month are compared by an order-free sum of 120-bit row hashes,
+    so that no file's rows have to meet in one place.
+    """
+    digest = F.sha2(F.to_json(F.struct("sheet_no", "row_no", "cells")), 256)
+    halves = (F.sum(F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(28,0)")) for start in (1, 16))
+    files = checkpoint(
+        Landing(spark, landing_dir)
+        .table("sheet_rows")
+        .groupBy("account_id", "file_name")
+        .agg(F.count("*").alias("row_count"), F.concat_ws("/", *halves).alias("fingerprint"))
+        .withColumn("stem", file_stem())
+    )
+    content = ["account_id", "stem", "fingerprint"]
+    groups = files.groupBy(*content).agg(F.min("file_name").alias("copy_of"), F.count("*").alias("copies"))
+    return (
+        Lookup(groups.where("copies > 1"), content)
+        .join(files)
+        .where("file_name != copy_of")
+        .select("account_id", "file_name", "copy_of", "row_count")
+    )
+
+
 def order_cell_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Missing, unreadable and readable cells of each numeric Shopee order column, per month."""
     integers, numbers = ([it.name for it in ORDER_FIELDS if it.read is read] for read in (integer, number))

@@ -40,7 +40,11 @@ def fulfilment_reconciliation(spark: SparkSession, landing_dir: str) -> DataFram
     lines = checkpoint(
         stack([shipments, ordered])
         .groupBy(*order, "sku", "file_name")
-        .agg(total("shipped").alias("shipped"), total("ordered").alias("ordered"), F.max("exported_at").alias("exported_at"))
+        .agg(
+            total("shipped").alias("shipped"),
+            total("ordered").alias("ordered"),
+            F.max("exported_at").alias("exported_at"),
+        )
     )
     is_shipment = F.col("file_name").isNull()
     shipped_orders = lines.groupBy(*order).agg(

@@ -91,11 +91,8 @@ def daily_channel_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def monthly_top_skus(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each channel's ten best sellers per month, with their share and last month's place."""
-    sales = checkpoint(
-        orders.sold_rows(Landing(spark, landing_dir))
-        .groupBy("channel", month_of("created_at").alias("month"), "sku")
-        .agg(F.sum("units").alias("units"), F.sum("amount").alias("amount"))
-    )
+    month = month_of("created_at").alias("month")
+    sales = checkpoint(orders.sales_by(Landing(spark, landing_dir), "channel", month, "sku"))
     ranked = running_totals(
         sales, ["channel", "month"], [F.desc("units"), "sku"], {"place": F.lit(1), "sold": F.col("units")}
     )
@@ -180,7 +177,8 @@ def channel_conversion_funnel(spark: SparkSession, landing_dir: str) -> DataFram
 
 
 def _source_counts(landing: Landing, lines: DataFrame) -> DataFrame:
-    landed = (landing.table(name).select(F.lit(name).alias("source"), F.lit(1).alias("rows")) for name in orders.SOURCES)
+    """Each source's landed rows, and how many of them went into none of the ``lines``."""
+    landed = (landing.table(name).selectExpr(f"'{name}' AS source", "1 AS rows") for name in orders.SOURCES)
     return (
         stack([*landed, lines])
         .groupBy("source")

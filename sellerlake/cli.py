@@ -52,7 +52,13 @@ def monthly(arguments: Arguments) -> int:
     """Transform, stage and load the monthly tables."""
     outcomes = checkpoint(
         monthly_load_run(
-            build_session(), arguments.landing, arguments.warehouse, arguments.tables, arguments.periods, arguments.staging
+            build_session(),
+            arguments.landing,
+            arguments.warehouse,
+            tables=arguments.tables,
+            periods=arguments.periods,
+            staging_dir=arguments.staging,
+            replace=arguments.replace,
         )
     )
     totals = outcomes.groupBy("table_name", "status").agg(
@@ -135,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--periods", **months)
     sub.add_argument("--tables", nargs="+", choices=MONTHLY_TABLES, default=MONTHLY_TABLES, metavar="TABLE")
     sub.add_argument("--staging", metavar="URI", help="default: inside the warehouse")
+    sub.add_argument("--replace", action="store_true", help="replace the months instead of appending")
 
     sub = add(backfill, "landing", "warehouse")
     sub.add_argument("--max-periods", type=int, help="stop after this many months")

@@ -170,9 +170,11 @@ ORDER_ROWS = f"""(
 
 SOLD_ROWS = f"(FROM {ORDER_ROWS} WHERE NOT cancelled)"
 
+_CHAT_TIME = moment("responded_timestamp", r"\d\d?-\d\d?-\d{4} \d\d?:\d\d", "%d-%m-%Y %H:%M")
+
 CHATS = f"""(
     SELECT file_name, row_no, account_id, {PERIOD} AS period, {text("sender")} AS sender,
-        {moment("responded_timestamp", "[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} [0-9]{1,2}:[0-9]{2}", "%d-%m-%Y %H:%M")} AS chat_at,
+        {_CHAT_TIME} AS chat_at,
         {duration("response_time")} AS reply_minutes,
         list_filter(
             regexp_split_to_array(

@@ -23,6 +23,7 @@ from sellerlake.models import cancellation, clusters, demand, recommendations
 from sellerlake.plans import (
     backfill,
     dimensions,
+    dry_run,
     exports,
     lazada,
     merges,
@@ -40,7 +41,7 @@ from sellerlake.streaming import orders as order_streams
 from sellerlake.streaming.runner import StreamJob
 
 _JOB_MODULES = (
-    *(monthly, shopee, lazada, tiktok, dimensions, workbooks, exports, merges, backfill, staged),
+    *(monthly, dry_run, shopee, lazada, tiktok, dimensions, workbooks, exports, merges, backfill, staged),
     *(sales, products, finance, returns, reconciliation, chats, buyers, videos, estimates, quality),
     *(cancellation, demand, clusters, recommendations, arrivals, order_streams, chat_streams),
 )

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellerlake.functions.cells import total
 from sellerlake.reports.dimensions import is_campaign_day
-from sellerlake.reports.orders import sold_rows
+from sellerlake.reports.orders import sales_by
 from sellerlake.sources.landing import Landing
 from sellerlake.storage import checkpoint
 
@@ -20,11 +19,7 @@ MIN_TREND_DAYS = 84
 
 def daily_demand_forecast(spark: SparkSession, landing_dir: str, month: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
     """Forecast each channel's daily units in ``month`` from earlier days, beside what it sold."""
-    demand = checkpoint(
-        sold_rows(Landing(spark, landing_dir))
-        .groupBy("channel", F.to_date("created_at").alias("date"))
-        .agg(total("units").alias("units"))
-    )
+    demand = checkpoint(sales_by(Landing(spark, landing_dir), "channel", F.to_date("created_at").alias("date")))
     first_day = F.greatest(F.min("date"), F.lit(month - dt.timedelta(days=HISTORY_DAYS)))
     days = (
         demand.where(F.col("date") < month)
@@ -51,13 +46,14 @@ def forecast(days: DataFrame, start: dt.date) -> DataFrame:
     line = F.regr_intercept(level, day_no).over(channel) + F.regr_slope(level, day_no).over(channel) * day_no
     trend = F.when(F.count(level).over(channel) >= MIN_TREND_DAYS, line).otherwise(F.avg(level).over(channel))
 
-    def on_past_campaigns(name: str):
+    def on_past_campaigns(name: str) -> Column:
         return F.sum(F.when(is_past & is_campaign, F.col(name))).over(channel)
 
     campaign_factor = F.when(is_campaign, F.try_divide(on_past_campaigns("units"), on_past_campaigns("baseline")))
+    expected = F.col("baseline") * F.coalesce(campaign_factor, F.lit(1.0))
     return (
         days.withColumn("weekday_factor", F.coalesce(weekday_factor, F.lit(1.0)))
         .withColumn("baseline", trend * F.col("weekday_factor"))
-        .withColumn("forecast_units", F.greatest(F.col("baseline") * F.coalesce(campaign_factor, F.lit(1.0)), F.lit(0.0)))
+        .withColumn("forecast_units", F.greatest(expected, F.lit(0.0)))
         .where(~is_past)
     )

@@ -59,7 +59,9 @@ def association_rules(purchases: DataFrame) -> DataFrame:
         "trigger", "sku", (F.col("evidence") / (F.col("buyers") + PRIOR_BUYERS)).alias("confidence")
     )
     general = buyers.rows.select(
-        F.lit(ANYONE).alias("trigger"), F.col("trigger").alias("sku"), (F.col("buyers") / all_buyers).alias("confidence")
+        F.lit(ANYONE).alias("trigger"),
+        F.col("trigger").alias("sku"),
+        (F.col("buyers") / all_buyers).alias("confidence"),
     )
     return checkpoint(stack([personal, general]))
 

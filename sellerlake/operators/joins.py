@@ -15,6 +15,8 @@ from sellerlake.storage import checkpoint
 BROADCAST_BYTES = 64 * 1024 * 1024
 # Rows per side that a key may have before it is split. A block pair joins to about a million rows.
 BLOCK_ROWS = 1000
+# If too many keys are crowded, only those with at least one part in this many of the work are split.
+MAX_SALTED_KEYS = 100_000
 
 
 class Lookup:
@@ -56,6 +58,10 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     count, is_small = _measure(crowded)
     if not count:
         return left.join(right, keys, how)
+    if not is_small:
+        work = F.col("_left_blocks") * F.greatest("_right_blocks", F.lit(1))
+        crowded = checkpoint(crowded.where(work >= crowded.agg(F.sum(work) / MAX_SALTED_KEYS).scalar()))
+        _, is_small = _measure(crowded)
     if is_small:
         crowded = F.broadcast(crowded)
 

@@ -30,7 +30,7 @@ def running_totals(
     starts from the sum of those before it.
     """
     if not keys:
-        return _across_slices(rows, keys, order, amounts)
+        return _across_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, amounts).drop("_all")
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     crowded = Lookup(sizes.where(F.col("_rows") > WINDOW_ROWS).drop("_rows"), keys)
     if not crowded.count:
@@ -66,6 +66,7 @@ def _across_slices(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     slice_keys = [*keys, "_slice"]
+    # A group has at most one row here for each shuffle partition.
     sums = sliced.groupBy(*slice_keys).agg(*(F.sum(a).alias(f"_{n}") for n, a in amounts.items()))
     starts = _within_window(sums, keys, ["_slice"], {n: F.col(f"_{n}") for n in amounts}).select(
         *slice_keys,

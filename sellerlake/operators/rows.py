@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.functions.quoting import quote_name
@@ -20,6 +20,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def no_rows(spark: SparkSession, **types: str) -> DataFrame:
+    """An empty table with columns of the given SQL types."""
+    return spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in types.items()))
+
+
 def spread(scan: DataFrame, *order: Column | str) -> DataFrame:
     """Deal a scan that has fewer splits than there are cores into even ranges of ``order``.
 

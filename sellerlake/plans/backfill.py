@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Collection, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.operators.rows import stack
+from sellerlake.operators.rows import no_rows, stack
 from sellerlake.plans import lazada, shopee, tiktok
 from sellerlake.plans.loader import Load, deliveries, prepare
 from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
@@ -62,10 +64,8 @@ class Backfill:
         periods = {period for table, period in self._pending if table in load.tables}.intersection(step)
         if not periods:
             return
-        landing = Landing(self.landing.spark, self.landing.folder, periods)
-        with prepare(load, landing, self.warehouse) as batch:
-            outputs = batch.outputs().items()
-            run_concurrently(landing.spark, lambda output: self.warehouse.replace_periods(*output, periods), outputs)
+        with prepare(load, replace(self.landing, periods=periods)) as batch:
+            batch.store(partial(self.warehouse.replace_periods, periods=periods))
 
 
 def order_backfill_resume(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -82,9 +82,7 @@ def order_backfill_resume(spark: SparkSession, landing_dir: str, warehouse_dir:
 
 def order_table_summary(warehouse: Warehouse) -> DataFrame:
     """Rows, distinct orders and units per order table and period, counted from storage."""
-    nothing = warehouse.spark.sql(
-        "SELECT '' AS table_name, date(NULL) AS period, '' AS order_id, 0L AS quantity LIMIT 0"
-    )
+    nothing = no_rows(warehouse.spark, table_name="string", period="date", order_id="string", quantity="bigint")
     lines = [
         warehouse.read(table).select(F.lit(table).alias("table_name"), "period", "order_id", "quantity")
         for load in ORDER_LOADS

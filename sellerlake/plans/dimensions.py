@@ -57,7 +57,6 @@ def dim_calendar_build(
 
 def _overwrite(load: Load, landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Replace a snapshot table and its quarantine. Neither is kept by period."""
-    with prepare(load, landing, warehouse) as batch:
-        for table, rows in batch.outputs().items():
-            warehouse.overwrite(table, rows.drop("period", "upload_id"))
+    with prepare(load, landing) as batch:
+        batch.store(lambda table, rows: warehouse.overwrite(table, rows.drop("period", "upload_id")))
     return warehouse.read(load.tables[0])

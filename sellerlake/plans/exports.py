@@ -9,10 +9,10 @@ from sellerlake.functions.cells import present, sgd_amount
 from sellerlake.functions.file_names import file_period
 from sellerlake.functions.text import id_order
 from sellerlake.operators.rows import INPUT_ORDER
-from sellerlake.plans.loader import Load, prepare
+from sellerlake.plans.loader import Load, prepare, quarantine_of
 from sellerlake.reports import fulfilment
-from sellerlake.sinks.exports import export_periods, with_position
-from sellerlake.sinks.warehouse import Warehouse
+from sellerlake.sinks.exports import export_empty_periods, export_periods, with_position
+from sellerlake.sinks.warehouse import Warehouse, periods_of
 from sellerlake.sources.landing import Landing
 
 OUTBOUND = Load(["Outbound"], "outbound_lines", fulfilment.outbound)
@@ -21,10 +21,14 @@ OUTBOUND = Load(["Outbound"], "outbound_lines", fulfilment.outbound)
 def fulfilment_outbound_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export each month's outbound shipments, replacing an earlier export, and read them back."""
     warehouse = Warehouse(spark, warehouse_dir)
-    with prepare(OUTBOUND, Landing(spark, landing_dir), warehouse) as batch:
-        warehouse.append(OUTBOUND.quarantine, batch.quarantine_rows())
+    [name] = OUTBOUND.tables
+    folder = warehouse.export_folder(name)
+    with prepare(OUTBOUND, Landing(spark, landing_dir)) as batch:
         shipments = batch.rows.accepted.drop("account_id")
-        return export_periods(shipments, warehouse.export_folder("Outbound")).select(*shipments.columns)
+        shipped, rejected = periods_of(shipments), periods_of(batch.rows.rejected)
+        warehouse.replace_periods(quarantine_of(name), batch.rejected(name), shipped | rejected)
+        export_empty_periods(spark, folder, rejected - shipped)
+        return export_periods(shipments, folder).select(*shipments.columns)
 
 
 def sorted_order_export(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:

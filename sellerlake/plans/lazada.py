@@ -11,6 +11,7 @@ from sellerlake.operators.rows import first_per_group
 from sellerlake.plans.loader import Batch, Load, run_load
 from sellerlake.reports import lazada
 from sellerlake.reports.verdicts import BAD_ROW
+from sellerlake.sinks.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -21,20 +22,20 @@ _LINE_LINEAGE = ("table_name", "file_name", "period")
 _ROW_LINEAGE = ("table_name", "file_name", "row_no", "period")
 
 
-def _note_loose_units(batch: Batch) -> None:
+def _note_loose_units(batch: Batch, warehouse: Warehouse) -> None:
     loose = batch.rows.rejected.where(F.col("reason") == lazada.MISSING_KEY).count()
     if loose:
         logger.warning("%d Lazada units have no order number or no SKU", loose)
 
 
-def _note_refused_files(batch: Batch) -> None:
+def _note_refused_files(batch: Batch, warehouse: Warehouse) -> None:
     offences = batch.rows.rejected.where(F.col("reason") == BAD_ROW)
     first = first_per_group(offences.select("file_name", "row_no", "detail"), ["file_name"], ["row_no"])
-    batch.warehouse.append(REFUSED_FILES_TABLE, first)
+    warehouse.append(REFUSED_FILES_TABLE, first)
 
 
-def _note_chat_gaps(batch: Batch) -> None:
-    batch.warehouse.append(CHAT_GAPS_TABLE, lazada.chat_export_gaps(batch.landing.table("sheet_rows")))
+def _note_chat_gaps(batch: Batch, warehouse: Warehouse) -> None:
+    warehouse.append(CHAT_GAPS_TABLE, lazada.chat_export_gaps(batch.landing.table("sheet_rows")))
 
 
 ORDERS = Load(
@@ -42,15 +43,15 @@ ORDERS = Load(
     "lazada_order_units",
     lazada.orders,
     twin=lazada.order_report,
-    notes=_note_loose_units,
+    follow_up=_note_loose_units,
 )
 STRICT_ORDERS = Load(
-    lazada.ORDER_REPORTS,
+    [f"{report}_Strict" for report in lazada.ORDER_REPORTS],
     "lazada_order_units",
     lazada.strict_orders,
     max_bad_rows=0,
-    twin=lazada.order_report,
-    notes=_note_refused_files,
+    twin=lambda: F.concat(lazada.order_report(), F.lit("_Strict")),
+    follow_up=_note_refused_files,
 )
 RETURNS = Load(lazada.RETURN_REPORTS, "sheet_rows", lazada.returns)
 KEY_METRICS = Load(lazada.KEY_METRIC_REPORTS, "sheet_rows", lazada.key_metrics)
@@ -60,7 +61,7 @@ CHATS = Load(
     "sheet_rows",
     lazada.chats,
     reports=lazada.CHAT_REPORTS,
-    notes=_note_chat_gaps,
+    follow_up=_note_chat_gaps,
 )
 
 
@@ -72,9 +73,11 @@ def lazada_order_load(spark: SparkSession, landing_dir: str, warehouse_dir: str
 def lazada_order_strict_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load order lines all or nothing: one malformed time or price refuses its whole file.
 
-    Missing cells refuse nothing. ``Laz_Order_Refused_Files`` names each file's first offence.
+    Missing cells refuse nothing, so each storefront's lines go to ``<table_name>_Strict``, which
+    requires no column. ``Laz_Order_Refused_Files`` names each refused file's first offence.
     """
-    return run_load(STRICT_ORDERS, spark, landing_dir, warehouse_dir, _LINE_LINEAGE)
+    lines = run_load(STRICT_ORDERS, spark, landing_dir, warehouse_dir, _LINE_LINEAGE)
+    return lines.withColumn("table_name", lazada.order_report())
 
 
 def lazada_return_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.functions.file_names import file_period, file_report, is_report
-from sellerlake.operators.rows import INPUT_ORDER, spread, stack
+from sellerlake.operators.rows import no_rows, stack
 from sellerlake.reports.verdicts import MAX_BAD_ROWS, Screened, screen
 from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
 from sellerlake.sinks.warehouse import Warehouse
-from sellerlake.sources.landing import CELLS, Landing
+from sellerlake.sources.landing import Landing
 from sellerlake.storage import scratch_folder, write_through
 
 # Where each stored row came from. Only rows of staged JSON files have an upload.
@@ -33,7 +33,7 @@ class Load:
         twin: For twin tables, the one that a row belongs to, from its ``file_name``.
         reports: The load's reports in ``sheet_rows``, if they are not named like its tables.
         extend: Adds to the accepted rows from other landing tables.
-        notes: Records what the operator should know about a finished load.
+        follow_up: Reports or exports that are due once the rows are stored.
     """
 
     tables: Sequence[str]
@@ -43,12 +43,7 @@ class Load:
     twin: Callable[[], Column] = file_report
     reports: Sequence[str] = ()
     extend: Callable[[DataFrame, Landing], DataFrame] | None = None
-    notes: Callable[[Batch], None] | None = None
-
-    @property
-    def quarantine(self) -> str:
-        """The table of rejected rows. Twin tables share it."""
-        return f"{self.tables[0]}_Quarantine"
+    follow_up: Callable[[Batch, Warehouse], None] | None = None
 
     def table_name(self) -> Column:
         """The table that a file of the source goes to; null for the files of other loads."""
@@ -64,70 +59,70 @@ class Batch:
 
     load: Load
     landing: Landing
-    warehouse: Warehouse
     rows: Screened
 
-    def table_rows(self, table: str) -> DataFrame:
-        """The accepted rows of one table, with their lineage."""
-        rows = self.rows.accepted
-        if len(self.load.tables) > 1:
-            rows = rows.where(F.col("report") == table)
+    def accepted(self, table: str) -> DataFrame:
+        """The rows for one table, with their lineage."""
+        rows = self._of_table(self.rows.accepted, table)
         return rows.drop("report").withColumn("upload_id", F.lit(None).cast("long"))
 
-    def quarantine_rows(self) -> DataFrame:
-        """The rejected rows, gathered so that a few rows per task do not become a file each."""
-        return self.rows.rejected.hint("rebalance", "period")
+    def rejected(self, table: str) -> DataFrame:
+        """The rows for its quarantine, gathered so that a few per task do not become a file each."""
+        return self._of_table(self.rows.rejected, table).hint("rebalance", "period")
+
+    def store(self, write: Callable[[str, DataFrame], None]) -> None:
+        """Call ``write`` for every table and its quarantine, side by side."""
+        outputs = [(table, self.accepted(table)) for table in self.load.tables]
+        outputs += [(quarantine_of(table), self.rejected(table)) for table in self.load.tables]
+        run_concurrently(self.landing.spark, lambda output: write(*output), outputs)
+
+    def follow_up(self, warehouse: Warehouse) -> None:
+        """Do what the load has left to do once its rows are stored."""
+        if self.load.follow_up:
+            self.load.follow_up(self, warehouse)
+
+    def _of_table(self, rows: DataFrame, table: str) -> DataFrame:
+        return rows.where(self.load.twin() == table) if len(self.load.tables) > 1 else rows
 
-    def outputs(self) -> dict[str, DataFrame]:
-        """The rows for the quarantine and for each table."""
-        tables = {table: self.table_rows(table) for table in self.load.tables}
-        return {self.load.quarantine: self.quarantine_rows(), **tables}
 
-    def record_notes(self) -> None:
-        """Run the load's own reporting, once its rows are stored."""
-        if self.load.notes:
-            self.load.notes(self)
+def quarantine_of(table: str) -> str:
+    """The table that lists, with the reason, every row that was not loaded into ``table``."""
+    return f"{table}_Quarantine"
 
 
 def deliveries(loads: Sequence[Load], landing: Landing) -> DataFrame:
     """Each ``table_name`` and ``period`` for which the source of one of ``loads`` has a file."""
-    parts = [landing.spark.sql("SELECT string(NULL) AS table_name, date(NULL) AS period")]
+    parts = [no_rows(landing.spark, table_name="string", period="date")]
     for source in dict.fromkeys(load.source for load in loads):
-        tables = F.array(*(load.table_name() for load in loads if load.source == source))
-        files = landing.table(source).select("file_name").distinct()
-        parts.append(files.select(F.explode(tables).alias("table_name"), file_period().alias("period")))
+        if landing.has_table(source):
+            tables = F.array(*(load.table_name() for load in loads if load.source == source))
+            files = landing.table(source).select("file_name").distinct()
+            parts.append(files.select(F.explode(tables).alias("table_name"), file_period().alias("period")))
     return stack(parts).dropna().distinct()
 
 
 @contextmanager
-def prepare(
-    load: Load, landing: Landing, warehouse: Warehouse, source: DataFrame | None = None
-) -> Iterator[Batch]:
+def prepare(load: Load, landing: Landing, source: DataFrame | None = None) -> Iterator[Batch]:
     """Parse a load's source once, and decide on every file before any of its rows is stored.
 
     ``source`` stands in for the landing table. The batch can be used until the block ends.
     """
-    spark = landing.spark
     if source is None:
         source = landing.table(load.source)
-    if load.source in CELLS:
-        source = spread(source, file_period(), *INPUT_ORDER)
-    with scratch_folder(spark, "checked") as folder:
-        with session_defaults(spark, WIDE_ROWS):
+    with scratch_folder(landing.spark, "checked") as folder:
+        with session_defaults(landing.spark, WIDE_ROWS):
             checked = write_through(load.check(source), f"{folder}/rows")
         rows = screen(checked, load.max_bad_rows)
         if load.extend:
             rows = Screened(load.extend(rows.accepted, landing), rows.rejected)
-        yield Batch(load, landing, warehouse, rows)
+        yield Batch(load, landing, rows)
 
 
-def append_load(
-    load: Load, landing: Landing, warehouse: Warehouse, source: DataFrame | None = None
-) -> None:
-    """Append a load's accepted rows to its tables and all others to its quarantine."""
-    with prepare(load, landing, warehouse, source) as batch:
-        run_concurrently(landing.spark, lambda output: warehouse.append(*output), batch.outputs().items())
-        batch.record_notes()
+def append_load(load: Load, landing: Landing, warehouse: Warehouse, source: DataFrame | None = None) -> None:
+    """Append a load's accepted rows to its tables and all others to their quarantines."""
+    with prepare(load, landing, source) as batch:
+        batch.store(warehouse.append)
+        batch.follow_up(warehouse)
 
 
 def stored_rows(load: Load, warehouse: Warehouse, leading: Sequence[str]) -> DataFrame:

@@ -6,17 +6,18 @@ import datetime as dt
 import logging
 import uuid
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.functions.cells import total
 from sellerlake.operators.rows import stack
 from sellerlake.plans import dimensions, lazada, shopee, tiktok
-from sellerlake.plans.loader import Batch, Load, deliveries, prepare
+from sellerlake.plans.loader import Batch, Load, deliveries, prepare, quarantine_of
 from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
 from sellerlake.sinks.exports import export_periods
-from sellerlake.sinks.warehouse import Warehouse
+from sellerlake.sinks.warehouse import Warehouse, periods_of
 from sellerlake.sources.landing import Landing
 
 logger = logging.getLogger(__name__)
@@ -51,11 +52,14 @@ def monthly_load_run(
     tables: Collection[str] = MONTHLY_TABLES,
     periods: Collection[dt.date] | None = None,
     staging_dir: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
-    """Stage each table's good rows as JSON lines, then append them to the warehouse.
+    """Stage each monthly table's good rows as JSON lines, then load them into the warehouse.
 
-    A table that fails is logged and reported, and does not stop the others. Every run stages into
-    a folder of its own, so it can never load a file that an earlier run left behind.
+    Rows are appended, so loading a month twice stores it twice. With ``replace``, they take the
+    place of all that a table holds for their periods. A table that fails is logged and reported,
+    and does not stop the others. Every run stages into a folder of its own, so it can never load a
+    file that an earlier run left behind.
 
     Returns one row per table and period with a source file: ``status`` (``loaded``, ``empty`` or
     ``failed``) and ``rows_loaded``, the rows that the table now holds for the period. A table that
@@ -63,76 +67,72 @@ def monthly_load_run(
     """
     if unknown := set(tables).difference(MONTHLY_TABLES):
         raise ValueError(f"Not monthly tables: {sorted(unknown)}")
-    landing, warehouse = Landing(spark, landing_dir, periods), Warehouse(spark, warehouse_dir)
-    run = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staging = f"{staging_dir or warehouse.export_folder('staging')}/{run}"
-    loads = [load for load in MONTHLY_LOADS if not set(tables).isdisjoint(load.tables)]
-
-    def load_report(load: Load) -> list[str]:
-        wanted = [table for table in load.tables if table in tables]
-        return _load_report(load, wanted, landing, warehouse, staging)
+    warehouse = Warehouse(spark, warehouse_dir)
+    run_id = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staging = f"{staging_dir or warehouse.export_folder('staging')}/{run_id}"
+    run = _Run(Landing(spark, landing_dir, periods), warehouse, tables, staging, replace)
 
+    loads = [load for load in MONTHLY_LOADS if run.tables_of(load)]
     with session_defaults(spark, WIDE_ROWS):
-        loaded = [table for done in run_concurrently(spark, load_report, loads) for table in done]
-    failed = [table for table in tables if table not in loaded]
-    return _summary(loads, loaded, failed, landing, warehouse)
-
-
-def _load_report(
-    load: Load, tables: Sequence[str], landing: Landing, warehouse: Warehouse, staging: str
-) -> list[str]:
-    """Run one load for some of its tables, and return those that were stored."""
-    loaded = []
-    try:
-        source = landing.table(load.source)
-        if len(tables) < len(load.tables):
-            source = source.where(load.table_name().isin(*tables))
-        with prepare(load, landing, warehouse, source) as batch:
-            warehouse.append(load.quarantine, batch.quarantine_rows())
-            loaded = [table for table in tables if _stage_and_append(batch, table, staging)]
-            batch.record_notes()
-    except Exception:
-        logger.exception("The load of %s broke off", " and ".join(tables))
-    return loaded
-
-
-def _stage_and_append(batch: Batch, table: str, staging: str) -> bool:
-    try:
-        batch.warehouse.append(table, export_periods(batch.table_rows(table), f"{staging}/{table}"))
-    except Exception:
-        logger.exception("Could not store %s", table)
-        return False
-    return True
-
-
-def _summary(
-    loads: Sequence[Load],
-    loaded: Sequence[str],
-    failed: Sequence[str],
-    landing: Landing,
-    warehouse: Warehouse,
-) -> DataFrame:
-    spark = landing.spark
-    delivered = deliveries([it for it in loads if landing.has_table(it.source)], landing)
-    outcomes = spark.range(1).select(
-        F.explode(F.lit([*loaded, *failed]).cast("array<string>")).alias("table_name")
-    )
-    expected = outcomes.join(delivered, "table_name", "left").where(
-        F.col("period").isNotNull() | F.col("table_name").isin(failed)
-    )
-    stored = [
-        warehouse.read(table).select(F.lit(table).alias("table_name"), "period", F.lit(1).alias("rows"))
-        for table in loaded
-    ]
-    status = (
-        F.when(F.col("table_name").isin(failed), "failed")
-        .when(F.col("rows_loaded") > 0, "loaded")
-        .otherwise("empty")
-    )
-    return (
-        stack([expected.withColumns({"rows": F.lit(0), "is_expected": F.lit(True)}), *stored])
-        .groupBy("table_name", "period")
-        .agg(total("rows").alias("rows_loaded"), F.bool_or("is_expected").alias("is_expected"))
-        .where("is_expected")
-        .select("table_name", "period", status.alias("status"), "rows_loaded")
-    )
+        loaded = [table for stored in run_concurrently(spark, run.load, loads) for table in stored]
+    return run.summary(loads, loaded)
+
+
+@dataclass(frozen=True)
+class _Run:
+    landing: Landing
+    warehouse: Warehouse
+    tables: Collection[str]
+    staging: str
+    replace: bool
+
+    def tables_of(self, load: Load) -> list[str]:
+        """The load's tables that this run is to fill."""
+        return [table for table in load.tables if table in self.tables]
+
+    def load(self, load: Load) -> list[str]:
+        """Run one load, and return the tables that were stored."""
+        tables, stored = self.tables_of(load), []
+        try:
+            with prepare(load, self.landing) as batch:
+                stored = [table for table in tables if self._store(batch, table)]
+                batch.follow_up(self.warehouse)
+        except Exception:
+            logger.exception("The load of %s broke off", " and ".join(tables))
+        return stored
+
+    def summary(self, loads: Sequence[Load], loaded: Sequence[str]) -> DataFrame:
+        """Each table and period that had a file, with the rows counted from storage."""
+        has_failed = ~F.col("table_name").isin(loaded)
+        expected = (
+            self.landing.spark.range(1)
+            .select(F.explode(F.lit(list(self.tables))).alias("table_name"))
+            .join(deliveries(loads, self.landing), "table_name", "left")
+            .where(F.col("period").isNotNull() | has_failed)
+        )
+        stored = (self.warehouse.read(table).select(F.lit(table).alias("table_name"), "period") for table in loaded)
+        status = F.when(has_failed, "failed").when(F.col("rows_loaded") > 0, "loaded").otherwise("empty")
+        return (
+            stack([expected.withColumn("is_expected", F.lit(True)), *stored])
+            .groupBy("table_name", "period")
+            .agg(
+                F.count_if(F.col("is_expected").isNull()).alias("rows_loaded"),
+                F.bool_or("is_expected").alias("is_expected"),
+            )
+            .where("is_expected")
+            .select("table_name", "period", status.alias("status"), "rows_loaded")
+        )
+
+    def _store(self, batch: Batch, table: str) -> bool:
+        try:
+            write = self.warehouse.append
+            if self.replace:
+                files = deliveries([batch.load], self.landing).where(F.col("table_name") == table)
+                write = partial(self.warehouse.replace_periods, periods=periods_of(files))
+            staged = export_periods(batch.accepted(table), f"{self.staging}/{table}")
+            write(quarantine_of(table), batch.rejected(table))
+            write(table, staged)
+        except Exception:
+            logger.exception("Could not store %s", table)
+            return False
+        return True

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sellerlake.plans.loader import Batch, Load, run_load
 from sellerlake.reports import chats, shopee
+from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import Landing
 
 logger = logging.getLogger(__name__)
@@ -18,9 +19,9 @@ def _with_order_lines(labelled_chats: DataFrame, landing: Landing) -> DataFrame:
     return chats.with_order_lines(labelled_chats, landing.table("shopee_order_lines"))
 
 
-def _note_unparsed_replies(batch: Batch) -> None:
+def _note_unparsed_replies(batch: Batch, warehouse: Warehouse) -> None:
     [table] = batch.load.tables
-    unparsed = batch.warehouse.read(table).where(F.col("reply_minutes").isNull()).count()
+    unparsed = warehouse.read(table).where(F.col("reply_minutes").isNull()).count()
     if unparsed:
         logger.warning("%s holds %d rows without a readable response time", table, unparsed)
 
@@ -39,7 +40,7 @@ CHAT_DETAILS = Load(
     chats.labelled_chats,
     max_bad_rows=None,
     extend=_with_order_lines,
-    notes=_note_unparsed_replies,
+    follow_up=_note_unparsed_replies,
 )
 
 

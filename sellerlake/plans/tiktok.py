@@ -12,22 +12,23 @@ from sellerlake.operators.rows import INPUT_ORDER
 from sellerlake.plans.loader import Batch, Load, run_load
 from sellerlake.reports import tiktok
 from sellerlake.sinks.exports import export_periods
+from sellerlake.sinks.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def _note_unknown_columns(batch: Batch) -> None:
+def _note_unknown_columns(batch: Batch, warehouse: Warehouse) -> None:
     if unknown := batch.landing.unknown_columns(batch.load.source):
         logger.warning("TikTok order exports have columns that are not loaded: %s", unknown)
 
 
-def _export_returns(batch: Batch) -> None:
+def _export_returns(batch: Batch, warehouse: Warehouse) -> None:
     order = [*id_order(F.col("return_order_id")), *INPUT_ORDER]
-    export_periods(batch.rows.accepted, batch.warehouse.export_folder("TikTok_Return_Refund"), order)
+    export_periods(batch.rows.accepted, warehouse.export_folder("TikTok_Return_Refund"), order)
 
 
-ORDERS = Load(["TikTok_Order"], "tiktok_order_lines", tiktok.orders, notes=_note_unknown_columns)
-RETURNS = Load(["TikTok_Return_Refund"], "csv_exports", tiktok.returns, notes=_export_returns)
+ORDERS = Load(["TikTok_Order"], "tiktok_order_lines", tiktok.orders, follow_up=_note_unknown_columns)
+RETURNS = Load(["TikTok_Return_Refund"], "csv_exports", tiktok.returns, follow_up=_export_returns)
 KEY_METRICS = Load(["TikTok_Key_Metrics"], "sheet_rows", tiktok.key_metrics, max_bad_rows=None)
 ACCOUNT_VIDEOS = Load(tiktok.ACCOUNT_VIDEO_REPORTS, "sheet_rows", tiktok.account_videos)
 PRODUCT_VIDEOS = Load(["TikTok_Product_Video"], "sheet_rows", tiktok.product_videos)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from sellerlake.functions.cells import MISSING_TOKENS, present, rate, text
 from sellerlake.functions.dates import day
+from sellerlake.functions.file_names import file_period
 from sellerlake.functions.quoting import quote_name
+from sellerlake.operators.rows import INPUT_ORDER, spread
 from sellerlake.reports.verdicts import BAD_ROW
 from sellerlake.sources.headers import number_flag
 from sellerlake.sources.sheets import layouts_of, named_cells
@@ -127,6 +129,11 @@ def parse(
     )
 
 
+def parse_export(rows: DataFrame, fields: Fields) -> DataFrame:
+    """Stamp a row export, whose cells are columns already, with its period and :func:`parse` it."""
+    return parse(spread(rows.withColumn("period", file_period()), "period", *INPUT_ORDER), fields)
+
+
 def parse_sheets(sheet_rows: DataFrame, reports: Sequence[str], fields: Fields) -> DataFrame:
     """Find the data rows of ``reports`` by their layout, and :func:`parse` them."""
     headers = [header for header in headers_of(fields) if header != "banner"]

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from sellerlake.functions.cells import integer, number
 from sellerlake.functions.dates import timestamp_date
-from sellerlake.functions.file_names import file_period
-from sellerlake.reports.fields import optional, parse
+from sellerlake.reports.fields import optional, parse_export
 
 OUTBOUND_FIELDS = (
     optional("created_date", timestamp_date, lenient=True),
@@ -30,4 +29,4 @@ OUTBOUND_FIELDS = (
 
 def outbound(outbound_lines: DataFrame) -> DataFrame:
     """Shipped lines. A line without a sales channel was sold in the store."""
-    return parse(outbound_lines.withColumn("period", file_period()), OUTBOUND_FIELDS)
+    return parse_export(outbound_lines, OUTBOUND_FIELDS)

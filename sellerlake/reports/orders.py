@@ -112,6 +112,11 @@ def sold_rows(landing: Landing) -> DataFrame:
     return order_rows(landing).where(~F.col("cancelled"))
 
 
+def sales_by(landing: Landing, *keys: Column | str) -> DataFrame:
+    """The summed ``units`` and ``amount`` of all sold rows."""
+    return sold_rows(landing).groupBy(*keys).agg(F.sum("units").alias("units"), F.sum("amount").alias("amount"))
+
+
 def latest_per_order(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per ``order_id``, with ``columns`` of its most recently exported row."""
     narrow = rows.select("order_id", *EXPORT_ORDER, *columns)

@@ -14,7 +14,6 @@ from sellerlake.functions.dates import (
     time_of_day,
     time_piece,
 )
-from sellerlake.functions.file_names import file_period
 from sellerlake.functions.labels import average_reply_band
 from sellerlake.reports.fields import (
     REPORT_DAY,
@@ -25,6 +24,7 @@ from sellerlake.reports.fields import (
     headers_of,
     optional,
     parse,
+    parse_export,
     parse_sheets,
     required,
 )
@@ -224,12 +224,12 @@ PRODUCT_FIELDS = (
 
 def orders(order_lines: DataFrame) -> DataFrame:
     """Order lines with the date on which they were placed."""
-    return parse(order_lines.withColumn("period", file_period()), ORDER_FIELDS)
+    return parse_export(order_lines, ORDER_FIELDS)
 
 
 def timed_orders(order_lines: DataFrame) -> DataFrame:
     """Order lines in the newer layout, which keeps the time of day."""
-    return parse(order_lines.withColumn("period", file_period()), TIMED_ORDER_FIELDS)
+    return parse_export(order_lines, TIMED_ORDER_FIELDS)
 
 
 def returns(sheet_rows: DataFrame) -> DataFrame:

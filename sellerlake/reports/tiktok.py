@@ -16,8 +16,7 @@ from sellerlake.functions.cells import (
     total,
 )
 from sellerlake.functions.dates import banner_end_date, day_first_second, time_of_day, timestamp_date
-from sellerlake.functions.file_names import file_period
-from sellerlake.reports.fields import REPORT_DAY, headers_of, optional, parse, parse_sheets, required
+from sellerlake.reports.fields import REPORT_DAY, headers_of, optional, parse, parse_export, parse_sheets, required
 from sellerlake.reports.verdicts import BAD_ROW, reject
 from sellerlake.sources.csv_text import named_fields
 
@@ -166,7 +165,7 @@ AFFILIATE_VIDEO_FIELDS = (
 
 def orders(order_lines: DataFrame) -> DataFrame:
     """Order lines of all accounts, with amounts parsed from their currency text."""
-    return parse(order_lines.withColumn("period", file_period()), ORDER_FIELDS)
+    return parse_export(order_lines, ORDER_FIELDS)
 
 
 def returns(csv_files: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerlake.operators.joins import Lookup
+from sellerlake.operators.rows import no_rows
+from sellerlake.sinks.warehouse import Periods
 from sellerlake.storage import checkpoint
 
 
@@ -28,6 +30,13 @@ def export_periods(rows: DataFrame, folder: str, order: Sequence[Column | str] =
     return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
 
 
+def export_empty_periods(spark: SparkSession, folder: str, periods: Periods) -> None:
+    """Export no rows for ``periods``, so that an earlier export of them does not stay in force."""
+    nothing = no_rows(spark, line="string")
+    for period in periods:
+        nothing.write.mode("overwrite").text(f"{folder}/period={period or '__HIVE_DEFAULT_PARTITION__'}")
+
+
 def with_position(export: DataFrame) -> DataFrame:
     """Number the lines of an export as read back, from 1 within each period.
 

@@ -20,7 +20,7 @@ RECORDS_PER_BLOCK = 2000
 
 _QUOTED = r'"((?:[^"]++|"")*+)"?+'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
-_RECORD = rf"(?!\A﻿)(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\A\ufeff)(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
 def record_fields(record: Column) -> Column:

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from sellerlake.sources.landing import SCHEMAS, Landing
-from sellerlake.staged.catalog import ColumnSpec
+from sellerlake.staged.catalog import Catalog, ColumnSpec
 
 try:
     import yaml
@@ -22,17 +22,22 @@ except ImportError:
 
 
 def publish_catalog(spark: SparkSession, catalog_file: str, landing_dir: str) -> DataFrame:
-    """Replace the landing zone's catalog by that of a YAML file, and return it."""
+    """Add the tables of a YAML file to the landing zone's catalog, and return the catalog.
+
+    A table that is published already stays as it is, just like the warehouse table made from it.
+    """
     if yaml is None:
         raise RuntimeError("Reading a catalog file needs PyYAML")
-    tables = yaml.safe_load(Path(catalog_file).read_text(encoding="utf-8"))
+    landing = Landing(spark, landing_dir)
+    published = Catalog.read(landing.table("table_catalog")).tables if landing.has_table("table_catalog") else []
+    known = {table.name for table in published}
+    declared = yaml.safe_load(Path(catalog_file).read_text(encoding="utf-8"))
     rows = [
         (table["name"], table_no, table["format"], list(map(astuple, _flattened(table["schema"]))))
-        for table_no, table in enumerate(tables)
+        for table_no, table in enumerate((it for it in declared if it["name"] not in known), start=len(known))
     ]
-    landing = Landing(spark, landing_dir)
-    catalog = spark.createDataFrame(rows, SCHEMAS["table_catalog"])
-    catalog.write.mode("overwrite").parquet(landing.location("table_catalog"))
+    additions = spark.createDataFrame(rows, SCHEMAS["table_catalog"])
+    additions.write.mode("append").parquet(landing.location("table_catalog"))
     return landing.table("table_catalog")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,33 +48,28 @@ def load_uploads(uploads: DataFrame, catalog: Catalog, warehouse: Warehouse, rep
     """
     uploads = catalog.route(uploads).withColumn("period", file_period())
     if warehouse.has_table(LOG_TABLE):
-        uploads = _known(uploads, warehouse, LOG_TABLE).join(uploads, "left_anti")
-    is_retry = warehouse.has_table(STARTED_TABLE) and _known(uploads, warehouse, STARTED_TABLE).count
-
-    def append(table: str, rows: DataFrame) -> None:
-        if is_retry:
-            warehouse.append_missing(table, rows, ["upload_id", "row_no"])
-        else:
-            warehouse.append(table, rows)
+        uploads = _listed(uploads, warehouse, LOG_TABLE).join(uploads, "left_anti")
+    has_earlier_runs = warehouse.has_table(STARTED_TABLE)
+    append = warehouse.append
+    if has_earlier_runs and _listed(uploads, warehouse, STARTED_TABLE).count:
+        append = partial(warehouse.append_missing, keys=["upload_id", "row_no"])
 
     with scratch_folder(warehouse.spark, "staged") as folder:
         lines = split_records(uploads.drop("uploaded_at"), "table_name", "period")
         records = write_through(_with_reason(lines, catalog), f"{folder}/records", "table_name")
         verdicts = checkpoint(_verdicts(uploads, records, catalog))
-        chosen = verdicts.where(F.col("status") == "loaded")
+        chosen, write = verdicts.where(F.col("status") == "loaded"), append
         if replace:
             chosen = checkpoint(_newest_of_each_file(chosen, warehouse))
-            replaced = Lookup(chosen.select("file_name"), ["file_name"])
-        passed_over = Lookup(verdicts.join(chosen, "upload_id", "left_anti").select("upload_id", "status"), ["upload_id"])
+        if replace and has_earlier_runs:
+            write = partial(warehouse.replace_rows, replaced=Lookup(chosen.select("file_name"), ["file_name"]))
+        others = verdicts.select("upload_id", "status").join(chosen, "upload_id", "left_anti")
+        passed_over = Lookup(others, ["upload_id"])
 
         def store(table: CatalogTable) -> None:
             create_table(warehouse, table)
             if table.is_loadable:
-                rows = _typed_rows(passed_over.join(records, "left_anti"), table)
-                if replace:
-                    warehouse.replace_rows(table.name, rows, replaced)
-                else:
-                    append(table.name, rows)
+                write(table.name, _typed_rows(passed_over.join(records, "left_anti"), table))
 
         warehouse.append(STARTED_TABLE, verdicts.select("upload_id"))
         run_concurrently(warehouse.spark, store, tables_named_in(verdicts, catalog))
@@ -100,7 +96,7 @@ def stored_lineage(warehouse: Warehouse, tables: Sequence[CatalogTable]) -> list
     ]
 
 
-def _known(uploads: DataFrame, warehouse: Warehouse, table: str) -> Lookup:
+def _listed(uploads: DataFrame, warehouse: Warehouse, table: str) -> Lookup:
     """Those of ``uploads`` that a bookkeeping table lists."""
     ids = uploads.select("upload_id").join(warehouse.read(table), "upload_id", "left_semi")
     return Lookup(ids, ["upload_id"])
@@ -144,16 +140,18 @@ def _newest_of_each_file(good: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _typed_rows(records: DataFrame, table: CatalogTable) -> DataFrame:
     good = records.where((F.col("table_name") == table.name) & F.col("reason").isNull())
-    return good.selectExpr(*table.typed_columns(), "file_name", "line_no AS row_no", "account_id", "upload_id", "period")
+    lineage = ["file_name", "line_no AS row_no", "account_id", "upload_id", "period"]
+    return good.selectExpr(*table.typed_columns(), *lineage)
 
 
 def _rejects(records: DataFrame) -> DataFrame:
     """Every record that is unusable, bad, or part of an upload that was not accepted."""
     status = F.col("status")
     whole_upload = F.when(status == "refused", FILE_REFUSED).when(status != "loaded", status)
-    return records.select(
-        *("upload_id", "file_name", "table_name"),
-        F.col("line_no").alias("row_no"),
-        F.coalesce("reason", whole_upload).alias("reason"),
-        *("violations", "line"),
-    ).dropna(subset="reason")
+    reason = F.coalesce("reason", whole_upload)
+    return (
+        records.where(reason.isNotNull())
+        .withColumns({"reason": reason, "row_no": F.col("line_no")})
+        .select("upload_id", "file_name", "table_name", "row_no", "reason", "violations", "line")
+        .hint("rebalance")
+    )

@@ -15,7 +15,7 @@ from sellerlake.functions.arrays import with_value
 from sellerlake.functions.cells import integer, number_text
 from sellerlake.functions.dates import clock, day, iso_date
 from sellerlake.functions.json_lines import field_index, field_value, marked, scalar_text
-from sellerlake.staged.catalog import RECORD, REQUIRED, Catalog
+from sellerlake.staged.catalog import RECORD, REQUIRED, Catalog, ColumnSpec
 
 DATE_FIELD = marked("Date")
 UNUSABLE = ("malformed", "bad_date")
@@ -125,7 +125,7 @@ def check_records(repaired: DataFrame, catalog: Catalog) -> DataFrame:
 def _rules(catalog: Catalog) -> Column:
     """Each loadable table's columns, with their paths spelt like lower-cased marked names."""
 
-    def rule(spec) -> dict:
+    def rule(spec: ColumnSpec) -> dict:
         top, *below = map(marked, spec.name.lower().split("."))
         return dict(name=spec.name, type=spec.type, required=spec.mode == REQUIRED, top=top, below=below)
 

@@ -57,6 +57,7 @@ def any_scale(request, spark, monkeypatch):
     if request.param == "large":
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(joins, "BLOCK_ROWS", 3)
+        monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 12)
         monkeypatch.setattr(ranking, "WINDOW_ROWS", 5)
         monkeypatch.setattr(pairs, "SMALL_BASKET", 4)
         spark.conf.set(coalescing, "false")

@@ -68,7 +68,7 @@ def read_day(text, *patterns: str) -> dt.date | None:
     return None
 
 
-def judge(landing_dir: str | Path) -> list[Upload]:
+def assess(landing_dir: str | Path) -> list[Upload]:
     """Every upload of a landing folder with its verdict."""
     catalog = pq.read_table(f"{landing_dir}/table_catalog.parquet").to_pylist()
     catalog.sort(key=lambda table: (table["table_no"], table["table_name"]))

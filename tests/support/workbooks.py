@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from xml.sax.saxutils import escape, quoteattr
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 # Styles 0 to 4: plain, date, date and time, duration, and money with letters in its format.
 _STYLES = f"""<styleSheet {_MAIN}><numFmts>
@@ -68,4 +69,4 @@ def workbook(sheets: dict[str, dict[int, list]], properties: str = "") -> bytes:
 
 def _relationships(targets: dict[str, str]) -> str:
     links = "".join(f'<Relationship Id="{kind}" Type="{_LINKS}/{kind}" Target="{to}"/>' for kind, to in targets.items())
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{links}</Relationships>'
+    return f'<Relationships xmlns="{_PACKAGE}">{links}</Relationships>'

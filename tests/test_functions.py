@@ -54,7 +54,7 @@ READERS = {
     text.message_words: {
         "Hi, I don't want whey... WHEY!": ["dont", "want", "whey", "whey"],
         "Hello!": [],
-        "Café ouvert…\n😊": ["café", "ouvert…", "😊"],
+        "Café\u00a0ouvert…\n😊": ["café", "ouvert…", "😊"],
     }
     | unreadable(),
     text.name_tokens: {"Day/Night 轻盈 day_2": ["2", "day", "night", "轻盈"]},
@@ -67,7 +67,8 @@ READERS = {
 
 OF_NUMBERS = {
     labels.average_reply_band: {59.9: "Less than 1 hour", 119.5: "1-2 hours", 120.0: "More than 2 hours"},
-    labels.single_reply_band: {60.0: "1-2 hours", 119.0: "1-2 hours", 119.5: "More than 2 hours", None: "More than 2 hours"},
+    labels.single_reply_band: dict.fromkeys([60.0, 119.0], "1-2 hours")
+    | dict.fromkeys([119.5, None], "More than 2 hours"),
     labels.quick_reply: {4.99: "Within 5 minutes", 5.0: "More than 5 minutes", None: "More than 5 minutes"},
     cells.cents: {1.005: 101, -0.125: -13, 19.9: 1990},
 }
@@ -125,7 +126,8 @@ def test_json_lines_agree_with_a_strict_parser_on_mutated_input(spark):
         members = (f"{json.dumps(dice.choice('aAb='))}: {dice.choice(ODD_JSON)}" for _ in range(dice.randrange(4)))
         line = "{" + ",".join(members) + "}"
         cut = dice.randrange(len(line) + 1)
-        lines |= {line, line[:cut] + dice.choice(['"', "\\", ",", "}", "]", "1", " ", "\t", ""]) + line[cut + dice.randrange(2) :]}
+        stray = dice.choice(['"', "\\", ",", "}", "]", "1", " ", "\t", ""])
+        lines |= {line, line[:cut] + stray + line[cut + dice.randrange(2) :]}
 
     def with_types(value):
         if isinstance(value, list | tuple):

@@ -35,11 +35,14 @@ def test_cancellations_are_ranked_and_calibrated(spark, large):
     assert scored.cancel_probability.mean() == pytest.approx(scored.cancelled.mean(), abs=0.02)
 
 
-@pytest.mark.parametrize("earlier", [[], [{}], [{"order_status": "Canceled"}, {"order_id": "2", "payment_method": None}]])
+@pytest.mark.parametrize(
+    "earlier", [[], [{}], [{"order_status": "Canceled"}, {"order_id": "2", "payment_method": None}]]
+)
 def test_an_orders_outcome_does_not_leak_into_its_score(spark, landing, earlier):
     later = {"created_time": "01/10/2024 00:00:00", "payment_method": "New wallet", "order_amount": "-"}
-    outcome = {"order_status": "Canceled", "cancel_by": "User", "order_refund_amount": "9", "sku_quantity_of_return": "3"}
-    landing.export("tiktok_order_lines", "a.csv", [*earlier, later | {"order_id": "a"}, later | outcome | {"order_id": "b"}])
+    outcome = {"order_status": "Canceled", "cancel_by": "User", "order_refund_amount": "9"}
+    twins = [later | {"order_id": "a"}, later | outcome | {"order_id": "b", "sku_quantity_of_return": "3"}]
+    landing.export("tiktok_order_lines", "a.csv", earlier + twins)
     kept, cancelled = rows_of(order_cancellation_model(spark, landing.folder))
     assert (kept[:2], cancelled[:2]) == (("a", False), ("b", True))
     assert 0 <= kept[2] == cancelled[2] <= 1
@@ -54,12 +57,12 @@ def test_the_forecast_beats_last_months_mean(spark, large):
 
 
 def test_the_forecast_ignores_the_month_it_predicts(spark, landing):
-    sales = {"2024-11-30": "4", "2024-12-02": "500"}
-    landing.export("shopee_order_lines", "a.xlsx", [{"order_creation_date": at, "quantity": n} for at, n in sales.items()])
+    landing.export("shopee_order_lines", "a.xlsx", [{"order_creation_date": "2024-11-30", "quantity": "4"}])
+    landing.export("shopee_order_lines", "b.xlsx", [{"order_creation_date": "2024-12-02", "quantity": "500"}])
     landing.export("lazada_order_units", "a.xlsx", [{"create_time": "2024-12-01"}])
     landing.export("tiktok_order_lines", "a.csv", [{"order_status": "Canceled"}])
-    days = [dt.date(2024, 12, day) for day in range(1, 32)]
-    assert_rows(daily_demand_forecast(spark, landing.folder), [("Shopee", day, 500 * (day.day == 2), 4.0) for day in days])
+    expected = [("Shopee", dt.date(2024, 12, day), 500 if day == 2 else 0, 4.0) for day in range(1, 32)]
+    assert_rows(daily_demand_forecast(spark, landing.folder), expected)
 
 
 def test_buyer_segments_are_tight(spark, dirty_dir):
@@ -76,7 +79,8 @@ def test_buyer_segments_are_tight(spark, dirty_dir):
 
 
 def test_chat_topics_are_tight(spark, large, warehouse):
-    messages = query(large, f"SELECT file_name, row_no, words FROM {CHATS} WHERE len(words) > 0 ORDER BY 1, 2").fetchall()
+    sql = f"SELECT file_name, row_no, words FROM {CHATS} WHERE len(words) > 0 ORDER BY 1, 2"
+    messages = query(large, sql).fetchall()
     topics = rows_of(clusters.chat_topics(spark, large, warehouse.folder))
     assert [row[:3] for row in topics] == [(name, row_no, len(words)) for name, row_no, words in messages]
 
@@ -98,7 +102,9 @@ def test_topics_of_a_few_equal_messages(spark, landing):
 
 
 def test_recommendations_beat_the_best_sellers(spark, large):
-    sales = f"SELECT buyer, sku, created_at < '2024-11-01' FROM {SHOPEE_ORDER_ROWS} WHERE NOT cancelled AND buyer IS NOT NULL"
+    sales = f"""
+        SELECT buyer, sku, created_at < '2024-11-01' FROM {SHOPEE_ORDER_ROWS}
+        WHERE NOT cancelled AND buyer IS NOT NULL"""
     before, after, offers = defaultdict(set), defaultdict(set), defaultdict(dict)
     for buyer, sku, is_history in query(large, sales).fetchall():
         (before if is_history else after)[buyer].add(sku)
@@ -110,7 +116,10 @@ def test_recommendations_beat_the_best_sellers(spark, large):
     assert all(sorted(offers[buyer].values()) == list(range(1, 11)) for buyer in before)
     assert all(bought.isdisjoint(offers[buyer]) for buyer, bought in before.items())
     hits = sum(not after[buyer].isdisjoint(offers[buyer]) for buyer in before)
-    baseline = sum(not after[buyer].isdisjoint(islice((s for s in popular if s not in before[buyer]), 10)) for buyer in before)
+    baseline = sum(
+        not after[buyer].isdisjoint(islice((sku for sku in popular if sku not in bought), 10))
+        for buyer, bought in before.items()
+    )
     assert hits > 1.1 * baseline
 
 
@@ -121,11 +130,12 @@ def test_joining_only_reachable_rules_changes_nothing(spark, any_scale):
     # The fourth buyer owns the best forty of the only rules that apply to them.
     best = [sku for _, sku, _ in sorted(rules[5:70], key=lambda rule: -rule[2])][:40]
     owned = {"one": skus[:1], "most": skus[:66], "all": skus, "keen": best}
-    expected = []
+    purchases, expected = [], []
     for buyer, bought in owned.items():
-        usable = sorted((-score, sku) for trigger, sku, score in rules if trigger in (ANYONE, *bought) and sku not in bought)
+        triggers = {ANYONE, *bought}
+        usable = sorted((-score, sku) for trigger, sku, score in rules if trigger in triggers and sku not in bought)
         expected += [(buyer, *offer) for offer in zip(range(1, 11), dict.fromkeys(sku for _, sku in usable))]
-    purchases = [(buyer, sku, step, len(bought)) for buyer, bought in owned.items() for step, sku in enumerate(bought, 1)]
+        purchases += [(buyer, sku, step, len(bought)) for step, sku in enumerate(bought, 1)]
     offers = recommend(
         spark.createDataFrame(purchases, "buyer string, sku string, step long, step_total long"),
         spark.createDataFrame(rules, "trigger string, sku string, confidence double"),

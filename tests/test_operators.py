@@ -36,7 +36,7 @@ def test_salted_join_equals_a_plain_join(spark, dice, any_scale, how):
 
 def test_salted_join_spreads_a_single_key(spark, monkeypatch):
     monkeypatch.setattr(joins, "BLOCK_ROWS", 20)
-    left, right = (spark.range(size).select(F.lit(1).alias("key"), F.col("id").alias(name)) for name, size in (("a", 2), ("b", 2000)))
+    left, right = spark.range(2).selectExpr("1 AS key", "id AS a"), spark.range(2000).selectExpr("1 AS key", "id AS b")
     shares = salted_join(left, right, ["key"], "left").groupBy(F.spark_partition_id()).count()
     assert max(count for _, count in shares.collect()) < 4000 / 3
 
@@ -63,13 +63,14 @@ def test_running_totals(spark, dice, any_scale, keys):
 
 def test_asof_join(spark, dice, any_scale):
     def events(count):
-        return [(key, dt.datetime(2024, 3, 10) + dt.timedelta(hours=dice.randrange(40))) for key in skewed_keys(dice, count)]
+        start = dt.datetime(2024, 3, 10)
+        return [(key, start + dt.timedelta(hours=dice.randrange(40))) for key in skewed_keys(dice, count)]
 
     left, right, tolerance = events(150), set(events(40)), dt.timedelta(hours=3)
-    expected = [
-        (key, at, max((then for other, then in right if key and other == key and at - tolerance <= then <= at), default=None))
-        for key, at in left
-    ]
+    expected = []
+    for key, at in left:
+        in_reach = [then for other, then in right if key and other == key and at - tolerance <= then <= at]
+        expected.append((key, at, max(in_reach, default=None)))
     orders = spark.createDataFrame(left, "key string, at timestamp_ntz")
     chats = spark.createDataFrame(list(right), "key string, then timestamp_ntz")
     assert_rows(asof_join(orders, chats, "key", "at", "then", tolerance), expected)
@@ -79,7 +80,8 @@ def test_frequent_pairs(spark, dice, any_scale):
     baskets = [sorted(dice.sample(range(25), size)) for size in [25, 20, 12, 12, 9, 6] + [1, 2, 3, 4] * 6]
     own = Counter(item for basket in baskets for item in basket)
     shared = Counter(pair for basket in baskets for pair in itertools.combinations(basket, 2))
-    members = spark.createDataFrame([(no, item) for no, basket in enumerate(baskets) for item in basket], "basket long, item long")
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    members = spark.createDataFrame(rows, "basket long, item long")
     assert_rows(frequent_pairs(members, 3), [(a, b, own[a], own[b], n) for (a, b), n in shared.items() if n >= 3])
 
 

@@ -113,7 +113,7 @@ def test_a_chat_repeats_for_each_order_line_of_its_month(spark, landing, warehou
 def test_csv_files_are_read_by_their_own_header_and_exported_by_id(spark, landing, warehouse):
     others = "Order ID,Order Amount,SKU ID,Seller SKU,SKU Name,Buyer Username,Return unit price,Return Quantity"
     values, time = "007\t,S$5,1,1,1,1,S$2,1", "\t05/09/2024 14:03:09"
-    first = f'﻿"Return Order ID",Product Name,{others},Time Requested\r\n\r\n10,"A, ""B""\nC",{values},{time}\r\n'
+    first = f'\ufeff"Return Order ID",Product Name,{others},Time Requested\r\n\r\n10,"A, ""B""\nC",{values},{time}\r\n'
     second = f"time requested,{others},product name,return order id\n{time},{values},D,9\n{time},{values},E,8,extra"
     landing.file("TikTok_Return_Refund_Sep2024_a.csv", first)
     landing.file("TikTok_Return_Refund_Sep2024_b.csv", second)
@@ -141,6 +141,18 @@ def test_a_newer_price_list_replaces_the_whole_table(spark, landing, warehouse):
     assert rows_of(warehouse.read("Inventory_Quarantine"), "row_no") == [(2,)]
 
 
+def test_a_refused_month_of_shipments_replaces_its_earlier_export(spark, landing, warehouse):
+    landing.export("outbound_lines", "Outbound_Sep2024.xlsx", [{"sales_channel_code": "", "created_date": "soon"}])
+    shipments = exports.fulfilment_outbound_load(spark, landing.folder, warehouse.folder)
+    assert rows_of(shipments, "sales_channel_code", "created_date") == [("INSTORE", None)]
+    assert '"created_date":null' in exported_lines(warehouse, "Outbound", SEPTEMBER)[0]
+
+    more_rows = [{"row_no": number, "order_qty": "some"} for number in range(2, 13)]
+    landing.export("outbound_lines", "Outbound_Sep2024.xlsx", more_rows)
+    assert exports.fulfilment_outbound_load(spark, landing.folder, warehouse.folder).isEmpty()
+    assert warehouse.read("Outbound_Quarantine").count() == 12
+
+
 def test_the_calendar_takes_the_callers_labels(spark, data_dir):
     payday = F.when(F.dayofmonth("date") == 25, "Payday").otherwise("None")
     days = dimensions.dim_calendar_build(spark, str(data_dir / "sf0.001"), campaign_day=payday)

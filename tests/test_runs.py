@@ -10,6 +10,7 @@ import pytest
 from sellerlake import storage
 from sellerlake.plans import merges, monthly, shopee, tiktok
 from sellerlake.plans.backfill import PROGRESS_TABLE, Backfill, order_table_summary
+from sellerlake.plans.dry_run import load_dry_run
 from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import Landing
 from tests.support.compare import rows_of
@@ -48,6 +49,32 @@ def test_a_failing_table_stops_no_other_and_loads_nothing_stale(spark, landing,
     assert '"visitors":null' in staged.read_text()
 
 
+def test_a_month_is_stored_twice_unless_it_is_replaced(spark, landing, warehouse):
+    for month in ("Sep", "Oct"):
+        landing.sheet(f"Dim_Product_{month}2024.xlsx", {0: ["SKU", "Product Name"], 1: ["a", "Tea"]})
+
+    def run(**options):
+        monthly.monthly_load_run(spark, landing.folder, warehouse.folder, ["Dim_Product"], **options)
+        return rows_of(warehouse.read("Dim_Product").groupBy("period").count())
+
+    run()
+    assert run() == [(SEPTEMBER, 2), (OCTOBER, 2)]
+    assert run(periods=[SEPTEMBER], replace=True) == [(SEPTEMBER, 1), (OCTOBER, 2)]
+
+
+def test_a_dry_run_foretells_each_files_verdict(spark, landing):
+    bad, loose = {"paid_price": "free"}, {"seller_sku": ""}
+    for name, bad_rows in (("a", 10), ("b", 11)):
+        units = [{}, {}, loose] + [bad | {"order_number": f"o{number}"} for number in range(bad_rows)]
+        landing.export("lazada_order_units", f"Laz_Order_Sep2024_{name}.xlsx", units)
+
+    example = "row 4: paid_price is unreadable: free"
+    assert rows_of(load_dry_run(spark, landing.folder)) == [
+        ("Laz_Order", "Laz_Order_Sep2024_a.xlsx", 1, 10, 1, False, example),
+        ("Laz_Order", "Laz_Order_Sep2024_b.xlsx", 1, 11, 1, True, example),
+    ]
+
+
 def test_a_backfill_that_dies_before_recording_resumes_cleanly(spark, landing, warehouse, monkeypatch):
     for month in ("Aug", "Sep", "Oct"):
         landing.export("tiktok_order_lines", f"TikTok_Order_{month}2024.csv", [{}, {"quantity": "2"}])
@@ -66,7 +93,8 @@ def test_a_backfill_that_dies_before_recording_resumes_cleanly(spark, landing, w
     assert backfill().periods == [SEPTEMBER, OCTOBER]
     backfill().run()
 
-    assert rows_of(order_table_summary(warehouse)) == [("TikTok_Order", month, 2, 1, 3) for month in (AUGUST, SEPTEMBER, OCTOBER)]
+    expected = [("TikTok_Order", month, 2, 1, 3) for month in (AUGUST, SEPTEMBER, OCTOBER)]
+    assert rows_of(order_table_summary(warehouse)) == expected
     assert august_files() == finished
     assert warehouse.read(PROGRESS_TABLE).count() == 3
 
@@ -82,8 +110,8 @@ def test_a_newer_export_replaces_an_order_in_any_batch_order(spark, landing, war
         files = Landing(spark, landing.folder, [month]).table("shopee_order_lines")
         merges.merge_order_lines(warehouse, merges.mergeable_rows(files))
 
-    stored = warehouse.read(merges.CURRENT_ORDERS_TABLE)
-    assert rows_of(stored, "order_id", "sku", "order_status", "units") == [("a", "x", "Cancelled", 2), ("b", "x", "Open", 1)]
+    stored = warehouse.read(merges.CURRENT_ORDERS_TABLE).select("order_id", "sku", "order_status", "units")
+    assert rows_of(stored) == [("a", "x", "Cancelled", 2), ("b", "x", "Open", 1)]
     assert rows_of(warehouse.read("Shopee_Order_Current_Quarantine"), "detail") == [("no usable sku",)]
 
 
@@ -91,7 +119,8 @@ def test_a_name_that_comes_back_starts_a_new_version(spark, warehouse):
     names = {AUGUST: "Tea", SEPTEMBER: "Tea", OCTOBER: "Chai", NOVEMBER: "Tea"}
     for months in ([AUGUST, SEPTEMBER], [OCTOBER, NOVEMBER], [SEPTEMBER, OCTOBER]):
         rows = [(month, "a", names[month]) for month in months]
-        merges.merge_product_names(warehouse, spark.createDataFrame(rows, "period date, sku string, product_name string"))
+        products = spark.createDataFrame(rows, "period date, sku string, product_name string")
+        merges.merge_product_names(warehouse, products)
     assert rows_of(warehouse.read(merges.NAME_HISTORY_TABLE)) == [
         ("a", AUGUST, "Tea", OCTOBER, False),
         ("a", OCTOBER, "Chai", NOVEMBER, False),

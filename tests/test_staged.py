@@ -13,7 +13,7 @@ from sellerlake.staged import jobs, loader
 from sellerlake.streaming.arrivals import stream_staged_arrivals
 from tests.support.compare import assert_rows, query, rows_of
 from tests.support.dirt import write_dirty_copy
-from tests.support.staged import judge, parse, read_day
+from tests.support.staged import assess, parse, read_day
 
 GOOD, BAD = '{"Date": "5-9-2024", "n": 1}', '{"Date": "2024-09-05", "n": 1.5}'
 
@@ -27,7 +27,7 @@ def folder(data_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def uploads(folder):
-    return judge(folder)
+    return assess(folder)
 
 
 @pytest.fixture
@@ -41,13 +41,15 @@ def loaded_records(uploads, table):
 
 
 def test_verdicts_and_stored_values(spark, folder, uploads, warehouse):
-    def tallies(records):
-        return len(records), sum(not it.is_usable for it in records), sum(bool(it.violations) for it in records)
+    def verdict(upload):
+        records = upload.records
+        dropped, bad = sum(not it.is_usable for it in records), sum(bool(it.violations) for it in records)
+        return upload.table, upload.status, len(records), dropped, bad, len(upload.loaded)
 
     assert {upload.status for upload in uploads} == {"loaded", "refused", "skipped", "unrouted"}
     assert_rows(
         jobs.staged_file_load(spark, folder, warehouse.folder),
-        [(it.row["upload_id"], it.row["file_name"], it.table, it.status, *tallies(it.records), len(it.loaded)) for it in uploads],
+        [(it.row["upload_id"], it.row["file_name"], *verdict(it)) for it in uploads],
     )
     for table in {upload.table for upload in uploads} - {None, jobs.PARCEL_TABLE}:
         stored = warehouse.read(table).drop("file_name", "row_no", "account_id", "upload_id", "period")
@@ -63,7 +65,10 @@ def test_replacing_load(spark, folder, uploads):
             by_name[upload.row["file_name"]].append(upload)
     assert_rows(
         jobs.staged_file_replace(spark, folder),
-        [(name, last.table, last.row["upload_id"], len(last.loaded), len(earlier)) for name, (*earlier, last) in by_name.items()],
+        [
+            (name, last.table, last.row["upload_id"], len(last.loaded), len(earlier))
+            for name, (*earlier, last) in by_name.items()
+        ],
     )
 
 
@@ -72,7 +77,8 @@ def test_streamed_load(spark, folder, uploads):
     groups = defaultdict(Counter)
     for upload in uploads:
         if upload.status in ("loaded", "refused"):
-            groups[upload.table, periods[upload.row["file_name"]]].update({upload.status: 1, "rows": len(upload.loaded)})
+            period = periods[upload.row["file_name"]]
+            groups[upload.table, period].update({upload.status: 1, "rows": len(upload.loaded)})
     expected = [(*group, sums["loaded"], sums["refused"], sums["rows"]) for group, sums in groups.items()]
     assert_rows(stream_staged_arrivals(spark, folder), expected)
 
@@ -82,7 +88,8 @@ def test_date_repair_changes_only_the_date(spark, folder, uploads, warehouse):
         jobs.staged_date_repair(spark, folder, warehouse.folder),
         [(upload.row["upload_id"], it.line_no, it.outcome, it.date) for upload in uploads for it in upload.records],
     )
-    stems = dict(query(folder, f"SELECT file_name, {REPORT} || strftime({PERIOD}, '_%b%Y') FROM staged_files").fetchall())
+    sql = f"SELECT file_name, {REPORT} || strftime({PERIOD}, '_%b%Y') FROM staged_files"
+    stems = dict(query(folder, sql).fetchall())
     expected, rewritten = defaultdict(list), defaultdict(list)
     for upload in sorted(uploads, key=lambda it: it.row["upload_id"]):
         for record in filter(lambda it: it.is_usable, upload.records):
@@ -117,11 +124,16 @@ def test_ad_spend_against_sales(spark, folder, uploads):
     for row, record in loaded_records(uploads, jobs.ADS_TABLE):
         if day := read_day(record.values["Date"], "Y-M-D", "D-M-Y"):
             spend[row["account_id"], day.replace(day=1)] += record.values["Amount"]
-    sql = f"SELECT account_id, month, sum(amount), count(DISTINCT order_id) FROM {SOLD_ROWS} WHERE channel = 'Shopee' GROUP BY ALL"
+    sql = f"""
+        SELECT account_id, month, sum(amount), count(DISTINCT order_id) FROM {SOLD_ROWS}
+        WHERE channel = 'Shopee' GROUP BY ALL"""
     sales = defaultdict(lambda: (0.0, 0), {row[:2]: row[2:] for row in query(folder, sql).fetchall()})
     assert_rows(
         ad_spend_return(spark, folder),
-        [(*key, spend[key], *sales[key], sales[key][0] / spend[key] if spend[key] > 0 else None) for key in {*spend, *sales}],
+        [
+            (*key, spend[key], *sales[key], sales[key][0] / spend[key] if spend[key] > 0 else None)
+            for key in {*spend, *sales}
+        ],
     )
 
 
@@ -133,7 +145,8 @@ def test_nested_records(spark, folder, uploads):
 
 
 def test_table_setup_leaves_existing_tables_alone(spark, counts, warehouse):
-    counts.catalog_table("Box", "Size RECORD NULLABLE", "Size.Width FLOAT REQUIRED", "At TIME NULLABLE", file_format="CSV")
+    columns = ["Size RECORD NULLABLE", "Size.Width FLOAT REQUIRED", "At TIME NULLABLE"]
+    counts.catalog_table("Box", *columns, file_format="CSV")
     counts.catalog_table("Unused", "A STRING NULLABLE")
     counts.upload("Box_Counts_Sep2024.json", [GOOD])
     jobs.staged_file_load(spark, counts.folder, warehouse.folder)
@@ -192,7 +205,8 @@ def test_a_load_that_dies_before_its_log_entry_can_be_repeated(spark, counts, wa
 
 
 def test_uploads_and_report_loads_fill_the_same_table(spark, landing, warehouse, data_dir):
-    landing.sheet("Shopee_Traffic_Sep2024.xlsx", {3: ["Date", "Avg. Time Spent"], 4: ["1-9-2024", "0:1:30"]}, name="All")
+    rows = {3: ["Date", "Avg. Time Spent"], 4: ["1-9-2024", "0:1:30"]}
+    landing.sheet("Shopee_Traffic_Sep2024.xlsx", rows, name="All")
     landing.upload("Shopee_Traffic_Sep2024.json", [json.dumps({"Date": "2-9-2024", "Avg_Time_Spent": 2.5})])
     Path(landing.folder, "table_catalog.parquet").write_bytes((data_dir / "sf0.001/table_catalog.parquet").read_bytes())
     jobs.staged_file_load(spark, landing.folder, warehouse.folder)

@@ -48,7 +48,8 @@ def test_an_older_export_does_not_overwrite_a_status(landing, warehouse, catch_u
     catch_up(orders.ORDER_STATUS)
     landing.export("shopee_order_lines", "b.xlsx", [{"order_status": "Open"}, {"order_status": "N/A"}])
     catch_up(orders.ORDER_STATUS, crash=True)
-    assert rows_of(orders.STATUSES.read(warehouse), "order_status", "first_status", "rows_seen") == [("Done", "Open", 2)]
+    statuses = orders.STATUSES.read(warehouse)
+    assert rows_of(statuses, "order_status", "first_status", "rows_seen") == [("Done", "Open", 2)]
 
 
 def test_a_late_chat_finds_the_orders_of_exactly_one_day(landing, warehouse, catch_up):

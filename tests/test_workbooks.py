@@ -14,6 +14,7 @@ from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.workbooks import RawCell, workbook
 
 SEP_5 = dt.date(2024, 9, 5)
+RICH_TEXT = "<is><r><t>a </t></r><r><t>&amp; b</t></r><rPh><t>c</t></rPh></is>"
 
 
 def decode(content):
@@ -24,7 +25,7 @@ def decode(content):
 @pytest.mark.parametrize(
     ("cell", "expected"),
     [
-        (RawCell('t="inlineStr"', "<is><r><t>a </t></r><r><t>&amp; b</t></r><rPh><t>c</t></rPh></is>"), ("a & b", "text")),
+        (RawCell('t="inlineStr"', RICH_TEXT), ("a & b", "text")),
         (RawCell('t="str"', "<f>A2</f><v>N/A</v>"), ("N/A", "text")),
         ("line_x000D_", ("line\r", "text")),
         (RawCell('s="4"', "<v>6100000000000000028</v>"), ("6100000000000000028", "number")),
@@ -88,7 +89,8 @@ def test_report_scan_tells_repeated_headers_apart(spark, landing, warehouse):
     [
         (
             workbooks.workbook_video_load,
-            f"SELECT * EXCLUDE (table_name) FROM ({duckdb_sql.TIKTOK_ACCOUNT_VIDEO_LOAD}) WHERE table_name LIKE '%Linked%'",
+            f"""SELECT * EXCLUDE (table_name) FROM ({duckdb_sql.TIKTOK_ACCOUNT_VIDEO_LOAD})
+                WHERE table_name = 'TikTok_Linked_Account'""",
         ),
         (workbooks.workbook_key_metrics_load, duckdb_sql.TIKTOK_KEY_METRICS_LOAD),
         (workbooks.workbook_traffic_load, duckdb_sql.SHOPEE_TRAFFIC_LOAD),
