@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerlake.functions.dates import month_of
@@ -32,8 +32,8 @@ def approx_distinct_buyers(spark: SparkSession, landing_dir: str) -> DataFrame:
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("channel").orderBy("month"))
     return months.select(
         *("channel", "month", "row_count"),
-        F.hll_sketch_estimate("sketch").alias("buyers"),
-        F.hll_sketch_estimate(to_date).alias("buyers_to_date"),
+        _distinct_count(F.col("sketch")).alias("buyers"),
+        _distinct_count(to_date).alias("buyers_to_date"),
     )
 
 
@@ -62,3 +62,8 @@ def approx_best_sellers(spark: SparkSession, landing_dir: str) -> DataFrame:
     return channels.select("channel", F.inline("top").alias("sku", "estimated_rows"), "channel_rows").where(
         F.col("estimated_rows") >= BEST_SELLER_SHARE * F.col("channel_rows")
     )
+
+
+def _distinct_count(sketch: Column) -> Column:
+    """A sketch's estimate. Merged with itself, it forgets the order in which its rows were read."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,7 +12,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.operators.rows import INPUT_ORDER, spread, where_parsed
+from sellerlake.operators.rows import INPUT_ORDER, small_table, spread, where_parsed
 from sellerlake.reports.chats import replies
 from sellerlake.reports.orders import sold_rows
 from sellerlake.session import run_concurrently
@@ -80,9 +81,11 @@ def chat_topics(spark: SparkSession, landing_dir: str, warehouse_dir: str | None
     presence = CountVectorizerModel.from_vocabulary(vocabulary, "words", "presence", binary=True)
     vectors = Normalizer(inputCol="presence", outputCol="features").transform(presence.transform(messages))
     # Canned replies make most vectors repeats, which are clustered once with their weight.
-    model = best_k_means(vectors.groupBy("features").agg(F.count("*").alias("weight")), TOPICS)
+    points = vectors.groupBy("features").agg(F.count("*").alias("weight"))
+    has_common_word = F.array_max(vector_to_array(F.col("features"))) > 0
+    model = best_k_means(where_parsed(points, has_common_word), TOPICS)
     if model:
-        typical = spark.createDataFrame(_typical_words(model, vocabulary))
+        typical = small_table(spark, "topic bigint, place bigint, word string", _typical_words(model, vocabulary))
         Warehouse(spark, warehouse_dir).overwrite(TOPIC_WORDS_TABLE, typical)
     return _with_cluster(vectors, model, "topic").select(*INPUT_ORDER, "word_count", "topic")
 
@@ -106,14 +109,9 @@ def _with_cluster(points: DataFrame, model: KMeansModel | None, name: str) -> Da
     return predicted.withColumn(name, F.col("prediction").cast("long")).drop("prediction")
 
 
-def _typical_words(model: KMeansModel, vocabulary: list[str]) -> pa.Table:
-    """The words in which each centre most exceeds the average centre."""
+def _typical_words(model: KMeansModel, vocabulary: list[str]) -> Iterator[tuple[int, int, str]]:
+    """The words in which each centre most exceeds the average centre, with their places."""
     centres = np.array(model.clusterCenters())
-    ranking = np.argsort(centres.mean(axis=0) - centres, kind="stable")[:, :TYPICAL_WORDS]
-    return pa.Table.from_pylist(
-        [
-            {"topic": topic, "place": place, "word": vocabulary[word]}
-            for topic, words in enumerate(ranking)
-            for place, word in enumerate(words, start=1)
-        ]
-    )
+    for topic, words in enumerate(np.argsort(centres.mean(axis=0) - centres, kind="stable")):
+        for place, word in enumerate(words[:TYPICAL_WORDS], start=1):
+            yield topic, place, vocabulary[word]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sellerlake.functions.dates import epoch_seconds
 from sellerlake.operators.rows import all_filled, stack
+from sellerlake.session import parallelism
 from sellerlake.storage import checkpoint
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -66,9 +67,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
         crowded = F.broadcast(crowded)
 
     salted_keys = [*keys, "_left_block", "_right_block"]
-    # A fixed count keeps adaptive execution from merging partitions that are about to multiply.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = _deal(left, crowded, keys, "_left", "_right").repartition(partitions, *salted_keys)
+    left = _deal(left, crowded, keys, "_left", "_right").repartition(parallelism(left.sparkSession), *salted_keys)
     right = _deal(right, crowded, keys, "_right", "_left").drop("_left_blocks", "_right_blocks")
     joined = left.join(right.withColumn("_matched", F.lit(True)), salted_keys, how)
     if how == "left":

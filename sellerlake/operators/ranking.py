@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlake.operators.joins import Lookup
+from sellerlake.session import parallelism
 from sellerlake.storage import checkpoint
 
 # The largest group that is sorted by a single task.
@@ -62,19 +63,19 @@ def _across_slices(
     amounts: Mapping[str, Column],
 ) -> DataFrame:
     # Range bounds come from a sample, so the slices are stored before anything relies on them.
-    sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    slices = parallelism(rows.sparkSession)
+    sliced = checkpoint(rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]
-    # A group has at most one row here for each shuffle partition.
+    # A group has at most one row here for each slice.
     sums = sliced.groupBy(*slice_keys).agg(*(F.sum(a).alias(f"_{n}") for n, a in amounts.items()))
     starts = _within_window(sums, keys, ["_slice"], {n: F.col(f"_{n}") for n in amounts}).select(
         *slice_keys,
         *((F.col(name) - F.col(f"_{name}")).alias(f"_{name}_before") for name in amounts),
         *(f"{name}_total" for name in amounts),
     )
-    local = _within_window(sliced, slice_keys, order, amounts).drop(*(f"{n}_total" for n in amounts))
-    return local.join(starts, slice_keys).select(
+    in_place = sliced.repartitionById(slices, "_slice")
+    local = _within_window(in_place, slice_keys, order, amounts).drop(*(f"{n}_total" for n in amounts))
+    return Lookup(starts, slice_keys).join(local).select(
         *rows.columns,
         *((F.col(name) + F.col(f"_{name}_before")).alias(name) for name in amounts),
         *(f"{name}_total" for name in amounts),

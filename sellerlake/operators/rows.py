@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sellerlake.functions.quoting import quote_name
 
@@ -20,9 +23,10 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
-def no_rows(spark: SparkSession, **types: str) -> DataFrame:
-    """An empty table with columns of the given SQL types."""
-    return spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in types.items()))
+def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
+    """A few rows of bookkeeping as a table. Sent as Arrow, they need no Python on the executors."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
 
 
 def spread(scan: DataFrame, *order: Column | str) -> DataFrame:

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.operators.rows import no_rows, stack
+from sellerlake.operators.rows import small_table, stack
 from sellerlake.plans import lazada, shopee, tiktok
-from sellerlake.plans.loader import Load, deliveries, prepare
+from sellerlake.plans.loader import TABLE_PERIOD, Load, delivered_periods, prepare
 from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
-from sellerlake.sinks.warehouse import Warehouse, in_periods
+from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import Landing
-from sellerlake.storage import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -35,37 +35,37 @@ class Backfill:
 
     def __init__(self, landing: Landing, warehouse: Warehouse, loads: Sequence[Load] = ORDER_LOADS) -> None:
         self.landing, self.warehouse, self.loads = landing, warehouse, loads
-        delivered = deliveries(loads, landing)
+        self._pending: dict[str, set[dt.date]] = {}
+        for delivered in run_concurrently(landing.spark, lambda load: delivered_periods([load], landing), loads):
+            self._pending |= delivered
         if warehouse.has_table(PROGRESS_TABLE):
-            delivered = delivered.join(warehouse.read(PROGRESS_TABLE), delivered.columns, "left_anti")
-        self._open = checkpoint(delivered)
-        self._pending = {(row.table_name, row.period) for row in self._open.collect()}
+            self._tick_off(warehouse.read(PROGRESS_TABLE).collect())
 
     @property
     def periods(self) -> list[dt.date]:
         """The periods that some table still lacks, oldest first."""
-        return sorted({period for _, period in self._pending})
+        return sorted(set().union(*self._pending.values()))
 
     def run(self, max_periods: int | None = None, months_per_step: int = MONTHS_PER_STEP) -> None:
         """Load the oldest ``max_periods`` open periods, saving progress after every step."""
-        periods = self.periods[:max_periods]
-        for start in range(0, len(periods), months_per_step):
-            self._step(periods[start : start + months_per_step])
-
-    def _step(self, periods: Sequence[dt.date]) -> None:
         spark = self.landing.spark
-        with session_defaults(spark, WIDE_ROWS):
-            run_concurrently(spark, lambda load: self._replace(load, periods), self.loads)
-        self.warehouse.append(PROGRESS_TABLE, self._open.where(in_periods(periods)))
-        self._pending = {(table, period) for table, period in self._pending if period not in periods}
-        logger.info("Backfilled %s to %s", periods[0], periods[-1])
+        for step in itertools.batched(self.periods[:max_periods], months_per_step):
+            with session_defaults(spark, WIDE_ROWS):
+                run_concurrently(spark, partial(self._replace, step=step), self.loads)
+            finished = [(table, period) for period in step for table, due in self._pending.items() if period in due]
+            self.warehouse.append(PROGRESS_TABLE, small_table(spark, TABLE_PERIOD, finished).coalesce(1))
+            self._tick_off(finished)
+            logger.info("Backfilled %s to %s", step[0], step[-1])
 
     def _replace(self, load: Load, step: Collection[dt.date]) -> None:
-        periods = {period for table, period in self._pending if table in load.tables}.intersection(step)
-        if not periods:
-            return
-        with prepare(load, replace(self.landing, periods=periods)) as batch:
-            batch.store(partial(self.warehouse.replace_periods, periods=periods))
+        periods = [period for period in step if any(period in self._pending[table] for table in load.tables)]
+        if periods:
+            with prepare(load, replace(self.landing, periods=periods)) as batch:
+                batch.store(partial(self.warehouse.replace_periods, periods=periods))
+
+    def _tick_off(self, finished: Iterable[tuple[str, dt.date]]) -> None:
+        for table, period in finished:
+            self._pending.get(table, set()).discard(period)
 
 
 def order_backfill_resume(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ def order_backfill_resume(spark: SparkSession, landing_dir: str, warehouse_dir:
 
 def order_table_summary(warehouse: Warehouse) -> DataFrame:
     """Rows, distinct orders and units per order table and period, counted from storage."""
-    nothing = no_rows(warehouse.spark, table_name="string", period="date", order_id="string", quantity="bigint")
+    nothing = small_table(warehouse.spark, f"{TABLE_PERIOD}, order_id string, quantity bigint")
     lines = [
         warehouse.read(table).select(F.lit(table).alias("table_name"), "period", "order_id", "quantity")
         for load in ORDER_LOADS

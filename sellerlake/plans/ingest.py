@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 from sellerlake.functions.file_names import is_period, is_report
 from sellerlake.functions.quoting import quote_name
 from sellerlake.operators.joins import Lookup
+from sellerlake.operators.rows import INPUT_ORDER
 from sellerlake.reports.lazada import ORDER_REPORTS
 from sellerlake.session import run_concurrently
 from sellerlake.sources.csv_text import named_fields
 from sellerlake.sources.landing import CELLS, SCHEMAS, Landing
 from sellerlake.sources.sheets import LAYOUTS, Layout, named_cells
 from sellerlake.sources.workbooks import decode_workbooks
-from sellerlake.storage import checkpoint
+from sellerlake.storage import checkpoint, has_unfinished_write
 
 # The seller account is taken from a suffix such as "_a12"; files without one are account 0.
 ACCOUNT_PATTERN = r"_a(\d+)"
@@ -142,7 +143,11 @@ def _unseen(rows: DataFrame, landing: Landing, table: str, key: str) -> DataFram
 
 
 def _append(rows: DataFrame, landing: Landing, table: str) -> None:
+    """Land new rows sorted by file name, so that a load of one report skips the others' row groups."""
     columns = StructType.fromDDL(SCHEMAS[table]).names
-    key = "upload_id" if "upload_id" in columns else "file_name"
-    unseen = _unseen(rows, landing, table, key)
-    unseen.select(*columns).write.mode("append").parquet(landing.location(table))
+    if has_unfinished_write(landing.spark, landing.location(table)):
+        rows.select(*columns).limit(0).write.mode("append").parquet(landing.location(table))
+    order = [name for name in INPUT_ORDER if name in columns]
+    unseen = _unseen(rows, landing, table, "upload_id" if "upload_id" in columns else "file_name")
+    clustered = unseen.select(*columns).repartitionByRange(*order).sortWithinPartitions(*order)
+    clustered.write.mode("append").parquet(landing.location(table))

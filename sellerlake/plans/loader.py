@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.functions.file_names import file_period, file_report, is_report
-from sellerlake.operators.rows import no_rows, stack
+from sellerlake.operators.rows import stack
 from sellerlake.reports.verdicts import MAX_BAD_ROWS, Screened, screen
 from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
 from sellerlake.sinks.warehouse import Warehouse
@@ -19,6 +20,7 @@ from sellerlake.storage import scratch_folder, write_through
 
 # Where each stored row came from. Only rows of staged JSON files have an upload.
 LINEAGE = ("file_name", "row_no", "account_id", "upload_id", "period")
+TABLE_PERIOD = "table_name string, period date"
 
 
 @dataclass(frozen=True)
@@ -90,15 +92,15 @@ def quarantine_of(table: str) -> str:
     return f"{table}_Quarantine"
 
 
-def deliveries(loads: Sequence[Load], landing: Landing) -> DataFrame:
-    """Each ``table_name`` and ``period`` for which the source of one of ``loads`` has a file."""
-    parts = [no_rows(landing.spark, table_name="string", period="date")]
-    for source in dict.fromkeys(load.source for load in loads):
-        if landing.has_table(source):
-            tables = F.array(*(load.table_name() for load in loads if load.source == source))
-            files = landing.table(source).select("file_name").distinct()
-            parts.append(files.select(F.explode(tables).alias("table_name"), file_period().alias("period")))
-    return stack(parts).dropna().distinct()
+def delivered_periods(loads: Sequence[Load], landing: Landing) -> dict[str, set[dt.date]]:
+    """For each table of ``loads``, which share one source, the months for which it has a file."""
+    [source] = {load.source for load in loads}
+    files = landing.table(source).select("file_name").distinct()
+    tables = F.explode(F.array(*(load.table_name() for load in loads)))
+    periods = {table: set() for load in loads for table in load.tables}
+    for table, period in files.select(tables, file_period().alias("period")).dropna().distinct().collect():
+        periods[table].add(period)
+    return periods
 
 
 @contextmanager

@@ -5,19 +5,20 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections import ChainMap
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.operators.rows import stack
+from sellerlake.operators.rows import small_table, stack
 from sellerlake.plans import dimensions, lazada, shopee, tiktok
-from sellerlake.plans.loader import Batch, Load, deliveries, prepare, quarantine_of
+from sellerlake.plans.loader import TABLE_PERIOD, Batch, Load, delivered_periods, prepare, quarantine_of
 from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
 from sellerlake.sinks.exports import export_periods
-from sellerlake.sinks.warehouse import Warehouse, periods_of
+from sellerlake.sinks.warehouse import Periods, Warehouse
 from sellerlake.sources.landing import Landing
 
 logger = logging.getLogger(__name__)
@@ -70,29 +71,41 @@ def monthly_load_run(
     warehouse = Warehouse(spark, warehouse_dir)
     run_id = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     staging = f"{staging_dir or warehouse.export_folder('staging')}/{run_id}"
-    run = _Run(Landing(spark, landing_dir, periods), warehouse, tables, staging, replace)
-
-    loads = [load for load in MONTHLY_LOADS if run.tables_of(load)]
+    landing = Landing(spark, landing_dir, periods)
+    loads = [load for load in MONTHLY_LOADS if any(table in tables for table in load.tables)]
+    delivered = _deliveries(loads, landing)
+    run = _Run(landing, warehouse, {table: delivered.get(table, set()) for table in tables}, staging, replace)
     with session_defaults(spark, WIDE_ROWS):
         loaded = [table for stored in run_concurrently(spark, run.load, loads) for table in stored]
-    return run.summary(loads, loaded)
+    return run.summary(loaded)
+
+
+def _deliveries(loads: Sequence[Load], landing: Landing) -> Mapping[str, Periods]:
+    """The delivered periods of every table whose source can be read."""
+
+    def list_files(source: str) -> Mapping[str, Periods]:
+        try:
+            return delivered_periods([load for load in loads if load.source == source], landing)
+        except Exception:
+            logger.exception("Could not list the files of %s", source)
+            return {}
+
+    return ChainMap(*run_concurrently(landing.spark, list_files, {load.source for load in loads}))
 
 
 @dataclass(frozen=True)
 class _Run:
+    """One run over the tables that are the keys of ``delivered``."""
+
     landing: Landing
     warehouse: Warehouse
-    tables: Collection[str]
+    delivered: Mapping[str, Periods]
     staging: str
     replace: bool
 
-    def tables_of(self, load: Load) -> list[str]:
-        """The load's tables that this run is to fill."""
-        return [table for table in load.tables if table in self.tables]
-
     def load(self, load: Load) -> list[str]:
         """Run one load, and return the tables that were stored."""
-        tables, stored = self.tables_of(load), []
+        tables, stored = [table for table in load.tables if table in self.delivered], []
         try:
             with prepare(load, self.landing) as batch:
                 stored = [table for table in tables if self._store(batch, table)]
@@ -101,34 +114,29 @@ class _Run:
             logger.exception("The load of %s broke off", " and ".join(tables))
         return stored
 
-    def summary(self, loads: Sequence[Load], loaded: Sequence[str]) -> DataFrame:
+    def summary(self, loaded: Collection[str]) -> DataFrame:
         """Each table and period that had a file, with the rows counted from storage."""
-        has_failed = ~F.col("table_name").isin(loaded)
-        expected = (
-            self.landing.spark.range(1)
-            .select(F.explode(F.lit(list(self.tables))).alias("table_name"))
-            .join(deliveries(loads, self.landing), "table_name", "left")
-            .where(F.col("period").isNotNull() | has_failed)
-        )
+        spark, key = self.landing.spark, ["table_name", "period"]
+        expected = [(table, period) for table, periods in self.delivered.items() for period in periods]
+        expected += [(table, None) for table, periods in self.delivered.items() if not periods and table not in loaded]
         stored = (self.warehouse.read(table).select(F.lit(table).alias("table_name"), "period") for table in loaded)
-        status = F.when(has_failed, "failed").when(F.col("rows_loaded") > 0, "loaded").otherwise("empty")
+        counts = stack([small_table(spark, TABLE_PERIOD), *stored]).groupBy(*key).count()
+        status = (
+            F.when(~F.col("table_name").isin(list(loaded)), "failed")
+            .when(F.col("count") > 0, "loaded")
+            .otherwise("empty")
+        )
         return (
-            stack([expected.withColumn("is_expected", F.lit(True)), *stored])
-            .groupBy("table_name", "period")
-            .agg(
-                F.count_if(F.col("is_expected").isNull()).alias("rows_loaded"),
-                F.bool_or("is_expected").alias("is_expected"),
-            )
-            .where("is_expected")
-            .select("table_name", "period", status.alias("status"), "rows_loaded")
+            small_table(spark, TABLE_PERIOD, expected)
+            .join(counts, key, "left")
+            .select(*key, status.alias("status"), F.coalesce("count", F.lit(0)).alias("rows_loaded"))
         )
 
     def _store(self, batch: Batch, table: str) -> bool:
+        write = self.warehouse.append
+        if self.replace:
+            write = partial(self.warehouse.replace_periods, periods=self.delivered[table])
         try:
-            write = self.warehouse.append
-            if self.replace:
-                files = deliveries([batch.load], self.landing).where(F.col("table_name") == table)
-                write = partial(self.warehouse.replace_periods, periods=periods_of(files))
             staged = export_periods(batch.accepted(table), f"{self.staging}/{table}")
             write(quarantine_of(table), batch.rejected(table))
             write(table, staged)

@@ -36,6 +36,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The shuffle partitions that the user chose, or else one for each core of the cluster.
+
+    Adaptive execution merges partitions by their bytes. A shuffle names this count instead when
+    the work that follows is large against its bytes, as in parsing or a many-to-many join.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the user has not chosen."""

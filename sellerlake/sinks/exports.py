@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerlake.operators.joins import Lookup
-from sellerlake.operators.rows import no_rows
+from sellerlake.operators.rows import small_table
 from sellerlake.sinks.warehouse import Periods
 from sellerlake.storage import checkpoint
 
@@ -32,7 +32,7 @@ def export_periods(rows: DataFrame, folder: str, order: Sequence[Column | str] =
 
 def export_empty_periods(spark: SparkSession, folder: str, periods: Periods) -> None:
     """Export no rows for ``periods``, so that an earlier export of them does not stay in force."""
-    nothing = no_rows(spark, line="string")
+    nothing = small_table(spark, "line string")
     for period in periods:
         nothing.write.mode("overwrite").text(f"{folder}/period={period or '__HIVE_DEFAULT_PARTITION__'}")
 

@@ -79,10 +79,10 @@ class Warehouse:
 
     def append_missing(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those rows whose key is not stored yet. This completes an append that broke off."""
-        if self.has_table(table):
-            # The next write publishes the finished tasks of a killed one, so let an empty one do so.
+        if storage.has_unfinished_write(self.spark, f"{self.folder}/{table}"):
             self.append(table, rows.limit(0))
             self._find_partitions(table)
+        if self.has_table(table):
             rows = rows.join(self.read(table).select(*keys), list(keys), "left_anti")
         self.append(table, rows)
 
@@ -119,12 +119,13 @@ class Warehouse:
         self.append(table, rows.where(~is_touched))
 
     def _register(self, table: str, schema: StructType) -> None:
-        partition = _partition_column(schema.names)
+        partition, location = _partition_column(schema.names), f"{self.folder}/{table}"
+        storage.make_folder(self.spark, location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({schema.toNullable().toDDL()}) "
             "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
             + (f"PARTITIONED BY ({partition}) " if partition else "")
-            + f"LOCATION {quote_text(f'{self.folder}/{table}')}"
+            + f"LOCATION {quote_text(location)}"
         )
 
     def _find_partitions(self, table: str) -> None:

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import itertools
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -26,12 +28,13 @@ ROW_SCHEMA = pa.schema(
         ("error", pa.string()),
     ]
 )
+ROWS_PER_BATCH = 4096
 
 _LEGACY_SIGNATURE = b"\xd0\xcf\x11\xe0"
 # What a damaged archive or a malformed part raises while it is read.
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError,
-    RuntimeError,
+    RuntimeError, OSError, struct.error,
 )
 # Excel's built-in number formats that show a date or a time.
 _BUILT_IN_FORMATS = {
@@ -52,13 +55,18 @@ def decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         lineage = batch.drop_columns("content")
         for index, content in enumerate(batch.column("content")):
-            try:
-                records = [_record(*row) for row in _rows(content.as_py() or b"") if row[3]]
-            except _DAMAGE as error:
-                records = [{"error": f"{type(error).__name__}: {error}"}]
-            rows = pa.RecordBatch.from_pylist(records, ROW_SCHEMA)
-            files = lineage.take(pa.repeat(index, len(records)))
-            yield pa.record_batch(files.columns + rows.columns, files.column_names + rows.column_names)
+            for rows in _decoded(content.as_py() or b""):
+                files = lineage.take(pa.repeat(index, len(rows)))
+                yield pa.record_batch(files.columns + rows.columns, files.column_names + rows.column_names)
+
+
+def _decoded(content: bytes) -> list[pa.RecordBatch]:
+    """A file's rows, held back in compact batches until all of it has proved readable."""
+    try:
+        records = (_record(*place, cells) for *place, cells in _rows(content) if cells)
+        return [pa.RecordBatch.from_pylist(part, ROW_SCHEMA) for part in itertools.batched(records, ROWS_PER_BATCH)]
+    except _DAMAGE as error:
+        return [pa.RecordBatch.from_pylist([{"error": f"{type(error).__name__}: {error}"}], ROW_SCHEMA)]
 
 
 def _record(sheet_no: int, sheet_name: str, row_no: int, cells: dict[int, Cell]) -> dict:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sellerlake.functions.file_names import file_stem
-from sellerlake.operators.rows import stack
+from sellerlake.operators.rows import small_table, stack
 from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import Landing
 from sellerlake.staged import loader, records
@@ -23,15 +23,7 @@ REJECTS_TABLE = "Staged_Date_Rejects"
 VIOLATIONS_TABLE = "Staged_Violations"
 UNROUTED_TABLE = "Staged_Unrouted_Uploads"
 
-_COLUMN_LIST = pa.schema(
-    [
-        ("table_name", pa.string()),
-        ("position", pa.int64()),
-        ("column_name", pa.string()),
-        ("column_type", pa.string()),
-        ("required", pa.bool_()),
-    ]
-)
+_COLUMN_LIST = "table_name string, position bigint, column_name string, column_type string, required boolean"
 
 
 def read_staged(landing: Landing) -> tuple[DataFrame, Catalog]:
@@ -140,8 +132,7 @@ def warehouse_table_setup(spark: SparkSession, landing_dir: str, warehouse_dir:
     for table in loader.tables_named_in(demand, catalog):
         loader.create_table(warehouse, table)
         columns += _created_columns(table, warehouse.read(table.name).schema)
-    created = spark.createDataFrame(pa.Table.from_pylist(columns, _COLUMN_LIST))
-    return created.join(demand, "table_name")
+    return small_table(spark, _COLUMN_LIST, columns).join(demand, "table_name")
 
 
 def _load_table(name: str, landing: Landing, warehouse: Warehouse) -> DataFrame:
@@ -152,14 +143,11 @@ def _load_table(name: str, landing: Landing, warehouse: Warehouse) -> DataFrame:
     return warehouse.read(name)
 
 
-def _created_columns(table: CatalogTable, created: StructType) -> list[dict]:
-    columns = []
+def _created_columns(table: CatalogTable, created: StructType) -> Iterator[tuple]:
     for position, spec in enumerate(table.columns):
         field = reduce(_child, spec.name.split("."), StructField(table.name, created))
         kind = "struct" if isinstance(field.dataType, StructType) else field.dataType.simpleString()
-        values = (table.name, position, spec.name, kind, spec.mode == REQUIRED)
-        columns.append(dict(zip(_COLUMN_LIST.names, values)))
-    return columns
+        yield table.name, position, spec.name, kind, spec.mode == REQUIRED
 
 
 def _child(record: StructField, name: str) -> StructField:

@@ -15,6 +15,7 @@ from sellerlake.functions.arrays import with_value
 from sellerlake.functions.cells import integer, number_text
 from sellerlake.functions.dates import clock, day, iso_date
 from sellerlake.functions.json_lines import field_index, field_value, marked, scalar_text
+from sellerlake.session import parallelism
 from sellerlake.staged.catalog import RECORD, REQUIRED, Catalog, ColumnSpec
 
 DATE_FIELD = marked("Date")
@@ -38,7 +39,7 @@ def split_records(uploads: DataFrame, *cluster_by: str) -> DataFrame:
         uploads.select(*lineage, F.posexplode(F.split("content", "\n")).alias("line_no", "line"))
         .where(F.col("line") != "")
         .withColumn("line_no", F.col("line_no").cast("long"))
-        .repartitionByRange(*cluster_by, "upload_id", "line_no")
+        .repartitionByRange(parallelism(uploads.sparkSession), *cluster_by, "upload_id", "line_no")
     )
 
 

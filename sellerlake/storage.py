@@ -38,20 +38,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new folder on shared storage, and remove it again when the block ends."""
     folder = new_folder(spark, purpose)
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
+    make_folder(spark, folder)
     try:
         yield folder
     finally:
+        file_system, path = _resolve(spark, folder)
         file_system.delete(path, True)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder unless it exists, on any file system that Spark can write."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def has_files(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob, on any file system that Spark can read."""
     file_system, path = _resolve(spark, pattern)
     return bool(file_system.globStatus(path))
 
 
+def has_unfinished_write(spark: SparkSession, folder: str) -> bool:
+    """Whether a killed write left task output in ``folder``, which the next write would publish."""
+    return has_files(spark, f"{folder}/_temporary")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute URI of a possibly relative path."""
     file_system, path = _resolve(spark, location)
@@ -85,5 +96,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerlake.functions.dates import epoch_seconds
+from sellerlake.operators.joins import salted_join
 from sellerlake.operators.rows import INPUT_ORDER, all_filled, stack, where_parsed
 from sellerlake.reports.chats import replies
 from sellerlake.reports.orders import SHOPEE_CELLS, only_order_rows, shopee_rows
@@ -17,44 +18,36 @@ from sellerlake.sources.landing import CELLS
 from sellerlake.storage import checkpoint
 from sellerlake.streaming.runner import StreamJob
 
+EVENTS_TABLE = "Shopee_Chat_Order_Events"
 MATCHES_TABLE = "Shopee_Chat_Order_Matches"
 SESSIONS = UpsertTable("Shopee_Chat_Sessions", ["sender", "session_start"])
 SESSION_GAP = dt.timedelta(minutes=30)
-# A buyer's orders of one day are spread over this many state keys.
-ORDER_SALTS = 4
 
 _CHAT_COLUMNS = [*INPUT_ORDER, "account_id", *CELLS["chat_replies"]]
+_MATCH_KEY = ("sender", "day", "is_new")
 
 
-def chat_order_pairs(chat_replies: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Each chat with every order row that its sender placed in the 24 hours from the reply on.
+def chats_and_orders(chat_replies: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Both streams as one, of events by ``sender`` and time. Chats are those without an order."""
+    chats = _timed_replies(chat_replies).selectExpr(*INPUT_ORDER, "sender", "replied_at AS at")
+    orders = only_order_rows(shopee_rows(order_lines)).dropna(subset="buyer")
+    return stack(
+        [chats, orders.selectExpr(*INPUT_ORDER, "buyer AS sender", "created_at AS at", "order_id", "sku", "amount")]
+    )
+
 
-    The join is keyed by buyer, day and salt, so a reseller's orders are not all in one state entry
-    and a chat meets only the orders of two days.
+def match_new_events(warehouse: Warehouse, new_events: DataFrame, batch_id: int) -> None:
+    """Store a batch's events, and every pair of chat and order of which it brings the later half.
+
+    Without a watermark, Spark's stream-stream join would hold all orders in executor state for
+    ever. Here they rest in a table, of which a batch reads only the days around its own.
     """
-    day, chat_at = F.to_date("chat_at"), F.col("chat_at")
-    chats = (
-        _timed_replies(chat_replies)
-        .selectExpr("file_name AS chat_file_name", "row_no AS chat_row_no", "sender", "replied_at AS chat_at")
-        .withColumn("day", F.explode(F.array(day, day + 1)))
-        .withColumn("salt", F.explode(F.lit(list(range(ORDER_SALTS)))))
-    )
-    orders = only_order_rows(shopee_rows(order_lines)).select(
-        F.col("file_name").alias("order_file_name"),
-        F.col("row_no").alias("order_row_no"),
-        F.col("buyer").alias("sender"),
-        *("order_id", "sku", "created_at", "amount"),
-        F.to_date("created_at").alias("day"),
-        F.pmod(F.hash(*INPUT_ORDER), F.lit(ORDER_SALTS)).alias("salt"),
-    )
-    return (
-        chats.join(orders, ["sender", "day", "salt"])
-        .where(F.col("created_at").between(chat_at, chat_at + dt.timedelta(days=1)))
-        .select(
-            *("chat_file_name", "chat_row_no", "order_file_name", "order_row_no", "sender"),
-            *("chat_at", "order_id", "sku", "created_at", "amount"),
-        )
-    )
+    store_batch(warehouse, EVENTS_TABLE, new_events.withColumn("day", F.to_date("at")), batch_id)
+    day, is_new = F.col("day"), F.col("batch_id") == batch_id
+    stored = warehouse.read(EVENTS_TABLE).where(F.col("batch_id") <= batch_id)
+    first, last = stored.where(is_new).agg(F.min(day), F.max(day)).first()
+    events = stored.where(day.between(F.date_sub(F.lit(first), 1), F.date_add(F.lit(last), 1)))
+    store_batch(warehouse, MATCHES_TABLE, _new_pairs(events.withColumn("is_new", is_new)), batch_id)
 
 
 def merge_sessions(warehouse: Warehouse, chats: DataFrame, batch_id: int) -> None:
@@ -98,6 +91,30 @@ def _timed_replies(chat_replies: DataFrame) -> DataFrame:
     return where_parsed(replies(chat_replies).drop("words"), all_filled(["sender", "replied_at"]))
 
 
+def _new_pairs(events: DataFrame) -> DataFrame:
+    """Chats with their sender's orders of the next 24 hours, where at least one of the two is new.
+
+    The day is part of the join key, so that a chat meets two days of a reseller's orders, not all.
+    """
+    chats = (
+        events.where("order_id IS NULL")
+        .withColumn("day", F.expr("explode(array(day, day + 1))"))
+        .withColumn("is_new", F.expr("explode(IF(is_new, array(true, false), array(true)))"))
+        .selectExpr("file_name AS chat_file_name", "row_no AS chat_row_no", "at AS chat_at", *_MATCH_KEY)
+    )
+    orders = events.where("order_id IS NOT NULL").withColumnsRenamed(
+        {"file_name": "order_file_name", "row_no": "order_row_no", "at": "created_at"}
+    )
+    return (
+        salted_join(chats, orders, _MATCH_KEY)
+        .where("created_at BETWEEN chat_at AND chat_at + INTERVAL 24 HOURS")
+        .select(
+            *("chat_file_name", "chat_row_no", "order_file_name", "order_row_no", "sender"),
+            *("chat_at", "order_id", "sku", "created_at", "amount"),
+        )
+    )
+
+
 def _stored_sessions_near(spans: DataFrame, warehouse: Warehouse, batch_id: int) -> DataFrame:
     """Earlier batches' sessions that new ``spans`` could touch.
 
@@ -122,8 +139,8 @@ def _with_session_no(spans: DataFrame) -> DataFrame:
 CHAT_ORDER_MATCH = StreamJob(
     "chat_order_match",
     {"chat_replies": _CHAT_COLUMNS, "shopee_order_lines": [*INPUT_ORDER, *SHOPEE_CELLS]},
-    chat_order_pairs,
-    lambda warehouse, pairs, batch_id: store_batch(warehouse, MATCHES_TABLE, pairs, batch_id),
+    chats_and_orders,
+    match_new_events,
 )
 CHAT_SESSIONS = StreamJob("chat_sessions", {"chat_replies": _CHAT_COLUMNS}, _timed_replies, merge_sessions)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sellerlake.session import session_defaults
+from sellerlake.session import parallelism, session_defaults
 from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import SCHEMAS, Landing
 
@@ -59,7 +59,7 @@ class StreamJob:
             for table, columns in self.sources.items()
         ]
         # The first start fixes the number of state partitions; by default it follows the cluster.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        partitions = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
         with session_defaults(spark, _STATE_STORE | partitions):
             return (
                 self.transform(*streams)

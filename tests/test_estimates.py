@@ -25,6 +25,18 @@ def test_distinct_buyers(spark, folder):
     ]
 
 
+def test_repeated_rows_do_not_change_a_buyer_estimate(spark, landing):
+    sales = [{"customer_name": f"buyer {number}"} for number in range(20_000)]
+    landing.export("shopee_order_lines", "a.xlsx", [{}])
+    landing.export("tiktok_order_lines", "a.csv", [{}])
+    landing.export("lazada_order_units", "a.xlsx", sales)
+    once = rows_of(estimates.approx_distinct_buyers(spark, landing.folder))[0]
+    landing.export("lazada_order_units", "b.xlsx", sales[::-1])
+    twice = rows_of(estimates.approx_distinct_buyers(spark, landing.folder))[0]
+    assert (once[2], twice[2]) == (20_000, 40_000)
+    assert twice[3:] == once[3:]
+
+
 def test_reply_percentiles(spark, folder):
     exact = f"""
         SELECT account_id, period, list(reply_minutes ORDER BY reply_minutes) FROM {CHATS}

@@ -32,6 +32,7 @@ def test_a_failing_table_stops_no_other_and_loads_nothing_stale(spark, landing,
     landing.sheet("Shopee_Traffic_Sep2024.xlsx", {3: ["Date"], 4: ["01-09-2024"]}, name="All", tab=2)
     landing.sheet("Laz_Product_Sep2024.xls", {0: ["Export failed"]})
     monthly.monthly_load_run(spark, landing.folder, warehouse.folder, ["Shopee_Traffic"])
+    Path(landing.folder, "tiktok_order_lines.parquet").write_text("damage made up for the test")
     loads = [replace(load, check=fail) if load is shopee.TRAFFIC else load for load in monthly.MONTHLY_LOADS]
     monkeypatch.setattr(monthly, "MONTHLY_LOADS", loads)
 

@@ -1,6 +1,7 @@
 """Excel decoding, on workbooks that the tests write. The broken files are made up."""
 
 import datetime as dt
+import random
 import sys
 from collections import defaultdict
 
@@ -52,6 +53,15 @@ def test_a_legacy_file_without_its_decoder_says_what_is_needed(monkeypatch):
     assert "needs xlrd" in row["error"]
 
 
+def test_no_damage_to_a_file_raises():
+    dice, content = random.Random(4), workbook({"Sheet": {0: ["a", 1, SEP_5]}})
+    for _ in range(3000):
+        damaged = bytearray(content)
+        damaged[dice.randrange(len(content))] = dice.randrange(256)
+        [row] = decode(bytes(damaged))
+        assert row["error"] or row["cells"] == ["a", "1", "2024-09-05"]
+
+
 def test_cell_scan_survives_broken_files(spark, landing, warehouse):
     good = workbook({"First ": {2: [" x ", None, 1.5]}, "Second": {0: [None] * 27 + [SEP_5]}})
     landing.file("good.xlsx", good)
