@@ -29,7 +29,7 @@ def buyer_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
     # Everyone is active in their first month, so a cohort's busiest month gives its size.
     size = F.max("active_buyers").over(Window.partitionBy("channel", "cohort_month"))
     return activity.select(
-        *("channel", "cohort_month", "months_since", "active_buyers"),
+        "channel", "cohort_month", "months_since", "active_buyers",
         size.alias("cohort_size"),
         (F.col("active_buyers") / size).alias("retention"),
         "amount",

@@ -91,7 +91,7 @@ def order_last_chat(spark: SparkSession, landing_dir: str) -> DataFrame:
     last_chats = last_per_group(chats, ["buyer", "chat_at"], INPUT_ORDER)
     waited = (F.col("created_at") - F.col("chat_at")).cast("long")
     return asof_join(orders, last_chats, "buyer", "created_at", "chat_at", ATTRIBUTION_WINDOW).select(
-        *("order_id", "buyer", "created_at"),
+        "order_id", "buyer", "created_at",
         F.col("file_name").alias("chat_file_name"),
         F.col("row_no").alias("chat_row_no"),
         "chat_at",

@@ -31,7 +31,7 @@ def approx_distinct_buyers(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("channel").orderBy("month"))
     return months.select(
-        *("channel", "month", "row_count"),
+        "channel", "month", "row_count",
         _distinct_count(F.col("sketch")).alias("buyers"),
         _distinct_count(to_date).alias("buyers_to_date"),
     )

@@ -67,7 +67,7 @@ def list_price_realization(spark: SparkSession, landing_dir: str) -> DataFrame:
     listed = listings(landing.table("price_list")).withColumn("is_listed", F.lit(True))
     average, list_price = F.try_divide("amount", "units"), F.col("list_price")
     return sales.join(listed, "sku", "left").select(
-        *("channel", "sku", "units", "amount"),
+        "channel", "sku", "units", "amount",
         average.alias("average_price"),
         F.col("is_listed").isNotNull().alias("is_listed"),
         list_price,
@@ -107,7 +107,7 @@ def skus_bought_together(spark: SparkSession, landing_dir: str) -> DataFrame:
     return frequent_pairs(members, MIN_SHARED_BASKETS).select(
         F.col("item_a").alias("sku_a"),
         F.col("item_b").alias("sku_b"),
-        *("baskets", "baskets_a", "baskets_b"),
+        "baskets", "baskets_a", "baskets_b",
         confidence.alias("confidence"),
         (confidence * all_baskets / F.col("baskets_b")).alias("lift"),
     )

@@ -53,8 +53,8 @@ def omnichannel_order_lines(spark: SparkSession, landing_dir: str, warehouse_dir
     )
     names = Lookup(listings(landing.table("price_list")).select("sku", "product_name"), ["sku"])
     facts = names.join(orders.in_current_file(lines, ["channel", "order_id"]), "left").select(
-        *("channel", "order_id", "sku", "account_id", "buyer", "created_at"),
-        *("units", "amount", "cancelled_units", "product_name"),
+        "channel", "order_id", "sku", "account_id", "buyer", "created_at",
+        "units", "amount", "cancelled_units", "product_name",
     )
     warehouse.overwrite(ORDER_LINES_TABLE, facts)
     warehouse.overwrite(SOURCE_COUNTS_TABLE, _source_counts(landing, lines))
@@ -99,7 +99,7 @@ def monthly_top_skus(spark: SparkSession, landing_dir: str) -> DataFrame:
     month_no = F.year("month") * 12 + F.month("month")
     month_before = Window.partitionBy("channel", "sku").orderBy(month_no).rangeBetween(-1, -1)
     return ranked.select(
-        *("channel", "month", "place", "sku", "units", "amount"),
+        "channel", "month", "place", "sku", "units", "amount",
         F.try_divide("units", "sold_total").alias("unit_share"),
         F.max("place").over(month_before).alias("previous_place"),
     ).where(F.col("place") <= TOP_SKUS)
@@ -117,7 +117,7 @@ def sku_abc_classes(spark: SparkSession, landing_dir: str) -> DataFrame:
     amounts = {"place": F.lit(1), "earned": revenue.cast("decimal(19,0)")}
     before, overall = F.col("earned") - revenue, F.col("earned_total")
     return running_totals(skus, [], [revenue.desc(), "sku"], amounts).select(
-        *("sku", "revenue_cents", "place"),
+        "sku", "revenue_cents", "place",
         (F.col("earned").cast("double") / overall).alias("cumulative_share"),
         F.when(before * 100 < overall * CLASS_A_PERCENT, "A")
         .when(before * 100 < overall * CLASS_B_PERCENT, "B")

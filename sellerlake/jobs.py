@@ -41,9 +41,9 @@ from sellerlake.streaming import orders as order_streams
 from sellerlake.streaming.runner import StreamJob
 
 _JOB_MODULES = (
-    *(monthly, dry_run, shopee, lazada, tiktok, dimensions, workbooks, exports, merges, backfill, staged),
-    *(sales, products, finance, returns, reconciliation, chats, buyers, videos, estimates, quality),
-    *(cancellation, demand, clusters, recommendations, arrivals, order_streams, chat_streams),
+    monthly, dry_run, shopee, lazada, tiktok, dimensions, workbooks, exports, merges, backfill, staged,
+    sales, products, finance, returns, reconciliation, chats, buyers, videos, estimates, quality,
+    cancellation, demand, clusters, recommendations, arrivals, order_streams, chat_streams,
 )
 
 # A job is a public function of these modules whose first parameters are (spark, landing_dir).

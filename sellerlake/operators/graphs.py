@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Beyond" (2014). The number of edges never grows, and neighbours are never gathered in a list.
     """
     with scratch_folder(links.sparkSession, "components") as folder:
-        edges = _downward(links, "a", "b").distinct()
+        # Every edge points from its greater node to the lesser, and both steps keep it so.
+        edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
         for step in itertools.count():
             edges = write_through(edges, f"{folder}/{step}")
             if _is_star_forest(edges):
@@ -28,16 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             edges = _small_star(checkpoint(_large_star(edges)))
 
 
-def _downward(links: DataFrame, one: str, other: str) -> DataFrame:
-    """Edges that point from the greater ``node`` to the lesser ``root``."""
-    return links.where(F.col(one) != F.col(other)).select(
-        F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-    )
-
-
 def _least_neighbours(edges: DataFrame, key: str) -> Lookup:
-    least = edges.groupBy(F.col("node").alias("owner")).agg(F.min("root").alias("least"))
-    return Lookup(least.withColumnRenamed("owner", key), [key])
+    """Each node's ``least`` lesser neighbour, to be joined to the end of an edge named ``key``."""
+    return Lookup(edges.groupBy("node").agg(F.min("root").alias("least")).toDF(key, "least"), [key])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -68,26 +62,27 @@ def paths_to_leaves(edges: DataFrame) -> DataFrame:
     ``paths`` is also null if it exceeds 64 bits.
 
     Each pass replaces an inner node by all that is known below it, doubling the depth covered. A
-    pass that finishes no further parent leaves only those that reach a cycle.
+    parent that is seen to reach itself shrinks to one null leaf, which passes on to those above it.
+    A pass that finishes no further parent leaves only those that reach a cycle.
     """
-    parents = Lookup(edges.select(F.col("parent").alias("child"), F.lit(True).alias("is_inner")).distinct(), ["child"])
-    paths = parents.join(edges, "left").select(
-        "parent",
-        "child",
-        F.col("is_inner").isNotNull().alias("is_inner"),
-        F.lit(1).cast("long").alias("paths"),
-        F.lit(1).cast("long").alias("depth"),
+    inner = Lookup(edges.selectExpr("parent AS child", "true AS is_inner").distinct(), ["child"])
+    paths = inner.join(edges, "left").selectExpr(
+        "parent", "child", "is_inner IS NOT NULL AS is_inner", "1L AS paths", "1L AS depth"
     )
+    meets_cycle = F.col("child").isNull() | (F.col("child") == F.col("parent"))
     with scratch_folder(edges.sparkSession, "paths") as folder:
-        unfinished = parents.count
+        open_before = inner.count
         for step in itertools.count():
             paths = write_through(_merged(paths), f"{folder}/{step}")
-            open_parents = Lookup(paths.where("is_inner").select("parent").distinct(), ["parent"])
-            if open_parents.count in (0, unfinished):
+            unfinished = paths.where(F.col("is_inner") | meets_cycle).groupBy("parent")
+            open_parents = Lookup(unfinished.agg(F.bool_or(meets_cycle).alias("is_cyclic")), ["parent"])
+            if open_parents.count in (0, open_before):
                 leaves = open_parents.join(paths, "left_anti").withColumnRenamed("child", "leaf")
-                return checkpoint(stack([leaves.drop("is_inner"), open_parents.rows]))
-            unfinished = open_parents.count
-            paths = _doubled(paths)
+                return checkpoint(stack([leaves.drop("is_inner"), open_parents.rows.select("parent")]))
+            open_before = open_parents.count
+            sound = open_parents.join(paths, "left").where("is_cyclic IS NOT TRUE").drop("is_cyclic")
+            cyclic = open_parents.rows.where("is_cyclic").selectExpr("parent", "false AS is_inner")
+            paths = _doubled(stack([sound, cyclic]))
 
 
 def _merged(paths: DataFrame) -> DataFrame:
@@ -100,7 +95,7 @@ def _doubled(paths: DataFrame) -> DataFrame:
         "parent", "child AS middle", "paths AS upper_paths", "depth AS upper_depth"
     )
     longer = salted_join(upper, paths.withColumnRenamed("parent", "middle"), ["middle"]).select(
-        *("parent", "child", "is_inner"),
+        "parent", "child", "is_inner",
         F.try_multiply("upper_paths", "paths").alias("paths"),
         (F.col("upper_depth") + F.col("depth")).alias("depth"),
     )

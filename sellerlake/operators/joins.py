@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlake.functions.dates import epoch_seconds
+from sellerlake.functions.quoting import quote_name
 from sellerlake.operators.rows import all_filled, stack
 from sellerlake.session import parallelism
 from sellerlake.storage import checkpoint
@@ -55,25 +56,19 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     right = right.where(all_filled(keys))
     if how in ("left_semi", "left_anti"):
         right = right.select(*keys).distinct()
-    crowded = checkpoint(_block_counts(left, right, keys))
-    count, is_small = _measure(crowded)
-    if not count:
-        return left.join(right, keys, how)
-    if not is_small:
-        work = F.col("_left_blocks") * F.greatest("_right_blocks", F.lit(1))
-        crowded = checkpoint(crowded.where(work >= crowded.agg(F.sum(work) / MAX_SALTED_KEYS).scalar()))
-        _, is_small = _measure(crowded)
-    if is_small:
-        crowded = F.broadcast(crowded)
-
-    salted_keys = [*keys, "_left_block", "_right_block"]
-    left = _deal(left, crowded, keys, "_left", "_right").repartition(parallelism(left.sparkSession), *salted_keys)
-    right = _deal(right, crowded, keys, "_right", "_left").drop("_left_blocks", "_right_blocks")
-    joined = left.join(right.withColumn("_matched", F.lit(True)), salted_keys, how)
+    # Both joins are merge joins: nothing here has been measured for a broadcast.
+    plain = left.join(right.hint("merge"), keys, how)
+    crowded = _crowded_keys(left, right, keys)
+    if crowded is None:
+        return plain
+
+    dealt_left = _deal(left, crowded, keys, "_left", "_right")
+    dealt_right = _deal(right, crowded, keys, "_right", "_left").drop(*keys, "_left_blocks", "_right_blocks")
+    joined = dealt_left.join(dealt_right.withColumn("_matched", F.lit(True)).hint("merge"), "_salted_key", how)
     if how == "left":
         # A key with several right blocks has matches, even if one of its blocks is empty.
         joined = joined.where(F.col("_matched").isNotNull() | (F.col("_right_blocks") == 1))
-    return joined.drop("_left_block", "_right_block", "_left_blocks", "_right_blocks", "_matched")
+    return joined.select(*map(quote_name, plain.columns))
 
 
 def asof_join(
@@ -125,33 +120,45 @@ def _measure(rows: DataFrame) -> tuple[int, bool]:
     return count, (size or 0) <= BROADCAST_BYTES
 
 
-def _block_counts(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that need more than one block on either side."""
+def _crowded_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys to split, with their number of blocks on either side; None if there are none."""
 
     def blocks(is_side: Column) -> Column:
-        return F.ceil(F.count_if(is_side) / BLOCK_ROWS)
-
-    sides = stack(
-        side.select(*keys, F.lit(is_left).alias("_is_left"))
-        for side, is_left in ((left, True), (right, False))
-    )
-    return (
-        sides.groupBy(*keys)
-        .agg(
-            blocks(F.col("_is_left")).alias("_left_blocks"),
-            blocks(~F.col("_is_left")).alias("_right_blocks"),
-        )
-        .where(F.greatest("_left_blocks", "_right_blocks") > 1)
-        .select(F.struct(*keys).alias("_key"), "_left_blocks", "_right_blocks")
+        return F.greatest(F.ceil(F.count_if(is_side) / BLOCK_ROWS), F.lit(1))
+
+    key, is_left = F.struct(*keys).alias("_key"), F.col("_is_left")
+    work = F.col("_left_blocks") * F.col("_right_blocks")
+    crowded = checkpoint(
+        stack(side.select(*keys, F.lit(flag).alias("_is_left")) for side, flag in ((left, True), (right, False)))
+        .groupBy(*keys)
+        .agg(blocks(is_left).alias("_left_blocks"), blocks(~is_left).alias("_right_blocks"))
+        .where(work > 1)
+        .select(key, "_left_blocks", "_right_blocks")
     )
+    count, is_small = _measure(crowded)
+    if not count:
+        return None
+    if not is_small:
+        crowded = checkpoint(crowded.where(work >= crowded.agg(F.sum(work) / MAX_SALTED_KEYS).scalar()))
+        _, is_small = _measure(crowded)
+    return crowded.hint("broadcast" if is_small else "merge")
 
 
 def _deal(rows: DataFrame, crowded: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
     """Put each row in one block of its own side and copy it for every block of the other."""
+    content = F.xxhash64(*map(quote_name, rows.columns))
     # Structs compare null fields as equal, so a crowd of null keys is spread like any other.
-    sized = rows.join(crowded, F.struct(*keys) == F.col("_key"), "left").drop("_key")
-    return (
-        sized.withColumns({n: F.greatest(n, F.lit(1)) for n in ("_left_blocks", "_right_blocks")})
-        .withColumn(f"{own}_block", F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_blocks")))
+    dealt = (
+        rows.join(crowded, F.struct(*keys) == F.col("_key"), "left")
+        .fillna(1, ["_left_blocks", "_right_blocks"])
+        .withColumn(f"{own}_block", F.pmod(content, F.col(f"{own}_blocks")))
         .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
     )
+    # The cast makes every field nullable. If the sides differed in that, Spark would shuffle again.
+    parts = [*keys, "_left_block", "_right_block"]
+    salted_key = F.struct(*parts).cast(dealt.select(*parts).schema.toNullable())
+    return (
+        dealt.withColumn("_salted_key", salted_key)
+        .drop("_key", "_left_block", "_right_block")
+        .repartition(parallelism(rows.sparkSession), "_salted_key")
+    )

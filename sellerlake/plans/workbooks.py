@@ -26,7 +26,7 @@ def workbook_cell_scan(spark: SparkSession, landing_dir: str, warehouse_dir: str
     Warehouse(spark, warehouse_dir).append(PROBLEM_FILES_TABLE, workbooks.unreadable)
     value, kind = F.col("value"), F.col("cell_type")
     return _one_row_per_cell(workbooks.rows).select(
-        *("file_name", "sheet_no", "row_no", "col_no", "sheet_name", "cell_type"),
+        "file_name", "sheet_no", "row_no", "col_no", "sheet_name", "cell_type",
         F.when(kind == "text", value).alias("text_value"),
         F.when(kind == "number", value.try_cast("double")).alias("number_value"),
         F.when(kind == "date", _date_text(value).cast("date")).alias("date_value"),
@@ -47,7 +47,7 @@ def workbook_report_scan(spark: SparkSession, landing_dir: str, warehouse_dir: s
     cells = _one_row_per_cell(data_rows(workbooks.rows, LAYOUTS, distinct_headers))
     value = F.when(F.col("cell_type") == "date", _date_text(F.col("value"))).otherwise(F.col("value"))
     return cells.select(
-        *("file_name", "row_no", "col_no", "report", "period"),
+        "file_name", "row_no", "col_no", "report", "period",
         F.get("header", F.col("col_no").cast("int")).alias("header"),
         value.alias("value"),
         "banner",

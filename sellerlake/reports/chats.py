@@ -31,7 +31,7 @@ def labelled_chats(chat_replies: DataFrame) -> DataFrame:
     """Checked chats with their cleaned message and service labels. A chat needs a sender."""
     time, minutes = time_of_day(F.col("replied_at")), F.col("reply_minutes")
     return replies(chat_replies).select(
-        *("file_name", "row_no", "account_id", "period", "sender", "reply_minutes"),
+        "file_name", "row_no", "account_id", "period", "sender", "reply_minutes",
         F.array_join("words", " ").alias("responded_message"),
         time.alias("responded_timestamp_time"),
         F.to_date("replied_at").alias("responded_timestamp"),
@@ -60,10 +60,10 @@ def with_order_lines(chats: DataFrame, order_lines: DataFrame) -> DataFrame:
     )
     timing = order_timing(F.col("order_creation_date"), F.col("responded_timestamp"))
     return salted_join(chats, lines, ["period", "sender"], "left").select(
-        *("file_name", "row_no", "account_id", "period", "sender", "responded_message"),
-        *("order_id", "order_status", "product_name", "sku", "quantity", "total_amount"),
-        *("no_of_product_in_order", "responded_timestamp_time", "responded_timestamp"),
-        *("reply_minutes", "order_creation_date", "time_reply"),
+        "file_name", "row_no", "account_id", "period", "sender", "responded_message",
+        "order_id", "order_status", "product_name", "sku", "quantity", "total_amount",
+        "no_of_product_in_order", "responded_timestamp_time", "responded_timestamp",
+        "reply_minutes", "order_creation_date", "time_reply",
         timing.alias("order_response_check"),
-        *("office_hour", "reply_5minutes"),
+        "office_hour", "reply_5minutes",
     )

@@ -123,8 +123,8 @@ def named_cells(
     """Data rows with one text column, and its number flag, for each of ``headers``."""
     rows = data_rows(sheet_rows, layouts, lambda cells: header_places(cells, headers))
     return rows.selectExpr(
-        *("file_name", "sheet_name", "row_no", "account_id", "exported_at"),
-        *("report", "period", "banner"),
+        "file_name", "sheet_name", "row_no", "account_id", "exported_at",
+        "report", "period", "banner",
         *(
             f"nullif(get(cells, header[{place}]), blank) AS {quote_name(header)}"
             for place, header in enumerate(headers)

@@ -73,8 +73,8 @@ def nested_record_load(spark: SparkSession, landing_dir: str, warehouse_dir: str
     """Load parcel scans, whose table nests records in records, and return the table flattened."""
     scans = _load_table(PARCEL_TABLE, Landing(spark, landing_dir), Warehouse(spark, warehouse_dir))
     return scans.selectExpr(
-        *("upload_id", "row_no AS line_no", "scan_id", "date", "parcel.package_id"),
-        *("parcel.weight", "parcel.size.length", "parcel.size.width"),
+        "upload_id", "row_no AS line_no", "scan_id", "date", "parcel.package_id",
+        "parcel.weight", "parcel.size.length", "parcel.size.width",
     )
 
 

@@ -50,9 +50,8 @@ def load_uploads(uploads: DataFrame, catalog: Catalog, warehouse: Warehouse, rep
     if warehouse.has_table(LOG_TABLE):
         uploads = _listed(uploads, warehouse, LOG_TABLE).join(uploads, "left_anti")
     has_earlier_runs = warehouse.has_table(STARTED_TABLE)
-    append = warehouse.append
-    if has_earlier_runs and _listed(uploads, warehouse, STARTED_TABLE).count:
-        append = partial(warehouse.append_missing, keys=["upload_id", "row_no"])
+    is_retry = has_earlier_runs and _listed(uploads, warehouse, STARTED_TABLE).count > 0
+    append = partial(_complete_append, warehouse) if is_retry else warehouse.append
 
     with scratch_folder(warehouse.spark, "staged") as folder:
         lines = split_records(uploads.drop("uploaded_at"), "table_name", "period")
@@ -74,7 +73,7 @@ def load_uploads(uploads: DataFrame, catalog: Catalog, warehouse: Warehouse, rep
         warehouse.append(STARTED_TABLE, verdicts.select("upload_id"))
         run_concurrently(warehouse.spark, store, tables_named_in(verdicts, catalog))
         append(QUARANTINE_TABLE, _rejects(passed_over.join(records, "left")))
-        warehouse.append(LOG_TABLE, verdicts)
+        append(LOG_TABLE, verdicts)
 
 
 def loadable_rows(name: str, uploads: DataFrame, catalog: Catalog) -> DataFrame:
@@ -102,6 +101,10 @@ def _listed(uploads: DataFrame, warehouse: Warehouse, table: str) -> Lookup:
     return Lookup(ids, ["upload_id"])
 
 
+def _complete_append(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
+    warehouse.append_missing(table, rows, [key for key in ("upload_id", "row_no") if key in rows.columns])
+
+
 def _with_reason(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """Checked records with the ``reason`` why they cannot be loaded, if there is one."""
     reason = F.when(~is_usable(), F.col("outcome")).when(F.size("violations") > 0, BAD_ROW)
@@ -109,6 +112,7 @@ def _with_reason(lines: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _verdicts(uploads: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each upload's ``status`` and its counts of ``records``, ``dropped``, ``bad`` and ``loaded``."""
     tallies = records.groupBy("upload_id").agg(
         F.count("*").alias("records"),
         F.count_if(~is_usable()).alias("dropped"),

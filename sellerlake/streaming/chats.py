@@ -109,8 +109,8 @@ def _new_pairs(events: DataFrame) -> DataFrame:
         salted_join(chats, orders, _MATCH_KEY)
         .where("created_at BETWEEN chat_at AND chat_at + INTERVAL 24 HOURS")
         .select(
-            *("chat_file_name", "chat_row_no", "order_file_name", "order_row_no", "sender"),
-            *("chat_at", "order_id", "sku", "created_at", "amount"),
+            "chat_file_name", "chat_row_no", "order_file_name", "order_row_no", "sender",
+            "chat_at", "order_id", "sku", "created_at", "amount",
         )
     )
 

@@ -67,7 +67,7 @@ def collapsed_units(units: DataFrame) -> DataFrame:
     keyed = lazada.keyed_units(units).dropna(subset=list(lazada.LINE_KEY)).drop("create_time")
     lines = first_per_group(keyed, lazada.LINE_KEY, lazada.unit_order(), F.count("*").alias("quantity"))
     return lines.select(
-        *(*lazada.LINE_KEY, "quantity", "created_at"),
+        *lazada.LINE_KEY, "quantity", "created_at",
         number(F.col("paid_price")).alias("paid_price"),
         present("status").alias("status"),
     )

@@ -123,8 +123,9 @@ def test_paths_to_leaves(spark):
     doubling = [(f"n{level}", f"n{level - 1}") for level in range(1, 65)] * 2
     diamond = [("kit", "n1"), ("kit", "n0"), ("kit", "cap")]
     cycles = [("self", "self"), ("a", "b"), ("b", "c"), ("c", "a"), ("c", "cap"), ("near", "a"), ("near", "n2")]
+    cycles += [(f"above{level}", f"above{level - 1}" if level else "self") for level in range(9)]
     edges = spark.createDataFrame(doubling + diamond + cycles, "parent string, child string")
     expected = [(f"n{level}", "n0", 2**level if level < 63 else None, level) for level in range(1, 65)]
     expected += [("kit", "n0", 3, 2), ("kit", "cap", 1, 1)]
-    expected += [(name, None, None, None) for name in ("self", "a", "b", "c", "near")]
+    expected += [(name, None, None, None) for name in dict(cycles)]
     assert_rows(paths_to_leaves(edges), expected)
