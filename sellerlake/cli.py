@@ -15,6 +15,7 @@ from sellerlake.jobs import BATCH_JOBS, STREAM_JOBS
 from sellerlake.plans.backfill import Backfill, order_table_summary
 from sellerlake.plans.ingest import ingest_exports
 from sellerlake.plans.monthly import MONTHLY_TABLES, monthly_load_run
+from sellerlake.reports.verdicts import MAX_BAD_ROWS
 from sellerlake.session import build_session
 from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import Landing
@@ -35,9 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def ingest(arguments: Arguments) -> int:
     """Add a folder of Excel, CSV and JSON files to the landing zone."""
-    outcomes = ingest_exports(
-        build_session(), arguments.exports, arguments.landing, arguments.periods, arguments.outbound_report
-    )
+    outcomes = ingest_exports(build_session(), arguments.exports, arguments.landing, arguments.periods)
     _show(outcomes.groupBy("status").count())
     return _report(outcomes.where(F.col("status") != "landed"))
 
@@ -59,6 +58,7 @@ def monthly(arguments: Arguments) -> int:
             periods=arguments.periods,
             staging_dir=arguments.staging,
             replace=arguments.replace,
+            max_bad_rows=arguments.max_bad_rows,
         )
     )
     totals = outcomes.groupBy("table_name", "status").agg(
@@ -133,7 +133,6 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add(ingest, "exports", "landing")
     sub.add_argument("--periods", **months)
-    sub.add_argument("--outbound-report", default="Outbound", help="report name of shipment files")
 
     add(catalog, "landing").add_argument("file")
 
@@ -142,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--tables", nargs="+", choices=MONTHLY_TABLES, default=MONTHLY_TABLES, metavar="TABLE")
     sub.add_argument("--staging", metavar="URI", help="default: inside the warehouse")
     sub.add_argument("--replace", action="store_true", help="replace the months instead of appending")
+    sub.add_argument("--max-bad-rows", type=int, default=MAX_BAD_ROWS, help="per file; default: %(default)s")
 
     sub = add(backfill, "landing", "warehouse")
     sub.add_argument("--max-periods", type=int, help="stop after this many months")

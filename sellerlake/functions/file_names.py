@@ -38,10 +38,14 @@ def file_stem() -> Column:
 
 
 def is_report(reports: Collection[str]) -> Column:
-    """Whether ``file_name`` is of one of ``reports``. The prefix test reaches the Parquet scan."""
+    """Whether ``file_name`` is of one of ``reports``, in which a final ``*`` stands for any text.
+
+    The test of the prefix is there because it reaches the Parquet scan.
+    """
     name = F.col("file_name")
-    has_prefix = reduce(operator.or_, (name.startswith(f"{report}_") for report in reports))
-    return has_prefix & name.rlike(rf"\A(?:{'|'.join(map(re.escape, reports))})_{_TOKEN}")
+    has_prefix = reduce(operator.or_, (name.startswith(report.removesuffix("*")) for report in reports))
+    patterns = "|".join(re.escape(report).replace(r"\*", ".*?") for report in reports)
+    return has_prefix & name.rlike(rf"\A(?:{patterns})_{_TOKEN}")
 
 
 def is_period(periods: Collection[dt.date]) -> Column:

@@ -25,6 +25,16 @@ from sellerlake.storage import checkpoint, has_unfinished_write
 ACCOUNT_PATTERN = r"_a(\d+)"
 CHAT_DETAILS_SHEET = "Responded Chat Details"
 
+# The workbooks whose rows get a landing table of their own. Shipment files name their provider.
+ROW_EXPORTS = {
+    "shopee_order_lines": {"Shopee_Order": Layout()},
+    "lazada_order_units": dict.fromkeys(ORDER_REPORTS, Layout()),
+    "chat_replies": {"Shopee_Chat": Layout(sheet=CHAT_DETAILS_SHEET)},
+    "outbound_lines": {"Outbound*": Layout()},
+    "price_list": {"Inventory": Layout()},
+    "bundle_rows": {"Dim_Combo": Layout(sheet=None)},
+}
+
 # The marketplaces' headers for those landing columns whose own name does not match them.
 HEADERS: Mapping[str, Mapping[str, Sequence[str]]] = {
     "shopee_order_lines": {
@@ -43,27 +53,22 @@ HEADERS: Mapping[str, Mapping[str, Sequence[str]]] = {
 
 
 def ingest_exports(
-    spark: SparkSession,
-    export_dir: str,
-    landing_dir: str,
-    periods: Collection[dt.date] | None = None,
-    outbound_report: str = "Outbound",
+    spark: SparkSession, export_dir: str, landing_dir: str, periods: Collection[dt.date] | None = None
 ) -> DataFrame:
     """Add the new Excel, CSV and JSON files of a folder to the landing tables.
 
     An export is known by its name, and a JSON upload by its name and time. Known files are skipped,
     so the job can be run again, also after it broke off. Personal delivery details of order exports
-    are never landed. ``outbound_report`` is how the fulfilment provider's file names begin.
+    are never landed.
 
     Returns each new file's ``status``: ``landed``, ``unknown_report``, or ``unreadable`` with the
     ``reason``. Files that were not landed are tried again by the next run.
     """
     landing = Landing(spark, landing_dir)
-    layouts = _row_export_layouts(outbound_report)
     files = _unseen(_scan(spark, export_dir, periods), landing, "ingested_files", "upload_id")
 
     name, kind = F.col("file_name"), F.col("kind")
-    workbook_reports = {*LAYOUTS, *(report for reports in layouts.values() for report in reports)}
+    workbook_reports = {*LAYOUTS, *(report for reports in ROW_EXPORTS.values() for report in reports)}
     files = files.withColumn(
         "kind",
         F.when(name.rlike(r"\.xlsx?\z") & is_report(sorted(workbook_reports)), "workbook")
@@ -84,7 +89,7 @@ def ingest_exports(
     tables = {
         **{
             table: _as_landed(named_cells(workbooks.rows, reports, _headers(table)), table)
-            for table, reports in layouts.items()
+            for table, reports in ROW_EXPORTS.items()
         },
         "tiktok_order_lines": _as_landed(tiktok_cells, "tiktok_order_lines"),
         "sheet_rows": workbooks.rows.where(is_report(LAYOUTS) & (F.col("sheet_name") != CHAT_DETAILS_SHEET)),
@@ -96,18 +101,6 @@ def ingest_exports(
     return outcomes.select("file_name", "status", "reason")
 
 
-def _row_export_layouts(outbound_report: str) -> dict[str, dict[str, Layout]]:
-    """The workbooks whose rows get a landing table of their own."""
-    return {
-        "shopee_order_lines": {"Shopee_Order": Layout()},
-        "lazada_order_units": dict.fromkeys(ORDER_REPORTS, Layout()),
-        "chat_replies": {"Shopee_Chat": Layout(sheet=CHAT_DETAILS_SHEET)},
-        "outbound_lines": {outbound_report: Layout()},
-        "price_list": {"Inventory": Layout()},
-        "bundle_rows": {"Dim_Combo": Layout(sheet=None)},
-    }
-
-
 def _scan(spark: SparkSession, export_dir: str, periods: Collection[dt.date] | None) -> DataFrame:
     name, modified = F.substring_index("path", "/", -1), F.col("modificationTime")
     account = F.regexp_extract(name, ACCOUNT_PATTERN, 1).try_cast("long")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,10 @@ class Load:
     extend: Callable[[DataFrame, Landing], DataFrame] | None = None
     follow_up: Callable[[Batch, Warehouse], None] | None = None
 
+    def allowing(self, max_bad_rows: int) -> Load:
+        """The same load with another allowance, unless it never refuses a file."""
+        return self if self.max_bad_rows is None else replace(self, max_bad_rows=max_bad_rows)
+
     def table_name(self) -> Column:
         """The table that a file of the source goes to; null for the files of other loads."""
         table = self.twin() if len(self.tables) > 1 else F.lit(self.tables[0])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sellerlake.operators.rows import small_table, stack
 from sellerlake.plans import dimensions, lazada, shopee, tiktok
 from sellerlake.plans.loader import TABLE_PERIOD, Batch, Load, delivered_periods, prepare, quarantine_of
+from sellerlake.reports.verdicts import MAX_BAD_ROWS
 from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
 from sellerlake.sinks.exports import export_periods
 from sellerlake.sinks.warehouse import Periods, Warehouse
@@ -54,13 +55,14 @@ def monthly_load_run(
     periods: Collection[dt.date] | None = None,
     staging_dir: str | None = None,
     replace: bool = False,
+    max_bad_rows: int = MAX_BAD_ROWS,
 ) -> DataFrame:
     """Stage each monthly table's good rows as JSON lines, then load them into the warehouse.
 
     Rows are appended, so loading a month twice stores it twice. With ``replace``, they take the
-    place of all that a table holds for their periods. A table that fails is logged and reported,
-    and does not stop the others. Every run stages into a folder of its own, so it can never load a
-    file that an earlier run left behind.
+    place of all that a table holds for their periods. A file with over ``max_bad_rows`` bad rows is
+    refused. A table that fails is logged and reported, and does not stop the others. Every run
+    stages into a folder of its own, so it can never load a file that an earlier run left behind.
 
     Returns one row per table and period with a source file: ``status`` (``loaded``, ``empty`` or
     ``failed``) and ``rows_loaded``, the rows that the table now holds for the period. A table that
@@ -72,7 +74,7 @@ def monthly_load_run(
     run_id = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     staging = f"{staging_dir or warehouse.export_folder('staging')}/{run_id}"
     landing = Landing(spark, landing_dir, periods)
-    loads = [load for load in MONTHLY_LOADS if any(table in tables for table in load.tables)]
+    loads = [load.allowing(max_bad_rows) for load in MONTHLY_LOADS if any(name in tables for name in load.tables)]
     delivered = _deliveries(loads, landing)
     run = _Run(landing, warehouse, {table: delivered.get(table, set()) for table in tables}, staging, replace)
     with session_defaults(spark, WIDE_ROWS):

@@ -52,7 +52,7 @@ def exports(tmp_path_factory):
         "Shopee_Order_Sep2024.xlsx": workbook({"Orders": sheet(SHOPEE_LINE | {"Voucher Code From Seller": "old"})}),
         "Shopee_Order_Oct2024.xlsx": workbook({"Orders": sheet(SHOPEE_LINE | {"Voucher Code": "new"})}),
         "Shopee_Chat_Sep2024.xlsx": workbook(chat_sheets),
-        "Outbound_Sep2024.xlsx": workbook({"Lines": sheet({"PackageNo": "007"})}),
+        "Outbound_Parcelco_Sep2024.xlsx": workbook({"Lines": sheet({"PackageNo": "007"})}),
         "Inventory_Sep2024.xlsx": workbook({"Prices": sheet({"Sale Price": 4.5})}),
         "Dim_Combo_Sep2024.xlsx": workbook({"Draft": sheet({"SKU 1": "x"}), "Final": sheet({"SKU 1": "y"})}),
         "TikTok_Order_Sep2024.csv": b"Seller SKU,Order ID,Phone #\ntea,0042\t,555 0100\n",

@@ -63,6 +63,13 @@ def test_a_month_is_stored_twice_unless_it_is_replaced(spark, landing, warehouse
     assert run(periods=[SEPTEMBER], replace=True) == [(SEPTEMBER, 1), (OCTOBER, 2)]
 
 
+@pytest.mark.parametrize(("max_bad_rows", "status"), [(0, "empty"), (1, "loaded")])
+def test_the_allowance_of_bad_rows_can_be_set(spark, landing, max_bad_rows, status):
+    landing.export("tiktok_order_lines", "TikTok_Order_Sep2024.csv", [{}, {"taxes": "-"}])
+    outcome = monthly.monthly_load_run(spark, landing.folder, tables=["TikTok_Order"], max_bad_rows=max_bad_rows)
+    assert rows_of(outcome, "status") == [(status,)]
+
+
 def test_a_dry_run_foretells_each_files_verdict(spark, landing):
     bad, loose = {"paid_price": "free"}, {"seller_sku": ""}
     for name, bad_rows in (("a", 10), ("b", 11)):
