@@ -7,11 +7,13 @@ code or column lists with the Spark side, and no job uses it.
 
 from __future__ import annotations
 
+# The texts that stand for a missing cell.
 _MISSING = (
     "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
     "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
 )
 _TOKEN = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)\d{4}"
+# The words that are dropped from chat messages.
 _STOP_WORDS = (
     "1 2 a about an and are as ask assist at be but by can chat check content do don''t for from "
     "has have hello help hi how i if in into is it let may me message my no not now of on or our "

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.operators.rows import stack
 from sellerlake.plans import exports, tiktok
-from sellerlake.plans.loader import Load
+from sellerlake.plans.loader import Load, by_source, for_each_share
 from sellerlake.plans.monthly import MONTHLY_LOADS
 from sellerlake.reports.verdicts import BAD_ROW
 from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
@@ -28,17 +30,18 @@ def load_dry_run(spark: SparkSession, landing_dir: str) -> DataFrame:
     if not loads:
         raise LookupError(f"No exports have landed in {landing_dir}")
     with session_defaults(spark, WIDE_ROWS):
-        return stack(run_concurrently(spark, lambda load: checkpoint(_file_verdicts(load, landing)), loads))
+        verdicts = run_concurrently(spark, lambda some: for_each_share(some, landing, _file_verdicts), by_source(loads))
+    return stack(chain.from_iterable(verdicts))
 
 
-def _file_verdicts(load: Load, landing: Landing) -> DataFrame:
+def _file_verdicts(load: Load, source: DataFrame) -> DataFrame:
     reason = F.col("reject_reason")
-    problem = F.format_string("row %d: %s", "row_no", "reject_detail")
-    files = load.check(landing.table(load.source)).groupBy("file_name")
-    return files.agg(
+    problem = F.when(reason == BAD_ROW, F.format_string("row %d: %s", "row_no", "reject_detail"))
+    files = load.check(source).groupBy("file_name").agg(
         F.count_if(reason.isNull()).alias("good_rows"),
         F.count_if(reason == BAD_ROW).alias("bad_rows"),
         F.count_if(reason != BAD_ROW).alias("set_aside_rows"),
         (F.count_if(reason == BAD_ROW) > load.max_bad_rows).alias("is_refused"),
         F.min_by(problem, F.when(reason == BAD_ROW, F.col("row_no"))).alias("first_problem"),
-    ).select(load.table_name().alias("table_name"), "*")
+    )
+    return checkpoint(files.select(load.table_name().alias("table_name"), "*"))

@@ -35,7 +35,7 @@ def _note_refused_files(batch: Batch, warehouse: Warehouse) -> None:
 
 
 def _note_chat_gaps(batch: Batch, warehouse: Warehouse) -> None:
-    warehouse.append(CHAT_GAPS_TABLE, lazada.chat_export_gaps(batch.landing.table("sheet_rows")))
+    warehouse.append(CHAT_GAPS_TABLE, lazada.chat_export_gaps(batch.source))
 
 
 ORDERS = Load(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.functions.file_names import file_period, file_report, is_report
-from sellerlake.operators.rows import stack
+from sellerlake.operators.rows import stack, where_parsed
 from sellerlake.reports.verdicts import MAX_BAD_ROWS, Screened, screen
-from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
+from sellerlake.session import WIDE_ROWS, Result, run_concurrently, session_defaults
 from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import Landing
 from sellerlake.storage import scratch_folder, write_through
@@ -65,6 +65,7 @@ class Batch:
 
     load: Load
     landing: Landing
+    source: DataFrame
     rows: Screened
 
     def accepted(self, table: str) -> DataFrame:
@@ -96,10 +97,17 @@ def quarantine_of(table: str) -> str:
     return f"{table}_Quarantine"
 
 
+def by_source(loads: Iterable[Load]) -> list[list[Load]]:
+    """The loads, grouped by the landing table that they read."""
+    groups: dict[str, list[Load]] = {}
+    for load in loads:
+        groups.setdefault(load.source, []).append(load)
+    return list(groups.values())
+
+
 def delivered_periods(loads: Sequence[Load], landing: Landing) -> dict[str, set[dt.date]]:
     """For each table of ``loads``, which share one source, the months for which it has a file."""
-    [source] = {load.source for load in loads}
-    files = landing.table(source).select("file_name").distinct()
+    files = landing.table(loads[0].source).select("file_name").distinct()
     tables = F.explode(F.array(*(load.table_name() for load in loads)))
     periods = {table: set() for load in loads for table in load.tables}
     for table, period in files.select(tables, file_period().alias("period")).dropna().distinct().collect():
@@ -107,6 +115,24 @@ def delivered_periods(loads: Sequence[Load], landing: Landing) -> dict[str, set[
     return periods
 
 
+def for_each_share(
+    loads: Sequence[Load], landing: Landing, action: Callable[[Load, DataFrame], Result]
+) -> list[Result]:
+    """Run ``action`` for each of ``loads``, which share one source, on that load's own rows.
+
+    The source is read once and sorted into a folder per load, instead of being searched by each.
+    """
+    source = landing.table(loads[0].source)
+    if len(loads) == 1:
+        return [action(loads[0], source)]
+    owner = F.coalesce(*(F.when(load.table_name().isNotNull(), load.tables[0]) for load in loads))
+    wanted = where_parsed(source.withColumn("owner", owner), F.col("owner").isNotNull())
+    with scratch_folder(landing.spark, "shares") as folder:
+        rows = write_through(wanted, f"{folder}/rows", "owner")
+        shares = [(load, rows.where(F.col("owner") == load.tables[0]).drop("owner")) for load in loads]
+        return run_concurrently(landing.spark, lambda share: action(*share), shares)
+
+
 @contextmanager
 def prepare(load: Load, landing: Landing, source: DataFrame | None = None) -> Iterator[Batch]:
     """Parse a load's source once, and decide on every file before any of its rows is stored.
@@ -121,7 +147,7 @@ def prepare(load: Load, landing: Landing, source: DataFrame | None = None) -> It
         rows = screen(checked, load.max_bad_rows)
         if load.extend:
             rows = Screened(load.extend(rows.accepted, landing), rows.rejected)
-        yield Batch(load, landing, rows)
+        yield Batch(load, landing, source, rows)
 
 
 def append_load(load: Load, landing: Landing, warehouse: Warehouse, source: DataFrame | None = None) -> None:

@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections import ChainMap
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from sellerlake.operators.rows import small_table, stack
 from sellerlake.plans import dimensions, lazada, shopee, tiktok
-from sellerlake.plans.loader import TABLE_PERIOD, Batch, Load, delivered_periods, prepare, quarantine_of
+from sellerlake.plans.loader import (
+    TABLE_PERIOD,
+    Batch,
+    Load,
+    by_source,
+    delivered_periods,
+    for_each_share,
+    prepare,
+    quarantine_of,
+)
 from sellerlake.reports.verdicts import MAX_BAD_ROWS
 from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
 from sellerlake.sinks.exports import export_periods
@@ -73,58 +82,43 @@ def monthly_load_run(
     warehouse = Warehouse(spark, warehouse_dir)
     run_id = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     staging = f"{staging_dir or warehouse.export_folder('staging')}/{run_id}"
-    landing = Landing(spark, landing_dir, periods)
-    loads = [load.allowing(max_bad_rows) for load in MONTHLY_LOADS if any(name in tables for name in load.tables)]
-    delivered = _deliveries(loads, landing)
-    run = _Run(landing, warehouse, {table: delivered.get(table, set()) for table in tables}, staging, replace)
+    run = _Run(Landing(spark, landing_dir, periods), warehouse, tables, staging, replace)
+    loads = [load.allowing(max_bad_rows) for load in MONTHLY_LOADS if run.tables_of(load)]
     with session_defaults(spark, WIDE_ROWS):
-        loaded = [table for stored in run_concurrently(spark, run.load, loads) for table in stored]
-    return run.summary(loaded)
-
-
-def _deliveries(loads: Sequence[Load], landing: Landing) -> Mapping[str, Periods]:
-    """The delivered periods of every table whose source can be read."""
-
-    def list_files(source: str) -> Mapping[str, Periods]:
-        try:
-            return delivered_periods([load for load in loads if load.source == source], landing)
-        except Exception:
-            logger.exception("Could not list the files of %s", source)
-            return {}
-
-    return ChainMap(*run_concurrently(landing.spark, list_files, {load.source for load in loads}))
+        run_concurrently(spark, run.load_source, by_source(loads))
+    return run.summary()
 
 
 @dataclass(frozen=True)
 class _Run:
-    """One run over the tables that are the keys of ``delivered``."""
+    """One run. Its loads note the periods that each table has files for, and the tables stored."""
 
     landing: Landing
     warehouse: Warehouse
-    delivered: Mapping[str, Periods]
+    tables: Collection[str]
     staging: str
     replace: bool
+    delivered: dict[str, Periods] = field(default_factory=dict)
+    loaded: list[str] = field(default_factory=list)
+
+    def tables_of(self, load: Load) -> list[str]:
+        """The load's tables that this run is to fill."""
+        return [table for table in load.tables if table in self.tables]
 
-    def load(self, load: Load) -> list[str]:
-        """Run one load, and return the tables that were stored."""
-        tables, stored = [table for table in load.tables if table in self.delivered], []
-        try:
-            with prepare(load, self.landing) as batch:
-                stored = [table for table in tables if self._store(batch, table)]
-                batch.follow_up(self.warehouse)
-        except Exception:
-            logger.exception("The load of %s broke off", " and ".join(tables))
-        return stored
-
-    def summary(self, loaded: Collection[str]) -> DataFrame:
+    def load_source(self, loads: Sequence[Load]) -> None:
+        """Run the loads of one landing table."""
+        with _carrying_on(f"read {loads[0].source}"):
+            self.delivered.update(delivered_periods(loads, self.landing))
+            for_each_share(loads, self.landing, self._load)
+
+    def summary(self) -> DataFrame:
         """Each table and period that had a file, with the rows counted from storage."""
         spark, key = self.landing.spark, ["table_name", "period"]
-        expected = [(table, period) for table, periods in self.delivered.items() for period in periods]
-        expected += [(table, None) for table, periods in self.delivered.items() if not periods and table not in loaded]
-        stored = (self.warehouse.read(table).select(F.lit(table).alias("table_name"), "period") for table in loaded)
+        expected = [(table, period) for table in self.tables for period in self._reported_periods(table)]
+        stored = (self.warehouse.read(name).select(F.lit(name).alias("table_name"), "period") for name in self.loaded)
         counts = stack([small_table(spark, TABLE_PERIOD), *stored]).groupBy(*key).count()
         status = (
-            F.when(~F.col("table_name").isin(list(loaded)), "failed")
+            F.when(~F.col("table_name").isin(self.loaded), "failed")
             .when(F.col("count") > 0, "loaded")
             .otherwise("empty")
         )
@@ -134,15 +128,30 @@ class _Run:
             .select(*key, status.alias("status"), F.coalesce("count", F.lit(0)).alias("rows_loaded"))
         )
 
-    def _store(self, batch: Batch, table: str) -> bool:
+    def _load(self, load: Load, source: DataFrame) -> None:
+        with _carrying_on(f"finish the load of {load.tables[0]}"), prepare(load, self.landing, source) as batch:
+            run_concurrently(self.landing.spark, partial(self._store, batch), self.tables_of(load))
+            batch.follow_up(self.warehouse)
+
+    def _store(self, batch: Batch, table: str) -> None:
         write = self.warehouse.append
         if self.replace:
             write = partial(self.warehouse.replace_periods, periods=self.delivered[table])
-        try:
+        with _carrying_on(f"store {table}"):
             staged = export_periods(batch.accepted(table), f"{self.staging}/{table}")
             write(quarantine_of(table), batch.rejected(table))
             write(table, staged)
-        except Exception:
-            logger.exception("Could not store %s", table)
-            return False
-        return True
+            self.loaded.append(table)
+
+    def _reported_periods(self, table: str) -> Periods:
+        periods = self.delivered.get(table, ())
+        return periods if periods or table in self.loaded else [None]
+
+
+@contextmanager
+def _carrying_on(step: str) -> Iterator[None]:
+    """Log a failure and let the run go on. The summary reports every table that was not stored."""
+    try:
+        yield
+    except Exception:
+        logger.exception("Could not %s", step)

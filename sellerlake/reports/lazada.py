@@ -1,4 +1,7 @@
-"""Lazada's reports. Its two storefronts share every layout and fill twin tables."""
+"""Lazada's reports. Its two storefronts share every layout and fill twin tables.
+
+Each list of fields gives the columns of a warehouse table, in their order.
+"""
 
 from __future__ import annotations
 

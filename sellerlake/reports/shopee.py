@@ -1,4 +1,7 @@
-"""Shopee's order, return, product and daily shop reports."""
+"""Shopee's order, return, product and daily shop reports.
+
+Each list of fields gives the columns of a warehouse table, in their order.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""TikTok's order, return, daily shop and weekly video reports."""
+"""TikTok's order, return, daily shop and weekly video reports.
+
+Each list of fields gives the columns of a warehouse table, in their order.
+"""
 
 from __future__ import annotations
 

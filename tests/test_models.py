@@ -78,6 +78,24 @@ def test_buyer_segments_are_tight(spark, dirty_dir):
     assert unexplained_share(logs / logs.std(axis=0), buyers.segment.to_numpy()) <= 0.4
 
 
+def test_planted_buyer_groups_are_found(spark, landing):
+    kinds = {"new": (12, 1, 5), "gone": (1, 1, 5), "loyal": (12, 9, 50), "big": (6, 1, 9000), "owed": (11, 3, -20)}
+    sales = [
+        {"username": f"{kind} {buyer}", "order_id": str(order), "product_subtotal": str(amount + buyer % 2)}
+        | {"order_creation_date": f"2024-{month}-1"}
+        for kind, (month, orders, amount) in kinds.items()
+        for buyer in range(6)
+        for order in range(orders)
+    ]
+    landing.export("shopee_order_lines", "a.xlsx", sales)
+    landing.export("lazada_order_units", "a.xlsx", [{"customer_name": "N/A"}])
+    landing.export("tiktok_order_lines", "a.csv", [{"quantity": "some"}])
+
+    segments = rows_of(clusters.buyer_segments(spark, landing.folder), "buyer", "segment")
+
+    assert sorted(segment for _, segment in {(buyer.split()[0], segment) for buyer, segment in segments}) == [*range(5)]
+
+
 def test_chat_topics_are_tight(spark, large, warehouse):
     sql = f"SELECT file_name, row_no, words FROM {CHATS} WHERE len(words) > 0 ORDER BY 1, 2"
     messages = query(large, sql).fetchall()
@@ -123,6 +141,14 @@ def test_recommendations_beat_the_best_sellers(spark, large):
     assert hits > 1.1 * baseline
 
 
+def test_a_small_shop_recommends_what_is_left(spark, landing):
+    baskets = {"ana": "aab", "bo": "ac", "cy": "abc"}
+    sales = [{"username": buyer, "sku": sku} for buyer, skus in baskets.items() for sku in skus]
+    ignored = [{"order_status": "Cancelled"}, {"order_creation_date": "2024-11-01"}, {"username": None}]
+    landing.export("shopee_order_lines", "a.xlsx", sales + ignored)
+    assert rows_of(buyer_recommendations(spark, landing.folder)) == [("ana", 1, "c"), ("bo", 1, "b")]
+
+
 def test_joining_only_reachable_rules_changes_nothing(spark, any_scale):
     dice = np.random.default_rng(2)
     skus = [f"s{number:02d}" for number in range(70)]
