@@ -55,9 +55,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 STREAM_JOBS: dict[str, Callable[[Landing], StreamJob]] = {
-    "staged_arrivals": lambda landing: arrivals.staged_arrivals(
-        Catalog.read(landing.table("table_catalog"))
-    ),
+    "staged_arrivals": lambda landing: arrivals.staged_arrivals(Catalog.read(landing.table("table_catalog"))),
     "hourly_sales": lambda landing: order_streams.HOURLY_SALES,
     "order_status": lambda landing: order_streams.ORDER_STATUS,
     "unit_collapse": lambda landing: order_streams.UNIT_COLLAPSE,

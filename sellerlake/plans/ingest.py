@@ -24,6 +24,7 @@ from sellerlake.storage import checkpoint, has_unfinished_write
 # The seller account is taken from a suffix such as "_a12"; files without one are account 0.
 ACCOUNT_PATTERN = r"_a(\d+)"
 CHAT_DETAILS_SHEET = "Responded Chat Details"
+LEDGER = "ingested_files"
 
 # The workbooks whose rows get a landing table of their own. Shipment files name their provider.
 ROW_EXPORTS = {
@@ -57,56 +58,38 @@ def ingest_exports(
 ) -> DataFrame:
     """Add the new Excel, CSV and JSON files of a folder to the landing tables.
 
-    An export is known by its name, and a JSON upload by its name and time. Known files are skipped,
-    so the job can be run again, also after it broke off. Personal delivery details of order exports
-    are never landed.
+    Files that have landed before are skipped, so the job can be run again, also after it broke off.
+    A JSON upload may come again under its name, but a corrected export needs a new suffix. Personal
+    delivery details of order exports are never landed.
 
-    Returns each new file's ``status``: ``landed``, ``unknown_report``, or ``unreadable`` with the
-    ``reason``. Files that were not landed are tried again by the next run.
+    Returns each other file's ``status``: ``landed``, ``unknown_report``, ``name_taken``, or
+    ``unreadable`` with the ``reason``. Files that were not landed are tried again by the next run.
     """
     landing = Landing(spark, landing_dir)
-    files = _unseen(_scan(spark, export_dir, periods), landing, "ingested_files", "upload_id")
-
-    name, kind = F.col("file_name"), F.col("kind")
-    workbook_reports = {*LAYOUTS, *(report for reports in ROW_EXPORTS.values() for report in reports)}
-    files = files.withColumn(
-        "kind",
-        F.when(name.rlike(r"\.xlsx?\z") & is_report(sorted(workbook_reports)), "workbook")
-        .when(name.endswith(".csv") & is_report(["TikTok_Order"]), "orders")
-        .when(name.endswith(".csv") & is_report(["TikTok_Return_Refund"]), "returns")
-        .when(name.endswith(".json"), "upload"),
-    )
+    files = _with_kind(_unseen(_scan(spark, export_dir, periods), landing, LEDGER, "upload_id"), landing)
+    kind = F.col("kind")
     workbooks = decode_workbooks(files.where(kind == "workbook"))
-    texts = files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
-    status = F.when(kind.isNull(), "unknown_report").when(F.col("reason").isNull(), "landed")
+    status = (
+        F.when(kind.isin("unknown_report", "name_taken"), kind)
+        .when(F.col("reason").isNotNull(), "unreadable")
+        .otherwise("landed")
+    )
     outcomes = checkpoint(
-        files.drop("content")
-        .join(workbooks.unreadable, "file_name", "left")
-        .withColumn("status", status.otherwise("unreadable"))
+        files.drop("content").join(workbooks.unreadable, "file_name", "left").withColumn("status", status)
     )
-
-    tiktok_cells = named_fields(texts.where(kind == "orders"), _headers("tiktok_order_lines"))
-    tables = {
-        **{
-            table: _as_landed(named_cells(workbooks.rows, reports, _headers(table)), table)
-            for table, reports in ROW_EXPORTS.items()
-        },
-        "tiktok_order_lines": _as_landed(tiktok_cells, "tiktok_order_lines"),
-        "sheet_rows": workbooks.rows.where(is_report(LAYOUTS) & (F.col("sheet_name") != CHAT_DETAILS_SHEET)),
-        "csv_exports": texts.where(kind == "returns"),
-        "staged_files": texts.where(kind == "upload").withColumnRenamed("exported_at", "uploaded_at"),
-    }
+    tables = _from_workbooks(workbooks.rows) | _from_texts(files)
     run_concurrently(spark, lambda table: _append(tables[table], landing, table), tables)
-    _append(outcomes.where(F.col("status") == "landed"), landing, "ingested_files")
+    _append(outcomes.where(F.col("status") == "landed"), landing, LEDGER)
     return outcomes.select("file_name", "status", "reason")
 
 
 def _scan(spark: SparkSession, export_dir: str, periods: Collection[dt.date] | None) -> DataFrame:
+    """The folder's files. An export is identified by name and size, an upload also by its time."""
     name, modified = F.substring_index("path", "/", -1), F.col("modificationTime")
     account = F.regexp_extract(name, ACCOUNT_PATTERN, 1).try_cast("long")
     files = spark.read.load(export_dir, "binaryFile", pathGlobFilter="*.{xlsx,xls,csv,json}").select(
         name.alias("file_name"),
-        F.xxhash64(name, F.when(name.endswith(".json"), modified)).alias("upload_id"),
+        F.xxhash64(name, "length", F.when(name.endswith(".json"), modified)).alias("upload_id"),
         F.coalesce(account, F.lit(0)).alias("account_id"),
         modified.cast("timestamp_ntz").alias("exported_at"),
         "content",
@@ -114,6 +97,43 @@ def _scan(spark: SparkSession, export_dir: str, periods: Collection[dt.date] | N
     return files if periods is None else files.where(is_period(periods))
 
 
+def _with_kind(files: DataFrame, landing: Landing) -> DataFrame:
+    """Add how each new file is to be read, or why it cannot be."""
+    name, is_taken = F.col("file_name"), F.lit(False)
+    if landing.has_table(LEDGER):
+        names = landing.table(LEDGER).selectExpr("file_name", "true AS is_taken").distinct()
+        files, is_taken = Lookup(names, ["file_name"]).join(files, "left"), F.col("is_taken")
+    workbook_reports = {*LAYOUTS, *(report for reports in ROW_EXPORTS.values() for report in reports)}
+    return files.withColumn(
+        "kind",
+        F.when(name.endswith(".json"), "upload")
+        .when(is_taken, "name_taken")
+        .when(name.rlike(r"\.xlsx?\z") & is_report(sorted(workbook_reports)), "workbook")
+        .when(name.endswith(".csv") & is_report(["TikTok_Order"]), "orders")
+        .when(name.endswith(".csv") & is_report(["TikTok_Return_Refund"]), "returns")
+        .otherwise("unknown_report"),
+    ).drop("is_taken")
+
+
+def _from_workbooks(sheet_rows: DataFrame) -> dict[str, DataFrame]:
+    row_exports = {
+        table: _as_landed(named_cells(sheet_rows, layouts, _headers(table)), table)
+        for table, layouts in ROW_EXPORTS.items()
+    }
+    is_sheet_report = is_report(LAYOUTS) & (F.col("sheet_name") != CHAT_DETAILS_SHEET)
+    return row_exports | {"sheet_rows": sheet_rows.where(is_sheet_report)}
+
+
+def _from_texts(files: DataFrame) -> dict[str, DataFrame]:
+    texts, kind = files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string"))), F.col("kind")
+    order_cells = named_fields(texts.where(kind == "orders"), _headers("tiktok_order_lines"))
+    return {
+        "tiktok_order_lines": _as_landed(order_cells, "tiktok_order_lines"),
+        "csv_exports": texts.where(kind == "returns"),
+        "staged_files": texts.where(kind == "upload").withColumnRenamed("exported_at", "uploaded_at"),
+    }
+
+
 def _headers_of(table: str, cell: str) -> Sequence[str]:
     return HEADERS.get(table, {}).get(cell, [cell])
 

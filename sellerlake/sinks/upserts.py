@@ -32,6 +32,10 @@ class UpsertTable:
         """Insert or replace ``rows``, which have one row per key."""
         store_batch(warehouse, self.name, rows, batch_id)
 
+    def versions_before(self, warehouse: Warehouse, batch_id: int) -> DataFrame:
+        """All that earlier batches stored. A retried batch must not build on its own first try."""
+        return warehouse.read(self.name).where(F.col("batch_id") < batch_id)
+
     def newest(self, versions: DataFrame) -> DataFrame:
         """The row that stands for each key, among some of the stored ``versions``."""
         return last_per_group(versions, self.keys, ["batch_id"]).drop("batch_id")

@@ -95,6 +95,7 @@ def _new_pairs(events: DataFrame) -> DataFrame:
     """Chats with their sender's orders of the next 24 hours, where at least one of the two is new.
 
     The day is part of the join key, so that a chat meets two days of a reseller's orders, not all.
+    So is the order's ``is_new``: a new chat asks for both new and old orders, an old one only for new.
     """
     chats = (
         events.where("order_id IS NULL")
@@ -120,10 +121,8 @@ def _stored_sessions_near(spans: DataFrame, warehouse: Warehouse, batch_id: int)
 
     A session's end only grows from version to version, so a filter on it cannot revive an old one.
     """
-    [earliest] = spans.agg((F.min("session_start") - SESSION_GAP).cast("string")).first()
-    versions = warehouse.read(SESSIONS.name).where(
-        (F.col("batch_id") < batch_id) & (F.col("session_end") >= F.lit(earliest).cast("timestamp_ntz"))
-    )
+    earliest = spans.agg(F.min("session_start") - SESSION_GAP).scalar()
+    versions = SESSIONS.versions_before(warehouse, batch_id).where(F.col("session_end") >= earliest)
     own = versions.join(spans.select("sender").distinct(), "sender", "left_semi")
     return SESSIONS.newest(own).where("replies > 0")
 

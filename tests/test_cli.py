@@ -88,6 +88,12 @@ def test_files_land_once_in_their_tables(exports, landed, capsys):
     assert rows_of(landed.table("csv_exports"), "content") == [("Order ID\n1\n",)]
 
 
+def test_a_changed_export_under_a_landed_name_is_reported(spark, landed, tmp_path):
+    (tmp_path / "TikTok_Return_Refund_Sep2024.csv").write_text("Order ID\n1\n2\n")
+    assert rows_of(ingest_exports(spark, str(tmp_path), landed.folder), "status") == [("name_taken",)]
+    assert landed.table("csv_exports").count() == 1
+
+
 def test_monthly_load(landed, warehouse):
     places = ["--landing", landed.folder, "--warehouse", warehouse.folder]
     assert main(["monthly", *places, "--tables", "Laz_Mall_Order", "--periods", "Sep2024"]) == 0

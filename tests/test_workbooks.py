@@ -4,6 +4,7 @@ import datetime as dt
 import random
 import sys
 from collections import defaultdict
+from types import SimpleNamespace as Stub
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -53,6 +54,22 @@ def test_a_legacy_file_without_its_decoder_says_what_is_needed(monkeypatch):
     assert "needs xlrd" in row["error"]
 
 
+def test_legacy_cells_are_rendered_like_modern_ones(monkeypatch):
+    # A stand-in for the optional xlrd package, with one made-up row.
+    contents = [(1, "a", 0), (0, "", 0), (2, 7.0, 0), (3, 45540.0, 1), (5, 42, 0)]
+    row = [Stub(ctype=kind, value=value, xf_index=style) for kind, value, style in contents]
+    book = Stub(
+        datemode=0,
+        xf_list=[Stub(format_key=0), Stub(format_key=14)],
+        format_map={0: Stub(format_str="General"), 14: Stub(format_str="m/d/yy")},
+        sheets=lambda: [Stub(name="Sheet", get_rows=lambda: [row])],
+    )
+    xlrd = Stub(open_workbook=lambda **_: book, XL_CELL_TEXT=1, XL_CELL_ERROR=5, error_text_from_code={42: "#N/A"})
+    monkeypatch.setitem(sys.modules, "xlrd", xlrd)
+    [decoded] = decode(b"\xd0\xcf\x11\xe0")
+    assert decoded["cells"] == ["a", None, "7", "2024-09-05", "#N/A"]
+
+
 def test_no_damage_to_a_file_raises():
     dice, content = random.Random(4), workbook({"Sheet": {0: ["a", 1, SEP_5]}})
     for _ in range(3000):
