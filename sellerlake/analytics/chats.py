@@ -60,7 +60,10 @@ def chat_conversion_by_reply_speed(spark: SparkSession, landing_dir: str) -> Dat
 
 
 def chat_keyword_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """How often, in how many messages and to how many senders each word is used per month."""
+    """How often, in how many messages and to how many senders each word is used per month.
+
+    This shows what customers are being told. Stop words and ASCII punctuation are left out.
+    """
 
     def uses(words: Column) -> Column:
         def use(word: Column, place: Column) -> Column:
@@ -82,7 +85,10 @@ def chat_keyword_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def order_last_chat(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Attribute each Shopee order to its buyer's last answered chat of the seven days before."""
+    """Attribute each Shopee order to its buyer's last answered chat of the seven days before.
+
+    One row per order, as last exported. The chat columns are null if there was no such chat.
+    """
     landing = Landing(spark, landing_dir)
     orders = checkpoint(latest_per_order(shopee_order_rows(landing), "buyer", "created_at"))
     chats = replies(landing.table("chat_replies")).select(

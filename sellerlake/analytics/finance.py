@@ -18,7 +18,11 @@ FEES = ("transaction_fee", "commission_fee", "service_fee")
 
 
 def shopee_fee_breakdown(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Marketplace fees and payout per account and month."""
+    """Marketplace fees and payout per account and month.
+
+    Each order counts once, as last exported, unless it is cancelled. ``fee_rate`` is the summed fees
+    over the summed order amounts.
+    """
     amounts = ("total_amount", *FEES, "grand_total")
     return (
         _standing_orders(Landing(spark, landing_dir), "account_id", *amounts)
@@ -29,7 +33,11 @@ def shopee_fee_breakdown(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def voucher_usage(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Cost, revenue, buyers and first orders of every seller voucher."""
+    """Cost, revenue, buyers and first orders of every seller voucher.
+
+    ``first_orders`` tells how many new buyers a voucher won: it counts the orders that are their
+    buyer's earliest. Each order counts once, as last exported, unless it is cancelled.
+    """
     voucher = present("voucher_code").alias("voucher_code")
     orders = checkpoint(
         _standing_orders(Landing(spark, landing_dir), "buyer", voucher, "seller_voucher", "total_amount")
@@ -54,7 +62,11 @@ def voucher_usage(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def ad_spend_return(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Advertising charges against Shopee sales, per account and month."""
+    """Advertising charges against Shopee sales, per account and month.
+
+    The charges are those that their staged load would accept. A month with only charges or only sales
+    is kept, with 0 for the other side.
+    """
     landing = Landing(spark, landing_dir)
     charges = loadable_rows(ADS_TABLE, *read_staged(landing)).select(
         "account_id", month_of(day(F.col("date"))).alias("month"), F.col("amount").alias("charge")

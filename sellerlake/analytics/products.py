@@ -30,7 +30,11 @@ CODE_COLUMNS = {
 
 
 def bundle_component_demand(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Monthly unit demand per SKU, once sold bundles are opened into their direct components."""
+    """Monthly unit demand per SKU, once sold bundles are opened into their direct components.
+
+    This is what has to be in stock. A bundle gives its units to each of its slots and keeps none
+    itself. Only one level is opened; see :func:`nested_bundle_expansion` for all.
+    """
     landing = Landing(spark, landing_dir)
     sales = sales_by(landing, month_of("created_at").alias("month"), "sku")
     units, is_bundle = F.col("units"), F.col("components").isNotNull()
@@ -47,7 +51,11 @@ def bundle_component_demand(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def nested_bundle_expansion(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Resolve bundles within bundles to plain products, and flag circular definitions."""
+    """Resolve bundles within bundles to plain products, and flag circular definitions.
+
+    One row per bundle and plain product, with the ``units`` it contains and the ``depth`` of its
+    deepest slot. A bundle that contains or reaches a cycle has one row, with itself as the component.
+    """
     slots = recipes(Landing(spark, landing_dir).table("bundle_rows")).select(
         F.col("sku_combo").alias("parent"), F.explode("components").alias("child")
     )
@@ -61,7 +69,11 @@ def nested_bundle_expansion(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def list_price_realization(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The price that each SKU fetched per channel, against the current price list."""
+    """The price that each SKU fetched per channel, against the current price list.
+
+    ``realization`` is the average price over the list price. ``is_listed`` reveals SKUs that are sold
+    but absent from the list.
+    """
     landing = Landing(spark, landing_dir)
     sales = sales_by(landing, "channel", "sku")
     listed = listings(landing.table("price_list")).withColumn("is_listed", F.lit(True))
@@ -76,7 +88,10 @@ def list_price_realization(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def sku_price_response(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Each SKU's price elasticity: the least-squares slope of log units on log price, by month."""
+    """Each SKU's price elasticity: the least-squares slope of log units on log price, by month.
+
+    A SKU is fitted only if it sold in enough months and its price really varied between them.
+    """
 
     def without_noise(value: Column) -> Column:
         return F.when(F.abs(value) <= 1e-9, 0.0).otherwise(value)
@@ -96,7 +111,11 @@ def sku_price_response(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def skus_bought_together(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Pairs of SKUs found in at least three of the same orders: candidates for new bundles."""
+    """Pairs of SKUs found in at least three of the same orders: candidates for new bundles.
+
+    ``confidence`` is the share of orders with ``sku_a`` that also hold ``sku_b``, and ``lift`` how many
+    times more often that is than by chance.
+    """
     members = checkpoint(
         sold_rows(Landing(spark, landing_dir))
         .select(F.concat_ws("/", "channel", "order_id").alias("basket"), F.col("sku").alias("item"))
@@ -114,7 +133,11 @@ def skus_bought_together(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def sku_alias_groups(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Group the seller, partner and variant codes of one product, through chains of re-coding."""
+    """Group the seller, partner and variant codes of one product, through chains of re-coding.
+
+    Codes are linked when they stand in one row of any price list or shipment. Every code is returned
+    with the least code of its group and the group's size.
+    """
     landing = Landing(spark, landing_dir)
     rows = checkpoint(
         stack(
@@ -136,7 +159,11 @@ def sku_alias_groups(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def missing_sku_name_match(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Suggest the listed SKU with the most similar name for Shopee lines without a known SKU."""
+    """Suggest the listed SKU with the most similar name for Shopee lines without a known SKU.
+
+    Names are compared as sets of words, a line's variation included. A line gets a suggestion only if
+    at least 70% of all words of the two names are shared.
+    """
     landing = Landing(spark, landing_dir)
     listed = Lookup(listings(landing.table("price_list")).select("sku", "product_name"), ["sku"])
     lines = landing.table("shopee_order_lines").where(present("product_name").isNotNull())

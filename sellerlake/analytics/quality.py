@@ -37,7 +37,11 @@ def header_normalization(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def header_drift_report(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Columns that a file lacks or adds, against those that most files of its report have."""
+    """Columns that a file lacks or adds, against those that most files of its report have.
+
+    A changed export layout shows here before it shows as rejected rows. Order, case and punctuation of
+    headers are no drift.
+    """
     keys = F.flatten(F.collect_list(F.transform("cells", header_key)))
     files = checkpoint(
         header_rows(Landing(spark, landing_dir).table("sheet_rows"))
@@ -67,7 +71,11 @@ def header_drift_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def report_period_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Which accounts delivered which reports for each month, and which are missing or late."""
+    """Which accounts delivered which reports for each month, and which are missing or late.
+
+    An account that has ever delivered a report is expected to do so for every month between the first
+    and the last that any account has. ``status`` is ``on_time``, ``late`` or ``missing``.
+    """
     files = checkpoint(
         Landing(spark, landing_dir)
         .table("sheet_rows")
@@ -124,7 +132,10 @@ def duplicate_download_report(spark: SparkSession, landing_dir: str) -> DataFram
 
 
 def order_cell_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Missing, unreadable and readable cells of each numeric Shopee order column, per month."""
+    """Missing, unreadable and readable cells of each numeric Shopee order column, per month.
+
+    With the least and greatest readable value, this tells which column makes a month's rows bad.
+    """
     integers, numbers = ([it.name for it in ORDER_FIELDS if it.read is read] for read in (integer, number))
     cell, value = F.col("cell"), F.col("value")
     return (

@@ -20,7 +20,12 @@ HALF_A_CENT = 0.005
 
 
 def fulfilment_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Units shipped against units ordered, for every order that the fulfilment provider names."""
+    """Units shipped against units ordered, for every order that the fulfilment provider names.
+
+    One row per order and SKU of either side, with the ``status`` ``matched``, ``over_shipped``,
+    ``under_shipped`` or ``unknown_order``. An order counts as last exported, without its cancelled
+    rows.
+    """
     landing = Landing(spark, landing_dir)
     order = ["channel_code", "order_id"]
     shipments = landing.table("outbound_lines").select(
@@ -70,7 +75,11 @@ def fulfilment_reconciliation(spark: SparkSession, landing_dir: str) -> DataFram
 
 
 def reported_sales_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Shopee's own daily orders and sales against what its order exports add up to."""
+    """Shopee's own daily orders and sales against what its order exports add up to.
+
+    One row per account and reported day, from the newest report of it. A day that does not agree points
+    to a missing or late order export.
+    """
     landing = Landing(spark, landing_dir)
     cells = named_cells(landing.table("sheet_rows"), layouts_of("Shopee_Key_Metrics"), ["date", "orders", "sales"])
     figures = cells.select(

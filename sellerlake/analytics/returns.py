@@ -20,7 +20,11 @@ _LINE = ("channel", "order_id", "sku")
 
 
 def sku_return_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Return rate and main reason per channel and SKU. Only returns of a known sale are rated."""
+    """Return rate and main reason per channel and SKU. Only returns of a known sale are rated.
+
+    ``returned_units`` counts every return, and ``matched_units`` those whose order and SKU are found
+    among the sold rows.
+    """
     landing = Landing(spark, landing_dir)
     returns = stack(read(landing) for read in (_shopee_returns, _lazada_returns, _tiktok_returns))
     returns = checkpoint(returns.select(*_LINE, "returned", "reason")).dropna(subset=[*_LINE, "returned"])
@@ -44,7 +48,11 @@ def sku_return_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def refund_turnaround(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Exact median and 90th-percentile hours from return request to refund, by month and reason."""
+    """Exact median and 90th-percentile hours from return request to refund, by month and reason.
+
+    Covers Shopee and TikTok. A return counts as ``refunded`` if it has a refund time that is not before
+    its request. Percentiles are waits that occurred, never interpolated.
+    """
     landing = Landing(spark, landing_dir)
     group = ["channel", "month", "reason"]
     requested, refunded, wait = F.col("requested_at"), F.col("refunded_at"), F.col("wait")

@@ -62,7 +62,11 @@ def omnichannel_order_lines(spark: SparkSession, landing_dir: str, warehouse_dir
 
 
 def lazada_unit_numbering(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every Lazada unit with its place in its order line, by time, and the line's quantity."""
+    """Every Lazada unit with its place in its order line, by time, and the line's quantity.
+
+    This shows which units the order load folds into a line: the one with ``unit_no`` 1 gives its
+    values.
+    """
     units = (
         lazada.keyed_units(Landing(spark, landing_dir).table("lazada_order_units"))
         .select("file_name", "row_no", "order_id", "sku", "created_at")
@@ -73,7 +77,11 @@ def lazada_unit_numbering(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def daily_channel_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Orders, units and revenue per account, channel and day, with a trailing seven-day total."""
+    """Orders, units and revenue per account, channel and day, with a trailing seven-day total.
+
+    Days go by when an order was placed, not by its file. Every exported row counts, repeats included.
+    Cancelled rows count only towards ``cancelled_amount``.
+    """
     sold = ~F.col("cancelled")
     days = (
         orders.order_rows(Landing(spark, landing_dir))
@@ -90,7 +98,11 @@ def daily_channel_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def monthly_top_skus(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Each channel's ten best sellers per month, with their share and last month's place."""
+    """Each channel's ten best sellers per month, with their share and last month's place.
+
+    SKUs are ranked by sold units, then by name. ``previous_place`` can lie beyond ten, and is null if
+    the SKU did not sell in the calendar month before.
+    """
     month = month_of("created_at").alias("month")
     sales = checkpoint(orders.sales_by(Landing(spark, landing_dir), "channel", month, "sku"))
     ranked = running_totals(
@@ -106,7 +118,11 @@ def monthly_top_skus(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def sku_abc_classes(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Class every SKU as A, B or C by its place in the cumulative share of revenue."""
+    """Class every SKU as A, B or C by its place in the cumulative share of revenue.
+
+    The classes tell which SKUs deserve the closest stock control. Revenue is summed over all channels
+    in whole cents, and SKUs that earned nothing are left out.
+    """
     revenue = F.col("revenue_cents")
     skus = (
         orders.sold_rows(Landing(spark, landing_dir))
@@ -127,7 +143,10 @@ def sku_abc_classes(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def campaign_day_uplift(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """How much more a channel sells on a double date than on an ordinary day of that month."""
+    """How much more a channel sells on a double date than on an ordinary day of that month.
+
+    An ordinary day is the mean of the month's other calendar days, including those without sales.
+    """
     on_campaign, month = is_campaign_day(F.col("created_at")), F.col("month")
     months = (
         orders.sold_rows(Landing(spark, landing_dir))
@@ -148,7 +167,10 @@ def campaign_day_uplift(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def channel_conversion_funnel(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The channels' own daily figures side by side per month, with rates recomputed from sums."""
+    """The channels' own daily figures side by side per month, with rates recomputed from sums.
+
+    A row needs only a readable date. Its missing and unreadable figures count as 0.
+    """
     counts = ("visitors", "page_views", "buyers", "orders")
     revenue_headers = sorted({header for _, header in SHOP_REPORTS.values()})
     cells = named_cells(

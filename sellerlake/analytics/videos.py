@@ -19,7 +19,10 @@ _SNAPSHOT = ("table_name", "video_id", "recorded_date")
 
 
 def video_weekly_growth(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Each video's weekly views against those of exactly a week before, and their running sum."""
+    """Each video's weekly views against those of exactly a week before, and their running sum.
+
+    After a week without a snapshot, ``previous_views`` and ``growth_factor`` are null.
+    """
     weeks = Window.partitionBy("table_name", "video_id").orderBy(F.unix_date("recorded_date"))
     previous = F.max("views").over(weeks.rangeBetween(-7, -7))
     return _snapshots(Landing(spark, landing_dir), "views").select(
@@ -32,7 +35,11 @@ def video_weekly_growth(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def creator_leaderboard(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Rank all creators of each month by the sales that their videos brought in."""
+    """Rank all creators of each month by the sales that their videos brought in.
+
+    Linked and affiliate videos count together, in the month in which their week ends. Ties go by
+    creator id.
+    """
     counts = ("views", "product_clicks", "orders")
     creators = checkpoint(
         _snapshots(Landing(spark, landing_dir), "creator_id", "gmv", *counts)

@@ -35,7 +35,10 @@ SEEDS = (1, 2, 3)
 
 
 def buyer_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Cluster each channel's buyers by how recently, how often and how much they buy."""
+    """Cluster the buyers of all channels by how recently, how often and how much they buy.
+
+    The three figures are compared as standardised logarithms. Segment numbers have no order.
+    """
     totals = checkpoint(
         sold_rows(Landing(spark, landing_dir))
         .groupBy("channel", "buyer")

@@ -26,7 +26,10 @@ def dim_product_load(spark: SparkSession, landing_dir: str, warehouse_dir: str |
 
 
 def price_list_overwrite(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace ``Inventory`` with the newest full copy of the price list."""
+    """Replace ``Inventory`` with the newest full copy of the price list.
+
+    Rows with an unreadable price are quarantined. Repeated and missing SKUs stay as they were listed.
+    """
     return _overwrite(PRICES, Landing(spark, landing_dir), Warehouse(spark, warehouse_dir))
 
 

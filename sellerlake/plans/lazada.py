@@ -66,7 +66,11 @@ CHATS = Load(
 
 
 def lazada_order_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Collapse one-row-per-unit exports into order lines, and load both storefronts' tables."""
+    """Collapse one-row-per-unit exports into order lines, and load both storefronts' tables.
+
+    A line is the units of one file, order and SKU. It has their number as ``quantity`` and all other
+    values from its earliest unit. Units without an order number or SKU are counted and quarantined.
+    """
     return run_load(ORDERS, spark, landing_dir, warehouse_dir, _LINE_LINEAGE)
 
 

@@ -45,12 +45,20 @@ CHAT_DETAILS = Load(
 
 
 def shopee_order_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load order exports into ``Shopee_Order``, without personal delivery details."""
+    """Load order exports into ``Shopee_Order``, without personal delivery details.
+
+    One row per order line, repeats included. The creation time is cut to its date, and a missing
+    returned quantity is 0.
+    """
     return run_load(ORDERS, spark, landing_dir, warehouse_dir)
 
 
 def shopee_order_timed_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load order exports into ``Shopee_Order_Timed``, which keeps each order's time of day."""
+    """Load order exports into ``Shopee_Order_Timed``, which keeps each order's time of day.
+
+    In this newer layout a date without a time is unreadable, and a missing returned quantity stays
+    null.
+    """
     return run_load(TIMED_ORDERS, spark, landing_dir, warehouse_dir)
 
 
@@ -90,5 +98,9 @@ def shopee_product_load(spark: SparkSession, landing_dir: str, warehouse_dir: st
 
 
 def shopee_chat_detail_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load each answered chat, labelled and beside its sender's order lines of the same month."""
+    """Load each answered chat, labelled and beside its sender's order lines of the same month.
+
+    ``Shopee_Details_Chat`` lets the service team see whether quick replies lead to orders. A chat is
+    repeated for each such line, and appears once if there is none.
+    """
     return run_load(CHAT_DETAILS, spark, landing_dir, warehouse_dir, ["period"])

@@ -46,12 +46,18 @@ def tiktok_return_load(spark: SparkSession, landing_dir: str, warehouse_dir: str
 
 
 def tiktok_key_metrics_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the daily figures of all accounts into ``TikTok_Key_Metrics``."""
+    """Merge the daily figures of all accounts into ``TikTok_Key_Metrics``.
+
+    One row per month and day. Unreadable rows are left out singly, and so is a day without visitors.
+    """
     return run_load(KEY_METRICS, spark, landing_dir, warehouse_dir, ["period"])
 
 
 def tiktok_account_video_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load weekly per-video figures of the linked and the affiliate accounts."""
+    """Load weekly per-video figures of the linked and the affiliate accounts.
+
+    Each row is stamped with ``recorded_date``, the end of the week that its file's banner names.
+    """
     return run_load(ACCOUNT_VIDEOS, spark, landing_dir, warehouse_dir, ["table_name", *INPUT_ORDER])
 
 

@@ -21,7 +21,10 @@ PROBLEM_FILES_TABLE = "Workbook_Problems"
 
 
 def workbook_cell_scan(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Every filled cell of every sheet, typed as text, number or date."""
+    """Every filled cell of every sheet, typed as text, number or date.
+
+    Sheets, rows and columns count from 0. Broken files are listed in ``Workbook_Problems``.
+    """
     workbooks = decode_workbooks(Landing(spark, landing_dir).table("workbook_files"))
     Warehouse(spark, warehouse_dir).append(PROBLEM_FILES_TABLE, workbooks.unreadable)
     value, kind = F.col("value"), F.col("cell_type")
@@ -34,7 +37,11 @@ def workbook_cell_scan(spark: SparkSession, landing_dir: str, warehouse_dir: str
 
 
 def workbook_report_scan(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Every filled data cell of the known reports, with its header and its sheet's banner."""
+    """Every filled data cell of the known reports, with its header and its sheet's banner.
+
+    A header's second use is named ``Header.1``. Files that are broken or lack their sheet or header row
+    are listed in ``Workbook_Problems``.
+    """
     files = Landing(spark, landing_dir).table("workbook_files").where(is_report(LAYOUTS))
     workbooks = decode_workbooks(files)
     headless = (

@@ -16,7 +16,6 @@ from sellerlake.functions.cells import (
     percent_ratio,
     rate,
     sgd_amount,
-    total,
 )
 from sellerlake.functions.dates import banner_end_date, day_first_second, time_of_day, timestamp_date
 from sellerlake.reports.fields import REPORT_DAY, headers_of, optional, parse, parse_export, parse_sheets, required
@@ -184,16 +183,17 @@ def key_metrics(sheet_rows: DataFrame) -> DataFrame:
     The files' own rates are ignored, since rates of different accounts cannot be averaged.
     """
     checked = parse_sheets(sheet_rows, ["TikTok_Key_Metrics"], (REPORT_DAY, *KEY_MEASURES))
-    is_good = F.col("reject_reason").isNull()
+    is_good, measures = F.col("reject_reason").isNull(), [measure.name for measure in KEY_MEASURES]
     # A rejected row keeps its identity, and so passes through the sum as a group of its own.
     identity = [F.when(~is_good, F.col(name)).alias(name) for name in ("file_name", "row_no", "account_id")]
     days = (
         checked.groupBy(*identity, "period", "date", "reject_reason", "reject_detail")
-        .agg(*(total(measure.name).alias(measure.name) for measure in KEY_MEASURES))
+        .agg(*(F.try_sum(F.zeroifnull(name)).alias(name) for name in measures))
         .withColumn("conversion_rate", percent_ratio(F.col("orders"), F.col("visitors")))
     )
-    is_unvisited = is_good & (F.col("visitors") == 0)
-    return reject(days, is_unvisited, "no_visitors", F.col("date").cast("string"))
+    date = F.col("date").cast("string")
+    days = reject(days, is_good & ~all_filled(measures), "sum_too_large", date)
+    return reject(days, is_good & (F.col("visitors") == 0), "no_visitors", date)
 
 
 def account_videos(sheet_rows: DataFrame) -> DataFrame:

@@ -94,7 +94,11 @@ UNIT_COLLAPSE = StreamJob(
 
 
 def stream_hourly_sales(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream TikTok exports into hourly sales per account, ignoring lines seen before."""
+    """Stream TikTok exports into hourly sales per account, ignoring lines seen before.
+
+    Rows that are equal in account, order, SKU, time, units and amount are one line, in whichever files
+    they come.
+    """
     return HOURS.read(HOURLY_SALES.replay(spark, landing_dir, warehouse_dir))
 
 

@@ -82,6 +82,8 @@ def test_accounts_are_merged_before_conversion_is_computed(spark, landing, wareh
     header = ["Date", "Orders", "Visitors"]
     landing.sheet("TikTok_Key_Metrics_Sep2024_a.xlsx", {4: header, 5: ["2024-09-01", 1, 10], 6: ["2024-09-01", "x", 9]})
     landing.sheet("TikTok_Key_Metrics_Sep2024_b.xlsx", {4: header, 5: ["01-09-2024", 3, 90], 6: ["2024-09-02", 0, 0]})
+    huge = ["2024-09-03", 1, 2**62]
+    landing.sheet("TikTok_Key_Metrics_Sep2024_c.xlsx", {4: header, 5: huge, 6: huge})
 
     days = tiktok.tiktok_key_metrics_load(spark, landing.folder, warehouse.folder)
 
@@ -89,6 +91,7 @@ def test_accounts_are_merged_before_conversion_is_computed(spark, landing, wareh
     assert rows_of(warehouse.read("TikTok_Key_Metrics_Quarantine"), "reason", "detail") == [
         ("bad_row", "orders is unreadable: x"),
         ("no_visitors", "2024-09-02"),
+        ("sum_too_large", "2024-09-03"),
     ]
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 import shutil
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -167,3 +168,10 @@ def test_a_scratch_folder_lies_in_the_shared_folder_and_is_removed(spark):
         assert folder.startswith(storage.shared_folder(spark))
         assert storage.write_through(spark.range(3), f"{folder}/rows").count() == 3
     assert not storage.has_files(spark, folder)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=storage.SHARED_FOLDER_SETTING):
+        storage.shared_folder(session)
