@@ -18,6 +18,7 @@ from sellerlake.functions.cells import (
     sgd_amount,
 )
 from sellerlake.functions.dates import banner_end_date, day_first_second, time_of_day, timestamp_date
+from sellerlake.operators.rows import all_filled
 from sellerlake.reports.fields import REPORT_DAY, headers_of, optional, parse, parse_export, parse_sheets, required
 from sellerlake.reports.verdicts import BAD_ROW, reject
 from sellerlake.sources.csv_text import named_fields
