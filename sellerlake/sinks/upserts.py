@@ -21,25 +21,48 @@ def store_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int
 class UpsertTable:
     """A table in which each key's row of the newest batch stands.
 
-    Parquet cannot be updated in place. Storing only the changed rows makes a batch cost its own
-    size and not the table's, and a crash can never damage what earlier batches stored.
+    Parquet cannot be updated in place. So changed rows are added to ``<name>_Versions``, and ``name``
+    is a view of the current ones. A batch then costs its own size and not the table's, and a crash
+    can never damage what earlier batches stored. A key is deleted by a row that fails ``exists``.
     """
 
     name: str
     keys: Sequence[str]
+    exists: str = "true"
+
+    @property
+    def versions(self) -> str:
+        """The table of all versions."""
+        return f"{self.name}_Versions"
 
     def upsert(self, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, which have one row per key."""
-        store_batch(warehouse, self.name, rows, batch_id)
+        store_batch(warehouse, self.versions, rows, batch_id)
+        self._create_view(warehouse)
 
     def versions_before(self, warehouse: Warehouse, batch_id: int) -> DataFrame:
         """All that earlier batches stored. A retried batch must not build on its own first try."""
-        return warehouse.read(self.name).where(F.col("batch_id") < batch_id)
+        return warehouse.read(self.versions).where(F.col("batch_id") < batch_id)
 
     def newest(self, versions: DataFrame) -> DataFrame:
-        """The row that stands for each key, among some of the stored ``versions``."""
-        return last_per_group(versions, self.keys, ["batch_id"]).drop("batch_id")
+        """The rows that stand, among some of the stored ``versions``."""
+        return last_per_group(versions, self.keys, ["batch_id"]).drop("batch_id").where(self.exists)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The table's current rows."""
-        return self.newest(warehouse.read(self.name))
+        self._create_view(warehouse)
+        return warehouse.read(self.name)
+
+    def _create_view(self, warehouse: Warehouse) -> None:
+        columns = warehouse.read(self.versions).columns
+        keys = ", ".join(self.keys)
+        values = ", ".join(name for name in columns if name not in (*self.keys, "batch_id"))
+        warehouse.spark.sql(
+            f"""
+            CREATE VIEW IF NOT EXISTS {warehouse.sql_name(self.name)} AS
+            WITH picked AS (
+                SELECT {keys}, max_by(struct({values}), batch_id) AS newest
+                FROM {warehouse.sql_name(self.versions)} GROUP BY {keys})
+            SELECT * FROM (SELECT {keys}, newest.* FROM picked) WHERE {self.exists}
+            """
+        )

@@ -20,7 +20,7 @@ from sellerlake.streaming.runner import StreamJob
 
 EVENTS_TABLE = "Shopee_Chat_Order_Events"
 MATCHES_TABLE = "Shopee_Chat_Order_Matches"
-SESSIONS = UpsertTable("Shopee_Chat_Sessions", ["sender", "session_start"])
+SESSIONS = UpsertTable("Shopee_Chat_Sessions", ["sender", "session_start"], exists="replies > 0")
 SESSION_GAP = dt.timedelta(minutes=30)
 
 _CHAT_COLUMNS = [*INPUT_ORDER, "account_id", *CELLS["chat_replies"]]
@@ -70,7 +70,7 @@ def merge_sessions(warehouse: Warehouse, chats: DataFrame, batch_id: int) -> Non
         )
         .drop("slot")
     )
-    if warehouse.has_table(SESSIONS.name):
+    if warehouse.has_table(SESSIONS.versions):
         spans = stack([_stored_sessions_near(spans, warehouse, batch_id), spans])
 
     pieces = _with_session_no(spans)
@@ -124,7 +124,7 @@ def _stored_sessions_near(spans: DataFrame, warehouse: Warehouse, batch_id: int)
     earliest = spans.agg(F.min("session_start") - SESSION_GAP).scalar()
     versions = SESSIONS.versions_before(warehouse, batch_id).where(F.col("session_end") >= earliest)
     own = versions.join(spans.select("sender").distinct(), "sender", "left_semi")
-    return SESSIONS.newest(own).where("replies > 0")
+    return SESSIONS.newest(own)
 
 
 def _with_session_no(spans: DataFrame) -> DataFrame:
@@ -144,11 +144,6 @@ CHAT_ORDER_MATCH = StreamJob(
 CHAT_SESSIONS = StreamJob("chat_sessions", {"chat_replies": _CHAT_COLUMNS}, _timed_replies, merge_sessions)
 
 
-def read_sessions(warehouse: Warehouse) -> DataFrame:
-    """The conversations as they stand."""
-    return SESSIONS.read(warehouse).where("replies > 0")
-
-
 def stream_chat_order_match(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Join the chat stream to the order stream, storing each order placed within a day of a reply."""
     warehouse = CHAT_ORDER_MATCH.replay(spark, landing_dir, warehouse_dir)
@@ -157,4 +152,4 @@ def stream_chat_order_match(spark: SparkSession, landing_dir: str, warehouse_dir
 
 def stream_chat_sessions(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream each sender's replies into conversations, split by pauses of over 30 minutes."""
-    return read_sessions(CHAT_SESSIONS.replay(spark, landing_dir, warehouse_dir))
+    return SESSIONS.read(CHAT_SESSIONS.replay(spark, landing_dir, warehouse_dir))

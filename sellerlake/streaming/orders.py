@@ -44,7 +44,7 @@ def add_to_hours(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
     hour = hour_of(F.col("created_at")).alias("hour_start")
     sums = [F.sum(name).alias(name) for name in ("lines", "units", "amount")]
     totals = checkpoint(lines.withColumn("lines", F.lit(1)).groupBy("account_id", hour).agg(*sums))
-    if warehouse.has_table(HOURS.name):
+    if warehouse.has_table(HOURS.versions):
         first_hour = totals.agg(F.min("hour_start")).scalar()
         earlier = HOURS.versions_before(warehouse, batch_id).where(F.col("hour_start") >= first_hour)
         touched = HOURS.newest(earlier.join(totals, list(HOURS.keys), "left_semi"))

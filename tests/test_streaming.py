@@ -48,7 +48,7 @@ def test_an_older_export_does_not_overwrite_a_status(landing, warehouse, catch_u
     catch_up(orders.ORDER_STATUS)
     landing.export("shopee_order_lines", "b.xlsx", [{"order_status": "Open"}, {"order_status": "N/A"}])
     catch_up(orders.ORDER_STATUS, crash=True)
-    statuses = orders.STATUSES.read(warehouse)
+    statuses = warehouse.spark.table(warehouse.sql_name("Shopee_Order_Status"))
     assert rows_of(statuses, "order_status", "first_status", "rows_seen") == [("Done", "Open", 2)]
 
 
@@ -65,10 +65,10 @@ def test_a_late_chat_finds_the_orders_of_exactly_one_day(landing, warehouse, cat
 def test_a_late_reply_joins_two_sessions(landing, warehouse, catch_up):
     replies_at(landing, "a.xlsx", "1:30", "2:30", "3:01")
     catch_up(chats.CHAT_SESSIONS)
-    assert chats.read_sessions(warehouse).count() == 3
+    assert chats.SESSIONS.read(warehouse).count() == 3
     replies_at(landing, "b.xlsx", "2:00", "1:30")
     catch_up(chats.CHAT_SESSIONS, crash=True)
-    sessions = rows_of(chats.read_sessions(warehouse), "session_start", "session_end", "replies")
+    sessions = rows_of(chats.SESSIONS.read(warehouse), "session_start", "session_end", "replies")
     assert [(f"{start:%H:%M}", f"{end:%H:%M}", count) for start, end, count in sessions] == [
         ("01:30", "02:30", 4),
         ("03:01", "03:01", 1),
@@ -81,4 +81,4 @@ def test_sessions_do_not_depend_on_arrival_order(landing, warehouse, catch_up):
         times = (f"{dice.randrange(first_hour, 24)}:{dice.randrange(6)}0" for _ in range(14))
         replies_at(landing, f"{batch}.xlsx", *times)
         catch_up(chats.CHAT_SESSIONS)
-    assert_matches_sql(chats.read_sessions(warehouse), landing.folder, duckdb_sql.STREAM_CHAT_SESSIONS)
+    assert_matches_sql(chats.SESSIONS.read(warehouse), landing.folder, duckdb_sql.STREAM_CHAT_SESSIONS)
