@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from sellerlake.functions.dates import epoch_seconds
 from sellerlake.functions.quoting import quote_name
@@ -17,21 +18,22 @@ from sellerlake.storage import checkpoint
 BROADCAST_BYTES = 64 * 1024 * 1024
 # Rows per side that a key may have before it is split. A block pair joins to about a million rows.
 BLOCK_ROWS = 1000
-# If too many keys are crowded, only those with at least one part in this many of the work are split.
-MAX_SALTED_KEYS = 100_000
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured before it is joined.
+    """A table to look keys up in. It is computed once, and measured while it is stored.
 
     If it is small it is broadcast, and the other side is not shuffled at all. Otherwise the other
     side's crowded keys are salted.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self.rows = checkpoint(rows)
+        sizes = (_value_bytes(F.col(quote_name(field.name)), field.dataType) for field in rows.schema)
+        measured = Observation()
+        self.rows = checkpoint(rows.observe(measured, F.count("*").alias("rows"), F.sum(sum(sizes, 32)).alias("bytes")))
         self.keys = list(keys)
-        self.count, self.is_small = _measure(self.rows)
+        self.count: int = measured.get["rows"]
+        self.is_small = (measured.get["bytes"] or 0) <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
@@ -58,12 +60,14 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
         right = right.select(*keys).distinct()
     # Both joins are merge joins: nothing here has been measured for a broadcast.
     plain = left.join(right.hint("merge"), keys, how)
-    crowded = _crowded_keys(left, right, keys)
-    if crowded is None:
+    crowded, partitions = _crowded_keys(left, right, keys)
+    if not crowded.count:
         return plain
 
-    dealt_left = _deal(left, crowded, keys, "_left", "_right")
-    dealt_right = _deal(right, crowded, keys, "_right", "_left").drop(*keys, "_left_blocks", "_right_blocks")
+    blocks = crowded.rows.hint("broadcast" if crowded.is_small else "merge")
+    dealt_left = _deal(left, blocks, keys, "_left", "_right").repartition(partitions, "_salted_key")
+    dealt_right = _deal(right, blocks, keys, "_right", "_left").repartition(partitions, "_salted_key")
+    dealt_right = dealt_right.drop(*keys, "_left_blocks", "_right_blocks")
     joined = dealt_left.join(dealt_right.withColumn("_matched", F.lit(True)).hint("merge"), "_salted_key", how)
     if how == "left":
         # A key with several right blocks has matches, even if one of its blocks is empty.
@@ -113,35 +117,39 @@ def asof_join(
     return Lookup(matches, [key, left_time]).join(left, "left")
 
 
-def _measure(rows: DataFrame) -> tuple[int, bool]:
-    """The number of rows, and whether a generous count of their bytes allows a broadcast."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 16 * (len(rows.columns) + 1)
-    count, size = rows.agg(F.count("*"), F.sum(row_bytes)).first()
-    return count, (size or 0) <= BROADCAST_BYTES
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """A generous count of the bytes that a value takes in a broadcast."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.expr("0L"), lambda total, item: total + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        content = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        content += _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    else:
+        content = F.lit(0)
+    return F.coalesce(content, F.expr("0L")) + 24
 
 
-def _crowded_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys to split, with their number of blocks on either side; None if there are none."""
+def _crowded_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> tuple[Lookup, int]:
+    """The keys to split, with their blocks on either side, and the partitions that the join needs."""
 
-    def blocks(is_side: Column) -> Column:
-        return F.greatest(F.ceil(F.count_if(is_side) / BLOCK_ROWS), F.lit(1))
+    def blocks(side: str) -> Column:
+        return F.greatest(F.ceil(F.col(f"{side}_rows") / BLOCK_ROWS), F.lit(1)).alias(f"{side}_blocks")
 
-    key, is_left = F.struct(*keys).alias("_key"), F.col("_is_left")
-    work = F.col("_left_blocks") * F.col("_right_blocks")
-    crowded = checkpoint(
+    is_left, total = F.col("_is_left"), Observation()
+    work = (F.col("_left_rows") + 1.0) * (F.col("_right_rows") + 1.0) - 1
+    sizes = (
         stack(side.select(*keys, F.lit(flag).alias("_is_left")) for side, flag in ((left, True), (right, False)))
         .groupBy(*keys)
-        .agg(blocks(is_left).alias("_left_blocks"), blocks(~is_left).alias("_right_blocks"))
-        .where(work > 1)
-        .select(key, "_left_blocks", "_right_blocks")
+        .agg(F.count_if(is_left).alias("_left_rows"), F.count_if(~is_left).alias("_right_rows"))
+        .observe(total, F.sum(work).alias("rows"))
+        .where(F.greatest("_left_rows", "_right_rows") > BLOCK_ROWS)
     )
-    count, is_small = _measure(crowded)
-    if not count:
-        return None
-    if not is_small:
-        crowded = checkpoint(crowded.where(work >= crowded.agg(F.sum(work) / MAX_SALTED_KEYS).scalar()))
-        _, is_small = _measure(crowded)
-    return crowded.hint("broadcast" if is_small else "merge")
+    crowded = Lookup(sizes.select(F.struct(*keys).alias("_key"), blocks("_left"), blocks("_right")), ["_key"])
+    return crowded, parallelism(left.sparkSession, rows=int(total.get["rows"]) if crowded.count else 0)
 
 
 def _deal(rows: DataFrame, crowded: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
@@ -157,8 +165,4 @@ def _deal(rows: DataFrame, crowded: DataFrame, keys: list[str], own: str, other:
     # The cast makes every field nullable. If the sides differed in that, Spark would shuffle again.
     parts = [*keys, "_left_block", "_right_block"]
     salted_key = F.struct(*parts).cast(dealt.select(*parts).schema.toNullable())
-    return (
-        dealt.withColumn("_salted_key", salted_key)
-        .drop("_key", "_left_block", "_right_block")
-        .repartition(parallelism(rows.sparkSession), "_salted_key")
-    )
+    return dealt.withColumn("_salted_key", salted_key).drop("_key", "_left_block", "_right_block")

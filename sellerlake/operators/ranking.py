@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sellerlake.operators.joins import Lookup
@@ -31,13 +31,16 @@ def running_totals(
     starts from the sum of those before it.
     """
     if not keys:
-        return _across_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, amounts).drop("_all")
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    crowded = Lookup(sizes.where(F.col("_rows") > WINDOW_ROWS).drop("_rows"), keys)
+        whole = Lookup(rows.withColumn("_all", F.lit(0)), ["_all"])
+        return _across_slices(whole.rows, whole.count, ["_all"], order, amounts).drop("_all")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > WINDOW_ROWS)
+    total = Observation()
+    crowded = Lookup(sizes.observe(total, F.sum("_rows").alias("rows")).drop("_rows"), keys)
     if not crowded.count:
         return _within_window(rows, keys, order, amounts)
     ordinary = _within_window(crowded.join(rows, "left_anti").select(*rows.columns), keys, order, amounts)
-    return ordinary.unionByName(_across_slices(crowded.join(rows, "left_semi"), keys, order, amounts))
+    large = _across_slices(crowded.join(rows, "left_semi"), total.get["rows"], keys, order, amounts)
+    return ordinary.unionByName(large)
 
 
 def _within_window(
@@ -58,12 +61,13 @@ def _within_window(
 
 def _across_slices(
     rows: DataFrame,
+    row_count: int,
     keys: Sequence[str],
     order: Sequence[Column | str],
     amounts: Mapping[str, Column],
 ) -> DataFrame:
     # Range bounds come from a sample, so the slices are stored before anything relies on them.
-    slices = parallelism(rows.sparkSession)
+    slices = parallelism(rows.sparkSession, rows=row_count)
     sliced = checkpoint(rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]
     # A group has at most one row here for each slice.

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
+# What one task is given: compressed bytes of input files, or rows where they have been counted.
+TASK_BYTES = 32 * 1024 * 1024
+TASK_ROWS = 2_000_000
 
 # Tuning only: every job returns the same rows in a session without these settings.
 SETTINGS = {
@@ -36,13 +41,27 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def parallelism(spark: SparkSession) -> int:
-    """The shuffle partitions that the user chose, or else one for each core of the cluster.
+def parallelism(spark: SparkSession, *, file_bytes: int = 0, rows: int = 0) -> int:
+    """The partitions for so much data: at least those that the user chose, or else one per core.
 
     Adaptive execution merges partitions by their bytes. A shuffle names this count instead when
     the work that follows is large against its bytes, as in parsing or a many-to-many join.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    return max(floor, math.ceil(file_bytes / TASK_BYTES), math.ceil(rows / TASK_ROWS))
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``, from their listing. Sources of unknown size count as 0."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    relations = (leaves.apply(place) for place in range(leaves.size()))
+    sizes = (leaf.relation().sizeInBytes() for leaf in relations if leaf.nodeName() == "LogicalRelation")
+    return sum(size for size in sizes if size < sys.maxsize)
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """The :func:`parallelism` for all that ``rows`` reads from files."""
+    return parallelism(rows.sparkSession, file_bytes=scanned_bytes(rows))
 
 
 @contextmanager

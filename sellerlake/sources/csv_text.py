@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sellerlake.functions.file_names import file_period
 from sellerlake.functions.quoting import quote_name
-from sellerlake.session import parallelism
+from sellerlake.session import partitions_for
 from sellerlake.sources.headers import header_places
 
 RECORDS_PER_BLOCK = 2000
@@ -51,7 +51,7 @@ def csv_records(files: DataFrame, read_header: Callable[[Column], Column]) -> Da
         files.withColumns({"period": file_period(), "header": read_header(header_fields())})
         .select(*lineage, "period", "header", records.alias("row_no", "record"))
         .where(F.col("row_no") > 0)
-        .repartition(parallelism(files.sparkSession), "file_name", F.floor(F.col("row_no") / RECORDS_PER_BLOCK))
+        .repartition(partitions_for(files), "file_name", F.floor(F.col("row_no") / RECORDS_PER_BLOCK))
         .withColumns({"row_no": F.col("row_no").cast("long"), "cells": record_fields(F.col("record"))})
         .drop("record")
     )

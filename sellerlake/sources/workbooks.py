@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from sellerlake.session import parallelism
+from sellerlake.session import partitions_for
 from sellerlake.sources import excel
 from sellerlake.storage import checkpoint
 
@@ -34,7 +34,7 @@ def decode_workbooks(files: DataFrame) -> Workbooks:
     """Decode the binary ``content`` of ``files``, once. A broken file gives no rows at all."""
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(excel.ROW_SCHEMA)])
     # Zipped XML is far more work per byte than a scan assumes when it sizes its splits.
-    tasks = max(files.rdd.getNumPartitions(), parallelism(files.sparkSession))
+    tasks = max(files.rdd.getNumPartitions(), partitions_for(files))
     spread = files.repartition(tasks, "file_name")
     decoded = checkpoint(spread.mapInArrow(excel.decode_workbooks, schema))
     is_number = F.transform("cell_types", lambda kind: kind.eqNullSafe("number"))

@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,7 +59,6 @@ def any_scale(request, spark, monkeypatch):
     if request.param == "large":
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(joins, "BLOCK_ROWS", 3)
-        monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 12)
         monkeypatch.setattr(ranking, "WINDOW_ROWS", 5)
         monkeypatch.setattr(pairs, "SMALL_BASKET", 4)
         spark.conf.set(coalescing, "false")
