@@ -31,6 +31,20 @@ def map_rows(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tupl
     return rows.mapInArrow(run, schema)
 
 
+def prepared_pairs(rows: Iterable[tuple], prepare: Callable[[bytes], object]) -> Iterator[tuple]:
+    """Read what ``corpus.beside_sources`` laid out: each pair's columns and its two prepared texts.
+
+    A pair comes once even if a document's row is repeated.
+    """
+    source = None
+    for (source_id, doc_id), repeats in itertools.groupby(rows, key=lambda row: row[:2]):
+        *pair, text = next(repeats)
+        if doc_id == source_id:
+            source = prepare(text)
+        else:
+            yield *pair, source, prepare(text)
+
+
 def by_text_size(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``limit`` bytes of ``text`` before its last row."""
     for batch in batches:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.operators.joins import Lookup
-from sellerlake.session import scanned_bytes, session_defaults
+from sellerlake.operators.rows import stack
+from sellerlake.session import parallelism, partitions_for, scanned_bytes, session_defaults
 from sellerlake.storage import scratch_folder
 
 # Tells rows apart even if their ids are null or repeated.
@@ -39,7 +40,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def texts(documents: DataFrame) -> DataFrame:
     """``doc_id``, a ``text`` that is valid UTF-8 and never null, and its ``text_hash``."""
-    plain = documents.select(F.col("doc_id").cast("long"), _whole_text().alias("text"))
+    plain = _plain(documents)
     cores = documents.sparkSession.sparkContext.defaultParallelism
     if 0 < scanned_bytes(documents) < cores * _SMALLEST_SPLIT_BYTES:
         # Text is much work per byte, and Spark would leave most cores idle on so small a file.
@@ -64,6 +65,25 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return gone.join(keyed(documents), "left_anti").select("row.*")
 
 
+def keepers(documents: DataFrame, decided: DataFrame) -> DataFrame:
+    """The ``documents``, with all their columns, that a result marks as ``kept``; repeated rows once."""
+    fates = decided.groupBy(row_key()).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+    gone = Lookup(fates.where("NOT kept OR copies > 1").drop("copies"), ["key"])
+    repeated = Lookup(gone.rows.where("kept"), ["key"])
+    rows = keyed(documents)
+    kept = gone.join(rows, "left_anti")
+    if repeated.count:
+        kept = kept.unionByName(repeated.join(rows, "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
+
+
+def identified(rows: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not null and stands for one text, so that others can refer to it."""
+    named = rows.where(F.col("doc_id").isNotNull())
+    hashes = named.groupBy("doc_id").agg((F.min("text_hash") != F.max("text_hash")).alias("differ"))
+    return Lookup(hashes.where("differ"), ["doc_id"]).join(named, "left_anti")
+
+
 def with_group(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate of them that has one row per ``key`` and its ``group_size``.
 
@@ -78,6 +98,26 @@ def with_group(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner")
     return ordinary.unionByName(crowded.join(rows)) if crowded.count else ordinary
 
 
+def beside_sources(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Bring together the texts of stored ``pairs`` ``(source_id, doc_id, ...)``.
+
+    Returns the pairs' columns and the ``text`` of ``doc_id`` as bytes. Within a partition, each
+    source comes first as its own partner, and its pairs follow. So a source's text travels once
+    for many pairs, and a source with very many is dealt over several tasks.
+    """
+    sizes = pairs.groupBy("source_id").agg(F.ceil(F.count("*") / CROWD_ROWS).alias("slices"))
+    slice_no = F.pmod(F.xxhash64("doc_id"), F.coalesce("slices", F.lit(1)))
+    dealt = Lookup(sizes.where("slices > 1"), ["source_id"]).join(pairs, "left").withColumn("slice", slice_no)
+    sources = dealt.select("source_id", "slice").distinct().withColumn("doc_id", F.col("source_id"))
+    return (
+        Lookup(stack([dealt.drop("slices"), sources]), ["doc_id"])
+        .join(rows.select("doc_id", F.col("text").cast("binary")))
+        .repartition(partitions_for(rows), "source_id", "slice")
+        .sortWithinPartitions("source_id", F.col("doc_id") != F.col("source_id"), "doc_id")
+        .select(*pairs.columns, "text")
+    )
+
+
 def held_out() -> Column:
     """Whether a document is in the fifth that no model learns from. A null id is held out."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(True))
@@ -86,8 +126,8 @@ def held_out() -> Column:
 def training_sample(documents: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """``doc_id``, ``text`` and a 0/1 ``label`` of at most ``size`` documents that are not held out.
 
-    The choice depends only on the ids. Null labels are ignored, conflicting ones count as 1, and
-    of several texts under one id the greatest is taken.
+    The choice depends only on the ids, and a text that was copied counts once. Null labels are
+    ignored, conflicting ones count as 1, and of several texts under one id the greatest is taken.
     """
     chosen = (
         labels.select(F.col("doc_id").cast("long"), (F.col(label).cast("int") > 0).cast("int").alias("label"))
@@ -97,8 +137,15 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, size: i
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(size)
     )
-    labelled = texts(documents).join(F.broadcast(chosen), "doc_id")
-    return labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    return (
+        _plain(documents)
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.max("text").alias("text"))
+        .repartition(parallelism(documents.sparkSession), "text")
+        .groupBy("text")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+    )
 
 
 @contextmanager
@@ -109,5 +156,9 @@ def workspace(documents: DataFrame, purpose: str) -> Iterator[str]:
         yield folder
 
 
+def _plain(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), _whole_text().alias("text"))
+
+
 def _whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))

@@ -67,16 +67,7 @@ def find_copies(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """``documents``, with all their columns, reduced to the rows that :func:`find_copies` keeps."""
-    copies = find_copies(documents).where("group_size > 1").groupBy(corpus.row_key())
-    fates = copies.agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
-    dropped = Lookup(fates.where("NOT all_stay").drop("all_stay"), ["key"])
-    # A row that is repeated, id and all, has one key for the copy that stays and those that go.
-    repeated = Lookup(dropped.rows.where("one_stays"), ["key"])
-    rows = corpus.keyed(documents)
-    kept = dropped.join(rows, "left_anti")
-    if repeated.count:
-        kept = kept.unionByName(repeated.join(rows, "left_semi").dropDuplicates(["key"]))
-    return kept.select("row.*")
+    return corpus.keepers(documents, find_copies(documents).where("group_size > 1"))
 
 
 def _identities(texts: DataFrame, block_bytes: int, folder: str) -> DataFrame:
