@@ -45,10 +45,11 @@ def find_licences(
 ) -> DataFrame:
     """``doc_id``, ``text_hash`` and the ``matches`` ``(licence, family, dice)`` of each input row.
 
-    Each segment is matched with its closest template, if that reaches ``threshold``. Matches come
-    best first; ties go to the longer template and then to the first id. Case, punctuation, line
-    wrapping and copyright statements make no difference. A null or empty text has no matches, null
-    and repeated ids keep their rows, and a text of any length is searched whole.
+    Each segment is matched with its closest template, if that reaches ``threshold``; ties go to the
+    longer template and then to the first id. The match with the most wording comes first, so a full
+    licence outranks a short notice above it. Case, punctuation, line wrapping and copyright
+    statements make no difference. A null or empty text has no matches, null and repeated ids keep
+    their rows, and a text of any length is searched whole.
     """
     share = threshold / (2 - threshold) - _SLACK
     prepared, probes = _prepare(documents.sparkSession, templates, share)
@@ -63,11 +64,15 @@ def find_licences(
         fitting = F.filter(prepared, lambda template: template.n.between(size * share, size / share))
         return F.array_min(F.transform(fitting, compare))
 
+    def by_wording(match: Column) -> Column:
+        described = F.struct(match.licence, match.family, (-match.distance).alias("dice"))
+        return F.struct(-match.distance * match.shortness, described.alias("match"))
+
     def matches(text: Column) -> Column:
         segments = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in _SEGMENT_BREAKS)))
         nearest = F.transform(segments, lambda segment: with_value(F.array_distinct(_bigrams(segment)), closest))
-        close = F.sort_array(F.array_distinct(F.filter(nearest, lambda match: -match.distance >= threshold - _SLACK)))
-        found = F.transform(close, lambda match: F.struct(match.licence, match.family, (-match.distance).alias("dice")))
+        close = F.array_distinct(F.filter(nearest, lambda match: -match.distance >= threshold - _SLACK))
+        found = F.sort_array(F.transform(close, by_wording))["match"]
         return F.when(F.exists(_bigrams(text), lambda bigram: bigram.isin(probes)), found).otherwise(F.array())
 
     without_copyright = F.regexp_replace("text", _COPYRIGHT_LINE, "")
