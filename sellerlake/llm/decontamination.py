@@ -18,7 +18,7 @@ from sellerlake.operators.joins import Lookup
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # A k-gram is ranked by its hash and then its position, packed into one long. No text has more words.
 _POSITION_BITS = 30
@@ -83,12 +83,13 @@ def find_leaks(
     # There are at most ``window_words`` widths, and each is winnowed with a window of its own.
     widths = [row.width for row in index.rows.select("width").distinct().collect()]
     first_word = F.col("place") - F.col("lead")
-    is_hit = F.slice("context", F.greatest(first_word - F.col("context_start"), F.lit(0)) + 1, "width") == F.col("window")
+    extended = F.slice("context", F.greatest(first_word - F.col("context_start"), F.lit(0)) + 1, "width")
+    is_hit = (first_word >= 0) & (_phrase(extended) == F.col("phrase"))
     is_row = F.col("width").isNull()
     hit_words = F.transform("hits", lambda hit: F.sequence(hit.start, hit.start + hit.width - 1))
     return (
         index.join(_fingerprints(corpus.texts(documents), sorted(widths), gram_words), "left")
-        .where(is_row | ((first_word >= 0) & is_hit))
+        .where(F.when(F.col("phrase").isNull(), is_row).otherwise(is_hit))
         .groupBy(*corpus.ROW_KEY, "n_words")
         .agg(
             F.count_if(is_row).alias("copies"),
@@ -107,64 +108,74 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _window_index(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
-    """Each distinct benchmark ``window`` with its fingerprint and the ``lead`` of words before that."""
+    """Each distinct benchmark window as a ``phrase``, with its fingerprint and the ``lead`` of words before that."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    gram = F.least(F.col("width"), F.lit(gram_words))
+    words = F.split("phrase", " ")
+    least = with_value(_word_hashes(words), lambda hashes: F.array_min(_ranked_grams(hashes, F.col("gram"))))
     return (
         benchmark.select(F.col("item_id").cast("string"), _words(F.col("text").cast("string")).alias("words"))
         .where(F.size("words") > 0)
         .withColumn("start", F.explode(starts))
-        .groupBy(F.slice("words", "start", window_words).alias("window"))
+        .groupBy(_phrase(F.slice("words", "start", window_words)).alias("phrase"))
         .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-        .withColumn("width", F.size("window"))
-        .withColumn("lead", _position(F.array_min(_ranked_grams(F.col("window"), gram))))
-        .withColumn("fingerprint", F.xxhash64(F.slice("window", F.col("lead") + 1, gram)))
+        .withColumns({"width": F.size(words), "gram": F.least(F.size(words), F.lit(gram_words))})
+        .select("phrase", "item_ids", "width", _position(least).alias("lead"), _hash(least).alias("fingerprint"))
     )
 
 
 def _fingerprints(texts: DataFrame, widths: list[int], gram_words: int) -> DataFrame:
-    """A row per fingerprint with the ``context`` that it can be extended into, and a null row per text."""
-    words, place, width = F.col("words"), F.col("place"), F.col("width")
-    gram = F.least(width, F.lit(gram_words))
+    """A row per fingerprint with the ``context`` that it can be extended into, and a null row per text.
+
+    The windows slide as rows and not within an array, since Spark compiles only the former.
+    """
+    width, gram, start = F.col("width"), F.col("gram"), F.col("start")
+
+    def ranking(each: int) -> Column:
+        length = F.lit(min(each, gram_words))
+        ranks = F.when(F.size("hashes") >= each, _ranked_grams(F.col("hashes"), length))
+        return F.struct(F.lit(each).alias("width"), length.alias("gram"), ranks.alias("ranks"))
+
+    def least_from(first: Column) -> Column:
+        steps = range(max([*widths, gram_words + 1]) - gram_words + 1)
+        return F.least(*(F.when(width - gram >= step, F.get("ranks", first + step)) for step in steps))
+
+    place = _position(F.col("least"))
     context_start = F.greatest(place - (width - gram), F.lit(0))
-    picks = F.concat(
-        F.array(F.lit(None).cast("struct<width: int, place: int>")),
-        *(_winnow(words, each, min(each, gram_words)) for each in widths),
-    )
+    starts = F.when(F.col("ranks").isNotNull(), F.sequence(F.lit(0), F.size("words") - width))
     return (
         texts.select(*corpus.ROW_KEY, _words(F.col("text")).alias("words"))
-        .withColumn("picks", picks)
-        .select(*corpus.ROW_KEY, "words", F.inline_outer("picks"))
+        .withColumn("hashes", _word_hashes(F.col("words")))
+        .withColumn("rankings", F.array(F.lit(None), *map(ranking, widths or [gram_words])))
+        .select(*corpus.ROW_KEY, "words", F.inline_outer("rankings"))
+        .withColumn("start", F.explode_outer(starts))
+        .withColumn("least", least_from(start))
+        .where(width.isNull() | (start == 0) | (F.col("least") != least_from(start - 1)))
         .select(
             *corpus.ROW_KEY,
             "width",
-            "place",
-            F.size(words).cast("long").alias("n_words"),
-            F.xxhash64(F.slice(words, place + 1, gram)).alias("fingerprint"),
+            place.alias("place"),
+            _hash(F.col("least")).alias("fingerprint"),
+            F.size("words").cast("long").alias("n_words"),
             context_start.alias("context_start"),
-            F.slice(words, context_start + 1, place + width - context_start).alias("context"),
+            F.slice("words", context_start + 1, place + width - context_start).alias("context"),
         )
     )
 
 
-def _winnow(words: Column, width: int, gram: int) -> Column:
-    """The places of the k-grams that are least in some window of ``width`` words, leftmost on ties."""
+def _word_hashes(words: Column) -> Column:
+    """Hashes that ignore all case. That is quick, and the comparison of phrases puts it right."""
+    return F.transform(words, lambda word: F.xxhash64(F.lower(word)))
 
-    def minima(ranked: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-        return F.transform(starts, lambda start: _position(F.array_min(F.slice(ranked, start, width - gram + 1))))
 
-    places = F.when(F.size(words) >= width, F.array_distinct(with_value(_ranked_grams(words, F.lit(gram)), minima)))
-    return F.transform(
-        F.coalesce(places, F.array()), lambda place: F.struct(F.lit(width).alias("width"), place.alias("place"))
-    )
+def _ranked_grams(hashes: Column, gram: Column) -> Column:
+    def rank(place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(F.slice(hashes, place + 1, gram)), _POSITION_BITS).bitwiseOR(place.cast("long"))
 
+    return F.transform(F.sequence(F.lit(0), F.size(hashes) - gram), rank)
 
-def _ranked_grams(words: Column, gram: Column) -> Column:
-    def rank(place: Column) -> Column:
-        return F.shiftleft(F.xxhash64(F.slice(words, place + 1, gram)), _POSITION_BITS).bitwiseOR(place.cast("long"))
 
-    return F.transform(F.sequence(F.lit(0), F.size(words) - gram), rank)
+def _hash(rank: Column) -> Column:
+    return F.shiftright(rank, _POSITION_BITS)
 
 
 def _position(rank: Column) -> Column:
@@ -172,7 +183,11 @@ def _position(rank: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, _UPPER_CASE, _UPPER_CASE.lower()), F.lit(_WORD), 0)
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _phrase(words: Column) -> Column:
+    return F.translate(F.array_join(words, " "), _UPPER_CASE, _UPPER_CASE.lower())
 
 
 def _union(arrays: Column) -> Column:
