@@ -41,8 +41,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     pairs = checkpoint(_pair_counts(listed))
 
     def probe(holder: str, other: str, within: DataFrame) -> DataFrame:
-        baskets = salted_join(pairs, held.rows.withColumnRenamed("item", holder), [holder])
-        shared = baskets.join(within.withColumnRenamed("item", other), ["basket", other], "left_semi")
+        baskets = checkpoint(salted_join(pairs, held.rows.withColumnRenamed("item", holder), [holder]))
+        shared = salted_join(baskets, within.withColumnRenamed("item", other), ["basket", other], "left_semi")
         return shared.withColumn("baskets", F.lit(1)).drop("basket")
 
     return (
@@ -69,9 +69,9 @@ def most_similar_sets(probes: DataFrame, candidates: DataFrame, threshold: Fract
     ``probes`` has distinct sorted sets in ``tokens``; ``candidates`` has them too, with a
     ``label``. Returns ``(tokens, label, similarity)``, ties going to the least label.
 
-    The search is exact. It uses the prefix and position filters of Xiao et al., "Efficient
-    Similarity Joins for Near Duplicate Detection" (2008): with tokens ordered rarest first, two
-    similar sets share one among the first few, so common tokens never join anything.
+    The search is exact. With tokens ordered rarest first, two similar sets share two among their
+    first few (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). So sets are joined on
+    pairs of tokens, which stay rare when a growing catalog uses each single token more often.
     """
     tokens = stack(
         side.select(
@@ -85,37 +85,58 @@ def most_similar_sets(probes: DataFrame, candidates: DataFrame, threshold: Fract
     is_probe = F.col("is_probe")
     cost = (F.count_if(is_probe).cast("double") * F.count_if(~is_probe)).alias("cost")
     costs = Lookup(tokens.groupBy("token").agg(cost), ["token"])
-    rarest_first = F.sort_array(F.collect_list(F.struct("cost", "token")))["token"].alias("ranked")
+    rarest_first = F.sort_array(F.collect_list(F.struct("cost", "token"))).alias("ranked")
     sets = checkpoint(costs.join(tokens).groupBy("set_id", "is_probe", "label").agg(rarest_first))
 
-    left = _signatures(sets.where(is_probe), threshold, "probe").drop("label")
-    right = _signatures(sets.where(~is_probe), threshold, "candidate")
-    both = F.size("probe") + F.size("candidate")
-
-    def reaches(shared: Column) -> Column:
-        return shared * threshold.denominator >= (both - shared) * threshold.numerator
-
-    shared = F.size(F.array_intersect("probe", "candidate"))
+    left = Lookup(sets.where(is_probe).selectExpr("set_id AS probe_id", "ranked.token AS probe"), ["probe_id"])
+    right = sets.where(~is_probe).selectExpr("set_id AS candidate_id", "ranked.token AS candidate", "label")
+    pairs = checkpoint(_candidate_pairs(sets, threshold).select("probe_id", "candidate_id").distinct())
+    both, shared = F.size("probe") + F.size("candidate"), F.size(F.array_intersect("probe", "candidate"))
     matches = (
-        salted_join(left, right, ["token", "smaller"])
-        .where((F.size("probe") <= F.size("candidate")) == (F.col("smaller") == "probe"))
-        .where(reaches(F.least("probe_rest", "candidate_rest")) & reaches(shared))
+        Lookup(right, ["candidate_id"])
+        .join(left.join(pairs))
+        .where(_reaches(shared, both, threshold))
         .select(F.sort_array("probe").alias("tokens"), "label", (shared / (both - shared)).alias("similarity"))
     )
     return first_per_group(matches, ["tokens"], [-F.col("similarity"), "label"])
 
 
+def _reaches(shared: Column, both: Column, threshold: Fraction) -> Column:
+    return shared * threshold.denominator >= (both - shared) * threshold.numerator
+
+
+def _candidate_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Sets with a common signature, whose sizes and remaining tokens could still reach ``threshold``."""
+    left = _signatures(sets.where("is_probe"), threshold, "probe")
+    right = _signatures(sets.where("NOT is_probe"), threshold, "candidate")
+    sizes = F.col("probe_size"), F.col("candidate_size")
+    return (
+        salted_join(left, right, ["first", "second", "smaller"])
+        .where((sizes[0] <= sizes[1]) == (F.col("smaller") == "probe"))
+        .where(_reaches(F.least("probe_rest", "candidate_rest"), sizes[0] + sizes[1], threshold))
+    )
+
+
 def _signatures(sets: DataFrame, threshold: Fraction, side: str) -> DataFrame:
-    """A set's prefix tokens, once as the smaller set of a pair and once as the larger."""
-    size, rest = F.size("ranked"), F.size("ranked") - F.col("place")
+    """The pairs that could be a set's first two shared tokens, once as the smaller set and once as the larger.
+
+    An empty token after the last stands for there being no second one.
+    """
+    size = F.size("ranked")
+    rest = size - F.col("place") + 1
+    # A token that the other side never uses is shared with nothing.
+    usable = F.array_append(F.transform("ranked", lambda it: F.when(it.cost > 0, it.token)), "")
 
     def covers(share: Fraction) -> Column:
         return rest * share.denominator >= size * share.numerator
 
     is_prefix = F.when(F.col("smaller") == side, covers(2 * threshold / (1 + threshold))).otherwise(covers(threshold))
     return (
-        sets.select("ranked", "label", F.posexplode("ranked").alias("place", "token"))
+        sets.withColumn("usable", usable)
+        .select("*", F.posexplode("usable").alias("place", "second"))
         .withColumn("smaller", F.explode(F.lit(["probe", "candidate"])))
         .where(is_prefix)
-        .select("token", "smaller", "label", F.col("ranked").alias(side), rest.alias(f"{side}_rest"))
+        .withColumn("first", F.explode(F.slice("usable", 1, "place")))
+        .dropna(subset=["first", "second"])
+        .select("first", "second", "smaller", F.col("set_id").alias(f"{side}_id"), size.alias(f"{side}_size"), rest.alias(f"{side}_rest"))
     )

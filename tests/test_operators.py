@@ -9,6 +9,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from sellerlake import session
+from sellerlake.analytics.products import missing_sku_name_match
 from sellerlake.operators import joins, pairs
 from sellerlake.operators.graphs import connected_components, paths_to_leaves
 from sellerlake.operators.joins import Lookup, asof_join, salted_join
@@ -111,6 +113,24 @@ def test_most_similar_sets(spark, dice, any_scale):
     assert_rows(matches, expected)
 
 
+def test_name_candidates_grow_like_the_data(spark, data_dir, monkeypatch):
+    joined, find = [], pairs._candidate_pairs
+    monkeypatch.setattr(pairs, "_candidate_pairs", lambda *given: joined.append(find(*given)) or joined[-1])
+    for scale in ("sf0.01", "sf0.1"):
+        missing_sku_name_match(spark, str(data_dir / scale))
+    assert 0 < joined[1].count() < 15 * joined[0].count()
+
+
+def test_partitions_rise_with_the_bytes_and_rows(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", 10_000)
+    paths = [data_dir / scale / "shopee_order_lines.parquet" for scale in ("sf0.001", "sf0.1")]
+    counts = [session.partitions_for(spark.read.parquet(str(path)).select("sku").distinct()) for path in paths]
+    assert counts == [8, -(-paths[1].stat().st_size // 10_000)]
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
+    hot = spark.range(5000).selectExpr("1 AS key", "id")
+    assert salted_join(hot, hot.limit(9).toDF("key", "other"), ["key"]).rdd.getNumPartitions() > 45
+
+
 def test_connected_components(spark, dice):
     chain = dice.sample(range(200), 200)
     star, triangle = [(500, leaf) for leaf in range(400, 450)], [(601, 602), (602, 600), (600, 601)]
