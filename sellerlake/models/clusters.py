@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerlake.functions.arrays import with_value
 from sellerlake.operators.rows import INPUT_ORDER, small_table, spread, where_parsed
 from sellerlake.reports.chats import replies
 from sellerlake.reports.orders import sold_rows
@@ -20,10 +21,9 @@ from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import Landing
 from sellerlake.storage import cached, checkpoint
 
+Centres = list[list[float]]
+
 SEGMENTS = 5
-# Buyers are summed up on a grid with this many cells per standard deviation before centres are
-# sought. Every buyer counts, yet the passes of k-means do not grow with their number.
-GRID_CELLS = 16
 TOPICS = 6
 TOPIC_WORDS_TABLE = "Chat_Topic_Words"
 TYPICAL_WORDS = 10
@@ -52,14 +52,13 @@ def buyer_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
     recency = F.datediff(F.lit(today), "last_date").cast("long").alias("recency_days")
     buyers = totals.dropna(subset="buyer").select("channel", "buyer", recency, "orders", "amount")
     if buyers.isEmpty():
-        return _with_cluster(buyers, None, "segment")
+        return _with_cluster(buyers, [], "segment")
 
     logs = (F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "orders", "amount"))
     points = buyers.withColumn("logs", array_to_vector(F.array(*logs)))
     scaled = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(points).transform(points)
-    cell = F.transform(vector_to_array(F.col("features")), lambda value: F.floor(value * GRID_CELLS))
-    cells = scaled.groupBy(cell).agg(Summarizer.mean(F.col("features")).alias("features"), F.count("*").alias("weight"))
-    return _with_cluster(scaled, best_k_means(cells, SEGMENTS), "segment").select(*buyers.columns, "segment")
+    distinct = scaled.groupBy("features").agg(F.count("*").alias("weight"))
+    return _with_cluster(scaled, best_centres(distinct, SEGMENTS), "segment").select(*buyers.columns, "segment")
 
 
 def chat_topics(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -79,42 +78,67 @@ def chat_topics(spark: SparkSession, landing_dir: str, warehouse_dir: str | None
     common = uses.where(F.col("count") * MESSAGES_PER_USE >= messages.agg(F.count("*")).scalar())
     vocabulary = sorted(row.word for row in common.collect())
     if not vocabulary:
-        return _with_cluster(messages, None, "topic").drop("words")
+        return _with_cluster(messages, [], "topic").drop("words")
 
     presence = CountVectorizerModel.from_vocabulary(vocabulary, "words", "presence", binary=True)
     vectors = Normalizer(inputCol="presence", outputCol="features").transform(presence.transform(messages))
     # Canned replies make most vectors repeats, which are clustered once with their weight.
     points = vectors.groupBy("features").agg(F.count("*").alias("weight"))
     has_common_word = F.array_max(vector_to_array(F.col("features"))) > 0
-    model = best_k_means(where_parsed(points, has_common_word), TOPICS)
-    if model:
-        typical = small_table(spark, "topic bigint, place bigint, word string", _typical_words(model, vocabulary))
-        Warehouse(spark, warehouse_dir).overwrite(TOPIC_WORDS_TABLE, typical)
-    return _with_cluster(vectors, model, "topic").select(*INPUT_ORDER, "word_count", "topic")
+    centres = best_centres(where_parsed(points, has_common_word), TOPICS)
+    if centres:
+        typical = _typical_words(np.array(centres), vocabulary)
+        table = small_table(spark, "topic bigint, place bigint, word string", typical)
+        Warehouse(spark, warehouse_dir).overwrite(TOPIC_WORDS_TABLE, table)
+    return _with_cluster(vectors, centres, "topic").select(*INPUT_ORDER, "word_count", "topic")
+
 
+def best_centres(points: DataFrame, clusters: int) -> Centres:
+    """The tightest of several k-means runs over weighted ``features``; none if no two differ.
 
-def best_k_means(points: DataFrame, clusters: int) -> KMeansModel | None:
-    """The tightest of several k-means runs over weighted ``features``; None if no two differ."""
+    A cluster that is left empty starts again at the point furthest from all centres, so every
+    cluster has members if there are enough distinct points.
+    """
     with cached(checkpoint(points.select("features", "weight"))) as stored:
         [has_spread] = stored.agg(F.min("features") != F.max("features")).first()
         if not has_spread:
-            return None
+            return []
 
         def fit(seed: int) -> KMeansModel:
             return KMeans(k=clusters, seed=seed, weightCol="weight", tol=0.01).fit(stored)
 
-        models = run_concurrently(points.sparkSession, fit, SEEDS)
-    return min(models, key=lambda model: model.summary.trainingCost)
+        best = min(run_concurrently(points.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
+        centres = [centre.tolist() for centre in best.clusterCenters()]
+        while True:
+            placed = stored.select(vector_to_array(F.col("features")).alias("point"), _nearest(centres).alias("nearest"))
+            used = placed.groupBy("nearest.cluster").agg(F.max(F.struct("nearest.distance", "point"))).collect()
+            centres = [centres[cluster] for cluster, _ in sorted(used)]
+            distance, furthest = max(outlier for _, outlier in used)
+            if len(centres) == clusters or not distance > 0:
+                return centres
+            centres.append(furthest)
+
+
+def _nearest(centres: Centres) -> Column:
+    """The squared ``distance`` to the nearest centre, and its number as ``cluster``."""
+
+    def closest(point: Column) -> Column:
+        def measure(centre: Column, cluster: Column) -> Column:
+            squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
+            distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+            return F.struct(distance.alias("distance"), cluster.alias("cluster"))
+
+        return F.array_min(F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), measure))
+
+    return with_value(vector_to_array(F.col("features")), closest)
 
 
-def _with_cluster(points: DataFrame, model: KMeansModel | None, name: str) -> DataFrame:
-    predicted = model.transform(points) if model else points.withColumn("prediction", F.lit(0))
-    return predicted.withColumn(name, F.col("prediction").cast("long")).drop("prediction")
+def _with_cluster(points: DataFrame, centres: Centres, name: str) -> DataFrame:
+    return points.withColumn(name, (_nearest(centres)["cluster"] if centres else F.lit(0)).cast("long"))
 
 
-def _typical_words(model: KMeansModel, vocabulary: list[str]) -> Iterator[tuple[int, int, str]]:
+def _typical_words(centres: np.ndarray, vocabulary: list[str]) -> Iterator[tuple[int, int, str]]:
     """The words in which each centre most exceeds the average centre, with their places."""
-    centres = np.array(model.clusterCenters())
     for topic, words in enumerate(np.argsort(centres.mean(axis=0) - centres, kind="stable")):
         for place, word in enumerate(words[:TYPICAL_WORDS], start=1):
             yield topic, place, vocabulary[word]

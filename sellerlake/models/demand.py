@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sellerlake.reports.dimensions import is_campaign_day
@@ -12,19 +12,19 @@ from sellerlake.reports.orders import sales_by
 from sellerlake.sources.landing import Landing
 from sellerlake.storage import checkpoint
 
-HISTORY_DAYS = 364
-# A trend from fewer ordinary days than this is mostly noise.
-MIN_TREND_DAYS = 84
+# Every past day counts, half as much with each of these that it lies back.
+HALF_LIFE_DAYS = 120
+# The trend is shrunk smoothly: by half for a history whose days spread this far around their mean.
+TREND_SPREAD_DAYS = 15
 
 
 def daily_demand_forecast(spark: SparkSession, landing_dir: str, month: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
     """Forecast each channel's daily units in ``month`` from earlier days, beside what it sold."""
     demand = checkpoint(sales_by(Landing(spark, landing_dir), "channel", F.to_date("created_at").alias("date")))
-    first_day = F.greatest(F.min("date"), F.lit(month - dt.timedelta(days=HISTORY_DAYS)))
     days = (
         demand.where(F.col("date") < month)
         .groupBy("channel")
-        .agg(F.explode(F.sequence(first_day, F.last_day(F.lit(month)))).alias("date"))
+        .agg(F.explode(F.sequence(F.min("date"), F.last_day(F.lit(month)))).alias("date"))
         .join(demand, ["channel", "date"], "left")
         .fillna(0, ["units"])
     )
@@ -34,26 +34,32 @@ def daily_demand_forecast(spark: SparkSession, landing_dir: str, month: dt.date
 def forecast(days: DataFrame, start: dt.date) -> DataFrame:
     """The days from ``start`` on, with ``forecast_units`` = trend x weekday x campaign factor.
 
-    ``days`` has ``units`` for every channel and date, so a window holds about a year of rows.
+    ``days`` has ``units`` for every channel and date, so a window holds one row per calendar day.
     """
     channel, weekday = Window.partitionBy("channel"), Window.partitionBy("channel", F.weekday("date"))
-    is_past, is_campaign, day_no = F.col("date") < start, is_campaign_day(F.col("date")), F.unix_date("date")
+    is_past, is_campaign = F.col("date") < start, is_campaign_day(F.col("date"))
+    day_no = F.datediff("date", F.lit(start)).cast("double")
+    weight = F.pow(2, day_no / HALF_LIFE_DAYS)
+
+    def mean(value: Column, window: WindowSpec = channel) -> Column:
+        return F.try_divide(F.sum(weight * value).over(window), F.sum(F.when(value.isNotNull(), weight)).over(window))
 
     ordinary = F.when(is_past & ~is_campaign, F.col("units"))
-    weekday_factor = F.try_divide(F.avg(ordinary).over(weekday), F.avg(ordinary).over(channel))
+    weekday_factor = F.try_divide(mean(ordinary, weekday), mean(ordinary))
 
     level = F.try_divide(ordinary, "weekday_factor")
-    line = F.regr_intercept(level, day_no).over(channel) + F.regr_slope(level, day_no).over(channel) * day_no
-    trend = F.when(F.count(level).over(channel) >= MIN_TREND_DAYS, line).otherwise(F.avg(level).over(channel))
+    time = F.when(level.isNotNull(), day_no)
+    slope = (mean(time * level) - mean(time) * mean(level)) / (mean(time * time) - mean(time) ** 2 + TREND_SPREAD_DAYS**2)
+    trend = mean(level) + slope * (day_no - mean(time))
 
     def on_past_campaigns(name: str) -> Column:
-        return F.sum(F.when(is_past & is_campaign, F.col(name))).over(channel)
+        return mean(F.when(is_past & is_campaign, F.col(name)))
 
     campaign_factor = F.when(is_campaign, F.try_divide(on_past_campaigns("units"), on_past_campaigns("baseline")))
     expected = F.col("baseline") * F.coalesce(campaign_factor, F.lit(1.0))
     return (
         days.withColumn("weekday_factor", F.coalesce(weekday_factor, F.lit(1.0)))
-        .withColumn("baseline", trend * F.col("weekday_factor"))
+        .withColumn("baseline", F.greatest(trend * F.col("weekday_factor"), F.lit(0.0)))
         .withColumn("forecast_units", F.greatest(expected, F.lit(0.0)))
         .where(~is_past)
     )

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellerlake.operators.joins import Lookup, salted_join
+from sellerlake.operators.joins import salted_join
+from sellerlake.operators.pairs import frequent_pairs
 from sellerlake.operators.ranking import running_totals
 from sellerlake.operators.rows import stack
 from sellerlake.reports.orders import shopee_order_rows
@@ -15,11 +16,9 @@ from sellerlake.sources.landing import Landing
 from sellerlake.storage import checkpoint
 
 PLACES = 10
-# Two SKUs are linked when a buyer first bought them at most this many purchases apart.
-LINK_DISTANCE = 4
-# A rule's confidence is (links - CHANCE_LINKS) / (buyers of its trigger + PRIOR_BUYERS), so that
-# a few coincidences among rarely bought SKUs do not outrank the best sellers.
-CHANCE_LINKS, PRIOR_BUYERS = 2, 20
+# A rule's confidence is (buyers of both - CHANCE_BUYERS) / (buyers of its trigger + PRIOR_BUYERS),
+# so that a few coincidences among rarely bought SKUs do not outrank the best sellers.
+CHANCE_BUYERS, PRIOR_BUYERS = 2, 20
 # The trigger of the rules that apply to everyone. An empty cell is missing, so no SKU is named so.
 ANYONE = ""
 
@@ -38,30 +37,19 @@ def buyer_recommendations(spark: SparkSession, landing_dir: str, before: dt.date
 
 
 def association_rules(purchases: DataFrame) -> DataFrame:
-    """Rules ``(trigger, sku, confidence)`` from each buyer's SKUs, numbered by ``step``.
+    """Rules ``(trigger, sku, confidence)`` from all of each buyer's SKUs, numbered by ``step``.
 
-    Only nearby purchases are linked, so the work is linear even for a reseller who buys everything.
-    Each SKU also has a rule for ``ANYONE``, whose confidence is its share of all buyers.
+    Every pair with a positive confidence is counted exactly, yet a reseller who buys everything
+    is only probed and never paired. Each SKU also has a rule for ``ANYONE``, whose confidence is its
+    share of all buyers.
     """
-    nearby = F.explode(F.sequence(F.col("step") + 1, F.col("step") + LINK_DISTANCE))
-    links = (
-        purchases.select("buyer", F.col("sku").alias("earlier"), "step_total", nearby.alias("step"))
-        .where("step <= step_total")
-        .join(purchases, ["buyer", "step"])
-        .selectExpr("stack(2, earlier, sku, sku, earlier) AS (trigger, sku)")
-        .groupBy("trigger", "sku")
-        .agg((F.count("*") - CHANCE_LINKS).alias("evidence"))
-        .where("evidence > 0")
-    )
-    buyers = Lookup(purchases.groupBy(F.col("sku").alias("trigger")).agg(F.count("*").alias("buyers")), ["trigger"])
+    pairs = frequent_pairs(purchases.selectExpr("buyer AS basket", "sku AS item"), CHANCE_BUYERS + 1)
+    both_ways = "stack(2, item_a, item_b, baskets_a, item_b, item_a, baskets_b) AS (trigger, sku, buyers)"
+    confidence = (F.col("baskets") - CHANCE_BUYERS) / (F.col("buyers") + PRIOR_BUYERS)
+    personal = pairs.selectExpr("baskets", both_ways).select("trigger", "sku", confidence.alias("confidence"))
     all_buyers = purchases.agg(F.count_if(F.col("step") == 1)).scalar()
-    personal = buyers.join(links).select(
-        "trigger", "sku", (F.col("evidence") / (F.col("buyers") + PRIOR_BUYERS)).alias("confidence")
-    )
-    general = buyers.rows.select(
-        F.lit(ANYONE).alias("trigger"),
-        F.col("trigger").alias("sku"),
-        (F.col("buyers") / all_buyers).alias("confidence"),
+    general = purchases.groupBy("sku").count().select(
+        F.lit(ANYONE).alias("trigger"), "sku", (F.col("count") / all_buyers).alias("confidence")
     )
     return checkpoint(stack([personal, general]))
 

@@ -2,16 +2,18 @@
 
 import datetime as dt
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from sellerlake.duckdb_terms import CHATS, SHOPEE_ORDER_ROWS, SOLD_ROWS
 from sellerlake.models import clusters
 from sellerlake.models.cancellation import order_cancellation_model
 from sellerlake.models.demand import daily_demand_forecast
-from sellerlake.models.recommendations import ANYONE, buyer_recommendations, recommend
+from sellerlake.models.recommendations import ANYONE, association_rules, buyer_recommendations, recommend
 from tests.support.compare import assert_matches_sql, assert_rows, query, rows_of
 
 
@@ -65,6 +67,31 @@ def test_the_forecast_ignores_the_month_it_predicts(spark, landing):
     assert_rows(daily_demand_forecast(spark, landing.folder), expected)
 
 
+def test_the_forecast_learns_from_years_ago(spark, landing):
+    def next_month(*sales):
+        landing.export("shopee_order_lines", "a.xlsx", [{"order_creation_date": day, "quantity": units} for day, units in sales])
+        return rows_of(daily_demand_forecast(spark, landing.folder).where("date = '2024-12-12'"), "forecast_units")[0][0]
+
+    landing.export("lazada_order_units", "a.xlsx", [{"status": "canceled"}])
+    landing.export("tiktok_order_lines", "a.csv", [{"order_status": "Canceled"}])
+    assert next_month(*((str(dt.date(2022, 1, 1) + dt.timedelta(day)), "10") for day in range(1065))) == pytest.approx(10)
+    assert next_month(("2022-11-11", "5000")) > 15
+
+
+def test_two_tight_crowds_still_give_five_segments(spark, landing):
+    amounts = [f"{base + cents / 100:.2f}" for base in (100, 5000) for cents in range(125)]
+    landing.export("shopee_order_lines", "a.xlsx", [{"username": amount, "product_subtotal": amount} for amount in amounts])
+    landing.export("lazada_order_units", "a.xlsx", [{"status": "canceled"}])
+    landing.export("tiktok_order_lines", "a.csv", [{"order_status": "Canceled"}])
+    assert rows_of(clusters.buyer_segments(spark, landing.folder).select("segment").distinct()) == list(zip(range(5)))
+
+
+def test_empty_clusters_are_filled_from_far_points(spark):
+    weight = F.when(F.col("id") < 2, 10**15).otherwise(1).alias("weight")
+    points = spark.range(7).select(array_to_vector(F.array(F.pow(1e-9, "id"))).alias("features"), weight)
+    assert len({tuple(centre) for centre in clusters.best_centres(points, 5)}) == 5
+
+
 def test_buyer_segments_are_tight(spark, dirty_dir):
     segments = clusters.buyer_segments(spark, dirty_dir)
     profiles = f"""
@@ -149,6 +176,12 @@ def test_a_small_shop_recommends_what_is_left(spark, landing):
     assert rows_of(buyer_recommendations(spark, landing.folder)) == [("ana", 1, "c"), ("bo", 1, "b")]
 
 
+def test_all_of_a_buyers_purchases_are_linked_however_far_apart(spark, any_scale):
+    purchases = spark.range(30 * 8).selectExpr("string(id div 8) AS buyer", "char(97 + id % 8) AS sku", "id % 8 + 1 AS step")
+    rules = association_rules(purchases).where(F.col("trigger") != ANYONE)
+    assert_rows(rules, [(trigger, sku, 28 / 50) for trigger, sku in permutations("abcdefgh", 2)])
+
+
 def test_joining_only_reachable_rules_changes_nothing(spark, any_scale):
     dice = np.random.default_rng(2)
     skus = [f"s{number:02d}" for number in range(70)]
