@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from sellerlake.functions.file_names import parse_period
 from sellerlake.jobs import BATCH_JOBS, STREAM_JOBS
 from sellerlake.plans.backfill import Backfill, order_table_summary
-from sellerlake.plans.ingest import ingest_exports
+from sellerlake.plans.ingest import SETTLED, ingest_exports
 from sellerlake.plans.monthly import MONTHLY_TABLES, monthly_load_run
+from sellerlake.plans.new_files import FILE_TABLES, load_new_files
 from sellerlake.reports.verdicts import MAX_BAD_ROWS
 from sellerlake.session import build_session
+from sellerlake.sinks import compaction
 from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import Landing
 from sellerlake.staged.catalog_file import publish_catalog
@@ -38,7 +40,8 @@ def ingest(arguments: Arguments) -> int:
     """Add a folder of Excel, CSV and JSON files to the landing zone."""
     outcomes = ingest_exports(build_session(), arguments.exports, arguments.landing, arguments.periods)
     _show(outcomes.groupBy("status").count())
-    return _report(outcomes.where(F.col("status") != "landed"))
+    _show(outcomes.select(F.explode("undeclared_columns").alias("undeclared_column")).distinct())
+    return _report(outcomes.where(~F.col("status").isin(*SETTLED)))
 
 
 def catalog(arguments: Arguments) -> int:
@@ -68,6 +71,14 @@ def monthly(arguments: Arguments) -> int:
     return _report(outcomes.where(F.col("status") == "failed"))
 
 
+def weekly(arguments: Arguments) -> int:
+    """Load the video reports and shipment files that no earlier run has taken."""
+    spark = build_session()
+    landing, warehouse = Landing(spark, arguments.landing, arguments.periods), Warehouse(spark, arguments.warehouse)
+    _show(load_new_files(landing, warehouse, arguments.tables, arguments.files))
+    return 0
+
+
 def backfill(arguments: Arguments) -> int:
     """Load the order tables' months that are not finished yet."""
     spark = build_session()
@@ -80,8 +91,14 @@ def backfill(arguments: Arguments) -> int:
 def run(arguments: Arguments) -> int:
     """Run any job of the list, and show or save its result."""
     job = BATCH_JOBS[arguments.job]
-    writes = "warehouse_dir" in inspect.signature(job).parameters
-    options = {"warehouse_dir": arguments.warehouse} if writes else {}
+    signature = inspect.signature(job)
+    options = {name: value for name in ("periods", "replace") if (value := getattr(arguments, name))}
+    if "warehouse_dir" in signature.parameters:
+        options["warehouse_dir"] = arguments.warehouse
+    try:
+        signature.bind_partial(**options)
+    except TypeError as error:
+        raise SystemExit(f"{arguments.job} {error}") from error
     result = job(build_session(), arguments.landing, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -98,6 +115,15 @@ def stream(arguments: Arguments) -> int:
     return 0
 
 
+def compact(arguments: Arguments) -> int:
+    """Merge the small files of tables that are kept by month."""
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    merged = compaction.compact(warehouse, arguments.tables, arguments.periods, arguments.target_mb * 1024**2)
+    for table, periods in merged.items():
+        print(f"{table}: {len(periods)} months merged into {sum(periods.values())} files")
+    return 0
+
+
 def jobs(arguments: Arguments) -> int:
     """List the jobs that ``run`` takes."""
     for name, job in BATCH_JOBS.items():
@@ -143,12 +169,24 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--replace", action="store_true", help="replace the months instead of appending")
     sub.add_argument("--max-bad-rows", type=int, default=MAX_BAD_ROWS, help="per file; default: %(default)s")
 
+    sub = add(weekly, "landing", "warehouse")
+    sub.add_argument("--periods", **months)
+    sub.add_argument("--tables", nargs="+", choices=FILE_TABLES, default=FILE_TABLES, metavar="TABLE")
+    sub.add_argument("--files", nargs="+", metavar="NAME", help="default: all")
+
     sub = add(backfill, "landing", "warehouse")
     sub.add_argument("--max-periods", type=int, help="stop after this many months")
 
+    sub = add(compact, "warehouse")
+    sub.add_argument("--tables", nargs="+", required=True, metavar="TABLE")
+    sub.add_argument("--periods", **months)
+    sub.add_argument("--target-mb", type=int, default=compaction.TARGET_BYTES // 1024**2, help="default: %(default)s")
+
     sub = add(run, "landing")
     sub.add_argument("job", choices=BATCH_JOBS, metavar="JOB")
     sub.add_argument("--warehouse", metavar="URI", help="default: a new one in the shared folder")
+    sub.add_argument("--periods", **months)
+    sub.add_argument("--replace", action="store_true", help="for loads: replace the months instead of appending")
     sub.add_argument("--output", metavar="URI", help="a new Parquet folder for the result")
 
     sub = add(stream, "landing", "warehouse")

@@ -36,6 +36,11 @@ def nested_fields(value: Column) -> Column:
     return F.from_json(F.when(is_object(value), value), "map<string,string>")
 
 
+def elements(value: Column) -> Column:
+    """The marked elements of a value that is an array; otherwise null."""
+    return F.from_json(F.when(value.startswith("["), value), "array<string>")
+
+
 def marked(text: str) -> str:
     """A field name or text value as it appears in the maps."""
     return f"={text}"
@@ -51,6 +56,11 @@ def is_object(value: Column) -> Column:
     return value.startswith("{")
 
 
+def is_boolean(value: Column) -> Column:
+    """Whether a marked value is an unquoted ``true`` or ``false``."""
+    return value.isin("true=", "false=")
+
+
 def scalar_text(value: Column) -> Column:
     """The text, number or boolean in a marked value, as written; null for objects and arrays."""
     return F.when(value.startswith("="), F.substr(value, F.lit(2))).when(

@@ -12,6 +12,7 @@ from sellerlake.analytics import (
     chats,
     estimates,
     finance,
+    lifecycle,
     products,
     quality,
     reconciliation,
@@ -42,7 +43,7 @@ from sellerlake.streaming.runner import StreamJob
 
 _JOB_MODULES = (
     monthly, dry_run, shopee, lazada, tiktok, dimensions, workbooks, exports, merges, backfill, staged,
-    sales, products, finance, returns, reconciliation, chats, buyers, videos, estimates, quality,
+    sales, products, finance, returns, reconciliation, lifecycle, chats, buyers, videos, estimates, quality,
     cancellation, demand, clusters, recommendations, arrivals, order_streams, chat_streams,
 )
 

@@ -37,7 +37,7 @@ class Backfill:
         self.landing, self.warehouse, self.loads = landing, warehouse, loads
         self._pending: dict[str, set[dt.date]] = {}
         for delivered in run_concurrently(landing.spark, lambda load: delivered_periods([load], landing), loads):
-            self._pending |= delivered
+            self._pending |= {table: periods - {None} for table, periods in delivered.items()}
         if warehouse.has_table(PROGRESS_TABLE):
             self._tick_off(warehouse.read(PROGRESS_TABLE).collect())
 
@@ -60,8 +60,8 @@ class Backfill:
     def _replace(self, load: Load, step: Collection[dt.date]) -> None:
         periods = [period for period in step if any(period in self._pending[table] for table in load.tables)]
         if periods:
-            with prepare(load, replace(self.landing, periods=periods)) as batch:
-                batch.store(partial(self.warehouse.replace_periods, periods=periods))
+            with prepare(load, replace(self.landing, periods=periods), self.warehouse, replaced=periods) as batch:
+                batch.store()
 
     def _tick_off(self, finished: Iterable[tuple[str, dt.date]]) -> None:
         for table, period in finished:

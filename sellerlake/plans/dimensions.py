@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.operators.rows import INPUT_ORDER, all_filled
-from sellerlake.plans.loader import Load, prepare, run_load
+from sellerlake.plans.loader import Load, Selection, prepare, run_load
 from sellerlake.reports import dimensions
 from sellerlake.reports.orders import order_rows
 from sellerlake.sinks.warehouse import Warehouse
@@ -19,10 +21,12 @@ BUNDLES = Load(["Dim_Combo"], "bundle_rows", dimensions.bundles, max_bad_rows=No
 CALENDAR_TABLE = "Dim_Calendar"
 
 
-def dim_product_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_product_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Append to ``Dim_Product`` the first name that each month's files give for every SKU."""
     leading = ["period", "sku", "product_name", *INPUT_ORDER]
-    return run_load(PRODUCTS, spark, landing_dir, warehouse_dir, leading)
+    return run_load(PRODUCTS, spark, landing_dir, warehouse_dir, leading, **selection)
 
 
 def price_list_overwrite(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -60,6 +64,6 @@ def dim_calendar_build(
 
 def _overwrite(load: Load, landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Replace a snapshot table and its quarantine. Neither is kept by period."""
-    with prepare(load, landing) as batch:
+    with prepare(load, landing, warehouse) as batch:
         batch.store(lambda table, rows: warehouse.overwrite(table, rows.drop("period", "upload_id")))
     return warehouse.read(load.tables[0])

@@ -2,36 +2,81 @@
 
 from __future__ import annotations
 
-from itertools import chain
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.operators.rows import stack
-from sellerlake.plans import exports, tiktok
-from sellerlake.plans.loader import Load, by_source, for_each_share
+from sellerlake.operators.rows import small_table, stack
+from sellerlake.plans import dimensions, tiktok
+from sellerlake.plans.loader import Load, by_source
 from sellerlake.plans.monthly import MONTHLY_LOADS
+from sellerlake.plans.new_files import FILE_LOADS
+from sellerlake.reports.dimensions import BUNDLE_FIELDS, PRICE_FIELDS, product_rows
+from sellerlake.reports.fields import parse
+from sellerlake.reports.tiktok import key_metric_rows
 from sellerlake.reports.verdicts import BAD_ROW
 from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
 from sellerlake.sources.landing import Landing
+from sellerlake.sources.workbooks import decode_workbooks
+from sellerlake.staged.catalog import Catalog
+from sellerlake.staged.loader import foretell_uploads
 from sellerlake.storage import checkpoint
 
-LOADS = (*MONTHLY_LOADS, exports.OUTBOUND, tiktok.ACCOUNT_VIDEOS, tiktok.PRODUCT_VIDEOS, tiktok.AFFILIATE_VIDEOS)
+# Some loads merge files or take only the newest. Here every file's own rows are checked instead.
+_OWN_ROWS = {
+    dimensions.PRODUCTS.check: product_rows,
+    tiktok.KEY_METRICS.check: key_metric_rows,
+    dimensions.PRICES.check: lambda rows: parse(rows, PRICE_FIELDS),
+    dimensions.BUNDLES.check: lambda rows: parse(rows, BUNDLE_FIELDS),
+}
+LOADS = tuple(
+    replace(load, check=_OWN_ROWS.get(load.check, load.check))
+    for load in (*MONTHLY_LOADS, *FILE_LOADS, dimensions.PRICES, dimensions.BUNDLES)
+)
+
+_COUNTS = ["good_rows", "bad_rows", "set_aside_rows"]
+_REPORT = (
+    "table_name string, file_name string, upload_id bigint, good_rows bigint, bad_rows bigint, "
+    "set_aside_rows bigint, is_refused boolean, first_problem string"
+)
 
 
 def load_dry_run(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Count each file's good and bad rows, so that a file that would be refused can be fetched again.
+    """Count the good and bad rows of every landed file and upload, so that faulty ones can be fetched again.
 
-    Covers the landed files of every load that can refuse one. ``set_aside_rows`` would be left out
-    without counting against their file, and ``first_problem`` describes the first bad row.
+    ``set_aside_rows`` would be left out without counting against their file, and ``first_problem``
+    describes the first bad row. An export without any data row, such as an error page, is marked
+    ``is_failed_export``. ``table_name`` is null for a file that no load takes, and ``upload_id`` for
+    all but uploads.
     """
     landing = Landing(spark, landing_dir)
-    loads = [load for load in LOADS if load.max_bad_rows is not None and landing.has_table(load.source)]
-    if not loads:
-        raise LookupError(f"No exports have landed in {landing_dir}")
     with session_defaults(spark, WIDE_ROWS):
-        verdicts = run_concurrently(spark, lambda some: for_each_share(some, landing, _file_verdicts), by_source(loads))
-    return stack(chain.from_iterable(verdicts))
+        parts = run_concurrently(spark, lambda loads: _exports(loads, landing), by_source(LOADS))
+    if landing.has_table("staged_files"):
+        catalog = Catalog.read(landing.table("table_catalog")) if landing.has_table("table_catalog") else Catalog([])
+        parts.append(foretell_uploads(landing.table("staged_files"), catalog))
+    is_failed = F.expr(f"upload_id IS NULL AND table_name IS NOT NULL AND {' + '.join(_COUNTS)} = 0")
+    return stack([small_table(spark, _REPORT), *parts]).withColumn("is_failed_export", is_failed)
+
+
+def _exports(loads: list[Load], landing: Landing) -> DataFrame:
+    """Every file of the loads' common source. Undecoded workbooks count among the worksheets."""
+    sources = [landing.table(loads[0].source)] if landing.has_table(loads[0].source) else []
+    names = list(sources)
+    if loads[0].source == "sheet_rows" and landing.has_table("workbook_files"):
+        names.append(landing.table("workbook_files"))
+        sources.append(decode_workbooks(names[-1]).rows)
+    if not sources:
+        return small_table(landing.spark, _REPORT)
+    verdicts = run_concurrently(landing.spark, lambda load: _file_verdicts(load, stack(sources)), loads)
+    return (
+        stack(part.select("file_name") for part in names)
+        .distinct()
+        .withColumn("table_name", F.coalesce(*(load.table_name() for load in loads)))
+        .join(stack(verdicts), "file_name", "left")
+        .fillna(dict.fromkeys(_COUNTS, 0) | {"is_refused": False})
+    )
 
 
 def _file_verdicts(load: Load, source: DataFrame) -> DataFrame:
@@ -41,7 +86,7 @@ def _file_verdicts(load: Load, source: DataFrame) -> DataFrame:
         F.count_if(reason.isNull()).alias("good_rows"),
         F.count_if(reason == BAD_ROW).alias("bad_rows"),
         F.count_if(reason != BAD_ROW).alias("set_aside_rows"),
-        (F.count_if(reason == BAD_ROW) > load.max_bad_rows).alias("is_refused"),
+        (F.count_if(reason == BAD_ROW) > F.lit(load.max_bad_rows)).alias("is_refused"),
         F.min_by(problem, F.when(reason == BAD_ROW, F.col("row_no"))).alias("first_problem"),
     )
-    return checkpoint(files.select(load.table_name().alias("table_name"), "*"))
+    return checkpoint(files)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,34 +12,41 @@ from sellerlake.functions.cells import present, sgd_amount
 from sellerlake.functions.file_names import file_period
 from sellerlake.functions.text import id_order
 from sellerlake.operators.rows import INPUT_ORDER
-from sellerlake.plans.loader import Load, prepare, quarantine_of
+from sellerlake.plans.loader import Load, prepare, quarantine_of, replaced_periods
 from sellerlake.reports import fulfilment
-from sellerlake.sinks.exports import export_empty_periods, export_periods, with_position
-from sellerlake.sinks.warehouse import Warehouse, periods_of
+from sellerlake.sinks.exports import export_periods, with_position
+from sellerlake.sinks.warehouse import Periods, Warehouse
 from sellerlake.sources.landing import Landing
 
 OUTBOUND = Load(["Outbound"], "outbound_lines", fulfilment.outbound)
 
 
-def fulfilment_outbound_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fulfilment_outbound_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, periods: Collection[dt.date] | None = None
+) -> DataFrame:
     """Export each month's outbound shipments, replacing an earlier export, and read them back."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    landing, warehouse = Landing(spark, landing_dir, periods), Warehouse(spark, warehouse_dir)
     [name] = OUTBOUND.tables
-    folder = warehouse.export_folder(name)
-    with prepare(OUTBOUND, Landing(spark, landing_dir)) as batch:
-        shipments = batch.rows.accepted.drop("account_id")
-        shipped, rejected = periods_of(shipments), periods_of(batch.rows.rejected)
-        warehouse.replace_periods(quarantine_of(name), batch.rejected(name), shipped | rejected)
-        export_empty_periods(spark, folder, rejected - shipped)
-        return export_periods(shipments, folder).select(*shipments.columns)
+    with prepare(OUTBOUND, landing, warehouse, replaced=replaced_periods(OUTBOUND, landing)) as batch:
+        batch.write(quarantine_of(name), batch.outputs(name)[quarantine_of(name)])
+        return export_shipments(batch.rows.accepted, warehouse, batch.replaced)
+
+
+def export_shipments(shipments: DataFrame, warehouse: Warehouse, periods: Periods) -> DataFrame:
+    """Make ``shipments`` the whole export of ``periods``, and return all periods as read back."""
+    columns = [*INPUT_ORDER, "period", *(field.name for field in fulfilment.OUTBOUND_FIELDS)]
+    folder = warehouse.export_folder(OUTBOUND.tables[0])
+    return export_periods(shipments.select(*columns), folder, replaced=periods).select(*columns)
 
 
-def sorted_order_export(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def sorted_order_export(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, periods: Collection[dt.date] | None = None
+) -> DataFrame:
     """Export each month's TikTok order lines sorted by order id, and read them back in order.
 
     Nothing is validated. ``position`` is a line's place in its month's export.
     """
-    lines = Landing(spark, landing_dir).table("tiktok_order_lines").select(
+    lines = Landing(spark, landing_dir, periods).table("tiktok_order_lines").select(
         file_period().alias("period"),
         present("order_id").alias("order_id"),
         present("seller_sku").alias("sku"),

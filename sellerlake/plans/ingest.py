@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +13,25 @@ from pyspark.sql.types import StructType
 from sellerlake.functions.file_names import is_period, is_report
 from sellerlake.functions.quoting import quote_name
 from sellerlake.operators.joins import Lookup
-from sellerlake.operators.rows import INPUT_ORDER
+from sellerlake.operators.rows import INPUT_ORDER, first_per_group, stack
 from sellerlake.reports.lazada import ORDER_REPORTS
 from sellerlake.session import run_concurrently
-from sellerlake.sources.csv_text import named_fields
+from sellerlake.sources.csv_text import csv_records, header_fields, named_fields
+from sellerlake.sources.export_folder import ExportFolder
 from sellerlake.sources.landing import CELLS, SCHEMAS, Landing
-from sellerlake.sources.sheets import LAYOUTS, Layout, named_cells
+from sellerlake.sources.order_headers import headers_of, loaded_headers, undeclared_headers
+from sellerlake.sources.sheets import LAYOUTS, Layout, data_rows, header_rows, named_cells
 from sellerlake.sources.workbooks import decode_workbooks
-from sellerlake.storage import checkpoint, has_unfinished_write
+from sellerlake.storage import checkpoint, has_unfinished_write, scratch_folder, write_through
 
 # The seller account is taken from a suffix such as "_a12"; files without one are account 0.
 ACCOUNT_PATTERN = r"_a(\d+)"
 CHAT_DETAILS_SHEET = "Responded Chat Details"
 LEDGER = "ingested_files"
+# A file is held whole by one task, and Spark has no value of 2 GB or more.
+MAX_FILE_BYTES = 1024**3
+# The fates that need nobody's attention.
+SETTLED = ("landed", "unchanged")
 
 # The workbooks whose rows get a landing table of their own. Shipment files name their provider.
 ROW_EXPORTS = {
@@ -36,115 +43,150 @@ ROW_EXPORTS = {
     "bundle_rows": {"Dim_Combo": Layout(sheet=None)},
 }
 
-# The marketplaces' headers for those landing columns whose own name does not match them.
-HEADERS: Mapping[str, Mapping[str, Sequence[str]]] = {
-    "shopee_order_lines": {
-        "sku": ["SKU Reference No."],
-        "voucher_code": ["Voucher Code From Seller", "Voucher Code"],
-        "transaction_fee": ["Transaction Fee (Incl. GST)"],
-        "commission_fee": ["Commission Fee (Incl. GST)"],
-        "service_fee": ["Service Fee (Incl. GST)"],
-        "username": ["Username (Buyer)"],
-    },
-    "lazada_order_units": {
-        "bfd_return_initiator": ["buyerFailedDeliveryReturnInitiator"],
-        "bfd_reason": ["buyerFailedDeliveryReason"],
-    },
+_CSV_ORDERS = "tiktok_order_lines"
+_REASONS = {
+    "unknown_report": "the name or the extension is not that of a known report",
+    "too_large": "the file is too large for one task; export it in parts",
+    "unreadable": "the file is empty",
+    "name_taken": "other content has landed under this name; give the correction a new suffix",
 }
 
 
 def ingest_exports(
-    spark: SparkSession, export_dir: str, landing_dir: str, periods: Collection[dt.date] | None = None
+    spark: SparkSession,
+    export_dir: str,
+    landing_dir: str,
+    periods: Collection[dt.date] | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+    keep_tabs: bool = False,
 ) -> DataFrame:
-    """Add the new Excel, CSV and JSON files of a folder to the landing tables.
-
-    Files that have landed before are skipped, so the job can be run again, also after it broke off.
-    A JSON upload may come again under its name, but a corrected export needs a new suffix. Personal
-    delivery details of order exports are never landed.
-
-    Returns each other file's ``status``: ``landed``, ``unknown_report``, ``name_taken``, or
-    ``unreadable`` with the ``reason``. Files that were not landed are tried again by the next run.
+    """Add the new Excel, CSV and JSON files in and below a folder to the landing tables.
+
+    A file whose path, size and time are on record is not opened. Every other one is read once, and
+    compared by content with what has landed under its name. So the job can be run again, also
+    after it broke off. A JSON upload may come again under its name, but a corrected export needs a
+    new suffix. Personal delivery details of order exports are never landed, and the cells of their
+    undeclared columns go to the table ``undeclared_cells``. The tabs that pad TikTok's order cells are
+    deleted unless ``keep_tabs``.
+
+    Returns each new file's ``status``, its ``undeclared_columns``, and a ``reason`` unless it is
+    ``landed`` or ``unchanged``. A file that is ``unknown_report``, ``too_large``, ``unreadable`` or
+    ``name_taken`` stops no other, and is tried again by the next run.
     """
-    landing = Landing(spark, landing_dir)
-    files = _with_kind(_unseen(_scan(spark, export_dir, periods), landing, LEDGER, "upload_id"), landing)
-    kind = F.col("kind")
-    workbooks = decode_workbooks(files.where(kind == "workbook"))
-    status = (
-        F.when(kind.isin("unknown_report", "name_taken"), kind)
-        .when(F.col("reason").isNotNull(), "unreadable")
-        .otherwise("landed")
+    landing, exports = Landing(spark, landing_dir), ExportFolder(spark, export_dir)
+    files = _described(exports.listing(), max_file_bytes)
+    files = checkpoint(_unseen(files if periods is None else files.where(is_period(periods)), landing, LEDGER, "upload_id"))
+    is_open, kind = F.col("status").isNull(), F.col("kind")
+    with scratch_folder(spark, "ingest") as folder:
+        read = Lookup(files.select("uri", "kind"), ["uri"]).join(exports.contents(files.where(is_open)))
+        read = write_through(read.withColumn("content_hash", F.sha2("content", 256)), f"{folder}/files", "kind")
+        files = checkpoint(_compared(files.join(read.select("uri", "content_hash"), "uri", "left"), landing))
+        fresh = files.where(is_open).select("uri", "file_name", "upload_id", "account_id", "exported_at")
+        fresh = Lookup(fresh, ["uri"]).join(read).drop("uri", "content_hash")
+        workbooks = decode_workbooks(fresh.where(kind == "workbook"), partial(write_through, folder=f"{folder}/sheets"))
+        texts = fresh.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+
+        columns, cells = _undeclared(workbooks.rows, texts.where(kind == "orders"))
+        outcomes = checkpoint(_outcomes(files, workbooks.unreadable, columns))
+        tables = _from_workbooks(workbooks.rows) | _from_texts(texts, keep_tabs) | {"undeclared_cells": cells}
+        run_concurrently(spark, lambda table: _append(tables[table], landing, table), tables)
+    _append(outcomes.where(F.col("status").isin(*SETTLED)), landing, LEDGER)
+    return outcomes.select("file_name", "status", "reason", "undeclared_columns")
+
+
+def _described(listing: DataFrame, max_file_bytes: int) -> DataFrame:
+    """Each file's lineage, how it is to be read, and a ``status`` if the listing shows that it cannot be."""
+    name, account = F.col("file_name"), F.regexp_extract("file_name", ACCOUNT_PATTERN, 1).try_cast("long")
+    extension = F.lower(F.regexp_extract(name, r"\.(\w+)\z", 1))
+    workbook_reports = {*LAYOUTS, *(report for reports in ROW_EXPORTS.values() for report in reports)}
+    kind = (
+        F.when(extension == "json", "upload")
+        .when(extension.isin("xlsx", "xls") & is_report(sorted(workbook_reports)), "workbook")
+        .when((extension == "csv") & is_report(["TikTok_Order"]), "orders")
+        .when((extension == "csv") & is_report(["TikTok_Return_Refund"]), "returns")
     )
-    outcomes = checkpoint(
-        files.drop("content").join(workbooks.unreadable, "file_name", "left").withColumn("status", status)
+    status = (
+        F.when(kind.isNull(), "unknown_report")
+        .when(F.col("length") > max_file_bytes, "too_large")
+        .when(F.col("uri").isNull(), "unreadable")
     )
-    tables = _from_workbooks(workbooks.rows) | _from_texts(files)
-    run_concurrently(spark, lambda table: _append(tables[table], landing, table), tables)
-    _append(outcomes.where(F.col("status") == "landed"), landing, LEDGER)
-    return outcomes.select("file_name", "status", "reason")
-
-
-def _scan(spark: SparkSession, export_dir: str, periods: Collection[dt.date] | None) -> DataFrame:
-    """The folder's files. An export is identified by name and size, an upload also by its time."""
-    name, modified = F.substring_index("path", "/", -1), F.col("modificationTime")
-    account = F.regexp_extract(name, ACCOUNT_PATTERN, 1).try_cast("long")
-    files = spark.read.load(export_dir, "binaryFile", pathGlobFilter="*.{xlsx,xls,csv,json}").select(
-        name.alias("file_name"),
-        F.xxhash64(name, "length", F.when(name.endswith(".json"), modified)).alias("upload_id"),
+    return listing.withColumn("file_name", F.substring_index("path", "/", -1)).select(
+        "uri",
+        "file_name",
+        F.xxhash64("path", "length", "modified").alias("upload_id"),
         F.coalesce(account, F.lit(0)).alias("account_id"),
-        modified.cast("timestamp_ntz").alias("exported_at"),
-        "content",
+        F.col("modified").cast("timestamp_ntz").alias("exported_at"),
+        kind.alias("kind"),
+        status.alias("status"),
     )
-    return files if periods is None else files.where(is_period(periods))
 
 
-def _with_kind(files: DataFrame, landing: Landing) -> DataFrame:
-    """Add how each new file is to be read, or why it cannot be."""
-    name, is_taken = F.col("file_name"), F.lit(False)
+def _compared(files: DataFrame, landing: Landing) -> DataFrame:
+    """Give a ``status`` to the exports whose name belongs to a landed file, or to an older new one."""
+    is_export = F.col("status").isNull() & (F.col("kind") != "upload")
+    claims = [files.where(is_export).withColumn("is_new", F.lit(True))]
     if landing.has_table(LEDGER):
-        names = landing.table(LEDGER).selectExpr("file_name", "true AS is_taken").distinct()
-        files, is_taken = Lookup(names, ["file_name"]).join(files, "left"), F.col("is_taken")
-    workbook_reports = {*LAYOUTS, *(report for reports in ROW_EXPORTS.values() for report in reports)}
-    return files.withColumn(
-        "kind",
-        F.when(name.endswith(".json"), "upload")
-        .when(is_taken, "name_taken")
-        .when(name.rlike(r"\.xlsx?\z") & is_report(sorted(workbook_reports)), "workbook")
-        .when(name.endswith(".csv") & is_report(["TikTok_Order"]), "orders")
-        .when(name.endswith(".csv") & is_report(["TikTok_Return_Refund"]), "returns")
-        .otherwise("unknown_report"),
-    ).drop("is_taken")
+        claims.append(landing.table(LEDGER).join(files, "file_name", "left_semi").withColumn("is_new", F.lit(False)))
+    owners = first_per_group(stack(claims), ["file_name"], ["is_new", "exported_at", "uri"])
+    status = (
+        F.when(~is_export | (F.col("upload_id") == F.col("owner_id")), F.col("status"))
+        .when(F.col("content_hash") == F.col("owner_hash"), "unchanged")
+        .otherwise("name_taken")
+    )
+    owned = files.join(owners.selectExpr("file_name", "upload_id AS owner_id", "content_hash AS owner_hash"), "file_name", "left")
+    return owned.withColumn("status", status).select(*files.columns)
+
+
+def _outcomes(files: DataFrame, unreadable: DataFrame, undeclared_columns: DataFrame) -> DataFrame:
+    status = F.coalesce("status", F.when(F.col("reason").isNull(), "landed").otherwise("unreadable"))
+    reason = F.coalesce(*(F.when(F.col("status") == name, text) for name, text in _REASONS.items()), "reason")
+    return (
+        files.join(unreadable, "file_name", "left")
+        .join(undeclared_columns, "file_name", "left")
+        .withColumns({"status": status, "reason": reason, "undeclared_columns": F.coalesce("undeclared_columns", F.array())})
+    )
+
+
+def _undeclared(sheet_rows: DataFrame, csv_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The undeclared columns of each order export, and their filled cells."""
+    in_csv = partial(undeclared_headers, table=_CSV_ORDERS)
+    headers = [csv_orders.select("file_name", in_csv(header_fields()).alias("header"))]
+    records = csv_records(csv_orders, lambda fields: F.struct(in_csv(fields).alias("odd"), F.size(fields).alias("width")))
+    rows = [records.where("size(cells) <= header.width").withColumn("header", F.col("header.odd"))]
+    for table in ("shopee_order_lines", "lazada_order_units"):
+        in_sheet, layouts = partial(undeclared_headers, table=table), ROW_EXPORTS[table]
+        headers.append(header_rows(sheet_rows, layouts).select("file_name", in_sheet(F.col("cells")).alias("header")))
+        rows.append(data_rows(sheet_rows, layouts, in_sheet))
+    cells = (
+        stack(part.select(*INPUT_ORDER, "cells", F.inline("header")) for part in rows)
+        .withColumn("value", F.get("cells", "place"))
+        .where("NOT is_personal AND value != ''")
+    )
+    return stack(headers).selectExpr("file_name", "header.header AS undeclared_columns"), cells
 
 
 def _from_workbooks(sheet_rows: DataFrame) -> dict[str, DataFrame]:
     row_exports = {
-        table: _as_landed(named_cells(sheet_rows, layouts, _headers(table)), table)
+        table: _as_landed(named_cells(sheet_rows, layouts, loaded_headers(table)), table, F.lit(True))
         for table, layouts in ROW_EXPORTS.items()
     }
     is_sheet_report = is_report(LAYOUTS) & (F.col("sheet_name") != CHAT_DETAILS_SHEET)
     return row_exports | {"sheet_rows": sheet_rows.where(is_sheet_report)}
 
 
-def _from_texts(files: DataFrame) -> dict[str, DataFrame]:
-    texts, kind = files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string"))), F.col("kind")
-    order_cells = named_fields(texts.where(kind == "orders"), _headers("tiktok_order_lines"))
+def _from_texts(texts: DataFrame, keep_tabs: bool) -> dict[str, DataFrame]:
+    kind = F.col("kind")
+    order_cells = named_fields(texts.where(kind == "orders"), loaded_headers(_CSV_ORDERS), keep_tabs)
     return {
-        "tiktok_order_lines": _as_landed(order_cells, "tiktok_order_lines"),
+        _CSV_ORDERS: _as_landed(order_cells, _CSV_ORDERS, ~F.col("overlong")),
         "csv_exports": texts.where(kind == "returns"),
         "staged_files": texts.where(kind == "upload").withColumnRenamed("exported_at", "uploaded_at"),
     }
 
 
-def _headers_of(table: str, cell: str) -> Sequence[str]:
-    return HEADERS.get(table, {}).get(cell, [cell])
-
-
-def _headers(table: str) -> list[str]:
-    return [header for cell in CELLS[table] for header in _headers_of(table, cell)]
-
-
-def _as_landed(cells: DataFrame, table: str) -> DataFrame:
+def _as_landed(cells: DataFrame, table: str, is_sound: Column) -> DataFrame:
     def first_found(cell: str) -> Column:
-        return F.coalesce(*map(quote_name, _headers_of(table, cell)))
+        return F.when(is_sound, F.coalesce(*map(quote_name, headers_of(table, cell))))
 
     return cells.withColumns({cell: first_found(cell) for cell in CELLS[table]})
 
@@ -162,5 +204,5 @@ def _append(rows: DataFrame, landing: Landing, table: str) -> None:
         rows.select(*columns).limit(0).write.mode("append").parquet(landing.location(table))
     order = [name for name in INPUT_ORDER if name in columns]
     unseen = _unseen(rows, landing, table, "upload_id" if "upload_id" in columns else "file_name")
-    clustered = unseen.select(*columns).repartitionByRange(*order).sortWithinPartitions(*order)
+    clustered = unseen.select(*columns).hint("rebalance", "file_name").sortWithinPartitions(*order)
     clustered.write.mode("append").parquet(landing.location(table))

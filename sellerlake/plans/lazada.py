@@ -1,19 +1,16 @@
-"""Loads of Lazada's reports. Each appends to its tables and returns them as stored."""
+"""Loads of Lazada's reports. Each takes a ``Selection`` and returns its tables as stored."""
 
 from __future__ import annotations
 
-import logging
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.operators.rows import first_per_group
-from sellerlake.plans.loader import Batch, Load, run_load
+from sellerlake.plans.loader import Batch, Load, Selection, run_load
 from sellerlake.reports import lazada
 from sellerlake.reports.verdicts import BAD_ROW
-from sellerlake.sinks.warehouse import Warehouse
-
-logger = logging.getLogger(__name__)
 
 REFUSED_FILES_TABLE = "Laz_Order_Refused_Files"
 CHAT_GAPS_TABLE = "Combined_Laz_Chat_Gaps"
@@ -22,20 +19,14 @@ _LINE_LINEAGE = ("table_name", "file_name", "period")
 _ROW_LINEAGE = ("table_name", "file_name", "row_no", "period")
 
 
-def _note_loose_units(batch: Batch, warehouse: Warehouse) -> None:
-    loose = batch.rows.rejected.where(F.col("reason") == lazada.MISSING_KEY).count()
-    if loose:
-        logger.warning("%d Lazada units have no order number or no SKU", loose)
-
-
-def _note_refused_files(batch: Batch, warehouse: Warehouse) -> None:
+def _note_refused_files(batch: Batch) -> None:
     offences = batch.rows.rejected.where(F.col("reason") == BAD_ROW)
-    first = first_per_group(offences.select("file_name", "row_no", "detail"), ["file_name"], ["row_no"])
-    warehouse.append(REFUSED_FILES_TABLE, first)
+    first = first_per_group(offences.drop("reason"), ["file_name"], ["row_no"])
+    batch.write(REFUSED_FILES_TABLE, first)
 
 
-def _note_chat_gaps(batch: Batch, warehouse: Warehouse) -> None:
-    warehouse.append(CHAT_GAPS_TABLE, lazada.chat_export_gaps(batch.source))
+def _note_chat_gaps(batch: Batch) -> None:
+    batch.write(CHAT_GAPS_TABLE, lazada.chat_export_gaps(batch.source))
 
 
 ORDERS = Load(
@@ -43,7 +34,7 @@ ORDERS = Load(
     "lazada_order_units",
     lazada.orders,
     twin=lazada.order_report,
-    follow_up=_note_loose_units,
+    warning=(f"reject_reason = '{lazada.MISSING_KEY}'", "%d Lazada units have no order number or no SKU"),
 )
 STRICT_ORDERS = Load(
     [f"{report}_Strict" for report in lazada.ORDER_REPORTS],
@@ -51,7 +42,7 @@ STRICT_ORDERS = Load(
     lazada.strict_orders,
     max_bad_rows=0,
     twin=lambda: F.concat(lazada.order_report(), F.lit("_Strict")),
-    follow_up=_note_refused_files,
+    side_outputs=_note_refused_files,
 )
 RETURNS = Load(lazada.RETURN_REPORTS, "sheet_rows", lazada.returns)
 KEY_METRICS = Load(lazada.KEY_METRIC_REPORTS, "sheet_rows", lazada.key_metrics)
@@ -61,49 +52,61 @@ CHATS = Load(
     "sheet_rows",
     lazada.chats,
     reports=lazada.CHAT_REPORTS,
-    follow_up=_note_chat_gaps,
+    side_outputs=_note_chat_gaps,
 )
 
 
-def lazada_order_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def lazada_order_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Collapse one-row-per-unit exports into order lines, and load both storefronts' tables.
 
     A line is the units of one file, order and SKU. It has their number as ``quantity`` and all other
     values from its earliest unit. Units without an order number or SKU are counted and quarantined.
     """
-    return run_load(ORDERS, spark, landing_dir, warehouse_dir, _LINE_LINEAGE)
+    return run_load(ORDERS, spark, landing_dir, warehouse_dir, _LINE_LINEAGE, **selection)
 
 
-def lazada_order_strict_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def lazada_order_strict_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load order lines all or nothing: one malformed time or price refuses its whole file.
 
     Missing cells refuse nothing, so each storefront's lines go to ``<table_name>_Strict``, which
     requires no column. ``Laz_Order_Refused_Files`` names each refused file's first offence.
     """
-    lines = run_load(STRICT_ORDERS, spark, landing_dir, warehouse_dir, _LINE_LINEAGE)
+    lines = run_load(STRICT_ORDERS, spark, landing_dir, warehouse_dir, _LINE_LINEAGE, **selection)
     return lines.withColumn("table_name", lazada.order_report())
 
 
-def lazada_return_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def lazada_return_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load the returned units of both storefronts."""
-    return run_load(RETURNS, spark, landing_dir, warehouse_dir, _ROW_LINEAGE)
+    return run_load(RETURNS, spark, landing_dir, warehouse_dir, _ROW_LINEAGE, **selection)
 
 
-def lazada_key_metrics_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def lazada_key_metrics_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load the daily shop figures of both storefronts, skipping banner and total rows."""
-    return run_load(KEY_METRICS, spark, landing_dir, warehouse_dir, _ROW_LINEAGE)
+    return run_load(KEY_METRICS, spark, landing_dir, warehouse_dir, _ROW_LINEAGE, **selection)
 
 
-def lazada_product_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def lazada_product_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load the monthly product snapshots of both storefronts."""
     leading = ["table_name", "file_name", "row_no"]
-    return run_load(PRODUCTS, spark, landing_dir, warehouse_dir, leading)
+    return run_load(PRODUCTS, spark, landing_dir, warehouse_dir, leading, **selection)
 
 
-def lazada_chat_combined_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def lazada_chat_combined_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Stack both storefronts' daily chat figures into ``Combined_Laz_Chat``.
 
     A failed or absent export never blocks the other storefront; it is listed in
     ``Combined_Laz_Chat_Gaps``.
     """
-    return run_load(CHATS, spark, landing_dir, warehouse_dir)
+    return run_load(CHATS, spark, landing_dir, warehouse_dir, **selection)

@@ -3,26 +3,42 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from typing import TypedDict, Unpack
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.functions.file_names import file_period, file_report, is_report
-from sellerlake.operators.rows import stack, where_parsed
-from sellerlake.reports.verdicts import MAX_BAD_ROWS, Screened, screen
-from sellerlake.session import WIDE_ROWS, Result, run_concurrently, session_defaults
-from sellerlake.sinks.warehouse import Warehouse
+from sellerlake.operators.rows import stack
+from sellerlake.reports.verdicts import BAD_ROW, MAX_BAD_ROWS, Screened, screen
+from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
+from sellerlake.sinks.warehouse import Periods, Warehouse
 from sellerlake.sources.landing import Landing
 from sellerlake.storage import scratch_folder, write_through
 
+logger = logging.getLogger(__name__)
+
 # Where each stored row came from. Only rows of staged JSON files have an upload.
 LINEAGE = ("file_name", "row_no", "account_id", "upload_id", "period")
 TABLE_PERIOD = "table_name string, period date"
 
 
+class Selection(TypedDict, total=False):
+    """What any report load can be told.
+
+    Attributes:
+        periods: The months whose files are loaded. By default, all that have landed.
+        replace: Whether their rows take the place of all that is stored for those months.
+    """
+
+    periods: Collection[dt.date] | None
+    replace: bool
+
+
 @dataclass(frozen=True)
 class Load:
     """How one report gets from a landing table into the warehouse.
@@ -34,8 +50,9 @@ class Load:
         max_bad_rows: The allowance of a file; None if no file is ever refused.
         twin: For twin tables, the one that a row belongs to, from its ``file_name``.
         reports: The load's reports in ``sheet_rows``, if they are not named like its tables.
-        extend: Adds to the accepted rows from other landing tables.
-        follow_up: Reports or exports that are due once the rows are stored.
+        extend: Adds to the good rows from other landing tables.
+        side_outputs: Writes the reports or exports that must succeed before any row is stored.
+        warning: A SQL condition, and the message that tells how many checked rows meet it.
     """
 
     tables: Sequence[str]
@@ -45,51 +62,54 @@ class Load:
     twin: Callable[[], Column] = file_report
     reports: Sequence[str] = ()
     extend: Callable[[DataFrame, Landing], DataFrame] | None = None
-    follow_up: Callable[[Batch, Warehouse], None] | None = None
+    side_outputs: Callable[[Batch], None] = lambda batch: None
+    warning: tuple[str, str] = ("false", "")
 
     def allowing(self, max_bad_rows: int) -> Load:
         """The same load with another allowance, unless it never refuses a file."""
         return self if self.max_bad_rows is None else replace(self, max_bad_rows=max_bad_rows)
 
+    def target(self) -> Column:
+        """The table that one of the load's own rows goes to."""
+        return self.twin() if len(self.tables) > 1 else F.lit(self.tables[0])
+
     def table_name(self) -> Column:
         """The table that a file of the source goes to; null for the files of other loads."""
-        table = self.twin() if len(self.tables) > 1 else F.lit(self.tables[0])
         if self.source == "sheet_rows":
-            return F.when(is_report(self.reports or self.tables), table)
-        return table
+            return F.when(is_report(self.reports or self.tables), self.target())
+        return self.target()
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The screened rows of one run of a load, ready to be stored."""
+    """The screened rows of one run of a load. They are appended, or take the place of ``replaced``."""
 
     load: Load
     landing: Landing
+    warehouse: Warehouse
     source: DataFrame
     rows: Screened
+    replaced: Periods | None
 
-    def accepted(self, table: str) -> DataFrame:
-        """The rows for one table, with their lineage."""
-        rows = self._of_table(self.rows.accepted, table)
-        return rows.drop("report").withColumn("upload_id", F.lit(None).cast("long"))
+    def outputs(self, table: str) -> dict[str, DataFrame]:
+        """The rows for one table's quarantine, and those for the table itself with their lineage."""
+        is_own = self.load.target() == table
+        accepted = self.rows.accepted.where(is_own).drop("report").withColumn("upload_id", F.lit(None).cast("long"))
+        # Rejected rows are gathered, so that a few per task do not become a file each.
+        return {quarantine_of(table): self.rows.rejected.where(is_own).hint("rebalance", "period"), table: accepted}
 
-    def rejected(self, table: str) -> DataFrame:
-        """The rows for its quarantine, gathered so that a few per task do not become a file each."""
-        return self._of_table(self.rows.rejected, table).hint("rebalance", "period")
+    def write(self, table: str, rows: DataFrame) -> None:
+        """Append to a table, or replace the batch's periods in it."""
+        if self.replaced is None:
+            self.warehouse.append(table, rows)
+        else:
+            self.warehouse.replace_periods(table, rows, self.replaced)
 
-    def store(self, write: Callable[[str, DataFrame], None]) -> None:
-        """Call ``write`` for every table and its quarantine, side by side."""
-        outputs = [(table, self.accepted(table)) for table in self.load.tables]
-        outputs += [(quarantine_of(table), self.rejected(table)) for table in self.load.tables]
-        run_concurrently(self.landing.spark, lambda output: write(*output), outputs)
-
-    def follow_up(self, warehouse: Warehouse) -> None:
-        """Do what the load has left to do once its rows are stored."""
-        if self.load.follow_up:
-            self.load.follow_up(self, warehouse)
-
-    def _of_table(self, rows: DataFrame, table: str) -> DataFrame:
-        return rows.where(self.load.twin() == table) if len(self.load.tables) > 1 else rows
+    def store(self, write: Callable[[str, DataFrame], None] | None = None) -> None:
+        """Write the side outputs, and then every table and its quarantine side by side."""
+        self.load.side_outputs(self)
+        outputs = [output for table in self.load.tables for output in self.outputs(table).items()]
+        run_concurrently(self.landing.spark, lambda output: (write or self.write)(*output), outputs)
 
 
 def quarantine_of(table: str) -> str:
@@ -105,56 +125,52 @@ def by_source(loads: Iterable[Load]) -> list[list[Load]]:
     return list(groups.values())
 
 
-def delivered_periods(loads: Sequence[Load], landing: Landing) -> dict[str, set[dt.date]]:
-    """For each table of ``loads``, which share one source, the months for which it has a file."""
+def delivered_periods(loads: Sequence[Load], landing: Landing) -> dict[str, set[dt.date | None]]:
+    """For each table of ``loads``, which share one source, the periods of its files."""
     files = landing.table(loads[0].source).select("file_name").distinct()
-    tables = F.explode(F.array(*(load.table_name() for load in loads)))
+    tables = F.explode(F.array_compact(F.array(*(load.table_name() for load in loads))))
     periods = {table: set() for load in loads for table in load.tables}
-    for table, period in files.select(tables, file_period().alias("period")).dropna().distinct().collect():
+    for table, period in files.select(tables, file_period()).distinct().collect():
         periods[table].add(period)
     return periods
 
 
-def for_each_share(
-    loads: Sequence[Load], landing: Landing, action: Callable[[Load, DataFrame], Result]
-) -> list[Result]:
-    """Run ``action`` for each of ``loads``, which share one source, on that load's own rows.
-
-    The source is read once and sorted into a folder per load, instead of being searched by each.
-    """
-    source = landing.table(loads[0].source)
-    if len(loads) == 1:
-        return [action(loads[0], source)]
-    owner = F.coalesce(*(F.when(load.table_name().isNotNull(), load.tables[0]) for load in loads))
-    wanted = where_parsed(source.withColumn("owner", owner), F.col("owner").isNotNull())
-    with scratch_folder(landing.spark, "shares") as folder:
-        rows = write_through(wanted, f"{folder}/rows", "owner")
-        shares = [(load, rows.where(F.col("owner") == load.tables[0]).drop("owner")) for load in loads]
-        return run_concurrently(landing.spark, lambda share: action(*share), shares)
+def replaced_periods(load: Load, landing: Landing) -> Periods:
+    """What a load replaces: the chosen periods, even those without files, or else all that have one."""
+    return set().union(*delivered_periods([load], landing).values()) if landing.periods is None else landing.periods
 
 
 @contextmanager
-def prepare(load: Load, landing: Landing, source: DataFrame | None = None) -> Iterator[Batch]:
+def prepare(
+    load: Load,
+    landing: Landing,
+    warehouse: Warehouse,
+    *,
+    source: DataFrame | None = None,
+    replaced: Periods | None = None,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> Iterator[Batch]:
     """Parse a load's source once, and decide on every file before any of its rows is stored.
 
-    ``source`` stands in for the landing table. The batch can be used until the block ends.
+    ``source`` stands in for the landing table. ``stage`` stores the checked rows and reads them
+    back; without it they are kept in a scratch folder until the block ends.
     """
-    if source is None:
-        source = landing.table(load.source)
+    source = landing.table(load.source) if source is None else source
+    reason, (condition, message), counts = F.col("reject_reason"), load.warning, Observation()
     with scratch_folder(landing.spark, "checked") as folder:
         with session_defaults(landing.spark, WIDE_ROWS):
-            checked = write_through(load.check(source), f"{folder}/rows")
-        rows = screen(checked, load.max_bad_rows)
-        if load.extend:
-            rows = Screened(load.extend(rows.accepted, landing), rows.rejected)
-        yield Batch(load, landing, source, rows)
-
-
-def append_load(load: Load, landing: Landing, warehouse: Warehouse, source: DataFrame | None = None) -> None:
-    """Append a load's accepted rows to its tables and all others to their quarantines."""
-    with prepare(load, landing, source) as batch:
-        batch.store(warehouse.append)
-        batch.follow_up(warehouse)
+            checked = load.check(source)
+            if load.extend:
+                rejected = checked.where(reason.isNotNull())
+                checked = stack([load.extend(checked.where(reason.isNull()), landing), rejected])
+            checked = checked.observe(
+                counts, F.count_if(reason == BAD_ROW).alias("bad"), F.count_if(F.expr(condition)).alias("notable")
+            )
+            checked = stage(checked) if stage else write_through(checked, f"{folder}/rows")
+        if counts.get["notable"]:
+            logger.warning(message, counts.get["notable"])
+        may_refuse = load.max_bad_rows is not None and counts.get["bad"] > load.max_bad_rows
+        yield Batch(load, landing, warehouse, source, screen(checked, load.max_bad_rows if may_refuse else None), replaced)
 
 
 def stored_rows(load: Load, warehouse: Warehouse, leading: Sequence[str]) -> DataFrame:
@@ -170,8 +186,13 @@ def run_load(
     landing_dir: str,
     warehouse_dir: str | None,
     leading: Sequence[str] = ("file_name", "row_no", "period"),
+    **selection: Unpack[Selection],
 ) -> DataFrame:
-    """Append everything that has landed for a load, and return its tables as stored."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    append_load(load, Landing(spark, landing_dir), warehouse)
+    """Store what has landed for a load, as far as it is selected, and return its tables as stored."""
+    if unknown := selection.keys() - Selection.__optional_keys__:
+        raise TypeError(f"Unknown options: {sorted(unknown)}")
+    landing, warehouse = Landing(spark, landing_dir, selection.get("periods")), Warehouse(spark, warehouse_dir)
+    replaced = replaced_periods(load, landing) if selection.get("replace") else None
+    with prepare(load, landing, warehouse, replaced=replaced) as batch:
+        batch.store()
     return stored_rows(load, warehouse, leading)

@@ -100,14 +100,16 @@ def merge_product_names(warehouse: Warehouse, products: DataFrame) -> None:
 def _contested_orders(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch's orders that exist in several versions, each with the newest as ``winner``.
 
-    On a tie the batch wins, so that merging it again repairs a merge that was cut short.
+    On a tie the batch wins, so that merging it again repairs a merge that was cut short. Of the
+    stored table, only the batch's own orders are shuffled.
     """
     version = F.struct("exported_at", "file_name", "is_new")
+    stored = Lookup(batch.select("order_id").distinct(), ["order_id"]).join(stored, "left_semi")
     return (
         stack([stored.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True))])
         .groupBy("order_id")
-        .agg(F.max(version).alias("winner"), F.min(version).alias("oldest"), F.bool_or("is_new").alias("in_batch"))
-        .where("in_batch AND winner != oldest")
+        .agg(F.max(version).alias("winner"), F.min(version).alias("oldest"))
+        .where("winner != oldest")
         .select("order_id", "winner")
     )
 

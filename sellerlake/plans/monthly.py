@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -15,20 +14,11 @@ from pyspark.sql import functions as F
 
 from sellerlake.operators.rows import small_table, stack
 from sellerlake.plans import dimensions, lazada, shopee, tiktok
-from sellerlake.plans.loader import (
-    TABLE_PERIOD,
-    Batch,
-    Load,
-    by_source,
-    delivered_periods,
-    for_each_share,
-    prepare,
-    quarantine_of,
-)
+from sellerlake.plans.loader import TABLE_PERIOD, Batch, Load, by_source, delivered_periods, prepare
 from sellerlake.reports.verdicts import MAX_BAD_ROWS
 from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
 from sellerlake.sinks.exports import export_periods
-from sellerlake.sinks.warehouse import Periods, Warehouse
+from sellerlake.sinks.warehouse import Periods, Warehouse, in_periods
 from sellerlake.sources.landing import Landing
 
 logger = logging.getLogger(__name__)
@@ -66,12 +56,29 @@ def monthly_load_run(
     replace: bool = False,
     max_bad_rows: int = MAX_BAD_ROWS,
 ) -> DataFrame:
-    """Stage each monthly table's good rows as JSON lines, then load them into the warehouse.
+    """Stage each monthly table's checked rows as JSON lines, then load the good ones into the warehouse.
+
+    See :func:`load_months`, for which this opens the landing zone and the warehouse.
+    """
+    landing, warehouse = Landing(spark, landing_dir, periods), Warehouse(spark, warehouse_dir)
+    return load_months(landing, warehouse, tables, staging_dir, replace, max_bad_rows)
+
+
+def load_months(
+    landing: Landing,
+    warehouse: Warehouse,
+    tables: Collection[str] = MONTHLY_TABLES,
+    staging_dir: str | None = None,
+    replace: bool = False,
+    max_bad_rows: int = MAX_BAD_ROWS,
+) -> DataFrame:
+    """Load the landing zone's periods into ``tables``. Each row is written twice: staged, then stored.
 
     Rows are appended, so loading a month twice stores it twice. With ``replace``, they take the
-    place of all that a table holds for their periods. A file with over ``max_bad_rows`` bad rows is
-    refused. A table that fails is logged and reported, and does not stop the others. Every run
-    stages into a folder of its own, so it can never load a file that an earlier run left behind.
+    place of all that a table and its quarantine hold for their periods. A file with over
+    ``max_bad_rows`` bad rows is refused. A table that fails, also in an export that it owes, keeps
+    its earlier rows, is reported, and does not stop the others. Only periods that this run has just
+    staged are loaded.
 
     Returns one row per table and period with a source file: ``status`` (``loaded``, ``empty`` or
     ``failed``) and ``rows_loaded``, the rows that the table now holds for the period. A table that
@@ -79,13 +86,10 @@ def monthly_load_run(
     """
     if unknown := set(tables).difference(MONTHLY_TABLES):
         raise ValueError(f"Not monthly tables: {sorted(unknown)}")
-    warehouse = Warehouse(spark, warehouse_dir)
-    run_id = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staging = f"{staging_dir or warehouse.export_folder('staging')}/{run_id}"
-    run = _Run(Landing(spark, landing_dir, periods), warehouse, tables, staging, replace)
+    run = _Run(landing, warehouse, tables, staging_dir or warehouse.export_folder("staging"), replace)
     loads = [load.allowing(max_bad_rows) for load in MONTHLY_LOADS if run.tables_of(load)]
-    with session_defaults(spark, WIDE_ROWS):
-        run_concurrently(spark, run.load_source, by_source(loads))
+    with session_defaults(landing.spark, WIDE_ROWS):
+        run_concurrently(landing.spark, run.load_source, by_source(loads))
     return run.summary()
 
 
@@ -109,42 +113,49 @@ class _Run:
         """Run the loads of one landing table."""
         with _carrying_on(f"read {loads[0].source}"):
             self.delivered.update(delivered_periods(loads, self.landing))
-            for_each_share(loads, self.landing, self._load)
+            run_concurrently(self.landing.spark, self._load, loads)
 
     def summary(self) -> DataFrame:
-        """Each table and period that had a file, with the rows counted from storage."""
-        spark, key = self.landing.spark, ["table_name", "period"]
+        """Each table and period that had a file, with its rows counted from those periods' storage."""
         expected = [(table, period) for table in self.tables for period in self._reported_periods(table)]
-        stored = (self.warehouse.read(name).select(F.lit(name).alias("table_name"), "period") for name in self.loaded)
-        counts = stack([small_table(spark, TABLE_PERIOD), *stored]).groupBy(*key).count()
+        stored = (
+            self.warehouse.read(table)
+            .where(in_periods(self._reported_periods(table)))
+            .select(F.lit(table).alias("table_name"), "period", F.lit(True).alias("is_stored"))
+            for table in self.loaded
+        )
         status = (
             F.when(~F.col("table_name").isin(self.loaded), "failed")
-            .when(F.col("count") > 0, "loaded")
+            .when(F.count_if("is_stored") > 0, "loaded")
             .otherwise("empty")
         )
-        return (
-            small_table(spark, TABLE_PERIOD, expected)
-            .join(counts, key, "left")
-            .select(*key, status.alias("status"), F.coalesce("count", F.lit(0)).alias("rows_loaded"))
-        )
-
-    def _load(self, load: Load, source: DataFrame) -> None:
-        with _carrying_on(f"finish the load of {load.tables[0]}"), prepare(load, self.landing, source) as batch:
+        listed = small_table(self.landing.spark, TABLE_PERIOD, expected).withColumn("is_stored", F.lit(False))
+        periods = stack([listed, *stored]).groupBy("table_name", "period")
+        return periods.agg(status.alias("status"), F.count_if("is_stored").alias("rows_loaded"))
+
+    def _load(self, load: Load) -> None:
+        periods = set(self.landing.periods or ()).union(*(self.delivered[table] for table in load.tables))
+        options = {"replaced": periods if self.replace else None, "stage": partial(self._stage, load, periods)}
+        with _carrying_on(f"prepare {load.tables[0]}"), prepare(load, self.landing, self.warehouse, **options) as batch:
+            load.side_outputs(batch)
             run_concurrently(self.landing.spark, partial(self._store, batch), self.tables_of(load))
-            batch.follow_up(self.warehouse)
+
+    def _stage(self, load: Load, periods: Periods, checked: DataFrame) -> DataFrame:
+        """Replace the staged ``periods``. Each verdict has its own folder, so bad rows are found without the good."""
+        marked = checked.withColumns({"table": load.target(), "verdict": F.coalesce("reject_reason", F.lit("good"))})
+        folder = f"{self.staging}/{load.tables[0]}"
+        staged = export_periods(marked.drop("reject_reason"), folder, replaced=periods, split_by=["table", "verdict"])
+        reason = F.nullif("verdict", F.lit("good"))
+        return staged.where(in_periods(periods)).withColumn("reject_reason", reason).select(*checked.columns)
 
     def _store(self, batch: Batch, table: str) -> None:
-        write = self.warehouse.append
-        if self.replace:
-            write = partial(self.warehouse.replace_periods, periods=self.delivered[table])
         with _carrying_on(f"store {table}"):
-            staged = export_periods(batch.accepted(table), f"{self.staging}/{table}")
-            write(quarantine_of(table), batch.rejected(table))
-            write(table, staged)
+            for name, rows in batch.outputs(table).items():
+                batch.write(name, rows)
             self.loaded.append(table)
 
     def _reported_periods(self, table: str) -> Periods:
-        periods = self.delivered.get(table, ())
+        periods = set(self.delivered.get(table, ())) - {None}
         return periods if periods or table in self.loaded else [None]
 
 

@@ -1,31 +1,21 @@
-"""Loads of Shopee's reports. Each appends to its table and returns the table as stored."""
+"""Loads of Shopee's reports. Each takes a ``Selection`` and returns its table as stored."""
 
 from __future__ import annotations
 
-import logging
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlake.plans.loader import Batch, Load, run_load
+from sellerlake.plans.loader import Load, Selection, run_load
 from sellerlake.reports import chats, shopee
-from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import Landing
 
-logger = logging.getLogger(__name__)
-
 
 def _with_order_lines(labelled_chats: DataFrame, landing: Landing) -> DataFrame:
     return chats.with_order_lines(labelled_chats, landing.table("shopee_order_lines"))
 
 
-def _note_unparsed_replies(batch: Batch, warehouse: Warehouse) -> None:
-    [table] = batch.load.tables
-    unparsed = warehouse.read(table).where(F.col("reply_minutes").isNull()).count()
-    if unparsed:
-        logger.warning("%s holds %d rows without a readable response time", table, unparsed)
-
-
 ORDERS = Load(["Shopee_Order"], "shopee_order_lines", shopee.orders)
 TIMED_ORDERS = Load(["Shopee_Order_Timed"], "shopee_order_lines", shopee.timed_orders)
 RETURNS = Load(["Shopee_Return_Refund"], "sheet_rows", shopee.returns)
@@ -40,51 +30,65 @@ CHAT_DETAILS = Load(
     chats.labelled_chats,
     max_bad_rows=None,
     extend=_with_order_lines,
-    follow_up=_note_unparsed_replies,
+    warning=("reject_reason IS NULL AND reply_minutes IS NULL", "Loading %d rows without a readable response time"),
 )
 
 
-def shopee_order_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def shopee_order_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load order exports into ``Shopee_Order``, without personal delivery details.
 
     One row per order line, repeats included. The creation time is cut to its date, and a missing
     returned quantity is 0.
     """
-    return run_load(ORDERS, spark, landing_dir, warehouse_dir)
+    return run_load(ORDERS, spark, landing_dir, warehouse_dir, **selection)
 
 
-def shopee_order_timed_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def shopee_order_timed_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load order exports into ``Shopee_Order_Timed``, which keeps each order's time of day.
 
     In this newer layout a date without a time is unreadable, and a missing returned quantity stays
     null.
     """
-    return run_load(TIMED_ORDERS, spark, landing_dir, warehouse_dir)
+    return run_load(TIMED_ORDERS, spark, landing_dir, warehouse_dir, **selection)
 
 
-def shopee_return_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def shopee_return_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load returns into ``Shopee_Return_Refund``, splitting three timestamps into date and time."""
-    return run_load(RETURNS, spark, landing_dir, warehouse_dir)
+    return run_load(RETURNS, spark, landing_dir, warehouse_dir, **selection)
 
 
-def shopee_chat_metrics_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def shopee_chat_metrics_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load daily chat figures into ``Shopee_Chat``, with reply minutes and a reply-speed band."""
-    return run_load(CHAT_METRICS, spark, landing_dir, warehouse_dir)
+    return run_load(CHAT_METRICS, spark, landing_dir, warehouse_dir, **selection)
 
 
-def shopee_key_metrics_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def shopee_key_metrics_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load daily sales, order, cancellation and buyer figures into ``Shopee_Key_Metrics``."""
-    return run_load(KEY_METRICS, spark, landing_dir, warehouse_dir)
+    return run_load(KEY_METRICS, spark, landing_dir, warehouse_dir, **selection)
 
 
-def shopee_sales_overview_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def shopee_sales_overview_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load the daily funnel from visits to paid orders into ``Shopee_Sales_Overview``."""
-    return run_load(SALES_OVERVIEW, spark, landing_dir, warehouse_dir)
+    return run_load(SALES_OVERVIEW, spark, landing_dir, warehouse_dir, **selection)
 
 
-def shopee_traffic_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def shopee_traffic_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load daily traffic into ``Shopee_Traffic``. Time spent is returned as a number of minutes."""
-    return with_minutes_spent(run_load(TRAFFIC, spark, landing_dir, warehouse_dir))
+    return with_minutes_spent(run_load(TRAFFIC, spark, landing_dir, warehouse_dir, **selection))
 
 
 def with_minutes_spent(traffic: DataFrame) -> DataFrame:
@@ -92,15 +96,19 @@ def with_minutes_spent(traffic: DataFrame) -> DataFrame:
     return traffic.withColumn("avg_time_spent", F.col("avg_time_spent").try_cast("double"))
 
 
-def shopee_product_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def shopee_product_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load monthly item and variation figures into ``Shopee_Product``, without deleted ones."""
-    return run_load(PRODUCTS, spark, landing_dir, warehouse_dir, ["file_name", "row_no"])
+    return run_load(PRODUCTS, spark, landing_dir, warehouse_dir, ["file_name", "row_no"], **selection)
 
 
-def shopee_chat_detail_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def shopee_chat_detail_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load each answered chat, labelled and beside its sender's order lines of the same month.
 
     ``Shopee_Details_Chat`` lets the service team see whether quick replies lead to orders. A chat is
     repeated for each such line, and appears once if there is none.
     """
-    return run_load(CHAT_DETAILS, spark, landing_dir, warehouse_dir, ["period"])
+    return run_load(CHAT_DETAILS, spark, landing_dir, warehouse_dir, ["period"], **selection)

@@ -1,71 +1,84 @@
-"""Loads of TikTok's reports. Each appends to its tables and returns them as stored."""
+"""Loads of TikTok's reports. Each takes a ``Selection`` and returns its tables as stored."""
 
 from __future__ import annotations
 
 import logging
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.functions.text import id_order
 from sellerlake.operators.rows import INPUT_ORDER
-from sellerlake.plans.loader import Batch, Load, run_load
+from sellerlake.plans.loader import Batch, Load, Selection, run_load
 from sellerlake.reports import tiktok
 from sellerlake.sinks.exports import export_periods
-from sellerlake.sinks.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def _note_unknown_columns(batch: Batch, warehouse: Warehouse) -> None:
-    if unknown := batch.landing.unknown_columns(batch.load.source):
+def _note_unknown_columns(batch: Batch) -> None:
+    if unknown := batch.landing.unknown_columns(batch.load.source, batch.load.tables):
         logger.warning("TikTok order exports have columns that are not loaded: %s", unknown)
 
 
-def _export_returns(batch: Batch, warehouse: Warehouse) -> None:
+def _export_returns(batch: Batch) -> None:
     order = [*id_order(F.col("return_order_id")), *INPUT_ORDER]
-    export_periods(batch.rows.accepted, warehouse.export_folder("TikTok_Return_Refund"), order)
+    folder = batch.warehouse.export_folder("TikTok_Return_Refund")
+    export_periods(batch.rows.accepted, folder, order, batch.replaced or ())
 
 
-ORDERS = Load(["TikTok_Order"], "tiktok_order_lines", tiktok.orders, follow_up=_note_unknown_columns)
-RETURNS = Load(["TikTok_Return_Refund"], "csv_exports", tiktok.returns, follow_up=_export_returns)
+ORDERS = Load(["TikTok_Order"], "tiktok_order_lines", tiktok.orders, side_outputs=_note_unknown_columns)
+RETURNS = Load(["TikTok_Return_Refund"], "csv_exports", tiktok.returns, side_outputs=_export_returns)
 KEY_METRICS = Load(["TikTok_Key_Metrics"], "sheet_rows", tiktok.key_metrics, max_bad_rows=None)
 ACCOUNT_VIDEOS = Load(tiktok.ACCOUNT_VIDEO_REPORTS, "sheet_rows", tiktok.account_videos)
 PRODUCT_VIDEOS = Load(["TikTok_Product_Video"], "sheet_rows", tiktok.product_videos)
 AFFILIATE_VIDEOS = Load(["TikTok_Affiliate_Video"], "sheet_rows", tiktok.affiliate_videos)
 
 
-def tiktok_order_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def tiktok_order_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load the order exports of all accounts into ``TikTok_Order``, parsing their currency text."""
-    return run_load(ORDERS, spark, landing_dir, warehouse_dir)
+    return run_load(ORDERS, spark, landing_dir, warehouse_dir, **selection)
 
 
-def tiktok_return_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def tiktok_return_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load return CSV files into ``TikTok_Return_Refund``, and export each month by return id."""
-    return run_load(RETURNS, spark, landing_dir, warehouse_dir)
+    return run_load(RETURNS, spark, landing_dir, warehouse_dir, **selection)
 
 
-def tiktok_key_metrics_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def tiktok_key_metrics_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Merge the daily figures of all accounts into ``TikTok_Key_Metrics``.
 
     One row per month and day. Unreadable rows are left out singly, and so is a day without visitors.
     """
-    return run_load(KEY_METRICS, spark, landing_dir, warehouse_dir, ["period"])
+    return run_load(KEY_METRICS, spark, landing_dir, warehouse_dir, ["period"], **selection)
 
 
-def tiktok_account_video_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def tiktok_account_video_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load weekly per-video figures of the linked and the affiliate accounts.
 
     Each row is stamped with ``recorded_date``, the end of the week that its file's banner names.
     """
-    return run_load(ACCOUNT_VIDEOS, spark, landing_dir, warehouse_dir, ["table_name", *INPUT_ORDER])
+    return run_load(ACCOUNT_VIDEOS, spark, landing_dir, warehouse_dir, ["table_name", *INPUT_ORDER], **selection)
 
 
-def tiktok_product_video_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def tiktok_product_video_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load weekly per-product video sales into ``TikTok_Product_Video``."""
-    return run_load(PRODUCT_VIDEOS, spark, landing_dir, warehouse_dir, INPUT_ORDER)
+    return run_load(PRODUCT_VIDEOS, spark, landing_dir, warehouse_dir, INPUT_ORDER, **selection)
 
 
-def tiktok_affiliate_video_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def tiktok_affiliate_video_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, **selection: Unpack[Selection]
+) -> DataFrame:
     """Load weekly affiliate video sales and commissions into ``TikTok_Affiliate_Video``."""
-    return run_load(AFFILIATE_VIDEOS, spark, landing_dir, warehouse_dir, INPUT_ORDER)
+    return run_load(AFFILIATE_VIDEOS, spark, landing_dir, warehouse_dir, INPUT_ORDER, **selection)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sellerlake.functions.file_names import is_report
 from sellerlake.operators.rows import INPUT_ORDER
 from sellerlake.plans import shopee, tiktok
-from sellerlake.plans.loader import Load, append_load, stored_rows
+from sellerlake.plans.loader import Load, prepare, stored_rows
 from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import Landing
 from sellerlake.sources.sheets import LAYOUTS, data_rows, distinct_headers, header_rows
@@ -84,7 +84,8 @@ def _load_workbooks(
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
     workbooks = decode_workbooks(landing.table("workbook_files").where(is_report(load.tables)))
     warehouse.append(PROBLEM_FILES_TABLE, workbooks.unreadable)
-    append_load(load, landing, warehouse, workbooks.rows)
+    with prepare(load, landing, warehouse, source=workbooks.rows) as batch:
+        batch.store()
     return stored_rows(load, warehouse, leading)
 
 

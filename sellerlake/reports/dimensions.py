@@ -29,10 +29,14 @@ PRICE_FIELDS = (
 BUNDLE_FIELDS = tuple(optional(name) for name in ("barcode_combo", "sku_combo", *BUNDLE_SLOTS))
 
 
+def product_rows(sheet_rows: DataFrame) -> DataFrame:
+    """The checked rows of all product lists."""
+    return parse_sheets(sheet_rows, ["Dim_Product"], PRODUCT_FIELDS)
+
+
 def products(sheet_rows: DataFrame) -> DataFrame:
     """Each month's first row for every SKU. If that row has no name, no later one stands in."""
-    rows = parse_sheets(sheet_rows, ["Dim_Product"], PRODUCT_FIELDS)
-    return first_per_group(rows, ["period", "sku"], INPUT_ORDER)
+    return first_per_group(product_rows(sheet_rows), ["period", "sku"], INPUT_ORDER)
 
 
 def current_copy(master_list: DataFrame) -> DataFrame:

@@ -129,9 +129,9 @@ def parse(
     )
 
 
-def parse_export(rows: DataFrame, fields: Fields) -> DataFrame:
+def parse_export(rows: DataFrame, fields: Fields, keep: Sequence[str] = ()) -> DataFrame:
     """Stamp a row export, whose cells are columns already, with its period and :func:`parse` it."""
-    return parse(spread(rows.withColumn("period", file_period()), "period", *INPUT_ORDER), fields)
+    return parse(spread(rows.withColumn("period", file_period()), "period", *INPUT_ORDER), fields, keep)
 
 
 def parse_sheets(sheet_rows: DataFrame, reports: Sequence[str], fields: Fields) -> DataFrame:

@@ -168,22 +168,31 @@ AFFILIATE_VIDEO_FIELDS = (
 
 def orders(order_lines: DataFrame) -> DataFrame:
     """Order lines of all accounts, with amounts parsed from their currency text."""
-    return parse_export(order_lines, ORDER_FIELDS)
+    return _without_overlong(parse_export(order_lines, ORDER_FIELDS, keep=["overlong"]))
 
 
 def returns(csv_files: DataFrame) -> DataFrame:
-    """Returned lines from whole CSV files. A record that is longer than its header is bad."""
+    """Returned lines from whole CSV files."""
     records = named_fields(csv_files, headers_of(RETURN_FIELDS))
-    checked = parse(records, RETURN_FIELDS, keep=["overlong"])
+    return _without_overlong(parse(records, RETURN_FIELDS, keep=["overlong"]))
+
+
+def _without_overlong(checked: DataFrame) -> DataFrame:
+    """A record that is longer than its header is bad, since its cells may have shifted."""
     return reject(checked, F.col("overlong"), BAD_ROW, "more fields than headers").drop("overlong")
 
 
+def key_metric_rows(sheet_rows: DataFrame) -> DataFrame:
+    """Each account's own daily figures."""
+    return parse_sheets(sheet_rows, ["TikTok_Key_Metrics"], (REPORT_DAY, *KEY_MEASURES))
+
+
 def key_metrics(sheet_rows: DataFrame) -> DataFrame:
     """Daily figures summed over all accounts, with conversion in percent recomputed from the sums.
 
     The files' own rates are ignored, since rates of different accounts cannot be averaged.
     """
-    checked = parse_sheets(sheet_rows, ["TikTok_Key_Metrics"], (REPORT_DAY, *KEY_MEASURES))
+    checked = key_metric_rows(sheet_rows)
     is_good, measures = F.col("reject_reason").isNull(), [measure.name for measure in KEY_MEASURES]
     # A rejected row keeps its identity, and so passes through the sum as a group of its own.
     identity = [F.when(~is_good, F.col(name)).alias(name) for name in ("file_name", "row_no", "account_id")]

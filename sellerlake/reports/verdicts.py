@@ -42,21 +42,14 @@ def screen(checked: DataFrame, max_bad_rows: int | None = MAX_BAD_ROWS) -> Scree
 
     Only bad rows are shuffled. ``checked`` is read more than once, so store it first.
     """
-    reason = F.col("reject_reason")
+    reason, bad_rows = F.col("reject_reason"), F.col("bad_rows")
     if max_bad_rows is not None:
-        bad_rows = F.col("bad_rows")
-        refused = (
-            checked.where(reason == BAD_ROW)
-            .groupBy("file_name")
-            .agg(F.count("*").alias("bad_rows"))
-            .where(bad_rows > max_bad_rows)
-        )
-        checked = reject(
-            Lookup(refused, ["file_name"]).join(checked, "left"),
-            reason.isNull() & bad_rows.isNotNull(),
-            FILE_REFUSED,
-            F.concat(F.lit("bad rows in the file: "), bad_rows),
-        ).drop("bad_rows")
+        counts = checked.where(reason == BAD_ROW).groupBy("file_name").agg(F.count("*").alias("bad_rows"))
+        refused = Lookup(counts.where(bad_rows > max_bad_rows), ["file_name"])
+        if refused.count:
+            detail = F.concat(F.lit("bad rows in the file: "), bad_rows)
+            is_refused = reason.isNull() & bad_rows.isNotNull()
+            checked = reject(refused.join(checked, "left"), is_refused, FILE_REFUSED, detail).drop("bad_rows")
     return Screened(
         accepted=checked.where(reason.isNull()).drop("reject_reason", "reject_detail"),
         rejected=checked.where(reason.isNotNull()).select(

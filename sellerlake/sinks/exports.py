@@ -4,37 +4,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sellerlake.operators.joins import Lookup
 from sellerlake.operators.rows import small_table
-from sellerlake.sinks.warehouse import Periods
-from sellerlake.storage import checkpoint
+from sellerlake.sinks.warehouse import Periods, period_folder
+from sellerlake.storage import checkpoint, matching_paths, qualified
 
 
-def export_periods(rows: DataFrame, folder: str, order: Sequence[Column | str] = ()) -> DataFrame:
-    """Write ``rows`` as JSON lines, null fields kept, and return the export as read back.
+def export_periods(
+    rows: DataFrame,
+    folder: str,
+    order: Sequence[Column | str] = (),
+    replaced: Periods = (),
+    split_by: Sequence[str] = (),
+) -> DataFrame:
+    """Write ``rows`` as JSON lines, null fields kept, and return the whole export as read back.
 
-    The periods of ``rows`` replace their earlier exports; other periods stay. With ``order``, a
-    period is sorted across its files: they are written in parallel and follow each other by name.
+    The periods of ``rows``, and the ``replaced`` ones even without rows, take the place of their
+    earlier exports; other periods stay. With ``order``, a period is sorted across its files: they
+    are written in parallel and follow each other by name. ``split_by`` names columns of a few plain
+    words, which divide a period into folders.
     """
+    spark, partitions, written = rows.sparkSession, ["period", *split_by], Observation()
     if order:
-        rows = rows.repartitionByRange("period", *order).sortWithinPartitions("period", *order)
+        rows = rows.repartitionByRange("period", *order).sortWithinPartitions(*partitions, *order)
     (
-        rows.write.mode("overwrite")
+        rows.observe(written, F.collect_set(F.struct(*partitions)).alias("partitions"))
+        .write.mode("overwrite")
         .options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
-        .partitionBy("period")
+        .partitionBy(*partitions)
         .json(folder)
     )
-    return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
-
-
-def export_empty_periods(spark: SparkSession, folder: str, periods: Periods) -> None:
-    """Export no rows for ``periods``, so that an earlier export of them does not stay in force."""
-    nothing = small_table(spark, "line string")
-    for period in periods:
-        nothing.write.mode("overwrite").text(f"{folder}/period={period or '__HIVE_DEFAULT_PARTITION__'}")
+    folder, fresh = qualified(spark, folder), set()
+    for period, *words in written.get["partitions"]:
+        fresh.add("/".join([period_folder(folder, period), *map("{}={}".format, split_by, words)]))
+    for period in {*replaced, *(partition[0] for partition in written.get["partitions"])}:
+        for stale in set(matching_paths(spark, period_folder(folder, period) + "/*=*" * len(split_by))) - fresh:
+            small_table(spark, "line string").write.mode("overwrite").text(stale)
+    return spark.read.schema(rows.schema).json(folder, mode="FAILFAST")
 
 
 def with_position(export: DataFrame) -> DataFrame:

@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 from sellerlake.operators.rows import last_per_group
 from sellerlake.sinks.warehouse import Warehouse
 
-
-def store_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
-    """Store a batch as a partition of its own, so that a retried batch replaces its first try."""
-    warehouse.overwrite(table, rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
+# This many batches are folded into one partition, as many of those into one, and so on.
+FOLD_BATCHES = 8
 
 
 @dataclass(frozen=True)
@@ -22,8 +20,12 @@ class UpsertTable:
     """A table in which each key's row of the newest batch stands.
 
     Parquet cannot be updated in place. So changed rows are added to ``<name>_Versions``, and ``name``
-    is a view of the current ones. A batch then costs its own size and not the table's, and a crash
-    can never damage what earlier batches stored. A key is deleted by a row that fails ``exists``.
+    is a view of the current ones. A key is deleted by a row that fails ``exists``.
+
+    Partitions are used like the digits of a counter. Most batches write only their own rows, and
+    one that carries folds all lower partitions into its own. A batch overwrites only a partition
+    that has been folded before, so a crash damages nothing, and a hundred thousand batches use
+    fewer than forty partitions.
     """
 
     name: str
@@ -36,13 +38,20 @@ class UpsertTable:
         return f"{self.name}_Versions"
 
     def upsert(self, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace ``rows``, which have one row per key."""
-        store_batch(warehouse, self.versions, rows, batch_id)
+        """Insert or replace ``rows``, which have one row per key. Batches count from 0 without gaps."""
+        digit, first_slot = batch_id + 1, 0
+        while digit % FOLD_BATCHES == 0:
+            digit, first_slot = digit // FOLD_BATCHES, first_slot + FOLD_BATCHES
+        versions = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if first_slot:
+            lower = warehouse.read(self.versions).where(F.col("slot") < first_slot).drop("slot")
+            versions = last_per_group(versions.unionByName(lower), self.keys, ["batch_id"])
+        warehouse.overwrite(self.versions, versions.withColumn("slot", F.lit(first_slot + digit % FOLD_BATCHES)))
         self._create_view(warehouse)
 
     def versions_before(self, warehouse: Warehouse, batch_id: int) -> DataFrame:
         """All that earlier batches stored. A retried batch must not build on its own first try."""
-        return warehouse.read(self.versions).where(F.col("batch_id") < batch_id)
+        return warehouse.read(self.versions).where(F.col("batch_id") < batch_id).drop("slot")
 
     def newest(self, versions: DataFrame) -> DataFrame:
         """The rows that stand, among some of the stored ``versions``."""
@@ -56,7 +65,7 @@ class UpsertTable:
     def _create_view(self, warehouse: Warehouse) -> None:
         columns = warehouse.read(self.versions).columns
         keys = ", ".join(self.keys)
-        values = ", ".join(name for name in columns if name not in (*self.keys, "batch_id"))
+        values = ", ".join(name for name in columns if name not in (*self.keys, "batch_id", "slot"))
         warehouse.spark.sql(
             f"""
             CREATE VIEW IF NOT EXISTS {warehouse.sql_name(self.name)} AS

@@ -6,7 +6,7 @@ import datetime as dt
 import hashlib
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,7 @@ from sellerlake.operators.rows import stack
 Periods = Collection[dt.date | None]
 
 # A table is partitioned by the first of these columns that it has.
-PARTITION_TYPES = {"batch_id": "bigint", "period": "date"}
+PARTITION_TYPES = {"slot": "int", "event_day": "date", "period": "date"}
 
 
 class Warehouse:
@@ -77,13 +77,17 @@ class Warehouse:
         """Add rows to a table, creating it if it is missing."""
         self._insert(table, rows, overwrite=False)
 
-    def append_missing(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add those rows whose key is not stored yet. This completes an append that broke off."""
+    def append_missing(self, table: str, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> None:
+        """Add those rows whose key is not stored yet. This completes an append that broke off.
+
+        ``among`` narrows the stored rows that are searched, usually to the partitions of ``rows``.
+        """
         if storage.has_unfinished_write(self.spark, f"{self.folder}/{table}"):
             self.append(table, rows.limit(0))
             self._find_partitions(table)
         if self.has_table(table):
-            rows = rows.join(self.read(table).select(*keys), list(keys), "left_anti")
+            stored = self.read(table) if among is None else self.read(table).where(among)
+            rows = Lookup(stored.select(*keys), keys).join(rows, "left_anti")
         self.append(table, rows)
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
@@ -93,9 +97,10 @@ class Warehouse:
     def replace_periods(self, table: str, rows: DataFrame, periods: Periods) -> None:
         """Make ``rows`` the whole content of ``periods``, and leave all other periods alone."""
         self.create(table, rows.schema)
-        stale = periods_of(self.read(table).where(in_periods(periods)))
-        self.overwrite(table, rows)
-        for period in stale - periods_of(rows) if stale else ():
+        stale = {it for it in periods if storage.has_files(self.spark, period_folder(f"{self.folder}/{table}", it))}
+        written = Observation()
+        self.overwrite(table, rows.observe(written, F.collect_set(F.struct("period")).alias("periods")))
+        for period in stale.difference(period for (period,) in written.get["periods"]):
             self.spark.sql(
                 f"INSERT OVERWRITE {self.sql_name(table)} "
                 f"PARTITION (period = {quote_text(str(period)) if period else 'NULL'}) "
@@ -154,6 +159,11 @@ def in_periods(periods: Periods) -> Column:
     return is_listed | period.isNull() if None in periods else is_listed
 
 
+def period_folder(folder: str, period: dt.date | None) -> str:
+    """Where Spark puts the files of one period."""
+    return f"{folder}/period={period or '__HIVE_DEFAULT_PARTITION__'}"
+
+
 def periods_of(rows: DataFrame) -> set[dt.date | None]:
     """The periods that occur in ``rows``: at most one value per calendar month."""
     return {row.period for row in rows.select("period").distinct().collect()}

@@ -57,11 +57,13 @@ def csv_records(files: DataFrame, read_header: Callable[[Column], Column]) -> Da
     )
 
 
-def named_fields(files: DataFrame, headers: Sequence[str]) -> DataFrame:
+def named_fields(files: DataFrame, headers: Sequence[str], keep_tabs: bool = False) -> DataFrame:
     """Records with one text column for each of ``headers``, and whether they are ``overlong``.
 
-    Tabs are deleted: TikTok pads ids and times with them so that spreadsheets leave them alone.
+    TikTok pads ids and times with tabs, so that spreadsheets leave them alone. They are deleted
+    unless ``keep_tabs``.
     """
+    cleaned = "{}" if keep_tabs else "replace({}, '\\t')"
 
     def read_header(fields: Column) -> Column:
         return F.struct(header_places(fields, headers).alias("places"), F.size(fields).alias("width"))
@@ -70,7 +72,7 @@ def named_fields(files: DataFrame, headers: Sequence[str]) -> DataFrame:
         "* EXCEPT (header, cells)",
         "size(cells) > header.width AS overlong",
         *(
-            f"replace(get(cells, header.places[{place}]), '\\t') AS {quote_name(header)}"
+            cleaned.format(f"get(cells, header.places[{place}])") + f" AS {quote_name(header)}"
             for place, header in enumerate(headers)
         ),
     )

@@ -1,6 +1,6 @@
 """The per-file step of the workbook scan: the cell values of one Excel file.
 
-This is the only Python that runs on executors. It needs nothing else from the package.
+It runs on the executors, and needs nothing else from the package.
 """
 
 from __future__ import annotations
@@ -10,9 +10,7 @@ import io
 import itertools
 import posixpath
 import re
-import struct
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -31,11 +29,6 @@ ROW_SCHEMA = pa.schema(
 ROWS_PER_BATCH = 4096
 
 _LEGACY_SIGNATURE = b"\xd0\xcf\x11\xe0"
-# What a damaged archive or a malformed part raises while it is read.
-_DAMAGE = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError,
-    RuntimeError, OSError, struct.error,
-)
 # Excel's built-in number formats that show a date or a time.
 _BUILT_IN_FORMATS = {
     "14": "mm-dd-yy", "15": "d-mmm-yy", "16": "d-mmm", "17": "mmm-yy", "18": "h:mm AM/PM",
@@ -65,7 +58,8 @@ def _decoded(content: bytes) -> list[pa.RecordBatch]:
     try:
         records = (_record(*place, cells) for *place, cells in _rows(content) if cells)
         return [pa.RecordBatch.from_pylist(part, ROW_SCHEMA) for part in itertools.batched(records, ROWS_PER_BATCH)]
-    except _DAMAGE as error:
+    except Exception as error:
+        # Damage can surface as any error, and none may stop the other files.
         return [pa.RecordBatch.from_pylist([{"error": f"{type(error).__name__}: {error}"}], ROW_SCHEMA)]
 
 
@@ -146,10 +140,7 @@ def _xls_rows(content: bytes) -> Iterator[SheetRow]:
         import xlrd
     except ImportError as error:
         raise RuntimeError("reading legacy .xls files needs xlrd on the executors") from error
-    try:
-        book = xlrd.open_workbook(file_contents=content, formatting_info=True)
-    except Exception as error:
-        raise ValueError(f"not a readable .xls file: {error}") from error
+    book = xlrd.open_workbook(file_contents=content, formatting_info=True)
     epoch = _EPOCH_1904 if book.datemode else _EPOCH_1900
 
     def read(cell) -> Cell:

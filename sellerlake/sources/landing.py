@@ -7,8 +7,9 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sellerlake.functions.file_names import is_period
+from sellerlake.functions.file_names import is_period, is_report
 from sellerlake.storage import has_files
 
 # The text cells that are read from each row export.
@@ -52,10 +53,16 @@ PERSONAL_CELLS = {
     "tiktok_order_lines": ["recipient", "phone", "buyer_message"],
 }
 
+_NAMED_COLUMNS = 50
 _FILE = "file_name string, account_id bigint, exported_at timestamp_ntz"
 _ACCOUNT_ROW = "file_name string, row_no bigint, account_id bigint, exported_at timestamp_ntz"
 _MASTER_ROW = "file_name string, row_no bigint, exported_at timestamp_ntz"
-_LINEAGE = {"price_list": _MASTER_ROW, "bundle_rows": f"{_MASTER_ROW}, sheet_name string"}
+_LINEAGE = {
+    "price_list": _MASTER_ROW,
+    "bundle_rows": f"{_MASTER_ROW}, sheet_name string",
+    # A CSV record with more fields than its header is marked, and lands without its shifted cells.
+    "tiktok_order_lines": f"{_ACCOUNT_ROW}, overlong boolean",
+}
 
 SCHEMAS = {
     **{
@@ -72,7 +79,8 @@ SCHEMAS = {
         "upload_id bigint, file_name string, account_id bigint, uploaded_at timestamp_ntz, "
         "content string"
     ),
-    "ingested_files": f"upload_id bigint, {_FILE}",
+    "ingested_files": f"upload_id bigint, {_FILE}, content_hash string, undeclared_columns array<string>",
+    "undeclared_cells": "file_name string, row_no bigint, header string, value string",
     "table_catalog": (
         "table_name string, table_no bigint, file_format string, "
         "column_specs array<struct<name: string, type: string, mode: string>>"
@@ -103,8 +111,15 @@ class Landing:
             return rows
         return rows.where(is_period(self.periods))
 
-    def unknown_columns(self, name: str) -> list[str]:
-        """The stored columns that are neither read nor known to be personal."""
+    def unknown_columns(self, name: str, reports: Collection[str]) -> list[str]:
+        """Columns that are neither read nor known to be dropped: stored ones, and those of raw ``reports``.
+
+        This is for a warning, so only the first few of the latter are fetched. All are in the
+        table ``ingested_files``.
+        """
         known = {*self.table(name).columns, *PERSONAL_CELLS.get(name, ())}
-        stored = self.spark.read.parquet(self.location(name)).columns
-        return [column for column in stored if column not in known]
+        unknown = [column for column in self.spark.read.parquet(self.location(name)).columns if column not in known]
+        if self.has_table("ingested_files"):
+            headers = self.table("ingested_files").where(is_report(reports)).select(F.explode("undeclared_columns"))
+            unknown += [row.col for row in headers.distinct().orderBy("col").take(_NAMED_COLUMNS)]
+        return unknown

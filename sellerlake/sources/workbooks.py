@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -30,13 +31,13 @@ class Workbooks:
     unreadable: DataFrame
 
 
-def decode_workbooks(files: DataFrame) -> Workbooks:
-    """Decode the binary ``content`` of ``files``, once. A broken file gives no rows at all."""
+def decode_workbooks(files: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Workbooks:
+    """Decode the binary ``content`` of ``files`` once, into ``store``. A broken file gives no rows at all."""
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(excel.ROW_SCHEMA)])
     # Zipped XML is far more work per byte than a scan assumes when it sizes its splits.
     tasks = max(files.rdd.getNumPartitions(), partitions_for(files))
     spread = files.repartition(tasks, "file_name")
-    decoded = checkpoint(spread.mapInArrow(excel.decode_workbooks, schema))
+    decoded = store(spread.mapInArrow(excel.decode_workbooks, schema))
     is_number = F.transform("cell_types", lambda kind: kind.eqNullSafe("number"))
     error = F.col("error")
     return Workbooks(

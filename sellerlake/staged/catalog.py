@@ -7,20 +7,34 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
-
-from sellerlake.functions.quoting import quote_name, quote_text
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+from sellerlake.functions.quoting import quote_text
 
 LOADABLE_FORMAT = "NEWLINE_DELIMITED_JSON"
 REQUIRED = "REQUIRED"
+REPEATED = "REPEATED"
 RECORD = "RECORD"
 # Spark has no time-of-day type that Parquet tables accept, so times are stored as checked text.
 SCALAR_TYPES = {
     "STRING": StringType(),
     "INTEGER": LongType(),
     "FLOAT": DoubleType(),
+    "BOOLEAN": BooleanType(),
     "DATE": DateType(),
     "TIME": StringType(),
+    "TIMESTAMP": TimestampNTZType(),
 }
 
 
@@ -32,10 +46,6 @@ class ColumnSpec:
     type: str
     mode: str
 
-    def __post_init__(self) -> None:
-        if self.type != RECORD and self.type not in SCALAR_TYPES:
-            raise ValueError(f"Column {self.name} has the unknown type {self.type}")
-
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -45,41 +55,38 @@ class CatalogTable:
     file_format: str
     columns: Sequence[ColumnSpec]
 
+    @property
+    def problem(self) -> str | None:
+        """Why the table can be neither created nor loaded, if that is so."""
+        unknown = (spec for spec in self.columns if spec.type != RECORD and spec.type not in SCALAR_TYPES)
+        return next((f"Column {spec.name} of {self.name} has the unknown type {spec.type}" for spec in unknown), None)
+
     @property
     def is_loadable(self) -> bool:
-        """Whether uploads are loaded into it. Tables of other formats are only created."""
-        return self.file_format == LOADABLE_FORMAT
+        """Whether uploads are loaded into it. Sound tables of other formats are only created."""
+        return self.file_format == LOADABLE_FORMAT and not self.problem
+
+    @property
+    def plain_columns(self) -> list[ColumnSpec]:
+        """The columns that have one value per record, which is all but the fields within a list."""
+        lists = tuple(f"{spec.name}." for spec in self.columns if spec.mode == REPEATED)
+        return [spec for spec in self.columns if not spec.name.startswith(lists)]
+
+    def fields_of(self, parent: str = "") -> Iterator[tuple[str, ColumnSpec]]:
+        """The fields of a record, or else the top-level columns, with their short names."""
+        for spec in self.columns:
+            owner, _, name = spec.name.rpartition(".")
+            if owner == parent:
+                yield name, spec
 
     def schema(self, parent: str = "") -> StructType:
         """The nested Spark schema. Parquet cannot enforce a mode, so it is kept as the comment."""
-        return StructType(
-            [
-                StructField(
-                    name,
-                    self.schema(spec.name) if spec.type == RECORD else SCALAR_TYPES[spec.type],
-                    metadata={"comment": spec.mode},
-                )
-                for _, name, spec in self._fields_of(parent)
-            ]
-        )
+        fields = self.fields_of(parent)
+        return StructType([StructField(name, self._type(spec), metadata={"comment": spec.mode}) for name, spec in fields])
 
-    def typed_columns(self, parent: str = "") -> list[str]:
-        """SQL for the typed columns, from an array ``cells`` of checked text in catalog order."""
-        columns = []
-        for place, name, spec in self._fields_of(parent):
-            if spec.type == RECORD:
-                fields = ", ".join(self.typed_columns(spec.name))
-                value = f"IF(cells[{place}] IS NULL, NULL, struct({fields}))"
-            else:
-                value = f"CAST(cells[{place}] AS {SCALAR_TYPES[spec.type].simpleString()})"
-            columns.append(f"{value} AS {quote_name(name)}")
-        return columns
-
-    def _fields_of(self, parent: str) -> Iterator[tuple[int, str, ColumnSpec]]:
-        for place, spec in enumerate(self.columns):
-            owner, _, name = spec.name.rpartition(".")
-            if owner == parent:
-                yield place, name, spec
+    def _type(self, spec: ColumnSpec) -> DataType:
+        single = self.schema(spec.name) if spec.type == RECORD else SCALAR_TYPES[spec.type]
+        return ArrayType(single) if spec.mode == REPEATED else single
 
 
 @dataclass(frozen=True)
@@ -116,3 +123,7 @@ class Catalog:
     def is_loadable(self) -> Column:
         """Whether ``table_name`` is a table that uploads are loaded into."""
         return F.col("table_name").isin([table.name for table in self.tables if table.is_loadable])
+
+    def is_faulty(self) -> Column:
+        """Whether ``table_name`` is a table whose entry has a ``problem``."""
+        return F.col("table_name").isin([table.name for table in self.tables if table.problem])

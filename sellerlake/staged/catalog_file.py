@@ -6,6 +6,7 @@ The file lists tables as ``{name, format, schema}``. A schema lists columns as
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple
 from pathlib import Path
@@ -13,18 +14,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from sellerlake.sources.landing import SCHEMAS, Landing
-from sellerlake.staged.catalog import Catalog, ColumnSpec
+from sellerlake.staged.catalog import Catalog, CatalogTable, ColumnSpec
 
 try:
     import yaml
 except ImportError:
     yaml = None
 
+logger = logging.getLogger(__name__)
+
 
 def publish_catalog(spark: SparkSession, catalog_file: str, landing_dir: str) -> DataFrame:
     """Add the tables of a YAML file to the landing zone's catalog, and return the catalog.
 
     A table that is published already stays as it is, just like the warehouse table made from it.
+    So an entry with an unknown type is logged and left out, and can be published once it is mended.
     """
     if yaml is None:
         raise RuntimeError("Reading a catalog file needs PyYAML")
@@ -32,10 +36,13 @@ def publish_catalog(spark: SparkSession, catalog_file: str, landing_dir: str) ->
     published = Catalog.read(landing.table("table_catalog")).tables if landing.has_table("table_catalog") else []
     known = {table.name for table in published}
     declared = yaml.safe_load(Path(catalog_file).read_text(encoding="utf-8"))
-    rows = [
-        (table["name"], table_no, table["format"], list(map(astuple, _flattened(table["schema"]))))
-        for table_no, table in enumerate((it for it in declared if it["name"] not in known), start=len(known))
-    ]
+    rows = []
+    for entry in (it for it in declared if it["name"] not in known):
+        table = CatalogTable(entry["name"], entry["format"], list(_flattened(entry["schema"])))
+        if table.problem:
+            logger.error("%s, so the table is not published", table.problem)
+        else:
+            rows.append((table.name, len(known) + len(rows), table.file_format, list(map(astuple, table.columns))))
     additions = spark.createDataFrame(rows, SCHEMAS["table_catalog"])
     additions.write.mode("append").parquet(landing.location("table_catalog"))
     return landing.table("table_catalog")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from sellerlake.functions.file_names import file_stem
 from sellerlake.operators.rows import small_table, stack
+from sellerlake.session import partitions_for
 from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import Landing
 from sellerlake.staged import loader, records
@@ -81,25 +82,26 @@ def nested_record_load(spark: SparkSession, landing_dir: str, warehouse_dir: str
 def staged_date_repair(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rewrite every upload with ISO dates and without broken lines, and say what became of each.
 
-    The usable lines are written under ``exports/repaired``, one folder per report and month, and
-    the others to ``Staged_Date_Rejects``. ``Staged_Date_Repairs`` keeps every line by upload.
+    The usable lines are written under ``exports/repaired``, one folder per upload below that of its
+    report and month, and the others to ``Staged_Date_Rejects``. ``Staged_Date_Repairs`` keeps every
+    line with its upload's file name and account.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    uploads = Landing(spark, landing_dir).table("staged_files")
-    uploads = uploads.select("upload_id", "content", file_stem().alias("file"))
-    repaired = records.repair_dates(records.split_records(uploads, "file"))
+    repaired = records.repair_dates(records.split_records(Landing(spark, landing_dir).table("staged_files")))
     columns = ["upload_id", "line_no", "outcome", "date"]
-    warehouse.overwrite(REPAIRS_TABLE, repaired.select(*columns, "file", records.repaired_line().alias("line")))
+    line = records.repaired_line().alias("line")
+    warehouse.overwrite(REPAIRS_TABLE, repaired.select(*columns, "file_name", "account_id", line))
     lines = warehouse.read(REPAIRS_TABLE)
     warehouse.overwrite(REJECTS_TABLE, lines.where(~records.is_usable()).drop("date"))
     (
         lines.where(records.is_usable())
-        .repartitionByRange("file", "upload_id", "line_no")
+        .withColumn("file", file_stem())
+        .repartitionByRange(partitions_for(lines), "upload_id", "line_no")
         .sortWithinPartitions("file", "upload_id", "line_no")
-        .select("file", "line")
+        .select("file", "upload_id", "line")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file")
+        .partitionBy("file", "upload_id")
         .text(warehouse.export_folder("repaired"))
     )
     return lines.select(*columns)
@@ -131,7 +133,8 @@ def warehouse_table_setup(spark: SparkSession, landing_dir: str, warehouse_dir:
     columns = []
     for table in loader.tables_named_in(demand, catalog):
         loader.create_table(warehouse, table)
-        columns += _created_columns(table, warehouse.read(table.name).schema)
+        if not table.problem:
+            columns += _created_columns(table, warehouse.read(table.name).schema)
     return small_table(spark, _COLUMN_LIST, columns).join(demand, "table_name")
 
 

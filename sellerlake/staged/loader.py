@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -16,9 +17,11 @@ from sellerlake.reports.verdicts import BAD_ROW, FILE_REFUSED, MAX_BAD_ROWS
 from sellerlake.session import run_concurrently
 from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.staged.catalog import Catalog, CatalogTable
-from sellerlake.staged.records import check_records, is_usable, repair_dates, split_records
+from sellerlake.staged.records import check_records, is_usable, repair_dates, split_records, typed_columns
 from sellerlake.storage import checkpoint, scratch_folder, write_through
 
+logger = logging.getLogger(__name__)
+
 # An upload enters the first table before any of its rows is written, and the second after all are.
 STARTED_TABLE = "Staged_Uploads_Started"
 LOG_TABLE = "Staged_Uploads"
@@ -29,8 +32,11 @@ _LINEAGE = "file_name string, row_no bigint, account_id bigint, upload_id bigint
 
 
 def create_table(warehouse: Warehouse, table: CatalogTable) -> None:
-    """Create a catalog table, with lineage columns, unless it exists."""
-    warehouse.create(table.name, StructType([*table.schema(), *StructType.fromDDL(_LINEAGE)]))
+    """Create a catalog table, with lineage columns, unless it exists. A faulty entry is only logged."""
+    if table.problem:
+        logger.error("%s, so the table's uploads fail", table.problem)
+    else:
+        warehouse.create(table.name, StructType([*table.schema(), *StructType.fromDDL(_LINEAGE)]))
 
 
 def tables_named_in(rows: DataFrame, catalog: Catalog) -> list[CatalogTable]:
@@ -85,6 +91,18 @@ def loadable_rows(name: str, uploads: DataFrame, catalog: Catalog) -> DataFrame:
     return _typed_rows(Lookup(refused, ["upload_id"]).join(records, "left_anti"), table)
 
 
+def foretell_uploads(uploads: DataFrame, catalog: Catalog) -> DataFrame:
+    """What loading would make of each upload's records, and the first bad one, without storing any."""
+    routed = catalog.route(uploads)
+    records = checkpoint(_with_reason(split_records(routed), catalog).select("upload_id", "line_no", "outcome", "reason", "violations"))
+    problem = F.expr("format_string('row %d: %s is %s', line_no, violations[0].column_name, violations[0].problem)")
+    problems = records.where(F.col("reason") == BAD_ROW).groupBy("upload_id").agg(F.min_by(problem, "line_no").alias("first_problem"))
+    return _verdicts(routed, records, catalog).join(problems, "upload_id", "left").selectExpr(
+        "table_name", "file_name", "upload_id", "records - dropped - bad AS good_rows", "bad AS bad_rows",
+        "dropped AS set_aside_rows", "status = 'refused' AS is_refused", "first_problem",
+    )
+
+
 def stored_lineage(warehouse: Warehouse, tables: Sequence[CatalogTable]) -> list[DataFrame]:
     """For each table, the ``table_name``, ``file_name`` and ``period`` of its uploaded rows."""
     return [
@@ -120,6 +138,7 @@ def _verdicts(uploads: DataFrame, records: DataFrame, catalog: Catalog) -> DataF
     )
     status = (
         F.when(F.col("table_name").isNull(), "unrouted")
+        .when(catalog.is_faulty(), "failed")
         .when(~catalog.is_loadable(), "skipped")
         .when(F.col("bad") > MAX_BAD_ROWS, "refused")
         .otherwise("loaded")
@@ -144,8 +163,8 @@ def _newest_of_each_file(good: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _typed_rows(records: DataFrame, table: CatalogTable) -> DataFrame:
     good = records.where((F.col("table_name") == table.name) & F.col("reason").isNull())
-    lineage = ["file_name", "line_no AS row_no", "account_id", "upload_id", "period"]
-    return good.selectExpr(*table.typed_columns(), *lineage)
+    lineage = ["file_name", F.col("line_no").alias("row_no"), "account_id", "upload_id", "period"]
+    return good.select(*typed_columns(table), *lineage)
 
 
 def _rejects(records: DataFrame) -> DataFrame:

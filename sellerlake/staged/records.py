@@ -6,6 +6,7 @@ The catalog enters the plan as data, so one pass checks the uploads of all table
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from sellerlake.functions import json_lines
 from sellerlake.functions.arrays import with_value
 from sellerlake.functions.cells import integer, number_text
-from sellerlake.functions.dates import clock, day, iso_date
+from sellerlake.functions.dates import clock, day, iso_date, timestamp
 from sellerlake.functions.json_lines import field_index, field_value, marked, scalar_text
-from sellerlake.session import parallelism
-from sellerlake.staged.catalog import RECORD, REQUIRED, Catalog, ColumnSpec
+from sellerlake.session import TASK_BYTES, partitions_for, scanned_bytes
+from sellerlake.staged.catalog import RECORD, REPEATED, REQUIRED, SCALAR_TYPES, Catalog, CatalogTable, ColumnSpec
 
 DATE_FIELD = marked("Date")
+LINES_PER_BLOCK = 2000
 UNUSABLE = ("malformed", "bad_date")
 
 # Stands for a field whose record is absent or no object. No marked value is empty.
@@ -32,14 +34,17 @@ _RULES_TYPE = (
 def split_records(uploads: DataFrame, *cluster_by: str) -> DataFrame:
     """One row per non-empty ``line`` of each upload's ``content``, with its 0-based ``line_no``.
 
-    Lines are dealt out in even ranges, so that one huge upload is parsed by many tasks.
+    Lines are dealt out in blocks, so that one huge upload is parsed by many tasks. Uploads that
+    agree in ``cluster_by`` are spread no further than the size of the input calls for.
     """
+    share = F.pmod(F.xxhash64("upload_id"), F.lit(1 + scanned_bytes(uploads) // TASK_BYTES))
+    keys = [*cluster_by, share] if cluster_by else ["upload_id"]
     lineage = [name for name in uploads.columns if name != "content"]
     return (
         uploads.select(*lineage, F.posexplode(F.split("content", "\n")).alias("line_no", "line"))
         .where(F.col("line") != "")
         .withColumn("line_no", F.col("line_no").cast("long"))
-        .repartitionByRange(parallelism(uploads.sparkSession), *cluster_by, "upload_id", "line_no")
+        .repartition(partitions_for(uploads), *keys, F.floor(F.col("line_no") / LINES_PER_BLOCK))
     )
 
 
@@ -93,9 +98,9 @@ def repaired_line() -> Column:
 def check_records(repaired: DataFrame, catalog: Catalog) -> DataFrame:
     """Check repaired records against the columns of their ``table_name``.
 
-    Adds ``cells``, the text of each declared column where its value fits, and ``violations``, a
+    Adds ``cells``, the text of each plain column where its value fits, and ``violations``, a
     list of ``(column_name, problem)``. Both are null for a record that is not usable or whose
-    table takes no uploads.
+    table takes no uploads. A list stays marked JSON in its cell, and all its elements are checked.
     """
     rules = F.when(is_usable(), F.try_element_at(_rules(catalog), F.col("table_name")))
     found = with_value(
@@ -114,23 +119,93 @@ def check_records(repaired: DataFrame, catalog: Catalog) -> DataFrame:
             ),
         )
 
+    in_lists = [
+        F.when(F.col("table_name") == table.name, _nested_violations(table, spec, F.get("cells", place))).otherwise(F.array())
+        for table in catalog.tables
+        for place, spec in enumerate(table.plain_columns)
+        if table.is_loadable and spec.mode == REPEATED
+    ]
+    violations = F.array_distinct(F.concat("violations", *in_lists)) if in_lists else F.col("violations")
     return (
         repaired.withColumn("verdicts", F.zip_with(rules, found, verdict))
-        .withColumns(
-            {"cells": F.col("verdicts.cell"), "violations": F.array_compact("verdicts.violation")}
-        )
+        .withColumns({"cells": F.col("verdicts.cell"), "violations": F.col("verdicts.violation")})
+        .withColumn("violations", F.array_compact(violations))
         .drop("verdicts", "names", "values", "written_date", "date")
     )
 
 
+def typed_columns(table: CatalogTable, parent: str = "") -> list[Column]:
+    """A table's typed columns, from the ``cells`` of records without violations."""
+    columns, places = [], {spec: place for place, spec in enumerate(table.plain_columns)}
+    for name, spec in table.fields_of(parent):
+        cell = F.col("cells")[places[spec]]
+        if spec.mode == REPEATED:
+            value = _nested_value(table, spec, cell)
+        elif spec.type == RECORD:
+            value = F.when(cell.isNotNull(), F.struct(*typed_columns(table, spec.name)))
+        else:
+            value = cell.cast(SCALAR_TYPES[spec.type])
+        columns.append(value.alias(name))
+    return columns
+
+
+def _nested_value(table: CatalogTable, spec: ColumnSpec, value: Column) -> Column:
+    """The typed form of a marked value that is a list or lies within one."""
+    if spec.mode == REPEATED:
+        return F.transform(json_lines.elements(value), lambda element: _nested_value(table, _single(spec), element))
+    if spec.type != RECORD:
+        return _fitting_text(F.lit(spec.type), value).cast(SCALAR_TYPES[spec.type])
+
+    def record(field: Callable[[str], Column]) -> Column:
+        return F.struct(*(_nested_value(table, inner, field(name)).alias(name) for name, inner in table.fields_of(spec.name)))
+
+    return _within(value, record)
+
+
+def _nested_violations(table: CatalogTable, spec: ColumnSpec, value: Column) -> Column:
+    """The violations of such a value and of all below it, in an array that may also hold nulls."""
+    rule = F.struct(F.lit(spec.name).alias("name"))
+    own = F.when(value.isNull(), _violation(rule, "missing") if spec.mode == REQUIRED else None).when(
+        _fitting_text(F.lit(_rule_type(spec)), value).isNull(), _violation(rule, "wrong_type")
+    )
+
+    def of_fields(field: Callable[[str], Column]) -> Column:
+        return F.concat(*(_nested_violations(table, inner, field(name)) for name, inner in table.fields_of(spec.name)))
+
+    if spec.mode == REPEATED:
+        below = F.flatten(F.transform(json_lines.elements(value), lambda it: _nested_violations(table, _single(spec), it)))
+    else:
+        below = _within(value, of_fields) if spec.type == RECORD else F.lit(None)
+    return F.coalesce(below, F.array(own))
+
+
+def _within(value: Column, use: Callable[[Callable[[str], Column]], Column]) -> Column:
+    """``use`` applied to the fields of a marked object, found by name in any case; null if it is no object."""
+
+    def index_of(fields: Column) -> Column:
+        return field_index(F.transform(F.map_keys(fields), lambda key: F.lower(key)), F.map_values(fields))
+
+    index = with_value(json_lines.nested_fields(value), index_of)
+    used = with_value(index, lambda fields: use(lambda name: field_value(fields, marked(name.lower()))))
+    return F.when(json_lines.is_object(value), used)
+
+
+def _single(spec: ColumnSpec) -> ColumnSpec:
+    return ColumnSpec(spec.name, spec.type, "NULLABLE")
+
+
+def _rule_type(spec: ColumnSpec) -> str:
+    return REPEATED if spec.mode == REPEATED else spec.type
+
+
 def _rules(catalog: Catalog) -> Column:
     """Each loadable table's columns, with their paths spelt like lower-cased marked names."""
 
     def rule(spec: ColumnSpec) -> dict:
         top, *below = map(marked, spec.name.lower().split("."))
-        return dict(name=spec.name, type=spec.type, required=spec.mode == REQUIRED, top=top, below=below)
+        return dict(name=spec.name, type=_rule_type(spec), required=spec.mode == REQUIRED, top=top, below=below)
 
-    rules = {it.name: [rule(spec) for spec in it.columns] for it in catalog.tables if it.is_loadable}
+    rules = {it.name: [rule(spec) for spec in it.plain_columns] for it in catalog.tables if it.is_loadable}
     return F.from_json(F.lit(json.dumps(rules)), _RULES_TYPE)
 
 
@@ -157,6 +232,9 @@ def _fitting_text(column_type: Column, value: Column) -> Column:
         .when(column_type == "INTEGER", integer(text).cast("string"))
         .when(column_type == "DATE", iso_date(text).cast("string"))
         .when(column_type == "TIME", clock(text))
+        .when(column_type == "TIMESTAMP", timestamp(text).cast("string"))
+        .when((column_type == "BOOLEAN") & json_lines.is_boolean(value), text)
+        .when((column_type == REPEATED) & value.startswith("["), value)
         .when((column_type == RECORD) & json_lines.is_object(value), "{}"),
     )
 

@@ -46,6 +46,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def folder_until_success(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in ``parent``, and remove it again only if the block ends without an error."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    yield folder
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Make a folder unless it exists, on any file system that Spark can write."""
     file_system, path = _resolve(spark, location)
@@ -58,6 +68,12 @@ def has_files(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob."""
+    file_system, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
 def has_unfinished_write(spark: SparkSession, folder: str) -> bool:
     """Whether a killed write left task output in ``folder``, which the next write would publish."""
     return has_files(spark, f"{folder}/_temporary")

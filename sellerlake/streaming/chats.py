@@ -7,13 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellerlake.functions.dates import epoch_seconds
-from sellerlake.operators.joins import salted_join
+from sellerlake.functions.dates import epoch_seconds, month_of
+from sellerlake.operators.joins import Lookup, salted_join
 from sellerlake.operators.rows import INPUT_ORDER, all_filled, stack, where_parsed
 from sellerlake.reports.chats import replies
 from sellerlake.reports.orders import SHOPEE_CELLS, only_order_rows, shopee_rows
-from sellerlake.sinks.upserts import UpsertTable, store_batch
-from sellerlake.sinks.warehouse import Warehouse
+from sellerlake.session import parallelism
+from sellerlake.sinks.upserts import UpsertTable
+from sellerlake.sinks.warehouse import Warehouse, in_periods
 from sellerlake.sources.landing import CELLS
 from sellerlake.storage import checkpoint
 from sellerlake.streaming.runner import StreamJob
@@ -24,7 +25,8 @@ SESSIONS = UpsertTable("Shopee_Chat_Sessions", ["sender", "session_start"], exis
 SESSION_GAP = dt.timedelta(minutes=30)
 
 _CHAT_COLUMNS = [*INPUT_ORDER, "account_id", *CELLS["chat_replies"]]
-_MATCH_KEY = ("sender", "day", "is_new")
+_MATCH_KEY = ("sender", "event_day", "is_new")
+_PAIR_KEY = ("chat_file_name", "chat_row_no", "order_file_name", "order_row_no")
 
 
 def chats_and_orders(chat_replies: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -40,14 +42,27 @@ def match_new_events(warehouse: Warehouse, new_events: DataFrame, batch_id: int)
     """Store a batch's events, and every pair of chat and order of which it brings the later half.
 
     Without a watermark, Spark's stream-stream join would hold all orders in executor state for
-    ever. Here they rest in a table, of which a batch reads only the days around its own.
+    ever. Here they rest in a table by day. A batch opens only the days next to its own, and takes
+    from them only its own senders.
     """
-    store_batch(warehouse, EVENTS_TABLE, new_events.withColumn("day", F.to_date("at")), batch_id)
-    day, is_new = F.col("day"), F.col("batch_id") == batch_id
-    stored = warehouse.read(EVENTS_TABLE).where(F.col("batch_id") <= batch_id)
-    first, last = stored.where(is_new).agg(F.min(day), F.max(day)).first()
-    events = stored.where(day.between(F.date_sub(F.lit(first), 1), F.date_add(F.lit(last), 1)))
-    store_batch(warehouse, MATCHES_TABLE, _new_pairs(events.withColumn("is_new", is_new)), batch_id)
+    spark, is_own = warehouse.spark, F.col("batch_id") == batch_id
+    stamp = {"batch_id": F.lit(batch_id).cast("long")}
+    new = Lookup(new_events.withColumns(stamp | {"event_day": F.to_date("at"), "is_order": F.isnotnull("order_id")}), [])
+    nearby = new.rows.selectExpr("sender", "explode(sequence(event_day - 1, event_day + 1)) AS event_day")
+    wanted = Lookup(nearby.distinct(), ["sender", "event_day"])
+    # At most one value per calendar day.
+    days = [row.event_day for row in wanted.rows.select("event_day").distinct().collect()]
+    on_those_days = F.col("event_day").isin(days)
+
+    events = new.rows
+    if warehouse.has_table(EVENTS_TABLE):
+        earlier = warehouse.read(EVENTS_TABLE).where(on_those_days & (F.col("batch_id") < batch_id))
+        events = events.unionByName(checkpoint(wanted.join(earlier, "left_semi")))
+    matches = _new_pairs(events.withColumn("is_new", is_own)).withColumns(stamp | {"period": month_of("chat_at")})
+    months = in_periods({day.replace(day=1) for day in days})
+    warehouse.append_missing(MATCHES_TABLE, matches, _PAIR_KEY, among=months & is_own)
+    by_day = new.rows.repartitionByRange(parallelism(spark, rows=new.count), "event_day", *INPUT_ORDER)
+    warehouse.append_missing(EVENTS_TABLE, by_day, [*INPUT_ORDER, "is_order"], among=on_those_days & is_own)
 
 
 def merge_sessions(warehouse: Warehouse, chats: DataFrame, batch_id: int) -> None:
@@ -99,7 +114,7 @@ def _new_pairs(events: DataFrame) -> DataFrame:
     """
     chats = (
         events.where("order_id IS NULL")
-        .withColumn("day", F.expr("explode(array(day, day + 1))"))
+        .withColumn("event_day", F.expr("explode(array(event_day, event_day + 1))"))
         .withColumn("is_new", F.expr("explode(IF(is_new, array(true, false), array(true)))"))
         .selectExpr("file_name AS chat_file_name", "row_no AS chat_row_no", "at AS chat_at", *_MATCH_KEY)
     )
@@ -109,10 +124,7 @@ def _new_pairs(events: DataFrame) -> DataFrame:
     return (
         salted_join(chats, orders, _MATCH_KEY)
         .where("created_at BETWEEN chat_at AND chat_at + INTERVAL 24 HOURS")
-        .select(
-            "chat_file_name", "chat_row_no", "order_file_name", "order_row_no", "sender",
-            "chat_at", "order_id", "sku", "created_at", "amount",
-        )
+        .select(*_PAIR_KEY, "sender", "chat_at", "order_id", "sku", "created_at", "amount")
     )
 
 
@@ -123,8 +135,7 @@ def _stored_sessions_near(spans: DataFrame, warehouse: Warehouse, batch_id: int)
     """
     earliest = spans.agg(F.min("session_start") - SESSION_GAP).scalar()
     versions = SESSIONS.versions_before(warehouse, batch_id).where(F.col("session_end") >= earliest)
-    own = versions.join(spans.select("sender").distinct(), "sender", "left_semi")
-    return SESSIONS.newest(own)
+    return SESSIONS.newest(Lookup(spans.select("sender").distinct(), ["sender"]).join(versions, "left_semi"))
 
 
 def _with_session_no(spans: DataFrame) -> DataFrame:
@@ -147,7 +158,7 @@ CHAT_SESSIONS = StreamJob("chat_sessions", {"chat_replies": _CHAT_COLUMNS}, _tim
 def stream_chat_order_match(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Join the chat stream to the order stream, storing each order placed within a day of a reply."""
     warehouse = CHAT_ORDER_MATCH.replay(spark, landing_dir, warehouse_dir)
-    return warehouse.read(MATCHES_TABLE).drop("batch_id")
+    return warehouse.read(MATCHES_TABLE).drop("batch_id", "period")
 
 
 def stream_chat_sessions(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from sellerlake.functions.cells import number, present
 from sellerlake.functions.dates import hour_of
+from sellerlake.operators.joins import Lookup
 from sellerlake.operators.rows import EXPORT_ORDER, INPUT_ORDER, first_per_group, stack
 from sellerlake.reports import lazada
 from sellerlake.reports.orders import ESSENTIALS, TIKTOK_CELLS, only_order_rows, tiktok_rows
 from sellerlake.sinks.upserts import UpsertTable
 from sellerlake.sinks.warehouse import Warehouse
-from sellerlake.storage import checkpoint
 from sellerlake.streaming.runner import StreamJob
 
 HOURS = UpsertTable("TikTok_Hourly_Sales", ["account_id", "hour_start"])
@@ -43,11 +43,12 @@ def add_to_hours(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
     """Add new lines to the totals that earlier batches stored for their hours."""
     hour = hour_of(F.col("created_at")).alias("hour_start")
     sums = [F.sum(name).alias(name) for name in ("lines", "units", "amount")]
-    totals = checkpoint(lines.withColumn("lines", F.lit(1)).groupBy("account_id", hour).agg(*sums))
+    added = Lookup(lines.withColumn("lines", F.lit(1)).groupBy("account_id", hour).agg(*sums), HOURS.keys)
+    totals = added.rows
     if warehouse.has_table(HOURS.versions):
         first_hour = totals.agg(F.min("hour_start")).scalar()
         earlier = HOURS.versions_before(warehouse, batch_id).where(F.col("hour_start") >= first_hour)
-        touched = HOURS.newest(earlier.join(totals, list(HOURS.keys), "left_semi"))
+        touched = HOURS.newest(added.join(earlier, "left_semi"))
         totals = stack([touched, totals]).groupBy(*HOURS.keys).agg(*sums)
     HOURS.upsert(warehouse, totals, batch_id)
 

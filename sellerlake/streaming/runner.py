@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sellerlake.session import parallelism, session_defaults
+from sellerlake.session import parallelism, scanned_bytes, session_defaults
 from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import SCHEMAS, Landing
+from sellerlake.storage import has_files
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 REPLAY_DELIVERIES = 3
+STATE_GROWTH = 4
 
 # State is never dropped, so it is kept on disk and checkpointed by its changes.
 _STATE_STORE = {
@@ -58,8 +60,9 @@ class StreamJob:
             .select(*columns)
             for table, columns in self.sources.items()
         ]
-        # The first start fixes the number of state partitions; by default it follows the cluster.
-        partitions = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
+        # The first start fixes the number of state partitions, so it leaves the state room to grow.
+        landed = sum(scanned_bytes(landing.table(table)) for table in self.sources)
+        partitions = {"spark.sql.shuffle.partitions": str(parallelism(spark, file_bytes=STATE_GROWTH * landed))}
         with session_defaults(spark, _STATE_STORE | partitions):
             return (
                 self.transform(*streams)
@@ -71,10 +74,11 @@ class StreamJob:
             )
 
     def replay(self, spark: SparkSession, landing_dir: str, warehouse_dir: str | None) -> Warehouse:
-        """Run the job over tables that have already landed whole, into a new warehouse.
+        """Run the job over tables that have already landed whole.
 
         Their rows arrive unchanged in a few deliveries that pay no heed to time. The job is stopped
-        after each delivery and restarted from its saved progress for the next.
+        after each delivery and restarted from its saved progress for the next. Deliveries that an
+        earlier replay into the same warehouse has made are not made again.
         """
         landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
         inbox = Landing(spark, f"{warehouse.folder}/inbox/{self.name}")
@@ -83,6 +87,8 @@ class StreamJob:
                 rows = landing.table(table)
                 identity = [name for name in ("upload_id", "file_name", "row_no") if name in rows.columns]
                 share = rows.where(F.pmod(F.xxhash64(*identity), F.lit(REPLAY_DELIVERIES)) == delivery)
-                share.select(*columns).write.parquet(f"{inbox.location(table)}/delivery-{delivery}")
+                folder = f"{inbox.location(table)}/delivery-{delivery}"
+                if not has_files(spark, f"{folder}/_SUCCESS"):
+                    share.select(*columns).write.mode("overwrite").parquet(folder)
             self.start(inbox, warehouse).awaitTermination()
         return warehouse

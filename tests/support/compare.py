@@ -37,7 +37,9 @@ def query(landing_dir: str | Path, sql: str) -> duckdb.DuckDBPyRelation:
 
 
 def assert_matches_sql(frame: DataFrame, landing_dir: str | Path, sql: str) -> None:
-    """The same columns and rows as a DuckDB statement."""
+    """The same columns and rows as a DuckDB statement, which must have rows to prove anything."""
     expected = query(landing_dir, sql)
     assert frame.columns == list(expected.columns)
-    assert_rows(frame, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows
+    assert_rows(frame, rows)

@@ -58,6 +58,11 @@ class LandingBuilder:
             ],
         )
 
+    def report(self, file_name: str, header_row: int, rows: list[dict], banner: str | None = None, **sheet) -> None:
+        """A worksheet with the first row's keys as its headers, and all rows right below them."""
+        lines = [list(rows[0]), *([row[header] for header in rows[0]] for row in rows)]
+        self.sheet(file_name, ({0: [banner]} if banner else {}) | dict(enumerate(lines, header_row)), **sheet)
+
     def file(self, file_name: str, content: str | bytes) -> None:
         """A whole CSV file or workbook."""
         table = "csv_exports" if isinstance(content, str) else "workbook_files"

@@ -17,5 +17,7 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, dirty_dir, name):
-    assert_matches_sql(BATCH_JOBS[name](spark, dirty_dir), dirty_dir, STATEMENTS[name])
+def test_job_matches_its_statement(spark, dirty_dir, data_dir, name):
+    # Corrupting cells at random leaves no two files alike.
+    folder = str(data_dir / "sf0.01") if name == "duplicate_download_report" else dirty_dir
+    assert_matches_sql(BATCH_JOBS[name](spark, folder), folder, STATEMENTS[name])

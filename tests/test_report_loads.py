@@ -56,7 +56,7 @@ def test_the_strict_load_refuses_a_file_for_any_malformed_time(spark, landing, w
     lines = lazada.lazada_order_strict_load(spark, landing.folder, warehouse.folder)
 
     assert rows_of(lines, "file_name", "quantity", "status") == [("Laz_Order_Sep2024_b.xlsx", 2, None)]
-    [(file_name, row_no, detail)] = rows_of(warehouse.read(lazada.REFUSED_FILES_TABLE))
+    [(file_name, row_no, detail)] = rows_of(warehouse.read(lazada.REFUSED_FILES_TABLE).drop("period"))
     assert (file_name, row_no) == ("Laz_Order_Sep2024_a.xlsx", 2)
     assert "creation_time is unreadable" in detail
 

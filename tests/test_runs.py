@@ -2,6 +2,7 @@
 
 import datetime as dt
 import shutil
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,12 +10,18 @@ from types import SimpleNamespace
 import pytest
 
 from sellerlake import storage
+from sellerlake.cli import main
 from sellerlake.plans import merges, monthly, shopee, tiktok
 from sellerlake.plans.backfill import PROGRESS_TABLE, Backfill, order_table_summary
-from sellerlake.plans.dry_run import load_dry_run
+from sellerlake.plans.dry_run import LOADS, load_dry_run
+from sellerlake.plans.loader import prepare, quarantine_of
+from sellerlake.plans.new_files import TAKEN_FILES_TABLE, load_new_files, taken_files
+from sellerlake.session import run_concurrently
 from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import Landing
-from tests.support.compare import rows_of
+from sellerlake.staged.jobs import staged_file_load
+from tests.support.compare import query, rows_of
+from tests.support.landing import GIVEN_TABLES
 
 AUGUST, SEPTEMBER, OCTOBER, NOVEMBER = (dt.date(2024, month, 1) for month in (8, 9, 10, 11))
 
@@ -47,7 +54,7 @@ def test_a_failing_table_stops_no_other_and_loads_nothing_stale(spark, landing,
         ("TikTok_Order", None, "failed", 0),
     ]
     assert warehouse.read("Shopee_Traffic").count() == 1
-    [staged] = table_folder(warehouse, "exports").glob("staging/*/Shopee_Traffic/*/part-*")
+    [staged] = table_folder(warehouse, "exports").glob("staging/Shopee_Traffic/*/*/verdict=good/part-*")
     assert '"visitors":null' in staged.read_text()
 
 
@@ -79,11 +86,84 @@ def test_a_dry_run_foretells_each_files_verdict(spark, landing):
 
     example = "row 4: paid_price is unreadable: free"
     assert rows_of(load_dry_run(spark, landing.folder)) == [
-        ("Laz_Order", "Laz_Order_Sep2024_a.xlsx", 1, 10, 1, False, example),
-        ("Laz_Order", "Laz_Order_Sep2024_b.xlsx", 1, 11, 1, True, example),
+        ("Laz_Order", "Laz_Order_Sep2024_a.xlsx", None, 1, 10, 1, False, example, False),
+        ("Laz_Order", "Laz_Order_Sep2024_b.xlsx", None, 1, 11, 1, True, example, False),
     ]
 
 
+def test_a_dry_run_lists_every_file_and_refuses_what_the_loads_refuse(spark, data_dir, warehouse):
+    zone = Landing(spark, str(data_dir / "sf0.01"))
+    report = load_dry_run(spark, zone.folder).collect()
+
+    names = " UNION ".join(f"SELECT file_name FROM {table}" for table in GIVEN_TABLES[:-2])
+    everything = query(zone.folder, f"({names}) UNION ALL SELECT file_name FROM staged_files").fetchall()
+    assert sorted((row.file_name,) for row in report) == sorted(everything)
+    assert "Combined_Laz_Chat" in {row.table_name for row in report if row.is_failed_export}
+
+    def refused_by(load):
+        with prepare(load, zone, warehouse) as batch:
+            batch.store()
+        quarantined = [row for table in load.tables for row in warehouse.read(quarantine_of(table)).collect()]
+        stored = {name for table in load.tables for (name,) in rows_of(warehouse.read(table), "file_name")}
+        blamed = Counter(row.file_name for row in quarantined if row.reason == "bad_row")
+        return {name for name, bad_rows in blamed.items() if bad_rows > 10 and name not in stored}
+
+    refused = set().union(*run_concurrently(spark, refused_by, [load for load in LOADS if load.max_bad_rows]))
+    workbooks = {name for (name,) in rows_of(zone.table("workbook_files"), "file_name")}
+    assert refused and {row.file_name for row in report if row.is_refused and row.upload_id is None} - workbooks == refused
+    uploads = rows_of(staged_file_load(spark, zone.folder).where("status = 'refused'"), "upload_id")
+    assert uploads and sorted((row.upload_id,) for row in report if row.is_refused and row.upload_id is not None) == uploads
+
+
+def test_a_failing_export_fails_its_table_before_any_row_is_stored(spark, data_dir, warehouse, monkeypatch, capsys):
+    monkeypatch.setattr("sellerlake.cli.build_session", lambda: spark)
+    monkeypatch.setattr(tiktok, "export_periods", fail)
+    places = ["--landing", str(data_dir / "sf0.001"), "--warehouse", warehouse.folder]
+    assert main(["monthly", *places, "--tables", "TikTok_Return_Refund"]) == 1
+    assert "failed" in capsys.readouterr().out and not warehouse.has_table("TikTok_Return_Refund")
+
+
+def test_rows_staged_by_an_earlier_run_are_not_loaded_again(spark, landing, warehouse, tmp_path):
+    landing.export("tiktok_order_lines", "TikTok_Order_Sep2024.csv", [{}])
+    corrected = type(landing)(tmp_path / "corrected")
+    corrected.export("tiktok_order_lines", "TikTok_Order_Sep2024.csv", [{"taxes": "-"}])
+    for zone, expected in ((landing, (1, 0)), (corrected, (0, 1)), (landing, (1, 0))):
+        monthly.monthly_load_run(spark, zone.folder, warehouse.folder, ["TikTok_Order"], replace=True)
+        assert (warehouse.read("TikTok_Order").count(), warehouse.read("TikTok_Order_Quarantine").count()) == expected
+
+
+def test_any_load_takes_one_month_and_can_replace_it(spark, landing, warehouse):
+    for month in ("Sep", "Oct"):
+        landing.export("shopee_order_lines", f"Shopee_Order_{month}2024.xlsx", [{}])
+    first = set(shopee.shopee_order_load(spark, landing.folder, warehouse.folder, periods=[SEPTEMBER]).inputFiles())
+    for _ in range(2):
+        stored = shopee.shopee_order_load(spark, landing.folder, warehouse.folder, periods=[OCTOBER], replace=True)
+    assert rows_of(stored, "period") == [(SEPTEMBER,), (OCTOBER,)] and first < set(stored.inputFiles())
+
+
+def test_a_second_week_neither_doubles_nor_touches_the_first(spark, landing, warehouse, monkeypatch):
+    def deliver(week, month):
+        video = {"ID": "1", "Product": "Tea"}
+        landing.report(f"TikTok_Product_Video_Sep2024_w{week}.xlsx", 2, [video], banner=f"start ~ 2024-09-{7 * week}")
+        landing.export("outbound_lines", f"Outbound_{month}2024.xlsx", [{}, {"order_qty": "x"}])
+
+    zone, append = Landing(spark, landing.folder), warehouse.append
+    deliver(1, "Aug")
+    landing.export("outbound_lines", "Outbound_Aug2024_refused.xlsx", [{}] + [{"order_qty": "x"}] * 11)
+    load_new_files(zone, warehouse)
+    first = set(table_folder(warehouse, "").rglob("part-*"))
+    deliver(2, "Sep")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse, "append", lambda table, rows: fail() if table == TAKEN_FILES_TABLE else append(table, rows))
+        load_new_files(zone, warehouse)
+
+    assert [load_new_files(zone, warehouse).count() for _ in range(2)] == [2, 0]
+    assert [row[-2:] for row in rows_of(taken_files(warehouse))] == [(1, 1), (1, 0), (2, 1), (1, 1), (2, 1)]
+    assert warehouse.read("Outbound_Quarantine").count() == 14
+    assert spark.read.json(warehouse.export_folder("Outbound")).count() == 2
+    assert first < set(table_folder(warehouse, "").rglob("part-*"))
+
+
 def test_a_backfill_that_dies_before_recording_resumes_cleanly(spark, landing, warehouse, monkeypatch):
     for month in ("Aug", "Sep", "Oct"):
         landing.export("tiktok_order_lines", f"TikTok_Order_{month}2024.csv", [{}, {"quantity": "2"}])

@@ -1,5 +1,6 @@
 """Staged uploads against a record-by-record version. All uploaded lines are made up."""
 
+import datetime as dt
 import json
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -95,9 +96,10 @@ def test_date_repair_changes_only_the_date(spark, folder, uploads, warehouse):
         for record in filter(lambda it: it.is_usable, upload.records):
             iso = {"Date": str(record.date)} if record.date else {}
             fields = [(name, iso.get(name, value)) for name, value in parse(record.line)]
-            expected[stems[upload.row["file_name"]] or "__HIVE_DEFAULT_PARTITION__"].append(fields)
-    for part in sorted(Path(warehouse.export_folder("repaired").removeprefix("file:")).glob("*/part-*")):
-        rewritten[part.parent.name.removeprefix("file=")] += map(parse, part.read_bytes().decode().split("\n")[:-1])
+            stem = stems[upload.row["file_name"]] or "__HIVE_DEFAULT_PARTITION__"
+            expected[f"file={stem}", f"upload_id={upload.row['upload_id']}"].append(fields)
+    for part in sorted(Path(warehouse.export_folder("repaired").removeprefix("file:")).glob("*/*/part-*")):
+        rewritten[part.parts[-3:-1]] += map(parse, part.read_bytes().decode().split("\n")[:-1])
     assert rewritten == expected
 
 
@@ -211,3 +213,28 @@ def test_uploads_and_report_loads_fill_the_same_table(spark, landing, warehouse,
     Path(landing.folder, "table_catalog.parquet").write_bytes((data_dir / "sf0.001/table_catalog.parquet").read_bytes())
     jobs.staged_file_load(spark, landing.folder, warehouse.folder)
     assert rows_of(shopee_traffic_load(spark, landing.folder, warehouse.folder), "avg_time_spent") == [(1.5,), (2.5,)]
+
+
+def test_lists_booleans_and_timestamps_are_checked_down_to_every_element(spark, landing, warehouse):
+    box = ["Box RECORD NULLABLE", "Box.Lines RECORD REPEATED", "Box.Lines.N INTEGER REQUIRED", "Box.Lines.Ok BOOLEAN REPEATED"]
+    landing.catalog_table("Packs", "At TIMESTAMP REQUIRED", "Paid BOOLEAN NULLABLE", "Tags STRING REPEATED", *box)
+    good = {"At": "5 Sep 2024 7:03", "Paid": False, "Tags": ["a", 1.5], "Box": {"lines": [{"n": "2", "OK": [True]}, {"N": 3}]}}
+    faults = [{"At": 5}, {"Paid": "true"}, {"Tags": "[1]"}, {"Tags": [["a"]]}]
+    faults += [{"Box": {"Lines": [{"N": 1}, element]}} for element in ({}, 4, {"N": 1, "Ok": [True, 1]})]
+    landing.upload("Packs.json", map(json.dumps, [good, {"At": "2024-09-06", "Tags": []}, *(good | it for it in faults)]))
+    jobs.staged_file_load(spark, landing.folder, warehouse.folder)
+
+    assert rows_of(warehouse.read("Packs"), "At", "Paid", "Tags", "Box.Lines") == [
+        (dt.datetime(2024, 9, 5, 7, 3), False, ["a", "1.5"], [{"N": 2, "Ok": [True]}, {"N": 3, "Ok": None}]),
+        (dt.datetime(2024, 9, 6), None, [], None),
+    ]
+    violations = rows_of(warehouse.read(loader.QUARANTINE_TABLE).selectExpr("row_no", "inline(violations)"))
+    assert [column for _, column, _ in violations] == ["At", "Paid", "Tags", "Tags", "Box.Lines.N", "Box.Lines", "Box.Lines.Ok"]
+
+
+def test_an_unknown_type_fails_only_its_own_table(spark, counts, caplog):
+    counts.catalog_table("Maps", "Area GEOGRAPHY NULLABLE")
+    for name in ("Counts.json", "Maps.json"):
+        counts.upload(name, [GOOD])
+    assert rows_of(jobs.staged_file_load(spark, counts.folder), "table_name", "status") == [("Counts", "loaded"), ("Maps", "failed")]
+    assert "unknown type GEOGRAPHY" in caplog.text

@@ -3,10 +3,13 @@
 import datetime as dt
 import random
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sellerlake.operators.rows import small_table
+from sellerlake.sinks import upserts
 from sellerlake.sources.landing import Landing
 from sellerlake.streaming import chats, duckdb_sql, orders
 from tests.support.compare import assert_matches_sql, rows_of
@@ -82,3 +85,38 @@ def test_sessions_do_not_depend_on_arrival_order(landing, warehouse, catch_up):
         replies_at(landing, f"{batch}.xlsx", *times)
         catch_up(chats.CHAT_SESSIONS)
     assert_matches_sql(chats.SESSIONS.read(warehouse), landing.folder, duckdb_sql.STREAM_CHAT_SESSIONS)
+
+
+def test_many_batches_fold_into_few_partitions(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upserts, "FOLD_BATCHES", 3)
+    table, dice, current = upserts.UpsertTable("Stock", ["sku"], exists="units > 0"), random.Random(1), {}
+    for batch_id in range(28):
+        changes = {sku: dice.randrange(3) for sku in dice.sample(range(30), dice.randrange(4))}
+        rows = small_table(spark, "sku long, units long", changes.items())
+        table.upsert(warehouse, rows, batch_id)
+        if batch_id % 9 == 8:
+            # A folding batch is tried again, and must still see the state before its first try.
+            assert rows_of(table.newest(table.versions_before(warehouse, batch_id))) == sorted(current.items())
+            table.upsert(warehouse, rows, batch_id)
+        current = {sku: units for sku, units in (current | changes).items() if units}
+    assert rows_of(table.read(warehouse)) == sorted(current.items())
+    assert warehouse.read(table.versions).select("slot").distinct().count() <= 7
+
+
+def test_a_batch_opens_only_the_days_next_to_its_own(landing, warehouse, catch_up):
+    times = ["2024-03-10 13:00", "2024-06-01", "2024-09-05 13:00"]
+    landing.export("shopee_order_lines", "a.xlsx", [{"order_creation_date": time} for time in times])
+    landing.export("chat_replies", "a.xlsx", [{"sender": "someone else"}])
+    catch_up(chats.CHAT_ORDER_MATCH)
+    [june] = Path(warehouse.folder.removeprefix("file:"), chats.EVENTS_TABLE).glob("*2024-06-01/part-*")
+    june.write_text("damage made up for the test")
+    landing.export("chat_replies", "b.xlsx", [{}, {"responded_timestamp": "10-03-2024 12:00"}])
+    catch_up(chats.CHAT_ORDER_MATCH)
+    assert rows_of(warehouse.read(chats.MATCHES_TABLE), "order_row_no") == [(1,), (3,)]
+
+
+def test_a_second_replay_changes_nothing(spark, dirty_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(upserts, "FOLD_BATCHES", 2)
+    for _ in range(2):
+        hours = orders.stream_hourly_sales(spark, dirty_dir, warehouse.folder)
+        assert_matches_sql(hours, dirty_dir, duckdb_sql.STREAM_HOURLY_SALES)
