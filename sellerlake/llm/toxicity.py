@@ -33,15 +33,15 @@ THRESHOLD = 0.5
 TRAINING_DOCUMENTS = 10_000
 CANDIDATE_TERMS = 1000
 # Without labels, one aimed insult or one threat makes a text toxic, and one loose insult does not.
-DEFAULT_LEXICON = dict.fromkeys(KNOWN_INSULTS, 1.7) | dict.fromkeys(HARM_VERBS, 6.0)
+DEFAULT_LEXICON = dict.fromkeys(KNOWN_INSULTS, 1.3) | dict.fromkeys(HARM_VERBS, 5.0)
 
-_CLEAN_LOG_ODDS = -4.0
+_CLEAN_LOG_ODDS = -3.0
 # Beyond this length, insults aimed at nobody count by how dense they are.
 _SHORT_TEXT_WORDS = 100
 _WEIGHTS = (0.0, 1.0, 1.7, 2.5, 3.5, 4.5, 6.0, 8.0)
 # What a new term must add to the log-likelihood, and what moving a weight costs per squared unit.
-_NEW_TERM_COST = 8.0
-_WEIGHT_COST = 0.02
+_NEW_TERM_COST = 6.0
+_WEIGHT_COST = 0.01
 
 
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def score_toxicity(documents: DataFrame, lexicon: Mapping[str, float] = DEFAULT_
     """``doc_id``, ``text_hash``, a ``score`` from 0 to 1 and the matched ``clauses`` of each input row.
 
     A clause has ``start`` and ``end`` in code points, and its ``weight``. A text without any, such
-    as a null or empty one, scores 0.018. Null and repeated ids keep their rows, and a text of any
+    as a null or empty one, scores 0.047. Null and repeated ids keep their rows, and a text of any
     length is read whole.
     """
     shared = documents.sparkSession.sparkContext.broadcast((clause_grammar(), dict(lexicon)))
