@@ -34,7 +34,7 @@ ORDERS = Load(
     "lazada_order_units",
     lazada.orders,
     twin=lazada.order_report,
-    warning=(f"reject_reason = '{lazada.MISSING_KEY}'", "%d Lazada units have no order number or no SKU"),
+    warning=("reason", lazada.MISSING_KEY, "%d Lazada units have no order number or no SKU"),
 )
 STRICT_ORDERS = Load(
     [f"{report}_Strict" for report in lazada.ORDER_REPORTS],

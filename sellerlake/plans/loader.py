@@ -52,7 +52,7 @@ class Load:
         reports: The load's reports in ``sheet_rows``, if they are not named like its tables.
         extend: Adds to the good rows from other landing tables.
         side_outputs: Writes the reports or exports that must succeed before any row is stored.
-        warning: A SQL condition, and the message that tells how many checked rows meet it.
+        warning: A column, a value, and the message that tells how many written rows have that value.
     """
 
     tables: Sequence[str]
@@ -63,7 +63,7 @@ class Load:
     reports: Sequence[str] = ()
     extend: Callable[[DataFrame, Landing], DataFrame] | None = None
     side_outputs: Callable[[Batch], None] = lambda batch: None
-    warning: tuple[str, str] = ("false", "")
+    warning: tuple[str, str | None, str] = ("", None, "")
 
     def allowing(self, max_bad_rows: int) -> Load:
         """The same load with another allowance, unless it never refuses a file."""
@@ -99,11 +99,16 @@ class Batch:
         return {quarantine_of(table): self.rows.rejected.where(is_own).hint("rebalance", "period"), table: accepted}
 
     def write(self, table: str, rows: DataFrame) -> None:
-        """Append to a table, or replace the batch's periods in it."""
+        """Append to a table, or replace the batch's periods in it. Rows to warn of are counted on the way."""
+        (column, value, message), counted = self.load.warning, Observation()
+        if column in rows.columns:
+            rows = rows.observe(counted, F.count_if(F.col(column).eqNullSafe(value)).alias("rows"))
         if self.replaced is None:
             self.warehouse.append(table, rows)
         else:
             self.warehouse.replace_periods(table, rows, self.replaced)
+        if column in rows.columns and counted.get["rows"]:
+            logger.warning(f"%s: {message}", table, counted.get["rows"])
 
     def store(self, write: Callable[[str, DataFrame], None] | None = None) -> None:
         """Write the side outputs, and then every table and its quarantine side by side."""
@@ -156,21 +161,24 @@ def prepare(
     back; without it they are kept in a scratch folder until the block ends.
     """
     source = landing.table(load.source) if source is None else source
-    reason, (condition, message), counts = F.col("reject_reason"), load.warning, Observation()
+    counted = Observation()
     with scratch_folder(landing.spark, "checked") as folder:
         with session_defaults(landing.spark, WIDE_ROWS):
             checked = load.check(source)
-            if load.extend:
-                rejected = checked.where(reason.isNotNull())
-                checked = stack([load.extend(checked.where(reason.isNull()), landing), rejected])
-            checked = checked.observe(
-                counts, F.count_if(reason == BAD_ROW).alias("bad"), F.count_if(F.expr(condition)).alias("notable")
-            )
-            checked = stage(checked) if stage else write_through(checked, f"{folder}/rows")
-        if counts.get["notable"]:
-            logger.warning(message, counts.get["notable"])
-        may_refuse = load.max_bad_rows is not None and counts.get["bad"] > load.max_bad_rows
-        yield Batch(load, landing, warehouse, source, screen(checked, load.max_bad_rows if may_refuse else None), replaced)
+            if load.max_bad_rows is not None:
+                checked = checked.observe(counted, F.count_if(F.col("reject_reason") == BAD_ROW).alias("bad_rows"))
+            if stage:
+                checked = stage(_extended(checked, load, landing))
+            else:
+                checked = _extended(write_through(checked, f"{folder}/rows"), load, landing)
+        may_refuse = load.max_bad_rows is not None and counted.get["bad_rows"] > load.max_bad_rows
+        rows = screen(checked, load.max_bad_rows if may_refuse else None)
+        yield Batch(load, landing, warehouse, source, rows, replaced)
+
+
+def _extended(checked: DataFrame, load: Load, landing: Landing) -> DataFrame:
+    is_good = F.col("reject_reason").isNull()
+    return stack([load.extend(checked.where(is_good), landing), checked.where(~is_good)]) if load.extend else checked
 
 
 def stored_rows(load: Load, warehouse: Warehouse, leading: Sequence[str]) -> DataFrame:

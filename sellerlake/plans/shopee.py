@@ -30,7 +30,7 @@ CHAT_DETAILS = Load(
     chats.labelled_chats,
     max_bad_rows=None,
     extend=_with_order_lines,
-    warning=("reject_reason IS NULL AND reply_minutes IS NULL", "Loading %d rows without a readable response time"),
+    warning=("reply_minutes", None, "added %d rows without a readable response time"),
 )
 
 

@@ -95,7 +95,8 @@ def test_a_dry_run_lists_every_file_and_refuses_what_the_loads_refuse(spark, dat
     zone = Landing(spark, str(data_dir / "sf0.01"))
     report = load_dry_run(spark, zone.folder).collect()
 
-    names = " UNION ".join(f"SELECT file_name FROM {table}" for table in GIVEN_TABLES[:-2])
+    # Shopee's chat workbook fills two tables, and has a row for each.
+    names = " UNION ALL ".join(f"SELECT DISTINCT file_name FROM {table}" for table in GIVEN_TABLES[:-2])
     everything = query(zone.folder, f"({names}) UNION ALL SELECT file_name FROM staged_files").fetchall()
     assert sorted((row.file_name,) for row in report) == sorted(everything)
     assert "Combined_Laz_Chat" in {row.table_name for row in report if row.is_failed_export}
