@@ -17,7 +17,14 @@ from sellerlake.duckdb_terms import (
     text,
     under,
 )
-from sellerlake.plans.duckdb_sql import DIM_COMBO_OVERWRITE, TIKTOK_ACCOUNT_VIDEO_LOAD
+from sellerlake.plans.duckdb_sql import (
+    DIM_COMBO_OVERWRITE,
+    FULFILMENT_OUTBOUND_LOAD,
+    LAZADA_RETURN_LOAD,
+    SHOPEE_RETURN_LOAD,
+    TIKTOK_ACCOUNT_VIDEO_LOAD,
+    TIKTOK_RETURN_LOAD,
+)
 
 
 def _sum(value: str) -> str:
@@ -89,6 +96,26 @@ OMNICHANNEL_ORDER_LINES = f"""
     FROM {_in_current_file(ORDER_ROWS, "channel, order_id")} LEFT JOIN {_LISTINGS} USING (sku)
     GROUP BY channel, order_id, sku, product_name"""
 
+ORDER_LIFECYCLE_FACTS = f"""
+    WITH placed AS (
+        SELECT channel, order_id, upper(split_part(channel, ' ', 1)) AS code, min(created_at)::DATE AS created_date,
+            sum(if(cancelled, 0, {_cents("amount")}))::BIGINT AS sold_cents
+        FROM {_in_current_file(ORDER_ROWS, "channel, order_id")} GROUP BY ALL
+    ), shipped AS (
+        SELECT sales_channel_code AS code, partner_or_code AS order_id, min(created_date) AS shipped_date
+        FROM ({FULFILMENT_OUTBOUND_LOAD}) GROUP BY ALL
+    ), returned AS (
+        SELECT channel, order_id, min(date) AS return_date, sum(cents)::BIGINT AS refunds FROM (
+            SELECT 'Shopee' AS channel, order_id, return_creation_date AS date, {_cents("refund_total_amount")} AS cents
+            FROM ({SHOPEE_RETURN_LOAD})
+            UNION ALL SELECT if(contains(table_name, 'Mall'), 'Lazada Mall', 'Lazada'), order_id, return_order_date,
+                {_cents("refund_amount")} FROM ({LAZADA_RETURN_LOAD})
+            UNION ALL SELECT 'TikTok', order_id, day_requested, {_cents("return_unit_price")} * return_quantity
+            FROM ({TIKTOK_RETURN_LOAD})) GROUP BY ALL)
+    SELECT channel, order_id, created_date, shipped_date, return_date, sold_cents,
+        coalesce(refunds, 0) AS refund_cents, sold_cents - coalesce(refunds, 0) AS net_cents
+    FROM placed LEFT JOIN shipped USING (code, order_id) LEFT JOIN returned USING (channel, order_id)"""
+
 LAZADA_UNIT_NUMBERING = f"""
     SELECT file_name, row_no, order_id, sku, created_at,
         row_number() OVER (line ORDER BY created_at NULLS LAST, row_no) AS unit_no,

@@ -96,7 +96,9 @@ def _tiktok_returns(landing: Landing) -> DataFrame:
 
 
 def _returns(checked: DataFrame, channel: Column, date: str, price: str, units: Column) -> DataFrame:
-    rows = _accepted(checked, channel=channel, order_id=F.col("order_id"), return_date=F.col(date), price=F.col(price), units=units)
+    rows = _accepted(
+        checked, channel=channel, order_id=F.col("order_id"), return_date=F.col(date), price=F.col(price), units=units
+    )
     return rows.withColumn("refund_cents", cents(F.col("price")) * F.col("units")).drop("price", "units")
 
 

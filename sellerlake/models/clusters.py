@@ -110,7 +110,9 @@ def best_centres(points: DataFrame, clusters: int) -> Centres:
         best = min(run_concurrently(points.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
         centres = [centre.tolist() for centre in best.clusterCenters()]
         while True:
-            placed = stored.select(vector_to_array(F.col("features")).alias("point"), _nearest(centres).alias("nearest"))
+            placed = stored.select(
+                vector_to_array(F.col("features")).alias("point"), _nearest(centres).alias("nearest")
+            )
             used = placed.groupBy("nearest.cluster").agg(F.max(F.struct("nearest.distance", "point"))).collect()
             centres = [centres[cluster] for cluster, _ in sorted(used)]
             distance, furthest = max(outlier for _, outlier in used)

@@ -49,7 +49,9 @@ def forecast(days: DataFrame, start: dt.date) -> DataFrame:
 
     level = F.try_divide(ordinary, "weekday_factor")
     time = F.when(level.isNotNull(), day_no)
-    slope = (mean(time * level) - mean(time) * mean(level)) / (mean(time * time) - mean(time) ** 2 + TREND_SPREAD_DAYS**2)
+    slope = (mean(time * level) - mean(time) * mean(level)) / (
+        mean(time * time) - mean(time) ** 2 + TREND_SPREAD_DAYS**2
+    )
     trend = mean(level) + slope * (day_no - mean(time))
 
     def on_past_campaigns(name: str) -> Column:

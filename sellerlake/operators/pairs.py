@@ -138,5 +138,6 @@ def _signatures(sets: DataFrame, threshold: Fraction, side: str) -> DataFrame:
         .where(is_prefix)
         .withColumn("first", F.explode(F.slice("usable", 1, "place")))
         .dropna(subset=["first", "second"])
-        .select("first", "second", "smaller", F.col("set_id").alias(f"{side}_id"), size.alias(f"{side}_size"), rest.alias(f"{side}_rest"))
+        .select("first", "second", "smaller", "set_id", size.alias(f"{side}_size"), rest.alias(f"{side}_rest"))
+        .withColumnRenamed("set_id", f"{side}_id")
     )

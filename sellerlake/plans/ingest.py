@@ -75,7 +75,9 @@ def ingest_exports(
     """
     landing, exports = Landing(spark, landing_dir), ExportFolder(spark, export_dir)
     files = _described(exports.listing(), max_file_bytes)
-    files = checkpoint(_unseen(files if periods is None else files.where(is_period(periods)), landing, LEDGER, "upload_id"))
+    files = checkpoint(
+        _unseen(files if periods is None else files.where(is_period(periods)), landing, LEDGER, "upload_id")
+    )
     is_open, kind = F.col("status").isNull(), F.col("kind")
     with scratch_folder(spark, "ingest") as folder:
         read = Lookup(files.select("uri", "kind"), ["uri"]).join(exports.contents(files.where(is_open)))
@@ -108,10 +110,11 @@ def _described(listing: DataFrame, max_file_bytes: int) -> DataFrame:
     status = (
         F.when(kind.isNull(), "unknown_report")
         .when(F.col("length") > max_file_bytes, "too_large")
-        .when(F.col("uri").isNull(), "unreadable")
+        .when((F.col("length") == 0) & (kind != "upload"), "unreadable")
     )
     return listing.withColumn("file_name", F.substring_index("path", "/", -1)).select(
         "uri",
+        "length",
         "file_name",
         F.xxhash64("path", "length", "modified").alias("upload_id"),
         F.coalesce(account, F.lit(0)).alias("account_id"),
@@ -133,7 +136,9 @@ def _compared(files: DataFrame, landing: Landing) -> DataFrame:
         .when(F.col("content_hash") == F.col("owner_hash"), "unchanged")
         .otherwise("name_taken")
     )
-    owned = files.join(owners.selectExpr("file_name", "upload_id AS owner_id", "content_hash AS owner_hash"), "file_name", "left")
+    owned = files.join(
+        owners.selectExpr("file_name", "upload_id AS owner_id", "content_hash AS owner_hash"), "file_name", "left"
+    )
     return owned.withColumn("status", status).select(*files.columns)
 
 
@@ -143,7 +148,9 @@ def _outcomes(files: DataFrame, unreadable: DataFrame, undeclared_columns: DataF
     return (
         files.join(unreadable, "file_name", "left")
         .join(undeclared_columns, "file_name", "left")
-        .withColumns({"status": status, "reason": reason, "undeclared_columns": F.coalesce("undeclared_columns", F.array())})
+        .withColumns(
+            {"status": status, "reason": reason, "undeclared_columns": F.coalesce("undeclared_columns", F.array())}
+        )
     )
 
 
@@ -151,7 +158,9 @@ def _undeclared(sheet_rows: DataFrame, csv_orders: DataFrame) -> tuple[DataFrame
     """The undeclared columns of each order export, and their filled cells."""
     in_csv = partial(undeclared_headers, table=_CSV_ORDERS)
     headers = [csv_orders.select("file_name", in_csv(header_fields()).alias("header"))]
-    records = csv_records(csv_orders, lambda fields: F.struct(in_csv(fields).alias("odd"), F.size(fields).alias("width")))
+    records = csv_records(
+        csv_orders, lambda fields: F.struct(in_csv(fields).alias("odd"), F.size(fields).alias("width"))
+    )
     rows = [records.where("size(cells) <= header.width").withColumn("header", F.col("header.odd"))]
     for table in ("shopee_order_lines", "lazada_order_units"):
         in_sheet, layouts = partial(undeclared_headers, table=table), ROW_EXPORTS[table]

@@ -31,7 +31,9 @@ def load_order_files(export_dir: str, landing: Landing, warehouse: Warehouse) ->
     landed and those with undeclared columns, whose cells are in the landing table ``undeclared_cells``.
     """
     outcomes = ingest_exports(landing.spark, export_dir, landing.folder, landing.periods, keep_tabs=True)
-    warehouse.append(FILE_NOTES_TABLE, outcomes.where(~F.col("status").isin(*SETTLED) | (F.size("undeclared_columns") > 0)))
+    warehouse.append(
+        FILE_NOTES_TABLE, outcomes.where(~F.col("status").isin(*SETTLED) | (F.size("undeclared_columns") > 0))
+    )
 
     def store(load: Load) -> None:
         with prepare(load, landing, warehouse, replaced=replaced_periods(load, landing)) as batch:
@@ -39,9 +41,13 @@ def load_order_files(export_dir: str, landing: Landing, warehouse: Warehouse) ->
 
     with session_defaults(landing.spark, WIDE_ROWS):
         run_concurrently(landing.spark, store, [load for load, _ in _ORDER_LOADS])
-    columns = ["file_name", "period", "order_id", "order_status", "sku", "product_name", "created_date", "quantity", "amount"]
+    columns = [
+        "file_name", "period", "order_id", "order_status", "sku", "product_name", "created_date", "quantity", "amount"
+    ]
     return stack(
-        warehouse.read(table).withColumnsRenamed(dict(zip(own, _COMMON))).select(F.lit(table).alias("table_name"), *columns)
+        warehouse.read(table)
+        .withColumnsRenamed(dict(zip(own, _COMMON)))
+        .select(F.lit(table).alias("table_name"), *columns)
         for load, own in _ORDER_LOADS
         for table in load.tables
     )

@@ -28,14 +28,17 @@ class ExportFolder:
         paths = {unquote(urlsplit(uri).path).removeprefix(self._root) for uri in self._files.inputFiles()}
         path = F.substr("path", F.instr("path", self._root) + len(self._root))
         details = self._files.select(
-            F.col("_metadata.file_path").alias("uri"), path.alias("path"), "length", F.col("modificationTime").alias("modified")
+            F.col("_metadata.file_path")
+            .alias("uri"), path.alias("path"), "length", F.col("modificationTime")
+            .alias("modified")
         )
         # The scan passes over empty files, which would then go unreported.
         listed = small_table(self._files.sparkSession, "path string", zip(paths))
-        return listed.join(details, "path", "full").fillna(0, ["length"])
+        return listed.join(details, "path", "full").fillna(0, ["length"]).withColumn("uri", F.coalesce("uri", "path"))
 
     def contents(self, chosen: DataFrame) -> DataFrame:
         """The ``uri`` and ``content`` of some rows of the listing. No other file is opened."""
-        uris = ", ".join(quote_text(row.uri) for row in chosen.select("uri").collect())
+        uris = ", ".join(quote_text(row.uri) for row in chosen.where("length > 0").select("uri").collect())
         files = self._files.where(f"_metadata.file_path IN ({uris})" if uris else "false")
-        return files.select(F.col("_metadata.file_path").alias("uri"), "content")
+        empty = chosen.where("length = 0").select("uri", F.lit(b"").alias("content"))
+        return files.select(F.col("_metadata.file_path").alias("uri"), "content").unionByName(empty)

@@ -82,7 +82,9 @@ class CatalogTable:
     def schema(self, parent: str = "") -> StructType:
         """The nested Spark schema. Parquet cannot enforce a mode, so it is kept as the comment."""
         fields = self.fields_of(parent)
-        return StructType([StructField(name, self._type(spec), metadata={"comment": spec.mode}) for name, spec in fields])
+        return StructType(
+            [StructField(name, self._type(spec), metadata={"comment": spec.mode}) for name, spec in fields]
+        )
 
     def _type(self, spec: ColumnSpec) -> DataType:
         single = self.schema(spec.name) if spec.type == RECORD else SCALAR_TYPES[spec.type]

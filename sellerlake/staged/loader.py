@@ -94,9 +94,13 @@ def loadable_rows(name: str, uploads: DataFrame, catalog: Catalog) -> DataFrame:
 def foretell_uploads(uploads: DataFrame, catalog: Catalog) -> DataFrame:
     """What loading would make of each upload's records, and the first bad one, without storing any."""
     routed = catalog.route(uploads)
-    records = checkpoint(_with_reason(split_records(routed), catalog).select("upload_id", "line_no", "outcome", "reason", "violations"))
+    records = checkpoint(
+        _with_reason(split_records(routed), catalog).select("upload_id", "line_no", "outcome", "reason", "violations")
+    )
     problem = F.expr("format_string('row %d: %s is %s', line_no, violations[0].column_name, violations[0].problem)")
-    problems = records.where(F.col("reason") == BAD_ROW).groupBy("upload_id").agg(F.min_by(problem, "line_no").alias("first_problem"))
+    problems = records.where(F.col("reason") == BAD_ROW).groupBy("upload_id").agg(
+        F.min_by(problem, "line_no").alias("first_problem")
+    )
     return _verdicts(routed, records, catalog).join(problems, "upload_id", "left").selectExpr(
         "table_name", "file_name", "upload_id", "records - dropped - bad AS good_rows", "bad AS bad_rows",
         "dropped AS set_aside_rows", "status = 'refused' AS is_refused", "first_problem",

@@ -120,7 +120,9 @@ def check_records(repaired: DataFrame, catalog: Catalog) -> DataFrame:
         )
 
     in_lists = [
-        F.when(F.col("table_name") == table.name, _nested_violations(table, spec, F.get("cells", place))).otherwise(F.array())
+        F.when(
+            F.col("table_name") == table.name, _nested_violations(table, spec, F.get("cells", place))
+        ).otherwise(F.array())
         for table in catalog.tables
         for place, spec in enumerate(table.plain_columns)
         if table.is_loadable and spec.mode == REPEATED
@@ -157,7 +159,9 @@ def _nested_value(table: CatalogTable, spec: ColumnSpec, value: Column) -> Colum
         return _fitting_text(F.lit(spec.type), value).cast(SCALAR_TYPES[spec.type])
 
     def record(field: Callable[[str], Column]) -> Column:
-        return F.struct(*(_nested_value(table, inner, field(name)).alias(name) for name, inner in table.fields_of(spec.name)))
+        return F.struct(
+            *(_nested_value(table, inner, field(name)).alias(name) for name, inner in table.fields_of(spec.name))
+        )
 
     return _within(value, record)
 
@@ -173,7 +177,9 @@ def _nested_violations(table: CatalogTable, spec: ColumnSpec, value: Column) ->
         return F.concat(*(_nested_violations(table, inner, field(name)) for name, inner in table.fields_of(spec.name)))
 
     if spec.mode == REPEATED:
-        below = F.flatten(F.transform(json_lines.elements(value), lambda it: _nested_violations(table, _single(spec), it)))
+        below = F.flatten(
+            F.transform(json_lines.elements(value), lambda it: _nested_violations(table, _single(spec), it))
+        )
     else:
         below = _within(value, of_fields) if spec.type == RECORD else F.lit(None)
     return F.coalesce(below, F.array(own))

@@ -47,7 +47,9 @@ def match_new_events(warehouse: Warehouse, new_events: DataFrame, batch_id: int)
     """
     spark, is_own = warehouse.spark, F.col("batch_id") == batch_id
     stamp = {"batch_id": F.lit(batch_id).cast("long")}
-    new = Lookup(new_events.withColumns(stamp | {"event_day": F.to_date("at"), "is_order": F.isnotnull("order_id")}), [])
+    new = Lookup(
+        new_events.withColumns(stamp | {"event_day": F.to_date("at"), "is_order": F.isnotnull("order_id")}), []
+    )
     nearby = new.rows.selectExpr("sender", "explode(sequence(event_day - 1, event_day + 1)) AS event_day")
     wanted = Lookup(nearby.distinct(), ["sender", "event_day"])
     # At most one value per calendar day.

@@ -5,7 +5,18 @@ import math
 
 import pytest
 
-from sellerlake.analytics import buyers, chats, finance, lifecycle, products, quality, reconciliation, returns, sales, videos
+from sellerlake.analytics import (
+    buyers,
+    chats,
+    finance,
+    lifecycle,
+    products,
+    quality,
+    reconciliation,
+    returns,
+    sales,
+    videos,
+)
 from sellerlake.streaming.orders import stream_unit_collapse
 from tests.support.compare import assert_rows
 from tests.support.landing import EXPORTED_AT, LandingBuilder
@@ -32,20 +43,28 @@ def shop(tmp_path_factory):
         line("c", "bo", "09-09", "tea", 5, 50, order_status="Cancelled"),
         line("x", "ana", "09-09", "tea", 1.5, 7),
     ]
-    again = [line("b", "ana", "09-09", "kit", 1, 18.005, voucher_code="NEW"), line("d", "ana", "11-02", "tea", 1, 7, voucher_code="")]
+    again = [line("b", "ana", "09-09", "kit", 1, 18.005, voucher_code="NEW")]
+    again += [line("d", "ana", "11-02", "tea", 1, 7, voucher_code="")]
     landing.export("shopee_order_lines", "Shopee_Order_Sep2024.xlsx", first)
     landing.export("shopee_order_lines", "Shopee_Order_Oct2024.xlsx", again, exported_at=dt.datetime(2024, 11, 3))
-    units = [{"paid_price": "4", "status": "done"}, {"paid_price": "5", "status": "canceled", "create_time": "05 Sep 2024 09:00"}]
-    landing.export("lazada_order_units", "Laz_Mall_Order_Sep2024.xlsx", units, order_number="a", seller_sku="cup", customer_name="")
+    units = [{"paid_price": "4", "status": "done"}]
+    units += [{"paid_price": "5", "status": "canceled", "create_time": "05 Sep 2024 09:00"}]
+    landing.export(
+        "lazada_order_units", "Laz_Mall_Order_Sep2024.xlsx", units, order_number="a", seller_sku="cup", customer_name=""
+    )
     video_sale = {"order_id": "t", "seller_sku": "tea", "quantity": "2", "sku_subtotal_after_discount": "SGD 58"}
     landing.export("tiktok_order_lines", "TikTok_Order_Sep2024.csv", [video_sale], buyer_username="ana")
 
     prices = [{"sku": "tea", "product_name": "Tea", "sale_price": "20"}, {"sku": "tea", "sale_price": "99"}]
-    landing.export("price_list", "Inventory_Sep2024.xlsx", [*prices, {"sku": "cup", "product_name": "Cup", "sale_price": "0"}])
+    landing.export(
+        "price_list", "Inventory_Sep2024.xlsx", [*prices, {"sku": "cup", "product_name": "Cup", "sale_price": "0"}]
+    )
     landing.export("price_list", "Inventory_Aug2024.xlsx", [{"sku": "kit"}])
     kit = dict(zip(["sku_combo", *(f"sku{slot}" for slot in range(1, 7))], ["kit", "tea", "", "tea", "cup", "", ""]))
     landing.export("bundle_rows", "Dim_Combo_Sep2024.xlsx", [kit], sheet_name="Sheet chuẩn ")
-    shipments = [("SHOPEE", "a", "2024-09-06"), ("SHOPEE", "a", "2024-09-04"), ("LAZADA", "a", "2024-09-07"), ("TIKTOK", "z", "")]
+    shipments = [
+        ("SHOPEE", "a", "2024-09-06"), ("SHOPEE", "a", "2024-09-04"), ("LAZADA", "a", "2024-09-07"), ("TIKTOK", "z", "")
+    ]
     cells = ("sales_channel_code", "partner_or_code", "created_date")
     landing.export("outbound_lines", "Outbound_Sep2024.xlsx", [dict(zip(cells, row)) for row in shipments])
     headers = "Order ID,Return Quantity,Return Reason,Seller SKU,Return unit price,Time Requested"
@@ -54,12 +73,16 @@ def shop(tmp_path_factory):
     landing.file("TikTok_Return_Refund_Sep2024.csv", "\n".join([f"{headers},{others}", *records]))
 
     days = [("03-09-2024", 29, 1, 10), ("09-09-2024", 62, 2, "many"), ("Total", 91, 3, 10)]
-    landing.report("Shopee_Key_Metrics_Sep2024.xlsx", 3, [dict(zip(("Date", "Sales", "Orders", "Visitors"), day)) for day in days])
+    landing.report(
+        "Shopee_Key_Metrics_Sep2024.xlsx", 3, [dict(zip(("Date", "Sales", "Orders", "Visitors"), day)) for day in days]
+    )
     landing.sheet("Shopee_Key_Metrics_Jul2024.xlsx", {0: ["Export failed"]})
-    for name, end, rows in (("a", 8, [("v", 9, 5)]), ("b", 8, [("v", 10, 1.005)]), ("c", 15, [("v", 25, 2), ("w", 1, 4)]), ("d", 29, [("v", 5, 0)])):
+    weeks = [("a", 8, [("v", 9, 5)]), ("b", 8, [("v", 10, 1.005)])]
+    weeks += [("c", 15, [("v", 25, 2), ("w", 1, 4)]), ("d", 29, [("v", 5, 0)])]
+    for name, end, rows in weeks:
         clips = [
-            {"Creator name": "A", "Creator ID": f"by {video}", "Video ID": video, "VV": views, "Orders": 1, "Product Clicks": 4}
-            | {"Shoppable video attributed GMV": gmv}
+            {"Creator name": "A", "Creator ID": f"by {video}", "Video ID": video, "VV": views}
+            | {"Orders": 1, "Product Clicks": 4, "Shoppable video attributed GMV": gmv}
             for video, views, gmv in rows
         ]
         landing.report(f"TikTok_Linked_Account_Sep2024_{name}.xlsx", 2, clips, banner=f"start ~ 2024-09-{end}")
@@ -96,7 +119,9 @@ EXPECTED = {
         ("TikTok", september(9), 0.0, 2.0, 0.0),
     ],
     sales.channel_conversion_funnel: [("Shopee", SEPTEMBER, 1, 10, 0, 0, 3, 91.0, 0.3, 91 / 3)],
-    products.bundle_component_demand: [(SEPTEMBER, "cup", 1, 2, 3), (SEPTEMBER, "tea", 4, 4, 8), (NOVEMBER, "tea", 1, 0, 1)],
+    products.bundle_component_demand: [
+        (SEPTEMBER, "cup", 1, 2, 3), (SEPTEMBER, "tea", 4, 4, 8), (NOVEMBER, "tea", 1, 0, 1)
+    ],
     products.list_price_realization: [
         ("Lazada Mall", "cup", 1, 4.0, 4.0, True, 0.0, None),
         ("Shopee", "kit", 2, 30.005, 15.0025, False, None, None),
@@ -123,7 +148,9 @@ EXPECTED = {
         (SEPTEMBER, "More than 5 minutes", "Outside of Working Hours", 1, 0, 0.0, None),
         (SEPTEMBER, "Within 5 minutes", "Office Hours", 2, 1, 0.5, 3.0),
     ],
-    chats.chat_keyword_counts: [(SEPTEMBER, "dont", 1, 1, 1), (SEPTEMBER, "parcel", 3, 2, 1), (SEPTEMBER, "worry", 1, 1, 1)],
+    chats.chat_keyword_counts: [
+        (SEPTEMBER, "dont", 1, 1, 1), (SEPTEMBER, "parcel", 3, 2, 1), (SEPTEMBER, "worry", 1, 1, 1)
+    ],
     chats.unparsed_reply_count: [(SEPTEMBER, 3, 1, 7, 1)],
     videos.video_weekly_growth: [
         ("TikTok_Linked_Account", "v", september(8), 10, None, None, 10),
@@ -131,7 +158,9 @@ EXPECTED = {
         ("TikTok_Linked_Account", "v", september(29), 5, None, None, 40),
         ("TikTok_Linked_Account", "w", september(15), 1, None, None, 1),
     ],
-    videos.creator_leaderboard: [(SEPTEMBER, "by v", 1, 40, 12, 3, 301, 0.25, 2), (SEPTEMBER, "by w", 1, 1, 4, 1, 400, 0.25, 1)],
+    videos.creator_leaderboard: [
+        (SEPTEMBER, "by v", 1, 40, 12, 3, 301, 0.25, 2), (SEPTEMBER, "by w", 1, 1, 4, 1, 400, 0.25, 1)
+    ],
     quality.report_period_coverage: [
         (1, "Shopee_Key_Metrics", dt.date(2024, 7, 1), 1, 1, EXPORTED_AT, "late"),
         (1, "Shopee_Key_Metrics", dt.date(2024, 8, 1), 0, 0, None, "missing"),

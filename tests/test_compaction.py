@@ -14,7 +14,9 @@ AUGUST, SEPTEMBER = dt.date(2024, 8, 1), dt.date(2024, 9, 1)
 def facts(spark, warehouse):
     """Three periods of three files each, all with the same rows."""
     rows = spark.range(300, numPartitions=1).selectExpr(
-        "id", "array(sha2(string(id), 256), NULL) AS tags", f"get(array(DATE '{AUGUST}', DATE '{SEPTEMBER}'), int(id % 3)) AS period"
+        "id",
+        "array(sha2(string(id), 256), NULL) AS tags",
+        f"get(array(DATE '{AUGUST}', DATE '{SEPTEMBER}'), int(id % 3)) AS period",
     )
     for _ in range(3):
         warehouse.append("Facts", rows)

@@ -66,7 +66,9 @@ def zone(spark, tmp_path):
 
 @pytest.fixture
 def ingest(exports, zone):
-    return lambda **options: rows_of(ingest_exports(zone.spark, str(exports), zone.folder, **options), "file_name", "status")
+    return lambda **options: rows_of(
+        ingest_exports(zone.spark, str(exports), zone.folder, **options), "file_name", "status"
+    )
 
 
 def write_csv(path, *records):
@@ -77,7 +79,9 @@ def write_csv(path, *records):
 def test_full_width_downloads_reach_the_typed_tables(spark, exports, zone, warehouse, monkeypatch, caplog):
     monkeypatch.setattr("sellerlake.cli.build_session", lambda: spark)
     shopee = SHOPEE_LINE | {"Gift Wrap": "yes", "Second Address": PRIVATE}
-    (exports / "Shopee_Order_Sep2024.XLSX").write_bytes(workbook({"orders": {0: list(shopee), 1: list(shopee.values())}}))
+    (exports / "Shopee_Order_Sep2024.XLSX").write_bytes(
+        workbook({"orders": {0: list(shopee), 1: list(shopee.values())}})
+    )
     write_csv(exports / "TikTok_Order_Sep2024.CSV", TIKTOK_LINE, TIKTOK_LINE.values(), ["stray", *TIKTOK_LINE.values()])
 
     assert main(["ingest", "--exports", str(exports), "--landing", zone.folder]) == 0

@@ -22,7 +22,9 @@ def test_timed_orders_need_a_time_and_keep_a_missing_return(spark, landing):
     lines = [{"order_creation_date": "2024-9-5 7:03", "returned_quantity": ""}, {"order_creation_date": "2024-09-05"}]
     landing.export("shopee_order_lines", "Shopee_Order_Sep2024.xlsx", lines)
     stored = shopee.shopee_order_timed_load(spark, landing.folder)
-    assert_rows(stored.select("row_no", "creation_date", "creation_time", "returned_quantity"), [(1, FIFTH, "07:03:00", None)])
+    assert_rows(
+        stored.select("row_no", "creation_date", "creation_time", "returned_quantity"), [(1, FIFTH, "07:03:00", None)]
+    )
 
 
 def test_shopee_returns(spark, landing):
@@ -39,8 +41,9 @@ def test_shopee_returns(spark, landing):
     assert_rows(
         values(shopee.shopee_return_load(spark, landing.folder)),
         [
-            ("r1", "o1", SEPTEMBER, "08:30:00", "Tea", None, "Large", "T1", 4.5, FIFTH, "23:59:00", "Refunded", "Part", 2)
-            + ("Refund", "Broken", "Wet", 9.0, WEEK_END, None, "No", "Post", "018956", None, None, 20.0, "Card", None)
+            ("r1", "o1", SEPTEMBER, "08:30:00", "Tea", None, "Large", "T1", 4.5, FIFTH, "23:59:00", "Refunded")
+            + ("Part", 2, "Refund", "Broken", "Wet", 9.0, WEEK_END, None)
+            + ("No", "Post", "018956", None, None, 20.0, "Card", None)
         ],
     )
 
@@ -63,13 +66,17 @@ def test_shopee_key_metrics_drop_bad_dates_without_blaming_the_file(spark, landi
         "Returned/Refunded Orders", "Returned/Refunded Sales", "# of buyers", "# of new buyers",
         "# of existing buyers", "# of potential buyers",
     ) | {"Date": "05-09-2024", "Conversion Rate (by paid order)": "2.5%", "Repeat Purchase Rate": "0.3"}
-    landing.report("Shopee_Key_Metrics_Sep2024.xlsx", 3, [day, day | {"Orders": "1,000"}, *[day | {"Date": "Total"}] * 11])
+    landing.report(
+        "Shopee_Key_Metrics_Sep2024.xlsx", 3, [day, day | {"Orders": "1,000"}, *[day | {"Date": "Total"}] * 11]
+    )
     expected = (FIFTH, 1.0, 2, 3.0, 4, 5, 0.025, 6, 7.0, 8, 9.0, 10, 11, 12, 13, 0.3)
     assert_rows(values(shopee.shopee_key_metrics_load(spark, landing.folder)), [expected])
 
 
 def test_shopee_sales_overview(spark, landing):
-    stages = [f"{what} ({stage} Orders)" for stage in ("Placed", "Paid") for what in ("Buyers", "Units", "Orders", "Sales")]
+    stages = [
+        f"{what} ({stage} Orders)" for stage in ("Placed", "Paid") for what in ("Buyers", "Units", "Orders", "Sales")
+    ]
     day = numbered("Visitors (Visit)", *stages) | {"Date": "2024-09-05", "Conversion Rate (Visit to Placed)": "12.5%"}
     day |= {"Conversion Rate": "10%", "Conversion Rate (Placed to Paid)": 0.8}
     landing.report("Shopee_Sales_Overview_Sep2024.xlsx", 3, [day, day | {"Visitors (Visit)": "-"}])
@@ -79,8 +86,9 @@ def test_shopee_sales_overview(spark, landing):
 
 def test_shopee_products(spark, landing):
     item = {
-        "Item ID": "007", "Product": "Tea", "Current Item Status": "Normal", "Current Variation Status": "-", "SKU": "-",
-        "Parent SKU": "TEA", "Product Page Views": "1,234", "Product Bounce Rate": "25%", "Sales (Paid Order) (SGD)": "1,000.5",
+        "Item ID": "007", "Product": "Tea", "Current Item Status": "Normal", "Current Variation Status": "-",
+        "SKU": "-", "Parent SKU": "TEA", "Product Page Views": "1,234", "Product Bounce Rate": "25%",
+        "Sales (Paid Order) (SGD)": "1,000.5",
     }
     variations = [item | {"Current Variation Status": status, "SKU": "T1"} for status in ("Deleted", "deleted")]
     landing.report("Shopee_Product_Sep2024.xlsx", 0, [item, *variations, item | {"Product": "-"}])
@@ -94,7 +102,8 @@ def test_shopee_products(spark, landing):
 def test_lazada_returns(spark, landing):
     unit = {
         "Order ID": "o1", "Order Date": "01 SEP 2024 10:00", "Return Order Date": "9/5/2024", "Seller SKU ID": "T1",
-        "Item Name": "Tea", "Paid Price + Shipping Fee": "12.50", "Refund Amount": "10", "Return Reason": "-", "Status": "Done",
+        "Item Name": "Tea", "Paid Price + Shipping Fee": "12.50", "Refund Amount": "10", "Return Reason": "-",
+        "Status": "Done",
     }
     landing.report("Laz_Mall_Return_Refund_Sep2024.xlsx", 0, [unit, unit | {"Paid Price + Shipping Fee": "-"}])
     expected = ("Laz_Mall_Return_Refund", "o1", SEPTEMBER, FIFTH, "T1", "Tea", "12.50", 10.0, "-", "Done")
@@ -114,7 +123,9 @@ def test_lazada_key_metrics_skip_their_two_total_rows(spark, landing):
 
 def test_lazada_products(spark, landing):
     product = {"Product Name": "Tea", "Product ID": "01", "Seller SKU": "-", "SKU ID": "-", "Revenue per Buyer": "-"}
-    product |= numbered("Add to Cart Users", "Add to Cart Units", "Wishlist Users", "Wishlists", "Buyers", "Orders", "Revenue")
+    product |= numbered(
+        "Add to Cart Users", "Add to Cart Units", "Wishlist Users", "Wishlists", "Buyers", "Orders", "Revenue"
+    )
     product |= {"Revenue share": "40%"}
     landing.report("Laz_Product_Sep2024.xls", 5, [product, product | {"Orders": "-"}])
     expected = ("Laz_Product", "Tea", "01", "-", "-", 1, 2, 3, 4, 5, 6, None, 7.0, 0.0, 0.4, SEPTEMBER)
@@ -129,13 +140,16 @@ def test_account_videos_need_their_banner(spark, landing):
     video |= {"CTR": "1%", "V-to-L rate": "--", "Video Finish Rate": 0.3, "CTOR": "4"}
     landing.report("TikTok_Affiliate_Account_Sep2024.xlsx", 2, [video], banner=BANNER)
     landing.report("TikTok_Linked_Account_Sep2024.xlsx", 2, [video], banner="Last 7 days")
-    expected = ("TikTok_Affiliate_Account", "Ana", "01", "02", None, *range(1, 15), 0.01, None, 0.3, 0.04, FIFTH, WEEK_END)
+    expected = (
+        "TikTok_Affiliate_Account", "Ana", "01", "02", None, *range(1, 15), 0.01, None, 0.3, 0.04, FIFTH, WEEK_END
+    )
     assert_rows(values(tiktok.tiktok_account_video_load(spark, landing.folder)), [expected])
 
 
 def test_product_videos(spark, landing):
     product = numbered(
-        "Units sold", "Orders", "Video units sold", "Video impressions", "Page views from video", "Video unique product buyers"
+        "Units sold", "Orders", "Video units sold", "Video impressions", "Page views from video",
+        "Video unique product buyers",
     ) | {"ID": "01", "Product": "Tea", "GMV": "S$1,234.50", "Video GMV": "about 5", "Video click-through rate": "2%"}
     landing.report("TikTok_Product_Video_Sep2024.xlsx", 2, [product, product | {"Product": "--"}], banner=BANNER)
     expected = ("01", "Tea", 1234.5, 1, 2, None, 3, 4, 5, 6, 0.02, None, WEEK_END)
@@ -143,7 +157,9 @@ def test_product_videos(spark, landing):
 
 
 def test_affiliate_videos_fill_numbers_with_zero(spark, landing):
-    video = {"Video name": "Unboxing", "Creator username": "ana", "Affiliate CTR": "3%", "GMV": 8, "Est. commission": "1.5"}
+    video = {
+        "Video name": "Unboxing", "Creator username": "ana", "Affiliate CTR": "3%", "GMV": 8, "Est. commission": "1.5"
+    }
     landing.report("TikTok_Affiliate_Video_Sep2024.xlsx", 2, [video, video | {"GMV": "--"}], banner=BANNER)
     expected = ("Unboxing", "ana", 0.03, 0.0, 0.0, 0, 0, 0, 0, 8.0, 0, 0, 0.0, 1.5, 0.0, 0.0, None, WEEK_END)
     assert_rows(values(tiktok.tiktok_affiliate_video_load(spark, landing.folder)), [expected])
@@ -152,7 +168,9 @@ def test_affiliate_videos_fill_numbers_with_zero(spark, landing):
 def test_the_first_name_of_each_sku_stands(spark, landing):
     header = {0: ["SKU", "Product Name"]}
     landing.sheet("Dim_Product_Sep2024_b.xlsx", header | {1: ["t", "Late"], 2: ["T", "Other"], 3: ["u", "Too late"]})
-    landing.sheet("Dim_Product_Sep2024_a.xlsx", header | {7: ["t", "Tea"], 8: ["u"], 9: ["N/A", "Loose"], 10: [None, "More"]})
+    landing.sheet(
+        "Dim_Product_Sep2024_a.xlsx", header | {7: ["t", "Tea"], 8: ["u"], 9: ["N/A", "Loose"], 10: [None, "More"]}
+    )
     assert_rows(
         dimensions.dim_product_load(spark, landing.folder).drop("file_name"),
         [(SEPTEMBER, "T", "Other", 2), (SEPTEMBER, "t", "Tea", 7), (SEPTEMBER, None, "Loose", 9)],
@@ -160,7 +178,9 @@ def test_the_first_name_of_each_sku_stands(spark, landing):
 
 
 def test_only_the_newest_approved_bundles_stay(spark, landing):
-    kit = {"barcode_combo": "007", "sku_combo": "kit", "sku1": "a", "sku2": "", "sku3": "a", "sheet_name": "Sheet chuẩn "}
+    kit = {
+        "barcode_combo": "007", "sku_combo": "kit", "sku1": "a", "sku2": "", "sku3": "a", "sheet_name": "Sheet chuẩn "
+    }
     landing.export("bundle_rows", "Dim_Combo_Sep2024.xlsx", [kit | {"sku_combo": "old"}])
     landing.export("bundle_rows", "Dim_Combo_Oct2024.xlsx", [kit | {"sheet_name": "Sheet chuẩn"}, kit])
     expected = ("Dim_Combo_Oct2024.xlsx", 2, "007", "kit", "a", None, "a", "1", "1", "1")

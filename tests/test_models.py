@@ -69,18 +69,26 @@ def test_the_forecast_ignores_the_month_it_predicts(spark, landing):
 
 def test_the_forecast_learns_from_years_ago(spark, landing):
     def next_month(*sales):
-        landing.export("shopee_order_lines", "a.xlsx", [{"order_creation_date": day, "quantity": units} for day, units in sales])
-        return rows_of(daily_demand_forecast(spark, landing.folder).where("date = '2024-12-12'"), "forecast_units")[0][0]
+        landing.export(
+            "shopee_order_lines", "a.xlsx", [{"order_creation_date": day, "quantity": units} for day, units in sales]
+        )
+        return rows_of(
+            daily_demand_forecast(spark, landing.folder).where("date = '2024-12-12'"), "forecast_units"
+        )[0][0]
 
     landing.export("lazada_order_units", "a.xlsx", [{"status": "canceled"}])
     landing.export("tiktok_order_lines", "a.csv", [{"order_status": "Canceled"}])
-    assert next_month(*((str(dt.date(2022, 1, 1) + dt.timedelta(day)), "10") for day in range(1065))) == pytest.approx(10)
+    assert next_month(
+        *((str(dt.date(2022, 1, 1) + dt.timedelta(day)), "10") for day in range(1065))
+    ) == pytest.approx(10)
     assert next_month(("2022-11-11", "5000")) > 15
 
 
 def test_two_tight_crowds_still_give_five_segments(spark, landing):
     amounts = [f"{base + cents / 100:.2f}" for base in (100, 5000) for cents in range(125)]
-    landing.export("shopee_order_lines", "a.xlsx", [{"username": amount, "product_subtotal": amount} for amount in amounts])
+    landing.export(
+        "shopee_order_lines", "a.xlsx", [{"username": amount, "product_subtotal": amount} for amount in amounts]
+    )
     landing.export("lazada_order_units", "a.xlsx", [{"status": "canceled"}])
     landing.export("tiktok_order_lines", "a.csv", [{"order_status": "Canceled"}])
     assert rows_of(clusters.buyer_segments(spark, landing.folder).select("segment").distinct()) == list(zip(range(5)))
@@ -177,7 +185,9 @@ def test_a_small_shop_recommends_what_is_left(spark, landing):
 
 
 def test_all_of_a_buyers_purchases_are_linked_however_far_apart(spark, any_scale):
-    purchases = spark.range(30 * 8).selectExpr("string(id div 8) AS buyer", "char(97 + id % 8) AS sku", "id % 8 + 1 AS step")
+    purchases = spark.range(30 * 8).selectExpr(
+        "string(id div 8) AS buyer", "char(97 + id % 8) AS sku", "id % 8 + 1 AS step"
+    )
     rules = association_rules(purchases).where(F.col("trigger") != ANYONE)
     assert_rows(rules, [(trigger, sku, 28 / 50) for trigger, sku in permutations("abcdefgh", 2)])
 

@@ -111,9 +111,13 @@ def test_a_dry_run_lists_every_file_and_refuses_what_the_loads_refuse(spark, dat
 
     refused = set().union(*run_concurrently(spark, refused_by, [load for load in LOADS if load.max_bad_rows]))
     workbooks = {name for (name,) in rows_of(zone.table("workbook_files"), "file_name")}
-    assert refused and {row.file_name for row in report if row.is_refused and row.upload_id is None} - workbooks == refused
+    assert refused and {
+        row.file_name for row in report if row.is_refused and row.upload_id is None
+    } - workbooks == refused
     uploads = rows_of(staged_file_load(spark, zone.folder).where("status = 'refused'"), "upload_id")
-    assert uploads and sorted((row.upload_id,) for row in report if row.is_refused and row.upload_id is not None) == uploads
+    assert uploads and sorted(
+        (row.upload_id,) for row in report if row.is_refused and row.upload_id is not None
+    ) == uploads
 
 
 def test_a_failing_export_fails_its_table_before_any_row_is_stored(spark, data_dir, warehouse, monkeypatch, capsys):
@@ -155,7 +159,9 @@ def test_a_second_week_neither_doubles_nor_touches_the_first(spark, landing, war
     first = set(table_folder(warehouse, "").rglob("part-*"))
     deliver(2, "Sep")
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(warehouse, "append", lambda table, rows: fail() if table == TAKEN_FILES_TABLE else append(table, rows))
+        patch.setattr(
+            warehouse, "append", lambda table, rows: fail() if table == TAKEN_FILES_TABLE else append(table, rows)
+        )
         load_new_files(zone, warehouse)
 
     assert [load_new_files(zone, warehouse).count() for _ in range(2)] == [2, 0]

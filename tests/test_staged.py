@@ -216,12 +216,16 @@ def test_uploads_and_report_loads_fill_the_same_table(spark, landing, warehouse,
 
 
 def test_lists_booleans_and_timestamps_are_checked_down_to_every_element(spark, landing, warehouse):
-    box = ["Box RECORD NULLABLE", "Box.Lines RECORD REPEATED", "Box.Lines.N INTEGER REQUIRED", "Box.Lines.Ok BOOLEAN REPEATED"]
+    box = ["Box RECORD NULLABLE", "Box.Lines RECORD REPEATED"]
+    box += ["Box.Lines.N INTEGER REQUIRED", "Box.Lines.Ok BOOLEAN REPEATED"]
     landing.catalog_table("Packs", "At TIMESTAMP REQUIRED", "Paid BOOLEAN NULLABLE", "Tags STRING REPEATED", *box)
-    good = {"At": "5 Sep 2024 7:03", "Paid": False, "Tags": ["a", 1.5], "Box": {"lines": [{"n": "2", "OK": [True]}, {"N": 3}]}}
+    good = {"At": "5 Sep 2024 7:03", "Paid": False, "Tags": ["a", 1.5]}
+    good |= {"Box": {"lines": [{"n": "2", "OK": [True]}, {"N": 3}]}}
     faults = [{"At": 5}, {"Paid": "true"}, {"Tags": "[1]"}, {"Tags": [["a"]]}]
     faults += [{"Box": {"Lines": [{"N": 1}, element]}} for element in ({}, 4, {"N": 1, "Ok": [True, 1]})]
-    landing.upload("Packs.json", map(json.dumps, [good, {"At": "2024-09-06", "Tags": []}, *(good | it for it in faults)]))
+    landing.upload(
+        "Packs.json", map(json.dumps, [good, {"At": "2024-09-06", "Tags": []}, *(good | it for it in faults)])
+    )
     jobs.staged_file_load(spark, landing.folder, warehouse.folder)
 
     assert rows_of(warehouse.read("Packs"), "At", "Paid", "Tags", "Box.Lines") == [
@@ -229,12 +233,15 @@ def test_lists_booleans_and_timestamps_are_checked_down_to_every_element(spark,
         (dt.datetime(2024, 9, 6), None, [], None),
     ]
     violations = rows_of(warehouse.read(loader.QUARANTINE_TABLE).selectExpr("row_no", "inline(violations)"))
-    assert [column for _, column, _ in violations] == ["At", "Paid", "Tags", "Tags", "Box.Lines.N", "Box.Lines", "Box.Lines.Ok"]
+    assert [column for _, column, _ in violations] == [
+        "At", "Paid", "Tags", "Tags", "Box.Lines.N", "Box.Lines", "Box.Lines.Ok"
+    ]
 
 
 def test_an_unknown_type_fails_only_its_own_table(spark, counts, caplog):
     counts.catalog_table("Maps", "Area GEOGRAPHY NULLABLE")
     for name in ("Counts.json", "Maps.json"):
         counts.upload(name, [GOOD])
-    assert rows_of(jobs.staged_file_load(spark, counts.folder), "table_name", "status") == [("Counts", "loaded"), ("Maps", "failed")]
+    verdicts = jobs.staged_file_load(spark, counts.folder)
+    assert rows_of(verdicts, "table_name", "status") == [("Counts", "loaded"), ("Maps", "failed")]
     assert "unknown type GEOGRAPHY" in caplog.text
