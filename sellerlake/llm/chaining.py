@@ -93,7 +93,7 @@ def chains(matches: Sequence[Match], seed_words: int) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
-def align(words: Sequence[int], source: Sequence[int], chain: Iterable[Match], widest_gap: int) -> list[Passage]:
+def align(words: Sequence[bytes], source: Sequence[bytes], chain: Iterable[tuple], widest_gap: int) -> list[Passage]:
     """Extend a chain's matches both ways, and join the stretches that a small gap separates."""
     passages: list[Passage] = []
     for first_x, first_y, reach in chain:
@@ -117,7 +117,7 @@ def align(words: Sequence[int], source: Sequence[int], chain: Iterable[Match], w
     return passages
 
 
-def _extend(words: Sequence[int], source: Sequence[int], xs: range, ys: range) -> tuple[int, int, int]:
+def _extend(words: Sequence[bytes], source: Sequence[bytes], xs: range, ys: range) -> tuple[int, int, int]:
     """How many of ``xs`` and ``ys`` the best alignment takes, and with how many edits.
 
     For each number of edits, only the furthest point on every diagonal is kept (Zhang et al., 2000).

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from sellerlake.operators.joins import Lookup
 from sellerlake.operators.rows import stack
 from sellerlake.session import parallelism, partitions_for, scanned_bytes, session_defaults
-from sellerlake.storage import scratch_folder
+from sellerlake.storage import checkpoint, scratch_folder
 
 # Tells rows apart even if their ids are null or repeated.
 ROW_KEY = ("doc_id", "text_hash")
 # A key with more rows than this is never sent to a single task.
 CROWD_ROWS = 500
+# A source text travels once for this many of its pairs.
+SLICE_PAIRS = 100
 FOLDS = 5
 
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -90,11 +92,9 @@ def with_group(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner")
     The sizes show which keys are crowded. Those are few and are looked up where the rows lie,
     and only the others are shuffled. ``how`` is ``inner`` or ``left``.
     """
-    table = Lookup(groups, [key])
-    if table.is_small:
-        return table.join(rows, how)
-    crowded = Lookup(table.rows.where(F.col("group_size") > CROWD_ROWS), [key])
-    ordinary = crowded.join(rows, "left_anti").join(table.rows.hint("merge"), key, how)
+    groups = checkpoint(groups)
+    crowded = Lookup(groups.where(F.col("group_size") > CROWD_ROWS), [key])
+    ordinary = crowded.join(rows, "left_anti").join(groups.hint("merge"), key, how)
     return ordinary.unionByName(crowded.join(rows)) if crowded.count else ordinary
 
 
@@ -105,7 +105,7 @@ def beside_sources(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     source comes first as its own partner, and its pairs follow. So a source's text travels once
     for many pairs, and a source with very many is dealt over several tasks.
     """
-    sizes = pairs.groupBy("source_id").agg(F.ceil(F.count("*") / CROWD_ROWS).alias("slices"))
+    sizes = pairs.groupBy("source_id").agg(F.ceil(F.count("*") / SLICE_PAIRS).alias("slices"))
     slice_no = F.pmod(F.xxhash64("doc_id"), F.coalesce("slices", F.lit(1)))
     dealt = Lookup(sizes.where("slices > 1"), ["source_id"]).join(pairs, "left").withColumn("slice", slice_no)
     sources = dealt.select("source_id", "slice").distinct().withColumn("doc_id", F.col("source_id"))

@@ -11,6 +11,7 @@ passage's length and no alignment covers them, every window of that length becom
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ from sellerlake.operators.joins import Lookup
 from sellerlake.operators.rows import stack
 from sellerlake.storage import checkpoint, write_through
 
+_MATCH = "<3i"
 _PASSAGE = "source_id long, start int, end int, source_start int, source_end int, matches int"
 _SEEDS = "doc_id long, text_hash long, places array<int>, seeds array<long>"
 
@@ -48,10 +50,12 @@ class Seeding:
         return self.passage_words // 4
 
     def minimizers(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all possible seeds, and the place of the least in each window of them."""
+        """The places and hashes of the seeds that are least in some window of ``spacing`` seeds."""
         hashes = run_hashes(words, self.seed_words)
-        least = sliding_window_view(hashes, self.spacing).argmin(axis=1)
-        return hashes, (least + np.arange(len(least))).astype(np.int32)
+        picks = sliding_window_view(hashes, self.spacing).argmin(axis=1)
+        picks += np.arange(len(picks))
+        places = picks[np.diff(picks, prepend=-1) > 0]
+        return places.astype(np.int32), hashes[places]
 
 
 def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -78,7 +82,8 @@ def find_passages(documents: DataFrame, seeding: Seeding = Seeding()) -> DataFra
         anchors = write_through(anchors.select("source_id", "doc_id", "at.x", "at.y"), f"{folder}/anchors")
         chained = write_through(_chain(anchors.where("doc_id != source_id"), seeding), f"{folder}/chains")
         aligned = write_through(_align(texts, chained, seeding), f"{folder}/aligned")
-        windows = write_through(_open_windows(texts, anchors, aligned, seeding), f"{folder}/windows")
+        stretches = _open_stretches(anchors, aligned, seeding)
+        windows = write_through(_windows(texts, stretches, seeding), f"{folder}/windows")
         return checkpoint(aligned.unionByName(_equal_windows(windows, seeding)))
 
 
@@ -112,12 +117,8 @@ def _seeds(texts: DataFrame, seeding: Seeding) -> DataFrame:
     def sample(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text_hash, text in rows:
             words = word_hashes(text)
-            if len(words) < seeding.passage_words:
-                yield doc_id, text_hash, [], []
-            else:
-                hashes, picks = seeding.minimizers(words)
-                places = picks[np.diff(picks, prepend=-1) > 0]
-                yield doc_id, text_hash, places, hashes[places]
+            places, seeds = seeding.minimizers(words) if len(words) >= seeding.passage_words else ([], [])
+            yield doc_id, text_hash, places, seeds
 
     return map_rows(texts.select(*corpus.ROW_KEY, F.col("text").cast("binary")), sample, _SEEDS)
 
@@ -135,80 +136,91 @@ def _to_first(seeds: DataFrame) -> DataFrame:
 
 
 def _chain(anchors: DataFrame, seeding: Seeding) -> DataFrame:
-    """The pairs of documents with chains that are long enough to be worth aligning."""
+    """The pairs of documents with chains that are long enough to be worth aligning, each packed as bytes."""
 
     def link(rows: Iterator[tuple]) -> Iterator[tuple]:
         for source_id, doc_id, xs, ys in rows:
             long_chains = [
-                chain
+                b"".join(struct.pack(_MATCH, *match) for match in chain)
                 for chain in chains(diagonal_matches(zip(xs, ys), seeding.spacing), seeding.seed_words)
                 if 3 * (chain[-1].x + chain[-1].reach + seeding.seed_words - chain[0].x) >= seeding.passage_words
             ]
             if long_chains:
                 yield source_id, doc_id, long_chains
 
-    return map_rows(anchors.where(F.size("x") > 1), link, "source_id long, doc_id long, chains array<array<array<int>>>")
+    return map_rows(anchors.where(F.size("x") > 1), link, "source_id long, doc_id long, chains array<binary>")
 
 
 def _align(texts: DataFrame, chained: DataFrame, seeding: Seeding) -> DataFrame:
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for source_id, doc_id, found, source, words in prepared_pairs(rows, lambda text: word_hashes(text).tolist()):
+        for source_id, doc_id, found, source, words in prepared_pairs(rows, lambda text: text.lower().split()):
             for chain in found:
-                for passage in align(words, source, chain, seeding.spacing):
+                for passage in align(words, source, struct.iter_unpack(_MATCH, chain), seeding.spacing):
                     if passage.matches >= seeding.passage_words:
                         yield doc_id, source_id, *passage
 
     return map_rows(corpus.beside_sources(texts, chained), run, f"doc_id long, {_PASSAGE}")
 
 
-def _open_windows(texts: DataFrame, anchors: DataFrame, aligned: DataFrame, seeding: Seeding) -> DataFrame:
-    """As seeds, the uncut windows whose minimizers are all shared, and not all first seen there."""
+def _open_stretches(anchors: DataFrame, aligned: DataFrame, seeding: Seeding) -> DataFrame:
+    """Where uncut shared seeds, not all first seen there, run on far enough to hide a passage."""
     is_later = F.zip_with("x", "y", lambda x, y: F.when((x != y) | (F.col("doc_id") != F.col("source_id")), x))
     parts = [
         anchors.select("doc_id", F.col("x").alias("shared"), F.array_compact(is_later).alias("later")),
-        aligned.select("doc_id", F.struct("start", "end").alias("cut")),
+        aligned.select("doc_id", F.array(F.array("start", "end")).alias("cuts")),
     ]
-    uncut = [
-        F.expr(f"filter({name}, x -> NOT exists(cuts, cut -> x >= cut.start AND x < cut.end)) AS {name}")
-        for name in ("shared", "later")
-    ]
-    picks_per_window = seeding.passage_words - seeding.seed_words - seeding.spacing + 2
-    fewest_seeds = (seeding.passage_words - seeding.seed_words + 1) // seeding.spacing
-    suspects = (
-        stack(parts)
-        .groupBy("doc_id")
-        .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("shared", "later")), F.collect_list("cut").alias("cuts"))
-        .select("doc_id", *uncut)
-        .where((F.size("later") > 0) & (F.size("shared") >= fewest_seeds))
-    )
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("shared", "later", "cuts"))
+
+    def locate(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, shared, later, cuts in rows:
+            marks = np.zeros(max(shared) + 1, np.int8)
+            marks[shared], marks[later] = 1, 2
+            for start, end in cuts:
+                marks[start:end] = 0
+            places, slack = np.flatnonzero(marks), seeding.spacing - 1
+            firsts = places[np.diff(places, prepend=-np.inf) > seeding.spacing]
+            lasts = places[np.diff(places, append=np.inf) > seeding.spacing]
+            stretches = [
+                (max(first - slack, 0), last + slack + seeding.seed_words)
+                for first, last in zip(firsts.tolist(), lasts.tolist())
+                if last - first + 2 * slack + seeding.seed_words >= seeding.passage_words and 2 in marks[first : last + 1]
+            ]
+            if stretches:
+                yield doc_id, stretches
+
+    documents = stack(parts).groupBy("doc_id").agg(*lists).where((F.size("later") > 0) & (F.size("shared") > 1))
+    return map_rows(documents, locate, "doc_id long, stretches array<array<int>>")
+
+
+def _windows(texts: DataFrame, stretches: DataFrame, seeding: Seeding) -> DataFrame:
+    """As seeds, all windows of a passage's length in the stretches."""
 
     def sample(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text_hash, text, shared, later in rows:
+        for doc_id, text_hash, text, own in rows:
             words = word_hashes(text)
-            _, picks = seeding.minimizers(words)
-            is_open = sliding_window_view(np.isin(picks, shared), picks_per_window).all(axis=1)
-            is_open &= sliding_window_view(np.isin(picks, later), picks_per_window).any(axis=1)
-            if is_open.any():
-                places = np.flatnonzero(is_open).astype(np.int32)
-                yield doc_id, text_hash, places, run_hashes(words, seeding.passage_words)[places]
+            for start, end in own:
+                seeds = run_hashes(words[start:end], seeding.passage_words)
+                yield doc_id, text_hash, list(range(start, start + len(seeds))), seeds
 
-    rows = Lookup(suspects, ["doc_id"]).join(texts)
-    return map_rows(rows.select(*corpus.ROW_KEY, F.col("text").cast("binary"), "shared", "later"), sample, _SEEDS)
+    rows = Lookup(stretches, ["doc_id"]).join(texts)
+    return map_rows(rows.select(*corpus.ROW_KEY, F.col("text").cast("binary"), "stretches"), sample, _SEEDS)
 
 
 def _equal_windows(windows: DataFrame, seeding: Seeding) -> DataFrame:
-    """Passages from whole windows that match. Those that follow each other on a diagonal merge."""
-    line = Window.partitionBy("doc_id", "source_id", "diagonal").orderBy("x")
+    """Passages from whole windows that match. Consecutive windows with one source merge."""
+    in_order = Window.partitionBy("doc_id", "source_id").orderBy("x")
     length = seeding.passage_words
     return (
         _to_first(windows)
         .where("doc_id != source_id")
-        .withColumn("diagonal", F.col("x") - F.col("y"))
-        .withColumn("run", F.col("x") - F.dense_rank().over(line))
-        .groupBy("doc_id", "source_id", "diagonal", "run")
-        .agg(F.min("x").alias("start"), (F.max("x") + length).alias("end"))
-        .selectExpr(
-            "doc_id", "source_id", "start", "end",
-            "start - diagonal AS source_start", "end - diagonal AS source_end", "end - start AS matches",
+        .withColumn("run", F.col("x") - F.dense_rank().over(in_order))
+        .groupBy("doc_id", "source_id", "run")
+        .agg(
+            F.min("x").alias("start"),
+            (F.max("x") + length).alias("end"),
+            F.min("y").alias("source_start"),
+            (F.max("y") + length).alias("source_end"),
         )
+        .withColumn("matches", F.col("end") - F.col("start"))
+        .drop("run")
     )
