@@ -6,11 +6,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of the ``licence`` with this SPDX id, which belongs to a ``family`` of terms."""
+    """A wording of the ``licence`` with this SPDX id, which belongs to a ``family`` of terms.
+
+    Notices of different licences differ in little but the ``name``, so a match must contain that.
+    """
 
     licence: str
     family: str
     text: str
+    name: str = ""
 
 
 # Each licence's family, and the names by which notices call it.
@@ -29,14 +33,25 @@ _NAMES = {
     "CC0-1.0": ("public-domain", "CC0 1.0"),
     "CC-BY-4.0": ("permissive", "CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-ND-4.0": ("restricted", "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-NC-4.0": ("restricted", "CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "CC-BY-ND-4.0": (
+        "restricted", "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"
+    ),
+    "CC-BY-NC-4.0": (
+        "restricted", "CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"
+    ),
     "CC-BY-NC-SA-4.0": ("restricted", "CC BY-NC-SA 4.0"),
     "CC-BY-NC-ND-4.0": ("restricted", "CC BY-NC-ND 4.0"),
     "Unlicense": ("public-domain", "the Unlicense"),
     "LicenseRef-All-Rights-Reserved": ("restricted",),
 }
-_NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.", "Distributed under the terms of {}.")
+_NOTICES = (
+    "Licensed under {}.",
+    "Released under {}.",
+    "This work is licensed under {}.",
+    "... is licensed under {}.",
+    "... is released under {}.",
+    "Distributed under the terms of {}.",
+)
 
 _MIT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -109,9 +124,23 @@ _WORDINGS = {
         "All rights reserved.", "Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados.",
     ),
 }
+# The headings of long licences.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "CC0-1.0": "CC0 1.0 Universal",
+}
 
-TEMPLATES = tuple(
-    Template(licence, family, text)
-    for licence, (family, *names) in _NAMES.items()
-    for text in (*(notice.format(name) for name in names for notice in _NOTICES), *_WORDINGS.get(licence, ()))
-)
+
+def _templates(licence: str, family: str, *names: str) -> list[Template]:
+    notices = [Template(licence, family, notice.format(name), name) for name in names for notice in _NOTICES]
+    others = (_TITLES.get(licence), f"SPDX-License-Identifier: {licence}", *_WORDINGS.get(licence, ()))
+    return notices + [Template(licence, family, text) for text in others if text]
+
+
+TEMPLATES = tuple(template for licence, entry in _NAMES.items() for template in _templates(licence, *entry))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +60,13 @@ def find_licences(
 
         def compare(template: Column) -> Column:
             dice = 2 * F.size(F.array_intersect(bigrams, template.bigrams)) / (size + template.n)
-            return F.struct((-dice).alias("distance"), (-template.n).alias("shortness"), template.licence, template.family)
+            return F.struct(
+                (-dice).alias("distance"), (-template.n).alias("shortness"), template.licence, template.family
+            )
 
         fitting = F.filter(prepared, lambda template: template.n.between(size * share, size / share))
-        return F.array_min(F.transform(fitting, compare))
+        named = F.filter(fitting, lambda template: F.forall(template["name"], partial(F.array_contains, bigrams)))
+        return F.array_min(F.transform(named, compare))
 
     def by_wording(match: Column) -> Column:
         described = F.struct(match.licence, match.family, (-match.distance).alias("dice"))
@@ -84,15 +88,19 @@ def _prepare(spark: SparkSession, templates: Sequence[Template], share: float) -
 
     Spark normalises the templates, so that they are treated exactly like the documents.
     """
-    wordings = F.from_json(F.lit(json.dumps([template.text for template in templates])), "array<string>")
-    sets = F.transform(wordings, lambda text: F.array_distinct(_bigrams(F.regexp_replace(text, _COPYRIGHT_LINE, ""))))
+    wordings = json.dumps([wording for template in templates for wording in (template.text, template.name)])
+    sets = F.transform(
+        F.from_json(F.lit(wordings), "array<string>"),
+        lambda text: F.array_distinct(_bigrams(F.regexp_replace(text, _COPYRIGHT_LINE, ""))),
+    )
+    [sets] = spark.range(1, numPartitions=1).select(sets).first()
     prepared, probes = [], set()
-    for template, bigrams in zip(templates, spark.range(1, numPartitions=1).select(sets).first()[0]):
+    for (licence, family, *_), bigrams, name in zip(templates, sets[::2], sets[1::2]):
         if bigrams:
-            prepared.append({"licence": template.licence, "family": template.family, "n": len(bigrams), "bigrams": bigrams})
+            prepared.append({"licence": licence, "family": family, "n": len(bigrams), "bigrams": bigrams, "name": name})
             # Long bigrams are the rarest in other prose.
             probes.update(sorted(bigrams, key=len)[math.ceil(share * len(bigrams)) - 1 :])
-    schema = "array<struct<licence: string, family: string, n: int, bigrams: array<string>>>"
+    schema = "array<struct<licence: string, family: string, n: int, bigrams: array<string>, name: array<string>>>"
     return F.from_json(F.lit(json.dumps(prepared)), schema), sorted(probes)
 
 
