@@ -79,21 +79,27 @@ def find_leaks(
     with a null id marks words but is not listed. Null and repeated document ids keep their rows,
     an empty text has no words, and a text of any length is searched whole.
     """
-    index = Lookup(_window_index(benchmark, window_words, gram_words), ["width", "fingerprint"])
+    windows = Lookup(_window_index(benchmark, window_words, gram_words), ["phrase"])
+    # However many windows share a fingerprint, it can stand at only a few places in them.
+    leads = Lookup(windows.rows.select("width", "fingerprint", "lead").distinct(), ["width", "fingerprint"])
     # There are at most ``window_words`` widths, and each is winnowed with a window of its own.
-    widths = [row.width for row in index.rows.select("width").distinct().collect()]
-    first_word = F.col("place") - F.col("lead")
-    extended = F.slice("context", F.greatest(first_word - F.col("context_start"), F.lit(0)) + 1, "width")
-    is_hit = (first_word >= 0) & (_phrase(extended) == F.col("phrase"))
-    is_row = F.col("width").isNull()
+    widths = [row.width for row in leads.rows.select("width").distinct().collect()]
+    first_word, is_row = F.col("place") - F.col("lead"), F.col("hit.width").isNull()
+    extended = F.slice("context", first_word - F.col("context_start") + 1, "width")
+    candidates = (
+        leads.join(_fingerprints(corpus.texts(documents), sorted(widths), gram_words), "left")
+        .where(F.col("width").isNull() | first_word.between(0, F.col("n_words") - F.col("width")))
+        .withColumn("hit", F.struct(first_word.alias("start"), "width"))
+        .select(*corpus.ROW_KEY, "n_words", "hit", _phrase(extended).alias("phrase"))
+    )
     hit_words = F.transform("hits", lambda hit: F.sequence(hit.start, hit.start + hit.width - 1))
     return (
-        index.join(_fingerprints(corpus.texts(documents), sorted(widths), gram_words), "left")
-        .where(F.when(F.col("phrase").isNull(), is_row).otherwise(is_hit))
+        windows.join(candidates, "left")
+        .where(is_row | F.col("item_ids").isNotNull())
         .groupBy(*corpus.ROW_KEY, "n_words")
         .agg(
             F.count_if(is_row).alias("copies"),
-            F.collect_set(F.when(~is_row, F.struct(first_word.alias("start"), "width"))).alias("hits"),
+            F.collect_set(F.when(~is_row, F.col("hit"))).alias("hits"),
             _union(F.collect_set("item_ids")).alias("item_ids"),
         )
         .withColumn("hit_words", _union(hit_words))
