@@ -101,7 +101,8 @@ class _Search:
         # Two items of like size that fill the bin are found at once, and spare the small ones.
         halves = self.present & self.mirrored >> largest & (1 << (room + 1) // 2) - 1
         small = halves.bit_length() - 1
-        first = (largest, room - small, small) if halves and self.counts[room - small] > (room - small == largest) else None
+        has_pair = halves and self.counts[room - small] > (room - small == largest)
+        first = (largest, room - small, small) if has_pair else None
         if first:
             yield first
         for waste in range(min(allowed_waste, room) + 1):

@@ -76,7 +76,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, share_pieces
     """Add to each piece its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     A task packs about ``share_pieces`` pieces, so the split costs about one sequence per share.
-    Pieces of equal length are placed in the order of their ids, so that a retry places them alike.
+    Pieces of equal length are placed in the order of their ids, so that every run places them alike.
     """
     total = Observation()
     pieces = checkpoint(pieces.drop("sequence_id", "offset").observe(total, F.count("*").alias("pieces")))
@@ -90,10 +90,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, share_pieces
         offsets = starts - np.repeat(starts[np.cumsum(n_pieces) - n_pieces], n_pieces)
         sequence_ids = np.repeat(np.arange(len(bins)) * shares + key[0].as_py(), n_pieces)
         by_length = np.argsort(lengths, kind="stable")
-        return share.append_column("sequence_id", [sequence_ids[by_length]]).append_column("offset", [offsets[by_length]])
+        share = share.append_column("sequence_id", [sequence_ids[by_length]])
+        return share.append_column("offset", [offsets[by_length]])
 
-    # Stored rows keep their places, which therefore spread even rows that are all alike.
-    share_no = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shares)).cast("int")
+    # Rows without an id are spread by their stored place.
+    owner = F.coalesce("doc_id", F.monotonically_increasing_id())
+    share_no = F.pmod(F.xxhash64(owner, "piece", "length"), F.lit(shares)).cast("int")
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
     dealt = pieces.withColumn("_share", share_no).repartitionById(shares, "_share")
     return dealt.groupBy("_share").applyInArrow(place, schema)
@@ -129,7 +131,9 @@ class _Encoder:
             # Byte-level vocabularies write printable bytes as themselves and the rest from U+0100 on.
             hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
             to_bytes = dict(enumerate(hidden, 0x100))
-            ranks = {token.translate(to_bytes).encode("latin-1"): rank for token, rank in settings["model"]["vocab"].items()}
+            ranks = {
+                token.translate(to_bytes).encode("latin-1"): rank for token, rank in settings["model"]["vocab"].items()
+            }
             self.fast = tiktoken.Encoding("corpus", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
@@ -154,7 +158,9 @@ def _is_plain_byte_level(settings: dict) -> bool:
     model, words = settings["model"], settings["pre_tokenizer"] or {}
     usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
-    if settings["normalizer"] or not usual.items() <= words.items() or model["type"] != "BPE" or any(map(model.get, options)):
+    if settings["normalizer"] or not usual.items() <= words.items() or model["type"] != "BPE" or any(
+        map(model.get, options)
+    ):
         return False
     merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
     return merged == list(range(256, 256 + len(merged)))
