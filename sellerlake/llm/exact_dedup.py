@@ -19,7 +19,7 @@ from sellerlake.operators.rows import stack
 from sellerlake.session import parallelism, partitions_for
 from sellerlake.storage import checkpoint, write_through
 
-BLOCK_BYTES = 16 * 1024
+BLOCK_BYTES = 4096
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 EXACT_DUPLICATES_SQL = r"""
