@@ -55,7 +55,8 @@ class BoostedTrees:
     def _sql(self, node: Split | float) -> str:
         if isinstance(node, float):
             return f"{node:.17e}"
-        return f"if(`{self.features[node.feature]}` <= {node.bound:.17e}, {self._sql(node.low)}, {self._sql(node.high)})"
+        is_low = f"`{self.features[node.feature]}` <= {node.bound:.17e}"
+        return f"if({is_low}, {self._sql(node.low)}, {self._sql(node.high)})"
 
 
 def cheapest_threshold(scores: np.ndarray, labels: np.ndarray, miss_cost: float) -> float:
@@ -86,7 +87,9 @@ def _grow(values: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, dep
     if best is None:
         return float(_LEARNING_RATE * residual / (curvature + _LEAF_PENALTY))
     is_low = values[:, best[0]] <= best[1]
-    return Split(*best, *(_grow(values[side], residuals[side], curvatures[side], depth - 1) for side in (is_low, ~is_low)))
+    return Split(
+        *best, *(_grow(values[side], residuals[side], curvatures[side], depth - 1) for side in (is_low, ~is_low))
+    )
 
 
 def _apply(node: Split | float, values: np.ndarray) -> np.ndarray | float:

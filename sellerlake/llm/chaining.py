@@ -106,12 +106,16 @@ def align(words: Sequence[bytes], source: Sequence[bytes], chain: Iterable[tuple
             elif words[x] != source[y]:
                 x += 1
             else:
-                back, source_back, edits_back = _extend(words, source, range(x - 1, last.end - 1 if last else -1, -1), range(y - 1, -1, -1))
+                back, source_back, edits_back = _extend(
+                    words, source, range(x - 1, last.end - 1 if last else -1, -1), range(y - 1, -1, -1)
+                )
                 on, source_on, edits_on = _extend(words, source, range(x, len(words)), range(y, len(source)))
                 equal = max(back, source_back) - edits_back + max(on, source_on) - edits_on
                 found = Passage(x - back, x + on, y - source_back, y + source_on, equal)
                 if last and max(found.start - last.end, abs(found.source_start - last.source_end)) <= widest_gap:
-                    passages[-1] = last._replace(end=found.end, source_end=found.source_end, matches=last.matches + equal)
+                    passages[-1] = last._replace(
+                        end=found.end, source_end=found.source_end, matches=last.matches + equal
+                    )
                 else:
                     passages.append(found)
     return passages

@@ -118,17 +118,20 @@ def fit_span_model(annotated: DataFrame, sample_size: int = TRAINING_SPANS, miss
     measures = features()
     truth = corpus.keyed(annotated).select("key.*", F.inline("row.spans")).distinct()
     keys = [*corpus.ROW_KEY, "kind", "start", "end"]
+    kind_no = F.array_position(F.lit(_LOOSE_KINDS), F.col("kind"))
     sample = (
         candidates(corpus.texts(annotated))
         .where(F.col("kind").isin(_LOOSE_KINDS))
         .join(truth.select(*keys, F.lit(1).alias("label")).hint("merge"), keys, "left")
         .orderBy(F.xxhash64(*keys))
         .limit(sample_size)
-        .select(F.array_position(F.lit(_LOOSE_KINDS), F.col("kind")), corpus.held_out(), F.isnotnull("label"), *measures.values())
+        .select(kind_no, corpus.held_out(), F.isnotnull("label"), *measures.values())
     )
     table = np.array(sample.collect(), float).reshape(-1, 3 + len(measures))
     kinds, held_out, labels, values = table[:, 0], table[:, 1] > 0, table[:, 2] > 0, table[:, 3:]
     trees = BoostedTrees.fit(list(measures), values[~held_out], labels[~held_out])
     scores = trees.predict(values)
     of_kind = {kind: held_out & (kinds == number) for number, kind in enumerate(_LOOSE_KINDS, 1)}
-    return SpanModel(trees, {kind: cheapest_threshold(scores[own], labels[own], miss_cost) for kind, own in of_kind.items()})
+    return SpanModel(
+        trees, {kind: cheapest_threshold(scores[own], labels[own], miss_cost) for kind, own in of_kind.items()}
+    )

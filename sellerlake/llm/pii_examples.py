@@ -37,8 +37,8 @@ _KINDS = {
         ("client IP ", "MAC address: ", "host="),
     ),
     "account": (
-        ("DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### #### ###", "NL## ^^^^ #### #### ##"),
-        ("#### #### #### ####", "################", "3### ###### #####", "####-####-####-####", "##########", "###-#####-#"),
+        ("DE##" + " ####" * 4 + " ##", "GB##^^^^" + "#" * 14, "FR##" + " ####" * 5 + " ###", "NL## ^^^^ #### #### ##"),
+        ("#### #### #### ####", "#" * 16, "3### ###### #####", "####-####-####-####", "#" * 10, "###-#####-#"),
         ("my card is ", "Card number: ", "bank account ", "Konto ", "tarjeta ", "pay to account no. "),
     ),
     "telephone": (
@@ -62,7 +62,9 @@ _KINDS = {
         ('token = "', "API_KEY=", "password: ", "Authorization: Bearer ", '"secret": "', "the access key is "),
     ),
 }
-_OTHER_FORMATS = ("1#:3#:0#", "#:2#:4#", "19##-20##", "#.###.###", "###.######", "978-#-###-#####-#", "~~~~/~~~~~/20##/~~~~~-~~~~")
+_OTHER_FORMATS = (
+    "1#:3#:0#", "#:2#:4#", "19##-20##", "#.###.###", "###.######", "978-#-###-#####-#", "~~~~/~~~~~/20##/~~~~~-~~~~"
+)
 _PLAIN_OPENINGS = ("", "and then ", "see ", "it was ", "und ", "de la ", "value: ", "(")
 _HARMLESS_OPENINGS = ("order ", "Invoice no. ", "commit ", "sha256: ", "published on ", "total $", "call about order ")
 _ENDINGS = ("", ".", " and more", '" was set', ", thanks", "\nNext")

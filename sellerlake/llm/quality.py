@@ -30,7 +30,10 @@ _BYTE_KINDS = (
     ".", ",;:", "!?", "|", "\"'()-", "#$%&*+/<=>@[\\]^_`{}~",
 )
 _KIND_OF_BYTE = np.array(
-    [next((kind for kind, members in enumerate(_BYTE_KINDS) if chr(byte) in members), len(_BYTE_KINDS)) for byte in range(256)],
+    [
+        next((kind for kind, members in enumerate(_BYTE_KINDS) if chr(byte) in members), len(_BYTE_KINDS))
+        for byte in range(256)
+    ],
     np.uint8,
 )
 _N_KINDS = len(_BYTE_KINDS) + 1
@@ -82,7 +85,9 @@ def fit_quality(
             yield doc_id, label, passages[chosen].tobytes()
 
     sample = corpus.training_sample(documents, labels, "quality", sample_size)
-    described = map_rows(sample.select("doc_id", "label", F.col("text").cast("binary")), describe, "doc_id long, label int, bag binary")
+    described = map_rows(
+        sample.select("doc_id", "label", F.col("text").cast("binary")), describe, "doc_id long, label int, bag binary"
+    )
     rows = sorted(described.collect())
     network = GatedAttention(_N_FEATURES)
     bags = [np.frombuffer(row.bag, np.float32).reshape(-1, _N_FEATURES) for row in rows]

@@ -128,7 +128,11 @@ def _to_first(seeds: DataFrame) -> DataFrame:
     places = seeds.select("doc_id", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "x"))
     firsts = (
         places.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "x")).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("group_size"))
+        .agg(
+            F.min(F.struct("doc_id", "x")).alias("first"),
+            F.max("doc_id").alias("last"),
+            F.count("*").alias("group_size"),
+        )
         .where("first.doc_id != last")
         .selectExpr("seed", "first.doc_id AS source_id", "first.x AS y", "group_size")
     )
@@ -183,7 +187,9 @@ def _open_stretches(anchors: DataFrame, aligned: DataFrame, seeding: Seeding) ->
             stretches = [
                 (max(first - slack, 0), last + slack + seeding.seed_words)
                 for first, last in zip(firsts.tolist(), lasts.tolist())
-                if last - first + 2 * slack + seeding.seed_words >= seeding.passage_words and 2 in marks[first : last + 1]
+                if last - first + 2 * slack + seeding.seed_words >= seeding.passage_words and 2 in marks[
+                    first : last + 1
+                ]
             ]
             if stretches:
                 yield doc_id, stretches
