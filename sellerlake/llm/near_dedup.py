@@ -30,11 +30,12 @@ from sellerlake.llm.hashing import run_hashes, word_hashes
 from sellerlake.operators.graphs import connected_components
 from sellerlake.operators.joins import Lookup
 from sellerlake.operators.rows import stack
+from sellerlake.session import partitions_for
 from sellerlake.storage import checkpoint, write_through
 
 BAND_PERMUTATIONS = 3
 # A tile holds two blocks of about this many members. A long difference counts as several members.
-BLOCK_MEMBERS = 1000
+BLOCK_MEMBERS = 256
 
 _SHINGLES_PER_MEMBER = 500
 _COLUMNS_AT_ONCE = 2048
@@ -181,6 +182,7 @@ def _link_within_stars(members: DataFrame, likeness: Likeness) -> DataFrame:
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(is_core, outer).otherwise(outer + inner) - 1)))
         .where("partner != block")
         .select(tile.alias("tile"), is_core.alias("is_core"), "component_id", "n_shingles", "difference")
+        .repartitionByRange(partitions_for(members), "tile")
         .groupBy("tile")
         .applyInArrow(compare, "a long, b long")
     )
@@ -238,7 +240,9 @@ def _tile_links(tile: pa.Table, likeness: Likeness) -> Iterator[tuple[int, int]]
         matrix = np.zeros((len(tile), _COLUMNS_AT_ONCE), np.float32)
         matrix[holders[inside], columns[inside] % _COLUMNS_AT_ONCE] = 1
         distances -= 2 * (matrix[outer] @ matrix.T).astype(np.int64)
-    left, right = np.nonzero(likeness.holds(sizes[outer, None] + sizes, distances) & (components[outer, None] != components))
+    left, right = np.nonzero(
+        likeness.holds(sizes[outer, None] + sizes, distances) & (components[outer, None] != components)
+    )
     return zip(components[outer][left].tolist(), components[right].tolist())
 
 
