@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sellerlake.functions.arrays import with_value
 from sellerlake.llm.corpus import ROW_KEY
+from sellerlake.session import partitions_for
 
 CONTEXT_BEFORE = 40
 CONTEXT_AFTER = 12
@@ -64,7 +65,12 @@ BASE_GENERATORS = (
         "has_at",
         lambda value: F.lit(True),
     ),
-    Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", "has_digit", lambda value: value.rlike(rf"^{_BYTE}(\.{_BYTE}){{3}}$")),
+    Generator(
+        "ip",
+        r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+        "has_digit",
+        lambda value: value.rlike(rf"^{_BYTE}(\.{_BYTE}){{3}}$"),
+    ),
     Generator("card", "[0-9](?:[ -]?[0-9])++", "has_digit", lambda value: _passes_luhn(value, 16)),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", "has_digit", lambda value: F.length(_digits(value)).between(8, 15)),
 )
@@ -131,14 +137,12 @@ def candidates(texts: DataFrame) -> DataFrame:
     # The places are the running sum of what lies between matches and of the matches themselves.
     so_far = Window.partitionBy(*ROW_KEY, "kind").orderBy("number")
     proposals = F.concat(F.array(F.lit(None)), *map(_proposals, GENERATORS))
-    found = (
-        texts.withColumns({sign: F.col("text").rlike(pattern) for sign, pattern in _SIGNS.items()})
-        .select(*ROW_KEY, F.inline_outer(proposals))
-        .repartition(*ROW_KEY)
-    )
+    signs = {sign: F.col("text").rlike(pattern) for sign, pattern in _SIGNS.items()}
+    found = texts.withColumns(signs).select(*ROW_KEY, F.inline_outer(proposals))
     return (
         found.groupBy(*found.columns)
         .agg(F.count("*").alias("copies"))
+        .repartition(partitions_for(texts), *ROW_KEY)
         .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
         .withColumn("start", F.col("end") - F.length("value"))
         .drop("number", "gap")
@@ -174,7 +178,9 @@ def features() -> dict[str, Column]:
         "own_cue": own_cue,
         "harmless_cue": distance_to(_HARMLESS_CUES),
         "is_assigned": before.rlike(r"""[=:]\s*["']?\z"""),
-        "is_amount": before.rlike(r"[$€£#]\s?\z") | after.rlike(r"\A\s?(?:[$€£]|%(?!%)|(?:usd|eur|km|kg|bytes|people)\b)"),
+        "is_amount": before.rlike(r"[$€£#]\s?\z") | after.rlike(
+            r"\A\s?(?:[$€£]|%(?!%)|(?:usd|eur|km|kg|bytes|people)\b)"
+        ),
     }
     return {name: measure.cast("int") for name, measure in measures.items()}
 
