@@ -140,11 +140,11 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, size: i
     return (
         _plain(documents)
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.max("text").alias("text"))
-        .repartition(parallelism(documents.sparkSession), "text")
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+        .repartition(parallelism(documents.sparkSession), "doc_id")
+        .groupBy("doc_id")
+        .agg(F.max("text").alias("text"), F.max("label").alias("label"))
     )
 
 
