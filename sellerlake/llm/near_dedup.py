@@ -5,75 +5,34 @@ so half as many permutations are evaluated. Documents that agree on a band of va
 
 A bucket's pairs are never listed. Its least document is the pivot, and all who share a bucket with
 a pivot form its star. Each member is compared with the pivot, which settles most groups in linear
-time. That comparison also leaves the member's *difference* from the pivot, and two members differ
-exactly where their differences do. So the members that still lie in different components are
-compared through these short lists, in tiles of bounded size, and no candidate is lost.
+time. The members that then still lie in different components are searched exactly (see
+:mod:`sellerlake.llm.stars`), so no candidate is lost.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.llm import corpus
 from sellerlake.llm.batches import map_rows, prepared_pairs
-from sellerlake.llm.hashing import run_hashes, word_hashes
+from sellerlake.llm.likeness import BAND_PERMUTATIONS, Likeness
+from sellerlake.llm.stars import contract, links_within_stars
 from sellerlake.operators.graphs import connected_components
 from sellerlake.operators.joins import Lookup
 from sellerlake.operators.rows import stack
-from sellerlake.session import partitions_for
 from sellerlake.storage import checkpoint, write_through
 
-BAND_PERMUTATIONS = 3
-# A tile holds two blocks of about this many members. A long difference counts as several members.
-BLOCK_MEMBERS = 256
-
-_SHINGLES_PER_MEMBER = 500
-_COLUMNS_AT_ONCE = 2048
+_SHINGLES_AT_ONCE = 2048
 _LINKS_AT_ONCE = 500_000
 
 
-@dataclass(frozen=True)
-class Likeness:
-    """When two documents are linked.
-
-    Attributes:
-        shingle_words: The words of a shingle. A text with fewer has its whole sequence as one.
-        similarity: The least Jaccard similarity of the two sets of shingles.
-        miss_rate: The chance that a pair of exactly that similarity shares no bucket.
-    """
-
-    shingle_words: int = 5
-    similarity: Fraction = Fraction("0.8")
-    miss_rate: float = 1e-6
-
-    @property
-    def bands(self) -> int:
-        """The number of bands that keeps the ``miss_rate``."""
-        band_misses = 1 - float(self.similarity) ** (2 * BAND_PERMUTATIONS)
-        return math.ceil(math.log(self.miss_rate, band_misses)) if band_misses else 1
-
-    def shingles(self, text: bytes) -> np.ndarray:
-        """A text's distinct shingles as sorted 64-bit hashes."""
-        words = word_hashes(text)
-        hashes = np.sort(run_hashes(words, min(self.shingle_words, len(words)) or 1))
-        return np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
-
-    def holds(self, sizes: np.ndarray | int, distance: np.ndarray | int) -> np.ndarray | bool:
-        """Whether two sets are linked, from their summed sizes and the shingles in only one of them."""
-        share = Fraction(self.similarity).limit_denominator()
-        return (sizes - distance) * share.denominator >= (sizes + distance) * share.numerator
-
-
 def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's group, where documents are linked by 85% of their three-word shingles."""
     documents = corpus.read_table(spark, corpus_dir, "documents")
@@ -98,7 +57,7 @@ def find_near_copies(documents: DataFrame, likeness: Likeness = Likeness()) -> D
         members = write_through(_compare_with_pivots(texts, stars, likeness), f"{folder}/members")
 
         settled = _components(members.where("linked").select("doc_id", "source_id"))
-        late_links = _link_within_stars(_with_component(members, settled), likeness)
+        late_links = links_within_stars(_with_component(members, settled), likeness)
         links = stack(part.toDF("a", "b") for part in (settled.rows, late_links, copies.rows))
         kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
         grouped = _with_component(signed, _components(links))
@@ -114,8 +73,8 @@ def min_max_signature(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarr
     """The least and greatest shingle under each permutation ``x * multiplier`` of 32-bit values."""
     values = (shingles >> 32).astype(np.uint32)
     signature = np.full((len(multipliers), 2), [2**32 - 1, 0], np.uint32)
-    for start in range(0, len(values), _COLUMNS_AT_ONCE):
-        permuted = multipliers[:, None] * values[start : start + _COLUMNS_AT_ONCE]
+    for start in range(0, len(values), _SHINGLES_AT_ONCE):
+        permuted = multipliers[:, None] * values[start : start + _SHINGLES_AT_ONCE]
         np.minimum(signature[:, 0], permuted.min(axis=1), out=signature[:, 0])
         np.maximum(signature[:, 1], permuted.max(axis=1), out=signature[:, 1])
     return signature
@@ -154,125 +113,17 @@ def _compare_with_pivots(texts: DataFrame, stars: DataFrame, likeness: Likeness)
     return map_rows(corpus.beside_sources(texts, stars), compare, schema)
 
 
-def _link_within_stars(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links between the components that meet in a star.
-
-    Members of the star's largest component, its core, need not meet each other. So only the other
-    blocks are paired, with each other and with the blocks of the core.
-    """
-    members = members.withColumn("weight", 1 + F.floor(F.size("difference") / _SHINGLES_PER_MEMBER))
-    layout = _open_stars(members)
-    oversized = Lookup(layout.rows.where("outer_blocks > 1").select("source_id"), ["source_id"])
-    if oversized.count:
-        hopeless = _hopeless(oversized.join(members, "left_semi"), likeness)
-        members = hopeless.join(members, "left_anti")
-        layout = _open_stars(members)
-
-    is_core, deal = F.col("component_id") == F.col("core"), F.xxhash64("source_id", "doc_id")
-    outer, inner = F.col("outer_blocks"), F.col("core_blocks")
-    tile = F.struct("source_id", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-
-    def compare(rows: pa.Table) -> pa.Table:
-        links = np.array(list(_contract(_tile_links(rows, likeness))), np.int64).reshape(-1, 2)
-        return pa.table({"a": links[:, 0], "b": links[:, 1]})
-
-    return (
-        layout.join(members)
-        .withColumn("block", F.when(is_core, outer + F.pmod(deal, inner)).otherwise(F.pmod(deal, outer)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(is_core, outer).otherwise(outer + inner) - 1)))
-        .where("partner != block")
-        .select(tile.alias("tile"), is_core.alias("is_core"), "component_id", "n_shingles", "difference")
-        .repartitionByRange(partitions_for(members), "tile")
-        .groupBy("tile")
-        .applyInArrow(compare, "a long, b long")
-    )
-
-
-def _open_stars(members: DataFrame) -> Lookup:
-    """The stars that span several components, with their ``core`` and their numbers of blocks."""
-    return Lookup(
-        members.groupBy("source_id", "component_id")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("source_id")
-        .agg(F.max(F.struct("weight", "component_id")).alias("core"), F.sum("weight").alias("weight"))
-        .where("weight > core.weight")
-        .select(
-            "source_id",
-            F.col("core.component_id").alias("core"),
-            F.ceil(F.col("core.weight") / BLOCK_MEMBERS).alias("core_blocks"),
-            F.ceil((F.col("weight") - F.col("core.weight")) / BLOCK_MEMBERS).alias("outer_blocks"),
-        ),
-        ["source_id"],
-    )
-
-
-def _hopeless(members: DataFrame, likeness: Likeness) -> Lookup:
-    """Members that provably link with no other component of their star.
-
-    A shingle that only one component's differences hold sets its members apart from all others.
-    This empties, in linear time, the huge stars of documents that share only boilerplate.
-    """
-    entries = members.withColumn("shingle", F.explode("difference")).select(
-        F.xxhash64("source_id", "shingle").alias("entry"), "source_id", "doc_id", "component_id", "n_shingles"
-    )
-    holders = entries.groupBy("entry").agg(
-        F.count("*").alias("group_size"), (F.min("component_id") == F.max("component_id")).alias("is_private")
-    )
-    private = corpus.with_group(entries, holders.where("is_private"), "entry")
-    distances = private.groupBy("source_id", "doc_id", "n_shingles").count()
-    too_far = F.col("count") > F.col("n_shingles") * float(1 / likeness.similarity - 1) + 1
-    return Lookup(distances.where(too_far).select("source_id", "doc_id"), ["source_id", "doc_id"])
-
-
-def _tile_links(tile: pa.Table, likeness: Likeness) -> Iterator[tuple[int, int]]:
-    """The linked components of a tile. A matrix product counts what the differences have in common."""
-    components, sizes = tile["component_id"].to_numpy(), tile["n_shingles"].to_numpy()
-    outer, differences = ~tile["is_core"].to_numpy(), tile["difference"].combine_chunks()
-    lengths = differences.value_lengths().to_numpy().astype(np.int64)
-    holders = np.repeat(np.arange(len(tile)), lengths)
-    _, first, shingles = np.unique(differences.flatten().to_numpy(), return_index=True, return_inverse=True)
-    is_shared = np.bincount(shingles, components[holders] != components[holders[first]][shingles]) > 0
-    holders, columns = holders[is_shared[shingles]], (np.cumsum(is_shared) - 1)[shingles[is_shared[shingles]]]
-
-    distances = lengths[outer, None] + lengths
-    for chunk in range(math.ceil(is_shared.sum() / _COLUMNS_AT_ONCE)):
-        inside = columns // _COLUMNS_AT_ONCE == chunk
-        matrix = np.zeros((len(tile), _COLUMNS_AT_ONCE), np.float32)
-        matrix[holders[inside], columns[inside] % _COLUMNS_AT_ONCE] = 1
-        distances -= 2 * (matrix[outer] @ matrix.T).astype(np.int64)
-    left, right = np.nonzero(
-        likeness.holds(sizes[outer, None] + sizes, distances) & (components[outer, None] != components)
-    )
-    return zip(components[outer][left].tolist(), components[right].tolist())
-
-
 def _components(links: DataFrame) -> Lookup:
     """The ``component_id`` of linked documents. Tasks first contract the links that they hold."""
 
-    def contract(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def shorten(rows: Iterator[tuple]) -> Iterator[tuple]:
         for some in itertools.batched(rows, _LINKS_AT_ONCE):
-            yield from _contract(some)
+            yield from contract(some)
 
     stored = Lookup(links, links.columns)
-    contracted = map_rows(stored.rows.coalesce(stored.count // _LINKS_AT_ONCE + 1), contract, "a long, b long")
+    contracted = map_rows(stored.rows.coalesce(stored.count // _LINKS_AT_ONCE + 1), shorten, "a long, b long")
     return Lookup(connected_components(contracted).toDF("doc_id", "component_id"), ["doc_id"])
 
 
-def _contract(links: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """Links that join the same nodes as ``links``, each straight to the least node of its group."""
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[parent]
-        return node
-
-    for link in links:
-        low, high = sorted(map(root, link))
-        parents[high] = low
-    return ((node, root(node)) for node in parents if parents[node] != node)
-
-
 def _with_component(rows: DataFrame, components: Lookup) -> DataFrame:
     return components.join(rows, "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))

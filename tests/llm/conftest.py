@@ -2,7 +2,7 @@
 
 import pytest
 
-from sellerlake.llm import corpus, near_dedup
+from sellerlake.llm import corpus, near_dedup, stars
 from sellerlake.operators import joins
 
 
@@ -13,5 +13,5 @@ def any_scale(request, monkeypatch):
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(corpus, "CROWD_ROWS", 4)
         monkeypatch.setattr(corpus, "SLICE_PAIRS", 3)
-        monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", 6)
+        monkeypatch.setattr(stars, "BLOCK_MEMBERS", 6)
         monkeypatch.setattr(near_dedup, "_LINKS_AT_ONCE", 40)

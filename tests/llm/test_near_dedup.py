@@ -7,8 +7,10 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from sellerlake.llm import near_dedup
-from sellerlake.llm.near_dedup import Likeness, find_near_copies, min_max_signature
+from sellerlake.llm import near_dedup, stars
+from sellerlake.llm.likeness import Likeness
+from sellerlake.llm.near_dedup import find_near_copies, min_max_signature
+from sellerlake.operators.rows import small_table
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, edited, prose
 from tests.support.compare import assert_rows, query, rows_of
 
@@ -43,6 +45,43 @@ def test_no_link_is_lost_in_crowded_groups(spark, any_scale):
     assert_rows(find_near_copies(documents(spark, rows), STRICT).drop("text_hash"), expected)
 
 
+def test_no_bound_hides_a_link_within_a_star(spark, monkeypatch):
+    monkeypatch.setattr(stars, "BLOCK_MEMBERS", 4)
+    dice, rows, expected = random.Random(2), [], []
+    for star in range(150):
+        pivot, members, edits = set(range(dice.randrange(6), 100)), [], dice.randint(2, 9)
+        for doc_id in range(100 * star, 100 * star + 16):
+            own = set(range(100)) - set(dice.sample(range(20), dice.randint(0, edits)))
+            own |= {
+                dice.choice([-dice.randint(1, 9), dice.randrange(100, 10**9)])
+                for _ in range(dice.randint(0, 2 * edits))
+            }
+            members.append((100 * star if dice.random() < 0.3 else doc_id, own))
+            rows.append((star, doc_id, members[-1][0], len(own), sorted(own ^ pivot)))
+        pairs = itertools.combinations(members, 2)
+        expected += [(a, b) for (a, left), (b, right) in pairs if 100 * len(left & right) >= 85 * len(left | right)]
+    schema = "source_id long, doc_id long, component_id long, n_shingles long, difference array<long>"
+    links = rows_of(stars.links_within_stars(small_table(spark, schema, rows), STRICT))
+    assert dict(stars.contract(links)) == dict(stars.contract(expected))
+
+
+@pytest.mark.parametrize("family", ["template", "scattered edits"])
+def test_a_large_family_just_short_of_the_threshold_costs_linear_work(spark, monkeypatch, family):
+    dealt, deal = [], stars._tiles
+    monkeypatch.setattr(stars, "BLOCK_MEMBERS", 8)
+    monkeypatch.setattr(stars, "_tiles", lambda rows: dealt.append((rows.count(), deal(rows).count())) or deal(rows))
+    dice, base = random.Random(1), prose(1, 130)
+    places = [
+        range(10, 130, 30) if family == "template" else dice.sample(range(5, 125, 3), 1 + n % 5) for n in range(600)
+    ]
+    rows = [(-1, base)] * (family != "template") + [
+        (n, edited(base, *own, tag=f"{n}_")) for n, own in enumerate(places)
+    ]
+    assert_rows(find_near_copies(documents(spark, rows), STRICT).drop("text_hash"), brute_force(rows, STRICT))
+    [(members, tile_rows)] = dealt
+    assert tile_rows <= members
+
+
 def test_the_threshold_itself_links(spark):
     rows = [(1, prose(1, 104)), (2, prose(1, 84)), (3, prose(2, 104)), (4, prose(2, 83))]
     groups = find_near_copies(documents(spark, rows))
