@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +22,17 @@ class ExportFolder:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-        self._root = urlsplit(qualified(spark, folder)).path
+        self._root = qualified(spark, folder)
 
     def listing(self) -> DataFrame:
         """Each file's ``uri``, its ``path`` below the folder, ``length`` and time ``modified``."""
-        paths = {unquote(urlsplit(uri).path).removeprefix(self._root) for uri in self._files.inputFiles()}
-        path = F.substr("path", F.instr("path", self._root) + len(self._root))
-        details = self._files.select(
-            F.col("_metadata.file_path")
-            .alias("uri"), path.alias("path"), "length", F.col("modificationTime")
-            .alias("modified")
+        below = len(_without_host(self._root))
+        paths = {unquote(_without_host(uri))[below:] for uri in self._files.inputFiles()}
+        details = self._files.selectExpr(
+            "_metadata.file_path AS uri",
+            f"substr(path, {len(self._root) + 1}) AS path",
+            "length",
+            "modificationTime AS modified",
         )
         # The scan passes over empty files, which would then go unreported.
         listed = small_table(self._files.sparkSession, "path string", zip(paths))
@@ -42,3 +44,7 @@ class ExportFolder:
         files = self._files.where(f"_metadata.file_path IN ({uris})" if uris else "false")
         empty = chosen.where("length = 0").select("uri", F.lit(b"").alias("content"))
         return files.select(F.col("_metadata.file_path").alias("uri"), "content").unionByName(empty)
+
+
+def _without_host(uri: str) -> str:
+    return re.sub(r"\A[^:/]+:(//[^/]*)?", "", uri)
