@@ -86,6 +86,5 @@ def _dealt(rows: DataFrame, wanted: FileCounts) -> DataFrame:
 
 
 def _checksums() -> tuple[Column, Column]:
-    return F.count("*").alias("rows"), F.sum(
-        F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
-    ).alias("hashes")
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+    return F.count("*").alias("rows"), F.sum(row_hash).alias("hashes")

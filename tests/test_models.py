@@ -78,9 +78,8 @@ def test_the_forecast_learns_from_years_ago(spark, landing):
 
     landing.export("lazada_order_units", "a.xlsx", [{"status": "canceled"}])
     landing.export("tiktok_order_lines", "a.csv", [{"order_status": "Canceled"}])
-    assert next_month(
-        *((str(dt.date(2022, 1, 1) + dt.timedelta(day)), "10") for day in range(1065))
-    ) == pytest.approx(10)
+    steady = [(str(dt.date(2022, 1, 1) + dt.timedelta(day)), "10") for day in range(1065)]
+    assert next_month(*steady) == pytest.approx(10)
     assert next_month(("2022-11-11", "5000")) > 15
 
 

@@ -115,9 +115,8 @@ def test_a_dry_run_lists_every_file_and_refuses_what_the_loads_refuse(spark, dat
         row.file_name for row in report if row.is_refused and row.upload_id is None
     } - workbooks == refused
     uploads = rows_of(staged_file_load(spark, zone.folder).where("status = 'refused'"), "upload_id")
-    assert uploads and sorted(
-        (row.upload_id,) for row in report if row.is_refused and row.upload_id is not None
-    ) == uploads
+    foretold = sorted((row.upload_id,) for row in report if row.is_refused and row.upload_id is not None)
+    assert uploads and foretold == uploads
 
 
 def test_a_failing_export_fails_its_table_before_any_row_is_stored(spark, data_dir, warehouse, monkeypatch, capsys):
