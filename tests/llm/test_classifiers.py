@@ -97,6 +97,5 @@ def test_held_out_accuracy_in_both_classes(spark, data_dir, job, label, least):
     rows = job(spark, str(folder)).collect()
     assert all(row.held_out == is_held_out(row.doc_id) for row in rows)
     for value in (0, 1):
-        assert np.mean(
-            [row.predicted == value for row in rows if row.held_out and truth.get(row.doc_id) == value]
-        ) >= least
+        predicted = [row.predicted for row in rows if row.held_out and truth.get(row.doc_id) == value]
+        assert predicted.count(value) >= least * len(predicted) > 0

@@ -17,9 +17,8 @@ from tests.support.compare import assert_rows, query, rows_of
 
 def is_card(value):
     digits = [int(digit) for digit in reversed(value) if digit.isdigit()]
-    return 16 <= len(digits) <= 19 and sum(
-        sum(divmod(d * (1 + place % 2), 10)) for place, d in enumerate(digits)
-    ) % 10 == 0
+    total = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits))
+    return 16 <= len(digits) <= 19 and total % 10 == 0
 
 
 PLAIN = {
@@ -102,9 +101,8 @@ def test_trees_learn_an_interaction_and_agree_with_their_sql(spark):
 
 
 def test_the_threshold_follows_held_out_scores():
-    assert cheapest_threshold(
-        np.array([0.1, 0.5, 0.6, 0.8]), np.array([False, False, False, True]), 2
-    ) == pytest.approx(0.7)
+    scores = np.array([0.1, 0.5, 0.6, 0.8])
+    assert cheapest_threshold(scores, scores > 0.75, miss_cost=2) == pytest.approx(0.7)
 
 
 def test_the_query_digests_the_base_spans(spark, data_dir):
