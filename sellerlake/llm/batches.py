@@ -12,8 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BATCH_BYTES = 4 * 1024 * 1024
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_AT_ONCE = 512
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_batches(rows: DataFrame, convert: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` with small batches, since each is copied several times outside the executor's heap.
+
+    Spark reads the limit only when the plan runs. So it stays set, unless the user has chosen one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(convert, schema)
+
 
 def map_rows(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through ``convert``, which takes and yields tuples.
@@ -23,12 +39,12 @@ def map_rows(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tupl
     """
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for results in itertools.batched(convert(_tuples(batches)), _ROWS_AT_ONCE):
             arrays = [pa.array(values, field.type) for values, field in zip(zip(*results), columns, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=columns)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def prepared_pairs(rows: Iterable[tuple], prepare: Callable[[bytes], object]) -> Iterator[tuple]:
@@ -45,7 +61,7 @@ def prepared_pairs(rows: Iterable[tuple], prepare: Callable[[bytes], object]) ->
             yield *pair, source, prepare(text)
 
 
-def by_text_size(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def by_text_size(batches: Batches, limit: int = BATCH_BYTES) -> Batches:
     """Cut batches so that each holds at most ``limit`` bytes of ``text`` before its last row."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
@@ -67,7 +83,7 @@ def range_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.cumulative_sum(values, dtype=np.int64, include_initial=True)[bounds])
 
 
-def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _tuples(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             yield from zip(*(column.to_pylist() for column in batch.slice(start, _ROWS_AT_ONCE).columns))

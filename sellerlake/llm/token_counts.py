@@ -7,7 +7,6 @@ nothing left to merge leave the array. The symbols that survive are the tokens.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,14 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.llm import corpus
-from sellerlake.llm.batches import by_text_size, range_sums, text_bytes
+from sellerlake.llm.batches import Batches, by_text_size, map_batches, range_sums, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 # A pre-token takes a round per merge. The rare longer ones are counted by the library's own heap.
 LOCKSTEP_SYMBOLS = 256
 
-_BATCH_BYTES = 8 * 1024 * 1024
 _SPACE_MARK = "▁"
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -46,13 +44,13 @@ def count_tokens(documents: DataFrame, model_path: str) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(_merge_tables(Path(model_path).read_bytes()))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         merger = _Merger(**shared.value)
-        for batch in by_text_size(batches, _BATCH_BYTES):
-            n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": merger.count(batch["text"])})
+        for doc_ids, texts in (batch.columns for batch in by_text_size(batches)):
+            n_bytes = pc.binary_length(texts).cast(pa.int64())
+            yield pa.record_batch({"doc_id": doc_ids, "n_bytes": n_bytes, "n_tokens": merger.count(texts)})
 
-    return corpus.texts(documents).drop("text_hash").mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    return map_batches(corpus.texts(documents).drop("text_hash"), count, "doc_id long, n_bytes long, n_tokens long")
 
 
 def _merge_tables(model: bytes) -> dict:

@@ -35,6 +35,7 @@ CANDIDATE_TERMS = 1000
 # Without labels, one aimed insult or one threat makes a text toxic, and one loose insult does not.
 DEFAULT_LEXICON = dict.fromkeys(KNOWN_INSULTS, 1.3) | dict.fromkeys(HARM_VERBS, 5.0)
 
+_DOCUMENTS_AT_ONCE = 200
 _CLEAN_LOG_ODDS = -3.0
 # Beyond this length, insults aimed at nobody count by how dense they are.
 _SHORT_TEXT_WORDS = 100
@@ -99,7 +100,9 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, sample_size: int = TRAI
             yield from ((doc_id, label, *entry) for entry in strengths.items())
 
     # At most one row for each sampled document and term.
-    measured = map_rows(sample.select("doc_id", "label", "text"), measure, "doc_id long, label int, term int, strength double")
+    measured = map_rows(
+        sample.select("doc_id", "label", "text"), measure, "doc_id long, label int, term int, strength double"
+    )
     entries = measured.toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
     prior = np.array([DEFAULT_LEXICON.get(term, 0.0) for term in terms])
     weights = _fit_weights(*(column.to_numpy() for column in entries.columns), prior)
@@ -118,7 +121,7 @@ def _candidate_terms(sample: DataFrame) -> list[str]:
     """The words and stems that are most particular to toxic documents."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for some in itertools.batched(rows, 1000):
+        for some in itertools.batched(rows, _DOCUMENTS_AT_ONCE):
             counts: tuple[Counter, Counter] = Counter(), Counter()
             for label, text in some:
                 counts[label].update({term for word in set(tokens(text)) for term in spellings(word)})
