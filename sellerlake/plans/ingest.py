@@ -143,7 +143,9 @@ def _compared(files: DataFrame, landing: Landing) -> DataFrame:
 
 
 def _outcomes(files: DataFrame, unreadable: DataFrame, undeclared_columns: DataFrame) -> DataFrame:
-    status = F.coalesce("status", F.when(F.col("reason").isNull(), "landed").otherwise("unreadable"))
+    # A second copy of a broken workbook is just as unreadable, and must not claim its name.
+    hoped = F.coalesce("status", F.lit("landed"))
+    status = F.when(hoped.isin(*SETTLED) & F.col("reason").isNotNull(), "unreadable").otherwise(hoped)
     reason = F.coalesce(*(F.when(F.col("status") == name, text) for name, text in _REASONS.items()), "reason")
     return (
         files.join(unreadable, "file_name", "left")

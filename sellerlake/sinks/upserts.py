@@ -43,7 +43,7 @@ class UpsertTable:
         while digit % FOLD_BATCHES == 0:
             digit, first_slot = digit // FOLD_BATCHES, first_slot + FOLD_BATCHES
         versions = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if first_slot:
+        if first_slot and warehouse.has_table(self.versions):
             lower = warehouse.read(self.versions).where(F.col("slot") < first_slot).drop("slot")
             versions = last_per_group(versions.unionByName(lower), self.keys, ["batch_id"])
         warehouse.overwrite(self.versions, versions.withColumn("slot", F.lit(first_slot + digit % FOLD_BATCHES)))

@@ -130,6 +130,8 @@ def test_no_faulty_file_stops_the_others_or_goes_unlisted(exports, zone, ingest)
     (exports / "again").mkdir()
     files = {
         "Inventory_Sep2024.xlsx": workbook({"Prices": {10**30: ["a row beyond all numbers"]}}),
+        "Laz_Order_Sep2024.xlsx": b"Session expired",
+        "again/Laz_Order_Sep2024.xlsx": b"Session expired",
         "TikTok_Order_Aug2024.csv": b"",
         "TikTok_Order_Oct2024.csv": b"Quantity\n" + b"1\n" * 5000,
         "TikTok_Order_Sep2024 [1] 100%.csv": b"Quantity\n3\n",
@@ -138,7 +140,7 @@ def test_no_faulty_file_stops_the_others_or_goes_unlisted(exports, zone, ingest)
     }
     for name, content in files.items():
         (exports / name).write_bytes(content)
-    fates = ["unreadable", "unreadable", "too_large", "landed", "unchanged", "unknown_report"]
+    fates = ["unreadable"] * 4 + ["too_large", "landed", "unchanged", "unknown_report"]
     assert ingest(max_file_bytes=9000) == list(zip((Path(name).name for name in files), fates))
     assert rows_of(zone.table("tiktok_order_lines"), "quantity") == [("3",)]
 
