@@ -105,14 +105,16 @@ def beside_sources(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     source comes first as its own partner, and its pairs follow. So a source's text travels once
     for many pairs, and a source with very many is dealt over several tasks.
     """
-    sizes = pairs.groupBy("source_id").agg(F.ceil(F.count("*") / SLICE_PAIRS).alias("slices"))
+    partitions = partitions_for(rows)
+    slices = F.least(F.ceil(F.count("*") / SLICE_PAIRS), F.lit(partitions))
+    sizes = pairs.groupBy("source_id").agg(slices.alias("slices"))
     slice_no = F.pmod(F.xxhash64("doc_id"), F.coalesce("slices", F.lit(1)))
     dealt = Lookup(sizes.where("slices > 1"), ["source_id"]).join(pairs, "left").withColumn("slice", slice_no)
     sources = dealt.select("source_id", "slice").distinct().withColumn("doc_id", F.col("source_id"))
     return (
         Lookup(stack([dealt.drop("slices"), sources]), ["doc_id"])
         .join(rows.select("doc_id", F.col("text").cast("binary")))
-        .repartition(partitions_for(rows), "source_id", "slice")
+        .repartitionById(partitions, F.pmod(F.hash("source_id") + F.col("slice"), F.lit(partitions)).cast("int"))
         .sortWithinPartitions("source_id", F.col("doc_id") != F.col("source_id"), "doc_id")
         .select(*pairs.columns, "text")
     )
