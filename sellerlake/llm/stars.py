@@ -48,7 +48,7 @@ def links_within_stars(members: DataFrame, likeness: Likeness) -> DataFrame:
         .where("other_weight > 0"),
         ["source_id"],
     )
-    marked = stars.join(members).withColumn("is_passive", F.col("component_id") == F.col("largest"))
+    marked = checkpoint(stars.join(members).withColumn("is_passive", F.col("component_id") == F.col("largest")))
     is_large = F.col("other_weight") > BLOCK_MEMBERS
     if not stars.rows.where(is_large).isEmpty():
         marked = marked.where(~is_large).unionByName(_calmed(marked.where(is_large), likeness))
@@ -57,7 +57,7 @@ def links_within_stars(members: DataFrame, likeness: Likeness) -> DataFrame:
         links = np.array(list(contract(_tile_links(rows, likeness))), np.int64).reshape(-1, 2)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    tiles = _tiles(marked).repartitionByRange(partitions_for(members), "tile")
+    tiles = checkpoint(_tiles(marked)).repartitionByRange(partitions_for(members), "tile")
     return tiles.groupBy("tile").applyInArrow(compare, "a long, b long")
 
 
