@@ -3,10 +3,16 @@
 A task cuts a batch of texts into pre-tokens and holds the distinct ones as one ragged array of
 symbols. In each round every pre-token merges its lowest-ranked pair, all at once, and those with
 nothing left to merge leave the array. The symbols that survive are the tokens.
+
+A pre-token takes a round for each merge, so a long one is merged as overlapping windows. Tokens are
+the encoding of their text exactly if every two neighbours are the encoding of theirs. Two windows
+can therefore be spliced at any whole token that they share, and the count stays exact.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -21,9 +27,10 @@ from sellerlake.llm.batches import Batches, by_text_size, map_batches, range_sum
 
 MODEL_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
-# A pre-token takes a round per merge. The rare longer ones are counted by the library's own heap.
-LOCKSTEP_SYMBOLS = 256
+WINDOW_SYMBOLS = 128
+OVERLAP_SYMBOLS = 32
 
+_WINDOWS_AT_ONCE = 4096
 _SPACE_MARK = "▁"
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -77,15 +84,18 @@ def _merge_tables(model: bytes) -> dict:
     pairs, merged = np.array(merges, np.int64).T
     _, ranks = np.unique([-library.get_score(int(piece_id)) for piece_id in merged], return_inverse=True)
     letters = np.array([(ord(piece), piece_id) for piece, piece_id in pieces.items() if len(piece) == 1])
-    return {"model": model, "letters": letters, "pairs": pairs, "merged": merged, "ranks": ranks}
+    arrays = {"letters": letters, "pairs": pairs, "merged": merged, "ranks": ranks}
+    return {"n_pieces": len(library), "unknown": library.unk_id(), **arrays}
 
 
 class _Merger:
     """Counts the tokens of batches of texts."""
 
-    def __init__(self, model: bytes, letters: np.ndarray, pairs: np.ndarray, merged: np.ndarray, ranks: np.ndarray):
-        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.symbol_of = np.full(0x110000, self.library.unk_id(), np.int32)
+    def __init__(
+        self, n_pieces: int, unknown: int, letters: np.ndarray, pairs: np.ndarray, merged: np.ndarray, ranks: np.ndarray
+    ) -> None:
+        self.n_pieces, self.unknown = n_pieces, unknown
+        self.symbol_of = np.full(0x110000, unknown, np.int32)
         self.symbol_of[letters[:, 0]] = letters[:, 1]
         self.pairs = pa.array(pairs)
         # One more entry stands for every pair that cannot merge.
@@ -109,46 +119,84 @@ class _Merger:
         return range_sums(counts, np.searchsorted(starts, bounds))
 
     def _count_distinct(self, words: pa.Array) -> np.ndarray:
-        lengths = pc.utf8_length(words).to_numpy()
-        is_long = lengths > LOCKSTEP_SYMBOLS
-        counts = np.empty(len(words), np.int64)
-        # The library puts the leading space back.
-        counts[is_long] = [len(self.library.encode(word[1:])) for word in words.filter(is_long).to_pylist()]
-
-        joined = text_bytes(words.filter(~is_long))[0].tobytes().decode()
-        points, lengths = np.frombuffer(joined.encode("utf-32-le"), np.uint32), lengths[~is_long]
-        symbols = self.symbol_of[points]
+        joined, lengths = text_bytes(words)[0].tobytes().decode(), pc.utf8_length(words).to_numpy()
+        points, bounds = _code_points(joined), np.cumulative_sum(lengths, include_initial=True)
+        symbols, is_long = self.symbol_of[points], lengths > WINDOW_SYMBOLS
+        survives, in_short = np.empty(len(symbols), bool), np.repeat(~is_long, lengths)
+        survives[in_short] = self._survivors(symbols[in_short], lengths[~is_long])
+        long_spans = map(slice, bounds[:-1][is_long], bounds[1:][is_long])
+        self._merge_in_windows({joined[span]: survives[span] for span in long_spans})
+
         # A character outside the vocabulary never merges, and takes a token for each of its bytes.
-        more_bytes = np.searchsorted([0x80, 0x800, 0x10000], points, "right") * (symbols == self.library.unk_id())
-        bounds = np.cumulative_sum(lengths, include_initial=True)
-        counts[~is_long] = self._surviving(symbols, lengths) + range_sums(more_bytes, bounds)
-        return counts
-
-    def _surviving(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Merge all sequences of a ragged array to the end, and return their final lengths."""
-        result, active = lengths.copy(), np.arange(len(lengths))
+        tokens, is_unknown = survives.astype(np.int8), symbols == self.unknown
+        tokens[is_unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], points[is_unknown], "right")
+        return range_sums(tokens, bounds)
+
+    def _merge_in_windows(self, survives: Mapping[str, np.ndarray]) -> None:
+        """Fill in which symbols of each long pre-token survive. All their windows merge in the same rounds."""
+        known: dict[str, np.ndarray] = {}
+        splicers = [_splice(word, marks, known) for word, marks in survives.items()]
+        while wanted := {splicer: windows for splicer in splicers if (windows := next(splicer, None))}:
+            for some in itertools.batched(set().union(*wanted.values()), _WINDOWS_AT_ONCE):
+                lengths = np.array([len(window) for window in some])
+                marks = self._survivors(self.symbol_of[_code_points("".join(some))], lengths)
+                known.update(zip(some, np.split(marks, np.cumsum(lengths)[:-1])))
+            splicers = list(wanted)
+
+    def _survivors(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge all sequences of a ragged array to the end, and mark the symbols at which tokens start."""
+        survives, places = np.ones(len(symbols), bool), np.arange(len(symbols), dtype=np.int32)
         # merges[i] is the merge of symbol i with the next one of its sequence.
         merges = self._find_merges(symbols, np.roll(symbols, -1))
         merges[np.cumsum(lengths) - 1] = self.no_merge
-        while len(active):
+        while len(lengths):
             starts = np.cumsum(lengths) - lengths
             best = np.minimum.reduceat(self.ranks[merges] | np.arange(len(merges)), starts)
             goes_on = best >> 32 != _NO_MERGE
             chosen = best[goes_on] & 0xFFFFFFFF
             symbols[chosen] = self.merged[merges[chosen]]
             stays = np.repeat(goes_on, lengths)
-            stays[chosen + 1] = False
-            symbols, merges = symbols[stays], merges[stays]
-            inside, active, lengths = chosen - starts[goes_on], active[goes_on], lengths[goes_on] - 1
-            result[active] = lengths
+            stays[chosen + 1] = survives[places[chosen + 1]] = False
+            symbols, merges, places = symbols[stays], merges[stays], places[stays]
+            inside, lengths = chosen - starts[goes_on], lengths[goes_on] - 1
 
             # Only the pairs on either side of a new symbol have changed.
             chosen = np.cumsum(lengths) - lengths + inside
             merges[chosen] = self.no_merge
             changed = np.concatenate([chosen[inside > 0] - 1, chosen[inside < lengths - 1]])
             merges[changed] = self._find_merges(symbols[changed], symbols[changed + 1])
-        return result
+        return survives
 
     def _find_merges(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        found = pc.index_in(left.astype(np.int64) * len(self.library) + right, self.pairs)
+        found = pc.index_in(left.astype(np.int64) * self.n_pieces + right, self.pairs)
         return found.fill_null(self.no_merge).to_numpy(zero_copy_only=False, writable=True)
+
+
+def _splice(word: str, survives: np.ndarray, known: Mapping[str, np.ndarray]) -> Iterator[set[str]]:
+    """Join a pre-token's windows into ``survives``. It yields the windows that must be ``known`` to go on."""
+    starts = range(0, len(word) - OVERLAP_SYMBOLS, WINDOW_SYMBOLS - OVERLAP_SYMBOLS)
+    yield {word[start : start + WINDOW_SYMBOLS] for start in starts}
+    for start in starts:
+        done, end = start + OVERLAP_SYMBOLS, start + WINDOW_SYMBOLS
+        for attempt in itertools.count():
+            if (window := word[start:end]) not in known:
+                yield {window}
+            seam = _shared_token(survives[start:done], known[window][: done - start]) if start else 0
+            if seam is not None:
+                break
+            # The two are out of step, as in a run of one character. Begin again at an earlier token.
+            start = max(start - 2**attempt, 0)
+            while not survives[start]:
+                start -= 1
+        survives[start + seam : end] = known[window][seam:]
+
+
+def _shared_token(first: np.ndarray, second: np.ndarray) -> int | None:
+    """Where the first token starts that two markings of the same symbols both have whole."""
+    bounds = np.flatnonzero(first | second)
+    is_common = (first & second)[bounds]
+    return next(iter(bounds[:-1][is_common[:-1] & is_common[1:]]), None)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -6,7 +6,7 @@ import pytest
 import sentencepiece
 
 from sellerlake.llm.corpus import tokenizer_file
-from sellerlake.llm.token_counts import MODEL_FILE, count_tokens, token_counts
+from sellerlake.llm.token_counts import MODEL_FILE, OVERLAP_SYMBOLS, WINDOW_SYMBOLS, count_tokens, token_counts
 from tests.llm.samples import ODD_ROWS, documents
 from tests.support.compare import assert_rows, query
 
@@ -21,11 +21,23 @@ def test_awkward_texts(spark, counted):
     dice = random.Random(1)
     scraps = [*"aaeinst=-.;01 \t\r\n▁é漢字𝔘🙂́�", "  ", " " * 17, "the", "ing", "<s>", "</s>", "<0x41>", "<unk>"]
     texts = ["".join(dice.choices(scraps, k=dice.randrange(60))) for _ in range(2000)]
-    texts += [character * length for character in " a=漢" for length in (*range(1, 40), 255, 256, 257, 100_000)]
+    texts += [character * length for character in " a=漢" for length in (*range(1, 300), 100_000)]
     rows = [*enumerate(texts), *ODD_ROWS]
     assert_rows(count_tokens(documents(spark, rows), tokenizer_file(MODEL_FILE)), counted(rows))
 
 
+@pytest.mark.parametrize(("window", "overlap"), [(WINDOW_SYMBOLS, OVERLAP_SYMBOLS), (12, 2)])
+def test_long_pre_tokens_are_spliced_exactly(spark, counted, monkeypatch, window, overlap):
+    monkeypatch.setattr("sellerlake.llm.token_counts.WINDOW_SYMBOLS", window)
+    monkeypatch.setattr("sellerlake.llm.token_counts.OVERLAP_SYMBOLS", overlap)
+    dice = random.Random(2)
+    alphabets = ["acgt", "ab", "-=*", "漢字𝔘é", ["inter", "nation", "al", "ization"], ["-" * 37, "=" * 50, "a" * 9]]
+    texts = ["".join(dice.choices(letters, k=dice.randrange(1, 400))) for letters in alphabets for _ in range(10)]
+    texts += [" " * spaces + ending for spaces in (127, 128, 129, 500) for ending in ("", "the", "ab" * 200)]
+    rows = list(enumerate(texts))
+    assert_rows(count_tokens(documents(spark, rows), tokenizer_file(MODEL_FILE)), counted(rows))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a" * 300)]])
 def test_batches_with_nothing_to_merge(spark, counted, rows):
     assert_rows(count_tokens(documents(spark, rows), tokenizer_file(MODEL_FILE)), counted(rows))
