@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.llm import corpus
@@ -22,12 +22,13 @@ from sellerlake.llm.toxicity_grammar import (
     ABUSE,
     HARM_VERBS,
     KNOWN_INSULTS,
+    STEM_LENGTHS,
     ClauseMatcher,
     clause_grammar,
     spellings,
     tokens,
 )
-from sellerlake.storage import checkpoint
+from sellerlake.storage import cached, checkpoint
 
 THRESHOLD = 0.5
 TRAINING_DOCUMENTS = 10_000
@@ -41,7 +42,7 @@ _CLEAN_LOG_ODDS = -3.0
 _SHORT_TEXT_WORDS = 100
 _WEIGHTS = (0.0, 1.0, 1.7, 2.5, 3.5, 4.5, 6.0, 8.0)
 # What a new term must add to the log-likelihood, and what moving a weight costs per squared unit.
-_NEW_TERM_COST = 6.0
+_NEW_TERM_COST = 4.0
 _WEIGHT_COST = 0.01
 
 
@@ -58,13 +59,13 @@ def score_toxicity(documents: DataFrame, lexicon: Mapping[str, float] = DEFAULT_
 
     A clause has ``start`` and ``end`` in code points, and its ``weight``. A text without any, such
     as a null or empty one, scores 0.047. Null and repeated ids keep their rows, and a text of any
-    length is read whole.
+    length is read whole. A word that ``lexicon`` weighs 0 is harmless, whatever stem it begins with.
     """
     shared = documents.sparkSession.sparkContext.broadcast((clause_grammar(), dict(lexicon)))
 
     def score(rows: Iterator[tuple]) -> Iterator[tuple]:
         grammar, weights = shared.value
-        matcher = ClauseMatcher(grammar, weights)
+        matcher = ClauseMatcher(grammar, weights, (word for word, weight in weights.items() if not weight))
         for doc_id, text, text_hash in rows:
             clauses: Counter = Counter()
             for span, term, strength in _evidence(matcher, text):
@@ -82,17 +83,20 @@ def drop_toxic(documents: DataFrame, lexicon: Mapping[str, float] = DEFAULT_LEXI
 
 
 def fit_lexicon(documents: DataFrame, labels: DataFrame, sample_size: int = TRAINING_DOCUMENTS) -> dict[str, float]:
-    """Weigh the known terms and find further words and stems, from ``labels`` ``(doc_id, toxic)``.
+    """Weigh the known terms, and find further words, stems and exceptions, from ``labels`` ``(doc_id, toxic)``.
 
     At most ``sample_size`` labelled documents are used, none of them held out. Without any, the
     result is the default lexicon.
     """
     sample = checkpoint(corpus.training_sample(documents, labels, "toxic", sample_size))
-    terms = list(dict.fromkeys([*DEFAULT_LEXICON, *_candidate_terms(sample)]))
+    with cached(_term_counts(sample)) as counts:
+        terms = list(dict.fromkeys([*DEFAULT_LEXICON, *_candidate_terms(counts)]))
+        harmless = _harmless_words(counts, terms)
     grammar = documents.sparkSession.sparkContext.broadcast(clause_grammar())
 
     def measure(rows: Iterator[tuple]) -> Iterator[tuple]:
-        matcher, numbers = ClauseMatcher(grammar.value, terms), {term: number for number, term in enumerate(terms)}
+        matcher = ClauseMatcher(grammar.value, terms, harmless)
+        numbers = {term: number for number, term in enumerate(terms)}
         for doc_id, label, text in rows:
             strengths: Counter = Counter()
             for _, term, strength in _evidence(matcher, text):
@@ -106,7 +110,8 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, sample_size: int = TRAI
     entries = measured.toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
     prior = np.array([DEFAULT_LEXICON.get(term, 0.0) for term in terms])
     weights = _fit_weights(*(column.to_numpy() for column in entries.columns), prior)
-    return {term: float(weight) for term, weight in zip(terms, weights) if weight}
+    lexicon = {term: float(weight) for term, weight in zip(terms, weights) if weight}
+    return lexicon | {word: 0.0 for word in harmless if lexicon.keys() & spellings(word)}
 
 
 def _evidence(matcher: ClauseMatcher, text: str) -> Iterator[tuple[tuple[int, int], str, float]]:
@@ -117,8 +122,8 @@ def _evidence(matcher: ClauseMatcher, text: str) -> Iterator[tuple[tuple[int, in
         yield from ((span, term, weight / dilution if kind == ABUSE else weight) for term in terms)
 
 
-def _candidate_terms(sample: DataFrame) -> list[str]:
-    """The words and stems that are most particular to toxic documents."""
+def _term_counts(sample: DataFrame) -> DataFrame:
+    """How many ``clean`` and ``toxic`` documents hold each word or stem that occurs in more than one."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         for some in itertools.batched(rows, _DOCUMENTS_AT_ONCE):
@@ -128,13 +133,26 @@ def _candidate_terms(sample: DataFrame) -> list[str]:
             yield from ((term, counts[0][term], counts[1][term]) for term in counts[0].keys() | counts[1].keys())
 
     counts = map_rows(sample.select("label", "text"), count, "term string, clean int, toxic int")
-    ranked = (
-        counts.groupBy("term")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where("toxic > 1 AND 2 * toxic > clean")
-        .orderBy(F.expr("toxic * pow(toxic / (toxic + clean + 1), 2)").desc(), "term")
-    )
-    return [row.term for row in ranked.limit(CANDIDATE_TERMS).collect()]
+    totals = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    return totals.where("clean + toxic > 1")
+
+
+def _candidate_terms(counts: DataFrame) -> list[str]:
+    """The words and stems that are most particular to toxic documents."""
+    particularity = F.expr("toxic * pow(toxic / (toxic + clean + 1), 2)")
+    return _leading_terms(counts.where("toxic > 1 AND 2 * toxic > clean"), particularity)
+
+
+def _harmless_words(counts: DataFrame, terms: list[str]) -> list[str]:
+    """Words that only begin like an insult, as "scumble" does: the documents that hold them are mostly clean."""
+    word = F.col("term")
+    stems = F.array(*(F.concat(F.left(word, F.lit(length)), F.lit("*")) for length in STEM_LENGTHS))
+    lookalikes = counts.where(~word.endswith("*") & ~word.isin(terms) & F.exists(stems, lambda stem: stem.isin(terms)))
+    return _leading_terms(lookalikes.where("clean > 3 * (toxic + 1)"), F.col("clean"))
+
+
+def _leading_terms(counts: DataFrame, merit: Column) -> list[str]:
+    return [row.term for row in counts.orderBy(merit.desc(), "term").limit(CANDIDATE_TERMS).collect()]
 
 
 def _fit_weights(

@@ -86,12 +86,13 @@ def spellings(word: str) -> list[str]:
 
 
 class ClauseMatcher:
-    """Runs the grammar over texts, with a given list of insults."""
+    """Runs the grammar over texts, with a given list of insults. No stem matches a ``harmless`` word."""
 
-    def __init__(self, grammar: Transducer, terms: Iterable[str]) -> None:
+    def __init__(self, grammar: Transducer, terms: Iterable[str], harmless: Iterable[str] = ()) -> None:
         self.grammar = grammar
         self.terms = {*terms, *HARM_VERBS}
-        self.symbols = {word: symbol for symbol, words in _FUNCTION_WORDS.items() for word in words.split()}
+        self.symbols = dict.fromkeys(harmless, WORD)
+        self.symbols |= {word: symbol for symbol, words in _FUNCTION_WORDS.items() for word in words.split()}
         # A clause without any of the terms has no match, so only the others are read word by word.
         self.spotter = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for term in self.terms:
@@ -106,7 +107,7 @@ class ClauseMatcher:
             state, last_terms = 0, []
             for word in tokens(clause[0]) if self._has_term(clause[0]) else ():
                 symbol = self.symbols.get(word, WORD)
-                if symbol == WORD and (terms := [term for term in spellings(word) if term in self.terms]):
+                if word not in self.symbols and (terms := [term for term in spellings(word) if term in self.terms]):
                     symbol, last_terms = HARM if word in HARM_VERBS else INSULT, terms
                 state, written, weight = self.grammar[state][symbol]
                 if written in (ABUSE, ATTACK):

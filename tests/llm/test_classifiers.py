@@ -49,6 +49,16 @@ def test_insults_are_learned_but_never_from_held_out_labels(spark):
     assert rows_of(flagged, "doc_id") == [(doc_id,) for doc_id in range(0, 200, 4) if not is_held_out(doc_id)]
 
 
+def test_a_word_that_only_begins_like_an_insult_is_learned_as_harmless(spark):
+    endings = [". You scumbag.", ". You scumble the paint.", ""]
+    table = documents(spark, [(doc_id, prose(doc_id, 40) + endings[doc_id % 3]) for doc_id in range(90)])
+    labels = small_table(spark, LABELS, [(doc_id, 1, int(doc_id % 3 == 0)) for doc_id in range(90)])
+    lexicon = toxicity.fit_lexicon(table, labels)
+    assert lexicon["scumble"] == 0 < lexicon["scum*"]
+    scored = toxicity.score_toxicity(documents(spark, enumerate(["You scumbags!", "You scumble it."])), lexicon)
+    assert rows_of(scored.selectExpr("doc_id", "score >= 0.5", "size(clauses)")) == [(0, True, 1), (1, False, 0)]
+
+
 def test_attention_finds_the_one_bad_passage(spark):
     def text(doc_id):
         words = prose(doc_id, 320).split()
