@@ -9,7 +9,6 @@ from __future__ import annotations
 import itertools
 import json
 import math
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -119,28 +118,28 @@ def join_sequences(packed: DataFrame) -> DataFrame:
 class _Encoder:
     """The ids that ``tokenizers`` gives, without special tokens at either end.
 
-    ``tiktoken`` merges a plain byte-level vocabulary four times as fast and to the same ids. Other
-    tokenizers, texts that hold an added token, and texts that it refuses go to ``tokenizers``.
+    ``tiktoken`` merges a plain byte-level vocabulary to the same ids, four times as fast and in a
+    fraction of the memory. Other tokenizers, and texts that it refuses, go to ``tokenizers``.
     """
 
     def __init__(self, definition: str) -> None:
         self.definition, self.general, self.fast = definition, None, None
         settings = json.loads(definition)
-        self.added = re.compile("|".join(re.escape(token["content"]) for token in settings["added_tokens"]) or "(?!)")
-        if _is_plain_byte_level(settings):
+        if _is_plain_byte_level(settings) and _match_literally(settings["added_tokens"]):
             # Byte-level vocabularies write printable bytes as themselves and the rest from U+0100 on.
             hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
             to_bytes = dict(enumerate(hidden, 0x100))
             ranks = {
                 token.translate(to_bytes).encode("latin-1"): rank for token, rank in settings["model"]["vocab"].items()
             }
-            self.fast = tiktoken.Encoding("corpus", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+            added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+            self.fast = tiktoken.Encoding("bpe", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(self, text: str) -> np.ndarray:
-        if not self.fast or self.added.search(text):
+        if not self.fast:
             return self._encode_generally(text)
         try:
-            return self.fast.encode_to_numpy(text)
+            return self.fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:
             # Its pattern matcher gives up on about a million spaces in a row.
             return self._encode_generally(text)
@@ -157,10 +156,16 @@ def _is_plain_byte_level(settings: dict) -> bool:
     """Whether text is only cut at the usual word bounds, and ids follow the order of the merges."""
     model, words = settings["model"], settings["pre_tokenizer"] or {}
     usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
-    if settings["normalizer"] or not usual.items() <= words.items() or model["type"] != "BPE" or any(
-        map(model.get, options)
-    ):
+    has_options = any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+    if settings["normalizer"] or not usual.items() <= words.items() or model["type"] != "BPE" or has_options:
         return False
     merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
     return merged == list(range(256, 256 + len(merged)))
+
+
+def _match_literally(added_tokens: list[dict]) -> bool:
+    """Whether the added tokens are found in one pass, wherever they stand, and none lies within another."""
+    if any(token[option] for token in added_tokens for option in ("lstrip", "rstrip", "single_word")):
+        return False
+    pairs = itertools.permutations(added_tokens, 2)
+    return not any(one["content"] in two["content"] or one["normalized"] != two["normalized"] for one, two in pairs)

@@ -1,9 +1,11 @@
 """Packing: a round trip to the tokenizer's ids, and the search against exhaustive packing."""
 
 import functools
+import json
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -83,6 +85,17 @@ def test_the_quick_encoder_agrees_on_the_whole_vocabulary(spark):
     assert_rows(pieces, pieces_of(enumerate(texts), packing.TOKENIZER_FILE, 2048))
 
 
+@pytest.mark.parametrize("options", [{}, {"lstrip": True}, {"single_word": True}])
+def test_added_tokens_inside_texts(spark, tmp_path, options):
+    definition = json.loads(Path(tokenizer_file(packing.TOKENIZER_FILE)).read_text("utf-8"))
+    definition["added_tokens"][0] |= options
+    path = tmp_path / "tokenizer.json"
+    path.write_text(json.dumps(definition))
+    dice, scraps = random.Random(3), ["<|endoftext|>", "<|endoftext", "|>", " ", "  ", "\n", "it", "'s", "!"]
+    rows = [(doc_id, "".join(dice.choices(scraps, k=doc_id % 12))) for doc_id in range(300)]
+    assert_rows(packing.cut_pieces(documents(spark, rows), str(path)), pieces_of(rows, str(path), 2048))
+
+
 def test_a_text_that_the_quick_encoder_refuses(spark):
     rows = [(1, " " * 1_100_000 + "a")]
     pieces = packing.cut_pieces(documents(spark, rows), tokenizer_file(packing.TOKENIZER_FILE))
@@ -91,9 +104,8 @@ def test_a_text_that_the_quick_encoder_refuses(spark):
 
 def test_the_query_is_no_worse_than_best_fit(spark, data_dir):
     folder = data_dir / "sf0.01"
-    expected = list(
-        pieces_of(query(folder, "SELECT doc_id, text FROM documents").fetchall(), packing.TOKENIZER_FILE, 2048)
-    )
+    rows = query(folder, "SELECT doc_id, text FROM documents").fetchall()
+    expected = list(pieces_of(rows, packing.TOKENIZER_FILE, 2048))
     packed = packing.packed_sequences(spark, str(folder))
     assert_rows(packed.drop("sequence_id", "offset"), [(*row[:4], zlib.crc32(row[4])) for row in expected])
     loads = Counter()
