@@ -126,6 +126,8 @@ _HARMLESS_CUES = (
     "order|invoice|isbn|ean|sku|serial|tracking|version|build|commit|sha|sha1|sha256|md5|checksum|hash|uuid|"
     "total|price|population|published|released|updated|since|pages?|ticket|reference|file"
 )
+# What follows a number that is an amount.
+_UNITS = r"[$€£]|%(?!%)|(?:usd|eur|km|kg|bytes|people)\b"
 
 
 def candidates(texts: DataFrame) -> DataFrame:
@@ -178,9 +180,7 @@ def features() -> dict[str, Column]:
         "own_cue": own_cue,
         "harmless_cue": distance_to(_HARMLESS_CUES),
         "is_assigned": before.rlike(r"""[=:]\s*["']?\z"""),
-        "is_amount": before.rlike(r"[$€£#]\s?\z") | after.rlike(
-            r"\A\s?(?:[$€£]|%(?!%)|(?:usd|eur|km|kg|bytes|people)\b)"
-        ),
+        "is_amount": before.rlike(r"[$€£#]\s?\z") | after.rlike(rf"\A\s?(?:{_UNITS})"),
     }
     return {name: measure.cast("int") for name, measure in measures.items()}
 

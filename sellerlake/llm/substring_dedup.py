@@ -28,6 +28,7 @@ from sellerlake.operators.joins import Lookup
 from sellerlake.operators.rows import stack
 from sellerlake.storage import checkpoint, write_through
 
+_SHARED, _SEEN_BEFORE = 1, 2
 _MATCH = "<3i"
 _PASSAGE = "source_id long, start int, end int, source_start int, source_end int, matches int"
 _SEEDS = "doc_id long, text_hash long, places array<int>, seeds array<long>"
@@ -178,18 +179,17 @@ def _open_stretches(anchors: DataFrame, aligned: DataFrame, seeding: Seeding) ->
     def locate(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, shared, later, cuts in rows:
             marks = np.zeros(max(shared) + 1, np.int8)
-            marks[shared], marks[later] = 1, 2
+            marks[shared], marks[later] = _SHARED, _SEEN_BEFORE
             for start, end in cuts:
                 marks[start:end] = 0
             places, slack = np.flatnonzero(marks), seeding.spacing - 1
             firsts = places[np.diff(places, prepend=-np.inf) > seeding.spacing]
             lasts = places[np.diff(places, append=np.inf) > seeding.spacing]
+            shortest = seeding.passage_words - seeding.seed_words - 2 * slack
             stretches = [
                 (max(first - slack, 0), last + slack + seeding.seed_words)
                 for first, last in zip(firsts.tolist(), lasts.tolist())
-                if last - first + 2 * slack + seeding.seed_words >= seeding.passage_words and 2 in marks[
-                    first : last + 1
-                ]
+                if last - first >= shortest and _SEEN_BEFORE in marks[first : last + 1]
             ]
             if stretches:
                 yield doc_id, stretches
