@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 
@@ -24,13 +25,24 @@ _NAMES = {
     "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
     "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache 2.0 License"),
+    "BSL-1.0": ("permissive", "the Boost Software License, Version 1.0"),
+    "Artistic-1.0": ("permissive", "the Artistic License 1.0"),
+    "Artistic-2.0": ("permissive", "the Artistic License 2.0"),
+    "EPL-2.0": ("copyleft", "the Eclipse Public License 2.0"),
+    "MPL-1.1": ("copyleft", "the Mozilla Public License, version 1.1"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License, version 2.0"),
+    "GPL-1.0": ("copyleft", "the GNU General Public License, version 1"),
     "GPL-2.0": ("copyleft", "the GNU General Public License, version 2", "the GPLv2"),
     "GPL-3.0": ("copyleft", "the GNU General Public License, version 3", "the GPLv3"),
+    "LGPL-2.0": ("copyleft", "the GNU Library General Public License, version 2"),
     "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
+    "GFDL-1.2": ("copyleft", "the GNU Free Documentation License, version 1.2"),
+    "GFDL-1.3": ("copyleft", "the GNU Free Documentation License, version 1.3"),
     "CC0-1.0": ("public-domain", "CC0 1.0"),
+    "CC-BY-3.0": ("permissive", "CC BY 3.0", "a Creative Commons Attribution 3.0 Unported License"),
+    "CC-BY-SA-3.0": ("copyleft", "CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike 3.0 Unported License"),
     "CC-BY-4.0": ("permissive", "CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-ND-4.0": (
@@ -107,18 +119,44 @@ _GNU = (
     "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any "
     "later version."
 )
+_GFDL = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+    "Documentation License, Version {} or any later version published by the Free Software Foundation; with no "
+    "Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts."
+)
+_ARTISTIC = (
+    "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+    "Copyright Holder maintains some semblance of artistic control over the development of the package, while giving "
+    "the users of the package the right to use and distribute the Package in a more-or-less customary fashion, plus "
+    "the right to make reasonable modifications."
+)
+_MPL_1 = (
+    'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use '
+    "this file except in compliance with the License."
+)
+_EPL = (
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+    "which is available at"
+)
 _WORDINGS = {
     "MIT": (_MIT[0], " ".join(_MIT)),
     "ISC": (_ISC[0], " ".join(_ISC)),
     "BSD-2-Clause": (_BSD_CONDITIONS, _BSD_CONDITIONS + _BSD_DISCLAIMER),
     "BSD-3-Clause": (_BSD_CONDITIONS + _BSD_THIRD_CLAUSE, _BSD_CONDITIONS + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
     "Apache-2.0": (_APACHE[0], " ".join(_APACHE)),
+    "Artistic-1.0": (_ARTISTIC,),
+    "EPL-2.0": (_EPL,),
+    "MPL-1.1": (_MPL_1,),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "GPL-1.0": (_GNU.format("General", "1"),),
     "GPL-2.0": (_GNU.format("General", "2"),),
     "GPL-3.0": (_GNU.format("General", "3"),),
+    "LGPL-2.0": (_GNU.format("Library General", "2"),),
     "LGPL-2.1": (_GNU.format("Lesser General", "2.1"),),
     "LGPL-3.0": (_GNU.format("Lesser General", "3"),),
     "AGPL-3.0": (_GNU.format("Affero General", "3"),),
+    "GFDL-1.2": (_GFDL.format("1.2"),),
+    "GFDL-1.3": (_GFDL.format("1.3"),),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "LicenseRef-All-Rights-Reserved": (
         "All rights reserved.", "Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados.",
@@ -127,20 +165,34 @@ _WORDINGS = {
 # The headings of long licences.
 _TITLES = {
     "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "Artistic-2.0": "The Artistic License 2.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
     "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
     "GPL-2.0": "GNU General Public License Version 2, June 1991",
     "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
     "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
     "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
     "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
     "CC0-1.0": "CC0 1.0 Universal",
 }
+# What sets a wording apart from those of related licences: its version, or the grant before a shared disclaimer.
+_HALLMARK = re.compile(r"[Vv]ersion [0-9](\.[0-9])?|[0-9]\.[0-9]|Redistribution and use")
 
 
 def _templates(licence: str, family: str, *names: str) -> list[Template]:
     notices = [Template(licence, family, notice.format(name), name) for name in names for notice in _NOTICES]
     others = (_TITLES.get(licence), f"SPDX-License-Identifier: {licence}", *_WORDINGS.get(licence, ()))
-    return notices + [Template(licence, family, text) for text in others if text]
+    return notices + [Template(licence, family, text, _hallmark(text)) for text in others if text]
+
+
+def _hallmark(wording: str) -> str:
+    return found[0] if (found := _HALLMARK.search(wording)) else ""
 
 
 TEMPLATES = tuple(template for licence, entry in _NAMES.items() for template in _templates(licence, *entry))

@@ -20,11 +20,10 @@ def full_text(licence):
 
 def test_wordings_are_recognised_however_they_are_laid_out(spark):
     header = textwrap.indent(textwrap.fill(full_text("GPL-2.0"), 60), " * ")
+    reworded = full_text("BSD-3-Clause").replace("HOLDER", "OWNER")
     cases = {
         "Copyright (c) 2020 A. Person\n\n" + textwrap.fill(full_text("MIT")): "MIT",
-        "Copyright 1999 Nobody\nAll rights reserved.\n\n" + full_text("BSD-3-Clause").replace(
-            "HOLDER", "OWNER"
-        ): "BSD-3-Clause",
+        f"Copyright 1999 Nobody\nAll rights reserved.\n\n{reworded}": "BSD-3-Clause",
         full_text("BSD-2-Clause").upper(): "BSD-2-Clause",
         f"/* {prose(1, 50)}\n *\n{header}\n */\n{prose(2, 200)}": "GPL-2.0",
         f"{prose(3, 40)}. This code is released under the MIT licence! More {prose(4, 40)}": "MIT",
@@ -39,6 +38,18 @@ def test_wordings_are_recognised_however_they_are_laid_out(spark):
     assert [licence for _, licence, _ in found] == list(cases.values())
 
 
+def test_related_licences_are_not_taken_for_each_other(spark):
+    related = ["GPL-1.0", "GPL-2.0", "LGPL-2.0", "LGPL-2.1", "GFDL-1.2", "GFDL-1.3", "MPL-1.1", "MPL-2.0"]
+    cases = {full_text(licence): licence for licence in related} | {
+        full_text("BSD-3-Clause").replace(" THIS SOFTWARE IS", "\n\nTHIS SOFTWARE IS"): "BSD-3-Clause",
+        # A version that is made up for the test.
+        full_text("GPL-2.0").replace("version 2", "version 7"): "",
+    }
+    found = find_licences(documents(spark, enumerate(cases)))
+    listed = found.selectExpr("doc_id", "array_join(array_distinct(matches.licence), ',')")
+    assert_rows(listed, enumerate(cases.values()))
+
+
 def test_pruning_changes_no_result(spark):
     dice = random.Random(1)
 
