@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sellerlake.functions.file_names import is_period, is_report
-from sellerlake.functions.quoting import quote_name
+from sellerlake.functions.quoting import quote_name, quote_text
 from sellerlake.operators.joins import Lookup
 from sellerlake.operators.rows import INPUT_ORDER, first_per_group, stack
 from sellerlake.reports.lazada import ORDER_REPORTS
@@ -75,9 +75,8 @@ def ingest_exports(
     """
     landing, exports = Landing(spark, landing_dir), ExportFolder(spark, export_dir)
     files = _described(exports.listing(), max_file_bytes)
-    files = checkpoint(
-        _unseen(files if periods is None else files.where(is_period(periods)), landing, LEDGER, "upload_id")
-    )
+    files = files if periods is None else files.where(is_period(periods))
+    files = checkpoint(_unseen(files, landing, LEDGER, "upload_id", among=F.lit(True)))
     is_open, kind = F.col("status").isNull(), F.col("kind")
     with scratch_folder(spark, "ingest") as folder:
         read = Lookup(files.select("uri", "kind"), ["uri"]).join(exports.contents(files.where(is_open)))
@@ -85,14 +84,15 @@ def ingest_exports(
         files = checkpoint(_compared(files.join(read.select("uri", "content_hash"), "uri", "left"), landing))
         fresh = files.where(is_open).select("uri", "file_name", "upload_id", "account_id", "exported_at")
         fresh = Lookup(fresh, ["uri"]).join(read).drop("uri", "content_hash")
+        append = partial(_append, landing=landing, is_own=_own_rows(files))
         workbooks = decode_workbooks(fresh.where(kind == "workbook"), partial(write_through, folder=f"{folder}/sheets"))
         texts = fresh.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
         columns, cells = _undeclared(workbooks.rows, texts.where(kind == "orders"))
         outcomes = checkpoint(_outcomes(files, workbooks.unreadable, columns))
         tables = _from_workbooks(workbooks.rows) | _from_texts(texts, keep_tabs) | {"undeclared_cells": cells}
-        run_concurrently(spark, lambda table: _append(tables[table], landing, table), tables)
-    _append(outcomes.where(F.col("status").isin(*SETTLED)), landing, LEDGER)
+        run_concurrently(spark, lambda table: append(tables[table], table), tables)
+    append(outcomes.where(F.col("status").isin(*SETTLED)), LEDGER)
     return outcomes.select("file_name", "status", "reason", "undeclared_columns")
 
 
@@ -202,18 +202,33 @@ def _as_landed(cells: DataFrame, table: str, is_sound: Column) -> DataFrame:
     return cells.withColumns({cell: first_found(cell) for cell in CELLS[table]})
 
 
-def _unseen(rows: DataFrame, landing: Landing, table: str, key: str) -> DataFrame:
+def _own_rows(files: DataFrame) -> dict[str, Column]:
+    """By name and by id, a filter for the rows of ``files``, which a run that broke off may have landed.
+
+    Parquet answers it from statistics and dictionaries, so the rows of earlier files are not read.
+    The lists are no longer than the folder's listing, which the application holds anyway.
+    """
+    listed = files.select("file_name", "upload_id").collect()
+    values = {
+        "file_name": ", ".join(quote_text(row.file_name) for row in listed),
+        "upload_id": ", ".join(f"{row.upload_id}L" for row in listed),
+    }
+    return {key: F.expr(f"{key} IN ({own})" if own else "false") for key, own in values.items()}
+
+
+def _unseen(rows: DataFrame, landing: Landing, table: str, key: str, among: Column) -> DataFrame:
     if not landing.has_table(table):
         return rows
-    return Lookup(landing.table(table).select(key).distinct(), [key]).join(rows, "left_anti")
+    return Lookup(landing.table(table).where(among).select(key).distinct(), [key]).join(rows, "left_anti")
 
 
-def _append(rows: DataFrame, landing: Landing, table: str) -> None:
+def _append(rows: DataFrame, table: str, landing: Landing, is_own: Mapping[str, Column]) -> None:
     """Land new rows sorted by file name, so that a load of one report skips the others' row groups."""
     columns = StructType.fromDDL(SCHEMAS[table]).names
     if has_unfinished_write(landing.spark, landing.location(table)):
         rows.select(*columns).limit(0).write.mode("append").parquet(landing.location(table))
     order = [name for name in INPUT_ORDER if name in columns]
-    unseen = _unseen(rows, landing, table, "upload_id" if "upload_id" in columns else "file_name")
+    key = "upload_id" if "upload_id" in columns else "file_name"
+    unseen = _unseen(rows, landing, table, key, among=is_own[key])
     clustered = unseen.select(*columns).hint("rebalance", "file_name").sortWithinPartitions(*order)
     clustered.write.mode("append").parquet(landing.location(table))

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from sellerlake.cli import main
-from sellerlake.plans.ingest import ingest_exports
+from sellerlake.plans.ingest import LEDGER, _append, ingest_exports
 from sellerlake.plans.order_files import FILE_NOTES_TABLE, load_order_files
 from sellerlake.sources.landing import Landing
 from tests.support.compare import query, rows_of
@@ -126,6 +126,25 @@ def test_changes_are_found_by_content_and_landed_files_stay_closed(exports, zone
     assert rows_of(zone.table("tiktok_order_lines"), "quantity") == [("1",)] * 3
 
 
+def test_a_run_that_broke_off_before_its_record_lands_nothing_twice(exports, zone, ingest, monkeypatch):
+    def append(rows, table, **options):
+        if table == LEDGER:
+            raise OSError("made up for the test")
+        _append(rows, table, **options)
+
+    (exports / "TikTok_Order_Sep2024 o'clock.csv").write_text("Quantity\n1\n")
+    (exports / "Shopee_Ads_Fee_Sep2024.json").write_text("{}\n")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("sellerlake.plans.ingest._append", append)
+        ingest()
+    (exports / "TikTok_Order_Oct2024.csv").write_text("Quantity\n2\n")
+
+    assert [status for _, status in ingest()] == ["landed"] * 3
+    assert ingest() == []
+    assert rows_of(zone.table("tiktok_order_lines"), "quantity") == [("1",), ("2",)]
+    assert zone.table("staged_files").count() == 1
+
+
 def test_no_faulty_file_stops_the_others_or_goes_unlisted(exports, zone, ingest):
     (exports / "again").mkdir()
     files = {
