@@ -1,10 +1,11 @@
 """Licences recognised by the Dice coefficient over word bigrams, in Spark SQL alone and without a shuffle.
 
-A licence may be the whole document, or a paragraph, line or sentence of it, so each of these
-segments is normalised and compared with the templates. Two exact bounds spare nearly all of that
+A licence may be the whole document, a paragraph, line or sentence of it, or a run of these, so each
+such segment is normalised and compared with the templates. Two exact bounds spare nearly all of that
 work. A coefficient of ``t`` needs the smaller set to be at least ``t / (2 - t)`` of the larger,
-which prunes the templates by size. It also needs that share of the template's bigrams, so a
-document that has none of any slightly larger remainder is not segmented at all.
+which prunes the templates by size and ends the runs. It also needs that share of the template's
+bigrams, so a document is searched only for the templates of which it holds so many, and one that has
+none of any slightly larger remainder is not segmented at all.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ THRESHOLD = 0.75
 
 # British spellings, and the ones that the templates are compared in.
 _SPELLINGS = {"licence": "license", "authorised": "authorized", "organisation": "organization"}
-_SEGMENT_BREAKS = (r"\n[\h\r#*/;-]*+\n", r"\n", r"[.!?]\s++(?=\p{Lu})")
+_PIECE_BREAKS = (r"\n", r"[.!?]\s++(?=\p{Lu})")
+_SEGMENT_BREAKS = (r"\n[\h\r#*/;-]*+\n", *_PIECE_BREAKS)
 _COPYRIGHT_LINE = r"(?im)^[\h#*/;-]*+(?:copyright\h++(?:\(c\)|©|[0-9]{4})|©)[^\n.]*+"
 _SLACK = 1e-9
 
@@ -51,38 +53,136 @@ def find_licences(
     licence outranks a short notice above it. Case, punctuation, line wrapping and copyright
     statements make no difference. A null or empty text has no matches, null and repeated ids keep
     their rows, and a text of any length is searched whole.
+
+    Of runs of lines or sentences that overlap, the one that agrees best with its template counts. So
+    the first two clauses of a three-clause licence are not reported as a licence of their own.
     """
     share = threshold / (2 - threshold) - _SLACK
     prepared, probes = _prepare(documents.sparkSession, templates, share)
+    vocabulary = F.array_distinct(F.flatten(prepared["bigrams"]))
 
-    def closest(bigrams: Column) -> Column:
-        size = F.size(bigrams)
-
-        def compare(template: Column) -> Column:
-            dice = 2 * F.size(F.array_intersect(bigrams, template.bigrams)) / (size + template.n)
-            return F.struct(
-                (-dice).alias("distance"), (-template.n).alias("shortness"), template.licence, template.family
-            )
+    def possible(held: Column) -> Column:
+        named = F.filter(prepared, lambda template: _is_named(template, held))
+        return F.filter(named, lambda template: F.size(F.array_intersect(held, template.bigrams)) >= template.n * share)
 
-        fitting = F.filter(prepared, lambda template: template.n.between(size * share, size / share))
-        named = F.filter(fitting, lambda template: F.forall(template["name"], partial(F.array_contains, bigrams)))
-        return F.array_min(F.transform(named, compare))
+    def is_close(match: Column) -> Column:
+        return -match.distance >= threshold - _SLACK
 
     def by_wording(match: Column) -> Column:
         described = F.struct(match.licence, match.family, (-match.distance).alias("dice"))
         return F.struct(-match.distance * match.shortness, described.alias("match"))
 
-    def matches(text: Column) -> Column:
+    def search(text: Column, candidates: Column) -> Column:
         segments = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in _SEGMENT_BREAKS)))
-        nearest = F.transform(segments, lambda segment: with_value(F.array_distinct(_bigrams(segment)), closest))
-        close = F.array_distinct(F.filter(nearest, lambda match: -match.distance >= threshold - _SLACK))
-        found = F.sort_array(F.transform(close, by_wording))["match"]
-        return F.when(F.exists(_bigrams(text), lambda bigram: bigram.isin(probes)), found).otherwise(F.array())
+        nearest = F.transform(segments, lambda segment: _closest(_words(segment), candidates, share))
+        pieces = F.filter(F.transform(F.split(text, "|".join(_PIECE_BREAKS)), _words), lambda words: F.size(words) > 0)
+        runs = with_value(pieces, lambda pieces: _runs(pieces, candidates, share))
+        best_runs = _without_overlaps(F.filter(runs, lambda run: is_close(run.match)))
+        close = F.concat(F.filter(nearest, is_close), best_runs["match"])
+        return F.when(F.size(candidates) > 0, F.sort_array(F.array_distinct(F.transform(close, by_wording)))["match"])
+
+    def matches(text: Column) -> Column:
+        def probe(bigrams: Column) -> Column:
+            candidates = with_value(F.array_intersect(bigrams, vocabulary), possible)
+            found = with_value(candidates, partial(search, text))
+            return F.when(F.exists(bigrams, lambda bigram: bigram.isin(probes)), found)
+
+        return F.coalesce(with_value(_bigrams(_words(text)), probe), F.array())
 
     without_copyright = F.regexp_replace("text", _COPYRIGHT_LINE, "")
     return corpus.texts(documents).select(*corpus.ROW_KEY, with_value(without_copyright, matches).alias("matches"))
 
 
+def _closest(words: Column, templates: Column, share: float) -> Column:
+    """The match of ``words`` with their nearest template. Its ``misfit`` is the unshared less the shared bigrams."""
+
+    def choose(bigrams: Column) -> Column:
+        size = F.size(bigrams)
+
+        def compare(template: Column) -> Column:
+            return with_value(
+                F.size(F.array_intersect(bigrams, template.bigrams)),
+                lambda shared: F.struct(
+                    (-2 * shared / (size + template.n)).alias("distance"),
+                    (-template.n).alias("shortness"),
+                    template.licence.alias("licence"),
+                    template.family.alias("family"),
+                    (size + template.n - 3 * shared).alias("misfit"),
+                ),
+            )
+
+        fitting = F.filter(templates, lambda template: template.n.between(size * share, size / share))
+        return F.array_min(F.transform(F.filter(fitting, lambda template: _is_named(template, bigrams)), compare))
+
+    return with_value(F.array_distinct(_bigrams(words)), choose)
+
+
+def _is_named(template: Column, bigrams: Column) -> Column:
+    return F.forall(template["name"], partial(F.array_contains, bigrams))
+
+
+def _runs(pieces: Column, templates: Column, share: float) -> Column:
+    """The ``match`` of each run of ``pieces``, from ``first`` to ``last``, that may be a template's wording.
+
+    A piece is the words between two breaks of line or sentence. One that has no part in any bigram
+    of the templates only lowers the coefficients, so no run begins or ends with it.
+    """
+
+    def words(first: Column, length: Column) -> Column:
+        return F.flatten(F.slice(pieces, first + 1, length))
+
+    def size(first: Column, length: Column) -> Column:
+        return F.size(F.array_distinct(_bigrams(words(first, length))))
+
+    def touching(wanted: Column) -> Column:
+        def own_place(piece: Column, place: Column) -> Column:
+            before, after = F.element_at(F.get(pieces, place - 1), -1), F.element_at(F.get(pieces, place + 1), 1)
+            padded = F.array_compact(F.concat(F.array(before), piece, F.array(after)))
+            return F.when(F.arrays_overlap(_bigrams(padded), wanted), place)
+
+        return F.array_compact(F.transform(pieces, own_place))
+
+    def reach(first: Column) -> Column:
+        """A length from which runs are too large, or have the same bigrams without their first piece."""
+
+        def is_enough(length: Column) -> Column:
+            largest, rest = F.array_max(templates["n"]) / share, size(first + 1, length - 1)
+            is_spent = with_value(size(first, length), lambda own: (own > largest) | (own == rest))
+            return (length >= F.size(pieces) - first) | is_spent
+
+        lengths, unknown = F.lit([2**power for power in range(1, 31)]), F.lit(None).cast("int")
+        return F.aggregate(lengths, unknown, lambda found, length: F.coalesce(found, F.when(is_enough(length), length)))
+
+    def between(ends: Column) -> Column:
+        def starting(first: Column, number: Column) -> Column:
+            def within(length: Column) -> Column:
+                return F.filter(F.slice(ends, number + 1, length), lambda last: last - first < length)
+
+            def run(last: Column) -> Column:
+                match = _closest(words(first, last - first + 1), templates, share)
+                return F.struct(first.alias("first"), last.alias("last"), match.alias("match"))
+
+            return F.transform(with_value(reach(first), within), run)
+
+        return F.flatten(F.transform(ends, starting))
+
+    return with_value(with_value(F.array_distinct(F.flatten(templates["bigrams"])), touching), between)
+
+
+def _without_overlaps(runs: Column) -> Column:
+    """The runs that stay if each, from the best fitting and then the shortest on, displaces those it overlaps."""
+
+    def rank(run: Column) -> Column:
+        return F.struct(run.match.misfit.alias("misfit"), (run.last - run.first).alias("length"), run.alias("run"))
+
+    def add(kept: Column, run: Column) -> Column:
+        is_taken = F.exists(kept, lambda other: (other.last >= run.first) & (other.first <= run.last))
+        return F.when(is_taken, kept).otherwise(F.concat(F.array(run), kept))
+
+    ranked = F.sort_array(F.transform(runs, rank))["run"]
+    return with_value(ranked, lambda ranked: F.aggregate(ranked, F.slice(ranked, 1, 0), add))
+
+
 def _prepare(spark: SparkSession, templates: Sequence[Template], share: float) -> tuple[Column, list[str]]:
     """The templates' bigram sets as a constant, and bigrams of which every match must have one.
 
@@ -91,7 +191,7 @@ def _prepare(spark: SparkSession, templates: Sequence[Template], share: float) -
     wordings = json.dumps([wording for template in templates for wording in (template.text, template.name)])
     sets = F.transform(
         F.from_json(F.lit(wordings), "array<string>"),
-        lambda text: F.array_distinct(_bigrams(F.regexp_replace(text, _COPYRIGHT_LINE, ""))),
+        lambda text: F.array_distinct(_bigrams(_words(F.regexp_replace(text, _COPYRIGHT_LINE, "")))),
     )
     [sets] = spark.range(1, numPartitions=1).select(sets).first()
     prepared, probes = [], set()
@@ -104,14 +204,19 @@ def _prepare(spark: SparkSession, templates: Sequence[Template], share: float) -
     return F.from_json(F.lit(json.dumps(prepared)), schema), sorted(probes)
 
 
-def _bigrams(text: Column) -> Column:
-    """Each two adjacent words of a normalised text."""
+def _words(text: Column) -> Column:
+    """The words of a normalised text."""
     lowered = F.lower(text)
     for variant, spelling in _SPELLINGS.items():
         lowered = F.replace(lowered, F.lit(variant), F.lit(spelling))
+    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]++"), 0)
+
+
+def _bigrams(words: Column) -> Column:
+    """Each two adjacent words."""
 
     def pair_up(words: Column) -> Column:
         later_words = F.slice(words, 2, F.size(words))
         return F.transform(later_words, lambda word, place: F.concat(words[place], F.lit(" "), word))
 
-    return with_value(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]++"), 0), pair_up)
+    return with_value(words, pair_up)

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import textwrap
 
 from sellerlake.llm.licence_templates import TEMPLATES, Template
@@ -50,6 +51,30 @@ def test_related_licences_are_not_taken_for_each_other(spark):
     assert_rows(listed, enumerate(cases.values()))
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_a_long_text(spark):
+    def header(licence, margin, gap):
+        clauses = re.split(r" (?=[123]\. |THIS SOFTWARE IS|THE SOFTWARE IS|The above)", full_text(licence))
+        return textwrap.indent(gap.join(map(textwrap.fill, clauses)), margin, lambda line: True)
+
+    cases = {
+        f"{prose(1, 400)}\n{header(licence, margin, gap)}\n{prose(2, 1500)}": licence
+        for licence in ("BSD-2-Clause", "BSD-3-Clause", "MIT")
+        for margin in ("", "# ", " * ")
+        for gap in ("\n\n", "\n")
+    }
+    cases[f"{prose(3, 400)}. {full_text('BSD-3-Clause')} More {prose(4, 400)}"] = "BSD-3-Clause"
+    found = find_licences(documents(spark, enumerate(cases)))
+    listed = found.selectExpr("doc_id", "array_join(array_distinct(matches.licence), ',')", "get(matches, 0).dice")
+    assert_rows(listed, [(doc_id, licence, 1.0) for doc_id, licence in enumerate(cases.values())])
+
+
+def test_a_run_of_lines_outranks_notices_and_hides_no_neighbour(spark):
+    two, three = (textwrap.fill(full_text(licence)) for licence in ("BSD-2-Clause", "BSD-3-Clause"))
+    text = "All rights reserved.\n" * 500 + f"{two}\n{prose(1, 400)}\n{three}\nReleased under the MIT License."
+    [row] = find_licences(documents(spark, [(1, text)])).selectExpr("array_distinct(matches.licence)").collect()
+    assert row[0] == ["BSD-3-Clause", "BSD-2-Clause", "MIT", "LicenseRef-All-Rights-Reserved"]
+
+
 def test_pruning_changes_no_result(spark):
     dice = random.Random(1)
 
