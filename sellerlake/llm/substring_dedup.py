@@ -6,13 +6,14 @@ that a document shares with one source are chained, and the chains aligned word
 
 A seed's first place may hold only a scrap of the passage. So wherever shared seeds run on for a
 passage's length and no alignment covers them, every window of that length becomes a seed too.
+It is looked for wherever the same seeds run on, even in text that is itself cut.
 """
 
 from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,10 +29,10 @@ from sellerlake.operators.joins import Lookup
 from sellerlake.operators.rows import stack
 from sellerlake.storage import checkpoint, write_through
 
-_SHARED, _SEEN_BEFORE = 1, 2
 _MATCH = "<3i"
 _PASSAGE = "source_id long, start int, end int, source_start int, source_end int, matches int"
-_SEEDS = "doc_id long, text_hash long, places array<int>, seeds array<long>"
+_SEEDS = "doc_id long, text_hash long, n_words int, places array<int>, seeds array<long>"
+_WINDOWS = "doc_id long, places array<int>, seeds array<long>, is_open array<boolean>"
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,15 @@ class Seeding:
         places = picks[np.diff(picks, prepend=-1) > 0]
         return places.astype(np.int32), hashes[places]
 
+    def stretches(self, places: Iterable[int]) -> list[tuple[int, int]]:
+        """The words, from start to end, where seeds at ``places`` run on far enough to hide a passage."""
+        slack = self.spacing - 1
+        return [
+            (max(first - slack, 0), last + slack + self.seed_words)
+            for first, last in _clusters(np.array(sorted(places)), self.spacing)
+            if last - first >= self.passage_words - self.seed_words - 2 * slack
+        ]
+
 
 def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier document has too."""
@@ -70,8 +80,9 @@ def find_passages(documents: DataFrame, seeding: Seeding = Seeding()) -> DataFra
 
     Returns ``doc_id``, ``source_id``, the 0-based words ``start`` to ``end`` and ``source_start``
     to ``source_end`` (ends exclusive), and the number of equal words in ``matches``. Words are
-    split at ASCII white space, with A-Z lower-cased. Outside the passages, no two documents share
-    ``passage_words`` words in a row. Repeats within one document are left alone.
+    split at ASCII white space, with A-Z lower-cased. The passages cover every run of
+    ``passage_words`` words that a document with a lesser id has too, even if it is cut there.
+    They may overlap. Repeats within one document are left alone.
 
     Texts of any length are searched whole, and those shorter than a passage have none. Rows whose
     id is null or stands for several texts are not compared. A row that is repeated counts once.
@@ -83,7 +94,8 @@ def find_passages(documents: DataFrame, seeding: Seeding = Seeding()) -> DataFra
         anchors = write_through(anchors.select("source_id", "doc_id", "at.x", "at.y"), f"{folder}/anchors")
         chained = write_through(_chain(anchors.where("doc_id != source_id"), seeding), f"{folder}/chains")
         aligned = write_through(_align(texts, chained, seeding), f"{folder}/aligned")
-        stretches = _open_stretches(anchors, aligned, seeding)
+        opened = write_through(_open_stretches(seeds, anchors, aligned, seeding), f"{folder}/open")
+        stretches = _stretches_alike(anchors, opened, seeding)
         windows = write_through(_windows(texts, stretches, seeding), f"{folder}/windows")
         return checkpoint(aligned.unionByName(_equal_windows(windows, seeding)))
 
@@ -119,14 +131,17 @@ def _seeds(texts: DataFrame, seeding: Seeding) -> DataFrame:
         for doc_id, text_hash, text in rows:
             words = word_hashes(text)
             places, seeds = seeding.minimizers(words) if len(words) >= seeding.passage_words else ([], [])
-            yield doc_id, text_hash, places, seeds
+            yield doc_id, text_hash, len(words), places, seeds
 
     return map_rows(texts.select(*corpus.ROW_KEY, F.col("text").cast("binary")), sample, _SEEDS)
 
 
-def _to_first(seeds: DataFrame) -> DataFrame:
-    """Each place ``x`` of a seed that several documents hold, with its first place ``y`` in ``source_id``."""
-    places = seeds.select("doc_id", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "x"))
+def _to_first(seeds: DataFrame, *marks: str) -> DataFrame:
+    """Each place ``x`` of a seed that several documents hold, with its first place ``y`` in ``source_id``.
+
+    ``marks`` name further arrays with a value for each place, which is passed on.
+    """
+    places = seeds.select("doc_id", F.inline(F.arrays_zip("seeds", "places", *marks)).alias("seed", "x", *marks))
     firsts = (
         places.groupBy("seed")
         .agg(
@@ -137,7 +152,7 @@ def _to_first(seeds: DataFrame) -> DataFrame:
         .where("first.doc_id != last")
         .selectExpr("seed", "first.doc_id AS source_id", "first.x AS y", "group_size")
     )
-    return corpus.with_group(places, firsts, "seed").select("source_id", "doc_id", "x", "y")
+    return corpus.with_group(places, firsts, "seed").select("source_id", "doc_id", "x", "y", *marks)
 
 
 def _chain(anchors: DataFrame, seeding: Seeding) -> DataFrame:
@@ -167,58 +182,83 @@ def _align(texts: DataFrame, chained: DataFrame, seeding: Seeding) -> DataFrame:
     return map_rows(corpus.beside_sources(texts, chained), run, f"doc_id long, {_PASSAGE}")
 
 
-def _open_stretches(anchors: DataFrame, aligned: DataFrame, seeding: Seeding) -> DataFrame:
-    """Where uncut shared seeds, not all first seen there, run on far enough to hide a passage."""
-    is_later = F.zip_with("x", "y", lambda x, y: F.when((x != y) | (F.col("doc_id") != F.col("source_id")), x))
+def _clusters(places: np.ndarray, gap: int) -> Iterator[tuple[int, int]]:
+    """The first and last of each series of sorted ``places`` that lie at most ``gap`` apart."""
+    breaks = np.flatnonzero(np.diff(places) > gap)
+    return zip(places[:1].tolist() + places[breaks + 1].tolist(), places[breaks].tolist() + places[-1:].tolist())
+
+
+def _open_stretches(seeds: DataFrame, anchors: DataFrame, aligned: DataFrame, seeding: Seeding) -> DataFrame:
+    """Where windows with an uncut word may repeat an earlier document, and the first places of the seeds there."""
+    length = seeding.passage_words
     parts = [
-        anchors.select("doc_id", F.col("x").alias("shared"), F.array_compact(is_later).alias("later")),
-        aligned.select("doc_id", F.array(F.array("start", "end")).alias("cuts")),
+        anchors.where("doc_id != source_id").select("doc_id", F.struct("source_id", "x", "y").alias("shared")),
+        aligned.select("doc_id", F.array("start", "end").alias("cuts")),
+        seeds.select("doc_id", "n_words"),
     ]
-    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("shared", "later", "cuts"))
+    lists = (F.collect_list(name).alias(name) for name in ("shared", "cuts"))
 
     def locate(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, shared, later, cuts in rows:
-            marks = np.zeros(max(shared) + 1, np.int8)
-            marks[shared], marks[later] = _SHARED, _SEEN_BEFORE
+        for doc_id, shared, cuts, n_words in rows:
+            firsts = {x: (each["source_id"], y) for each in shared for x, y in zip(each["x"], each["y"])}
+            is_uncut, is_open, opened = np.ones(n_words, bool), np.zeros(n_words, bool), []
             for start, end in cuts:
-                marks[start:end] = 0
-            places, slack = np.flatnonzero(marks), seeding.spacing - 1
-            firsts = places[np.diff(places, prepend=-np.inf) > seeding.spacing]
-            lasts = places[np.diff(places, append=np.inf) > seeding.spacing]
-            shortest = seeding.passage_words - seeding.seed_words - 2 * slack
-            stretches = [
-                (max(first - slack, 0), last + slack + seeding.seed_words)
-                for first, last in zip(firsts.tolist(), lasts.tolist())
-                if last - first >= shortest and _SEEN_BEFORE in marks[first : last + 1]
-            ]
-            if stretches:
-                yield doc_id, stretches
+                is_uncut[start:end] = False
+            for least, most in seeding.stretches(firsts):
+                for first, last in _clusters(least + np.flatnonzero(is_uncut[least:most]), length):
+                    start, end = max(first - length + 1, least), min(last + length, most, n_words)
+                    if end - start >= length:
+                        opened.append((start, end))
+                        is_open[start:end] = True
+            if opened:
+                yield doc_id, opened, list({first for x, first in firsts.items() if is_open[x]})
+
+    documents = stack(parts).groupBy("doc_id").agg(*lists, F.max("n_words").alias("n_words"))
+    schema = "doc_id long, opened array<array<int>>, firsts array<struct<source_id: long, y: int>>"
+    return map_rows(documents.where(F.size(F.flatten("shared.x")) > 1), locate, schema)
+
+
+def _stretches_alike(anchors: DataFrame, opened: DataFrame, seeding: Seeding) -> DataFrame:
+    """The ``stretches``, cut or not, where the seeds of any open one run on, beside those ``opened`` there."""
+    wanted = Lookup(opened.select(F.inline("firsts")).distinct(), ["source_id", "y"])
+    places = anchors.select("doc_id", "source_id", F.inline(F.arrays_zip("x", "y")))
+    parts = [wanted.join(places, "left_semi").select("doc_id", "x"), opened.select("doc_id", "opened")]
+    lists = F.collect_list("x").alias("places"), F.flatten(F.collect_list("opened")).alias("opened")
+
+    def locate(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, held, own in rows:
+            if stretches := seeding.stretches(held):
+                yield doc_id, stretches, own
 
-    documents = stack(parts).groupBy("doc_id").agg(*lists).where((F.size("later") > 0) & (F.size("shared") > 1))
-    return map_rows(documents, locate, "doc_id long, stretches array<array<int>>")
+    documents = stack(parts).groupBy("doc_id").agg(*lists).where(F.size("places") > 1)
+    return map_rows(documents, locate, "doc_id long, stretches array<array<int>>, opened array<array<int>>")
 
 
 def _windows(texts: DataFrame, stretches: DataFrame, seeding: Seeding) -> DataFrame:
-    """As seeds, all windows of a passage's length in the stretches."""
+    """As seeds, all windows of a passage's length in the stretches. One that is not open is only a source."""
 
     def sample(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text_hash, text, own in rows:
+        for doc_id, text, own, opened in rows:
             words = word_hashes(text)
+            is_open = np.zeros(len(words), bool)
+            for start, end in opened:
+                is_open[start : end - seeding.passage_words + 1] = True
             for start, end in own:
                 seeds = run_hashes(words[start:end], seeding.passage_words)
-                yield doc_id, text_hash, list(range(start, start + len(seeds))), seeds
+                places = np.arange(start, start + len(seeds), dtype=np.int32)
+                yield doc_id, places, seeds, is_open[places].tolist()
 
     rows = Lookup(stretches, ["doc_id"]).join(texts)
-    return map_rows(rows.select(*corpus.ROW_KEY, F.col("text").cast("binary"), "stretches"), sample, _SEEDS)
+    return map_rows(rows.select("doc_id", F.col("text").cast("binary"), "stretches", "opened"), sample, _WINDOWS)
 
 
 def _equal_windows(windows: DataFrame, seeding: Seeding) -> DataFrame:
-    """Passages from whole windows that match. Consecutive windows with one source merge."""
+    """Passages from open windows that match whole. Consecutive windows with one source merge."""
     in_order = Window.partitionBy("doc_id", "source_id").orderBy("x")
     length = seeding.passage_words
     return (
-        _to_first(windows)
-        .where("doc_id != source_id")
+        _to_first(windows, "is_open")
+        .where("is_open AND doc_id != source_id")
         .withColumn("run", F.col("x") - F.dense_rank().over(in_order))
         .groupBy("doc_id", "source_id", "run")
         .agg(

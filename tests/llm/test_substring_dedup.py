@@ -51,6 +51,28 @@ def test_scraps_in_earlier_documents_do_not_hide_a_passage(spark):
     assert rows_of(find_passages(documents(spark, rows)), "doc_id", "source_id", "start", "end") == [(101, 100, 10, 80)]
 
 
+def test_a_passage_that_is_cut_still_serves_as_a_source(spark, any_scale):
+    words = prose(1, 90).split()
+    parts = {1: words[:60], 2: words, 3: words[12:63]}
+    table = documents(spark, [(n, f"{prose(10 + n, 10)} {' '.join(part)}") for n, part in parts.items()])
+    assert rows_of(find_passages(table), "doc_id", "source_id", "start", "end") == [(2, 1, 10, 70), (3, 2, 10, 61)]
+
+
+def test_every_run_that_an_earlier_document_has_is_cut_whole(spark):
+    dice, rows = random.Random(1), []
+    for doc_id in range(400):
+        words, start = prose(1000 + doc_id % 40, 220).split(), dice.randrange(150)
+        rows.append((doc_id, f"{prose(doc_id, doc_id % 7)} {' '.join(words[start : start + dice.randint(40, 110)])}"))
+    passages = rows_of(find_passages(documents(spark, rows)), "doc_id", "start", "end")
+    first, repeated = {}, set()
+    for doc_id, text in rows:
+        words = text.split()
+        for start in range(len(words) - 49):
+            if first.setdefault(tuple(words[start : start + 50]), doc_id) != doc_id:
+                repeated.update((doc_id, place) for place in range(start, start + 50))
+    assert {(doc_id, place) for doc_id, start, end in passages for place in range(start, end)} == repeated
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (1000, edited(LONG_TEXT, 30_000)), (1, prose(905, 60)), (2, prose(906, 70)), (3, prose(908, 70))]
     table = documents(spark, rows)
