@@ -3,6 +3,10 @@
 The grammar weighs each clause by its form: who is addressed, and whether the words are denied or
 only reported. The lexicon weighs the insult or threat in it. A document's score is the logistic
 function of the sum over its clauses.
+
+Insults aimed at nobody count by how dense they are: in full within 100 words, and in a longer passage
+divided by the root of its length in hundreds of words. A document takes the passage, of any length,
+in which they count most, so clean text around a passage never lowers the score.
 """
 
 from __future__ import annotations
@@ -39,7 +43,7 @@ DEFAULT_LEXICON = dict.fromkeys(KNOWN_INSULTS, 1.3) | dict.fromkeys(HARM_VERBS,
 _DOCUMENTS_AT_ONCE = 200
 _CLEAN_LOG_ODDS = -3.0
 # Beyond this length, insults aimed at nobody count by how dense they are.
-_SHORT_TEXT_WORDS = 100
+_SHORT_PASSAGE_WORDS = 100
 _WEIGHTS = (0.0, 1.0, 1.7, 2.5, 3.5, 4.5, 6.0, 8.0)
 # What a new term must add to the log-likelihood, and what moving a weight costs per squared unit.
 _NEW_TERM_COST = 4.0
@@ -60,6 +64,7 @@ def score_toxicity(documents: DataFrame, lexicon: Mapping[str, float] = DEFAULT_
     A clause has ``start`` and ``end`` in code points, and its ``weight``. A text without any, such
     as a null or empty one, scores 0.047. Null and repeated ids keep their rows, and a text of any
     length is read whole. A word that ``lexicon`` weighs 0 is harmless, whatever stem it begins with.
+    Insults aimed at nobody count in the passage where they are worst, and are listed with weight 0 elsewhere.
     """
     shared = documents.sparkSession.sparkContext.broadcast((clause_grammar(), dict(lexicon)))
 
@@ -68,7 +73,7 @@ def score_toxicity(documents: DataFrame, lexicon: Mapping[str, float] = DEFAULT_
         matcher = ClauseMatcher(grammar, weights, (word for word, weight in weights.items() if not weight))
         for doc_id, text, text_hash in rows:
             clauses: Counter = Counter()
-            for span, term, strength in _evidence(matcher, text):
+            for span, term, strength in _evidence(matcher, text, weights):
                 clauses[span] += weights.get(term, 0.0) * strength
             chance = 1 / (1 + math.exp(-_CLEAN_LOG_ODDS - clauses.total()))
             yield doc_id, text_hash, chance, [(*span, weight) for span, weight in clauses.items()]
@@ -97,9 +102,11 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, sample_size: int = TRAI
     def measure(rows: Iterator[tuple]) -> Iterator[tuple]:
         matcher = ClauseMatcher(grammar.value, terms, harmless)
         numbers = {term: number for number, term in enumerate(terms)}
+        # No weights are known yet, so the worst passage is the one in which the terms stand densest.
+        alike = dict.fromkeys(terms, 1.0)
         for doc_id, label, text in rows:
             strengths: Counter = Counter()
-            for _, term, strength in _evidence(matcher, text):
+            for _, term, strength in _evidence(matcher, text, alike):
                 strengths[numbers[term]] += strength
             yield from ((doc_id, label, *entry) for entry in strengths.items())
 
@@ -114,12 +121,35 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, sample_size: int = TRAI
     return lexicon | {word: 0.0 for word in harmless if lexicon.keys() & spellings(word)}
 
 
-def _evidence(matcher: ClauseMatcher, text: str) -> Iterator[tuple[tuple[int, int], str, float]]:
+def _evidence(
+    matcher: ClauseMatcher, text: str, weights: Mapping[str, float]
+) -> Iterator[tuple[tuple[int, int], str, float]]:
     """Each match's clause, term, and the factor by which the term's weight counts."""
     matches = list(matcher.matches(text))
-    dilution = math.sqrt(max(len(text.split()) / _SHORT_TEXT_WORDS, 1)) if matches else 1
-    for span, terms, kind, weight in matches:
-        yield from ((span, term, weight / dilution if kind == ABUSE else weight) for term in terms)
+    loose: Counter = Counter()
+    for _, place, terms, kind, weight in matches:
+        if kind == ABUSE:
+            loose[place] += weight * sum(weights.get(term, 0.0) for term in terms)
+    first, last = _worst_passage(np.array(list(loose)), np.array(list(loose.values()))) if loose else (0, 0)
+    share = 1 / float(_dilution(last - first + 1))
+    for span, place, terms, kind, weight in matches:
+        strength = weight * share * (first <= place <= last) if kind == ABUSE else weight
+        yield from ((span, term, strength) for term in terms)
+
+
+def _worst_passage(places: np.ndarray, weights: np.ndarray) -> tuple[int, int]:
+    """The first and last of the rising ``places`` between which the diluted sum of ``weights`` is greatest."""
+    sums, worst = np.concatenate([[0], np.cumsum(weights)]), (-math.inf, 0, 0)
+    for number, first in enumerate(places.tolist()):
+        scores = (sums[number + 1 :] - sums[number]) / _dilution(places[number:] - first + 1)
+        best = scores.argmax()
+        if scores[best] > worst[0]:
+            worst = scores[best], first, int(places[number + best])
+    return worst[1:]
+
+
+def _dilution(words: np.ndarray | int) -> np.ndarray:
+    return np.sqrt(np.maximum(words / _SHORT_PASSAGE_WORDS, 1))
 
 
 def _term_counts(sample: DataFrame) -> DataFrame:

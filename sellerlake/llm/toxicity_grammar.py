@@ -99,19 +99,24 @@ class ClauseMatcher:
             self.spotter.add_word(re.split("['*]", term)[0])
         self.spotter.make_automaton()
 
-    def matches(self, text: str) -> Iterator[tuple[tuple[int, int], list[str], int, float]]:
-        """For each match: its clause's span, its terms, ``ABUSE`` or ``ATTACK``, and its weight."""
+    def matches(self, text: str) -> Iterator[tuple[tuple[int, int], int, list[str], int, float]]:
+        """For each match: its clause's span, its word's number, its terms, ``ABUSE`` or ``ATTACK``, and its weight."""
         if not self._has_term(text):
             return
+        first_word = counted = 0
         for clause in _CLAUSE.finditer(text):
-            state, last_terms = 0, []
-            for word in tokens(clause[0]) if self._has_term(clause[0]) else ():
+            if not self._has_term(clause[0]):
+                continue
+            begin = clause.end() - len(clause[0].lstrip())
+            first_word, counted = first_word + len(text[counted : begin + 1].split()) - 1, begin
+            state, last_terms, parts = 0, [], enumerate(clause[0].split(), first_word)
+            for place, word in ((place, word) for place, part in parts for word in tokens(part)):
                 symbol = self.symbols.get(word, WORD)
                 if word not in self.symbols and (terms := [term for term in spellings(word) if term in self.terms]):
                     symbol, last_terms = HARM if word in HARM_VERBS else INSULT, terms
                 state, written, weight = self.grammar[state][symbol]
                 if written in (ABUSE, ATTACK):
-                    yield clause.span(), last_terms, written, weight
+                    yield clause.span(), place, last_terms, written, weight
 
     def _has_term(self, text: str) -> bool:
         return next(self.spotter.iter(text.lower()), None) is not None

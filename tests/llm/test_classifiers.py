@@ -38,6 +38,19 @@ def test_clauses_count_by_their_form(spark):
     assert rows_of(scored.where("doc_id = 4").selectExpr("inline(clauses)"), "start", "end") == [(14, 34)]
 
 
+def test_clean_text_does_not_dilute_an_abusive_passage(spark):
+    # Made-up abuse: a short paragraph, a longer passage, and the same insults far apart in one clause.
+    short = "What a stupid plan. Only a moron likes such trash."
+    longer = f" {prose(1, 60)} ".join(["idiot"] * 6)
+    scattered = f" {prose(2, 5000)} ".join(["stupid", "moron", "trash"])
+    buried = [f"{LONG_TEXT}\n\n{text}\n\n{prose(3, 9000)} trash" for text in (short, longer)]
+    texts = [short, longer, *buried, scattered]
+    scored = toxicity.score_toxicity(documents(spark, enumerate(texts)))
+    scores = [score for _, score in rows_of(scored, "doc_id", "score")]
+    assert scores[2:4] == pytest.approx(scores[:2])
+    assert rows_of(toxicity.drop_toxic(documents(spark, enumerate(texts))), "doc_id") == [(4,)]
+
+
 def test_insults_are_learned_but_never_from_held_out_labels(spark):
     def text(doc_id):
         stem = "wexq" if is_held_out(doc_id) else "qwyx"
