@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, MapType, StringType, StructType
 
 from sellerlake.functions.dates import epoch_seconds
 from sellerlake.functions.quoting import quote_name
@@ -123,6 +123,8 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
         content = F.octet_length(value)
     elif isinstance(kind, StructType):
         content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, IntegerType):
+        content = F.array_size(value).cast("long") * 8
     elif isinstance(kind, ArrayType):
         content = F.aggregate(value, F.expr("0L"), lambda total, item: total + _value_bytes(item, kind.elementType))
     elif isinstance(kind, MapType):

@@ -15,7 +15,7 @@ from sellerlake.functions.quoting import quote_name, quote_text
 from sellerlake.operators.joins import Lookup
 from sellerlake.operators.rows import INPUT_ORDER, first_per_group, stack
 from sellerlake.reports.lazada import ORDER_REPORTS
-from sellerlake.session import run_concurrently
+from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
 from sellerlake.sources.csv_text import csv_records, header_fields, named_fields
 from sellerlake.sources.export_folder import ExportFolder
 from sellerlake.sources.landing import CELLS, SCHEMAS, Landing
@@ -78,14 +78,14 @@ def ingest_exports(
     files = files if periods is None else files.where(is_period(periods))
     files = checkpoint(_unseen(files, landing, LEDGER, "upload_id", among=F.lit(True)))
     is_open, kind = F.col("status").isNull(), F.col("kind")
-    with scratch_folder(spark, "ingest") as folder:
+    with scratch_folder(spark, "ingest") as folder, session_defaults(spark, WIDE_ROWS):
         read = Lookup(files.select("uri", "kind"), ["uri"]).join(exports.contents(files.where(is_open)))
         read = write_through(read.withColumn("content_hash", F.sha2("content", 256)), f"{folder}/files", "kind")
         files = checkpoint(_compared(files.join(read.select("uri", "content_hash"), "uri", "left"), landing))
         fresh = files.where(is_open).select("uri", "file_name", "upload_id", "account_id", "exported_at")
         fresh = Lookup(fresh, ["uri"]).join(read).drop("uri", "content_hash")
         append = partial(_append, landing=landing, is_own=_own_rows(files))
-        workbooks = decode_workbooks(fresh.where(kind == "workbook"), partial(write_through, folder=f"{folder}/sheets"))
+        workbooks = decode_workbooks(fresh.where(kind == "workbook"), partial(_store_sheets, folder=f"{folder}/sheets"))
         texts = fresh.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
         columns, cells = _undeclared(workbooks.rows, texts.where(kind == "orders"))
@@ -142,6 +142,11 @@ def _compared(files: DataFrame, landing: Landing) -> DataFrame:
     return owned.withColumn("status", status).select(*files.columns)
 
 
+def _store_sheets(decoded: DataFrame, folder: str) -> DataFrame:
+    """Keep decoded rows in ``folder``. Only worksheet reports land with the types of their cells."""
+    return write_through(decoded.withColumn("cell_types", F.when(is_report(LAYOUTS), F.col("cell_types"))), folder)
+
+
 def _outcomes(files: DataFrame, unreadable: DataFrame, undeclared_columns: DataFrame) -> DataFrame:
     # A second copy of a broken workbook is just as unreadable, and must not claim its name.
     hoped = F.coalesce("status", F.lit("landed"))
@@ -167,7 +172,7 @@ def _undeclared(sheet_rows: DataFrame, csv_orders: DataFrame) -> tuple[DataFrame
     for table in ("shopee_order_lines", "lazada_order_units"):
         in_sheet, layouts = partial(undeclared_headers, table=table), ROW_EXPORTS[table]
         headers.append(header_rows(sheet_rows, layouts).select("file_name", in_sheet(F.col("cells")).alias("header")))
-        rows.append(data_rows(sheet_rows, layouts, in_sheet))
+        rows.append(data_rows(sheet_rows, layouts, in_sheet, lambda header: F.size(header) > 0))
     cells = (
         stack(part.select(*INPUT_ORDER, "cells", F.inline("header")) for part in rows)
         .withColumn("value", F.get("cells", "place"))
@@ -223,12 +228,15 @@ def _unseen(rows: DataFrame, landing: Landing, table: str, key: str, among: Colu
 
 
 def _append(rows: DataFrame, table: str, landing: Landing, is_own: Mapping[str, Column]) -> None:
-    """Land new rows sorted by file name, so that a load of one report skips the others' row groups."""
+    """Land new rows sorted by file name, so that a load of one report skips the others' row groups.
+
+    The wide rows of a report with its own table were dealt by file for parsing, and land as they come.
+    """
     columns = StructType.fromDDL(SCHEMAS[table]).names
     if has_unfinished_write(landing.spark, landing.location(table)):
         rows.select(*columns).limit(0).write.mode("append").parquet(landing.location(table))
     order = [name for name in INPUT_ORDER if name in columns]
     key = "upload_id" if "upload_id" in columns else "file_name"
-    unseen = _unseen(rows, landing, table, key, among=is_own[key])
-    clustered = unseen.select(*columns).hint("rebalance", "file_name").sortWithinPartitions(*order)
+    unseen = _unseen(rows, landing, table, key, among=is_own[key]).select(*columns)
+    clustered = unseen if table in CELLS else unseen.hint("rebalance", "file_name").sortWithinPartitions(*order)
     clustered.write.mode("append").parquet(landing.location(table))

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sellerlake.functions.arrays import with_value
 from sellerlake.functions.text import header_key
 from sellerlake.sources.landing import CELLS
 
@@ -62,11 +63,12 @@ def loaded_headers(table: str) -> list[str]:
 
 def undeclared_headers(header_cells: Column, table: str) -> Column:
     """A file's columns that are neither loaded nor dropped, as ``(place, header, is_personal)``."""
-    known = F.transform(F.lit([*loaded_headers(table), *DROPPED_HEADERS[table]]), header_key)
+    keys = F.transform(F.lit([*loaded_headers(table), *DROPPED_HEADERS[table]]), header_key)
 
-    def describe(header: Column, place: Column) -> Column:
+    def describe(header: Column, place: Column, known: Column) -> Column:
         is_unknown = (F.trim(header) != "") & ~F.array_contains(known, header_key(header))
         is_personal = header_key(header).rlike(_PERSONAL).alias("is_personal")
         return F.when(is_unknown, F.struct(place.alias("place"), header.alias("header"), is_personal))
 
-    return F.array_compact(F.transform(header_cells, describe))
+    described = with_value(keys, lambda known: F.transform(header_cells, lambda it, place: describe(it, place, known)))
+    return F.array_compact(described)

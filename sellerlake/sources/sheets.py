@@ -88,12 +88,15 @@ def header_rows(sheet_rows: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
 
 
 def data_rows(
-    sheet_rows: DataFrame, layouts: Mapping[str, Layout], read_header: Callable[[Column], Column]
+    sheet_rows: DataFrame,
+    layouts: Mapping[str, Layout],
+    read_header: Callable[[Column], Column],
+    is_wanted: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Data rows with their file's ``report``, ``period``, ``banner``, ``blank`` and ``header``.
 
     ``read_header`` turns a file's header cells into ``header``, once per file. A file without its
-    header row has no data rows.
+    header row has no data rows, nor has one whose ``header`` fails ``is_wanted``.
     """
     is_header = _by_layout(layouts, Layout.is_header)
     blanks = [
@@ -114,7 +117,8 @@ def data_rows(
         )
         .withColumn("blank", F.coalesce(*blanks, F.lit("")))
     )
-    return Lookup(sheets, SHEET_KEY).join(sheet_rows.where(_by_layout(layouts, Layout.is_data)))
+    wanted = Lookup(sheets.where(is_wanted(F.col("header"))) if is_wanted else sheets, SHEET_KEY)
+    return wanted.join(sheet_rows.where(_by_layout(layouts, Layout.is_data)))
 
 
 def named_cells(

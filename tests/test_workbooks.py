@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sellerlake.plans import duckdb_sql, workbooks
+from sellerlake.sources import excel
 from sellerlake.sources.excel import decode_workbooks
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.workbooks import RawCell, workbook
@@ -79,6 +80,47 @@ def test_no_damage_to_a_file_raises():
         assert row["error"] or row["cells"] == ["a", "1", "2024-09-05"]
 
 
+def decode_all(content):
+    batches = decode_workbooks([pa.record_batch({"file_name": ["a"], "content": [content]})])
+    return [row for batch in batches for row in batch.to_pylist()]
+
+
+def inline(text):
+    return RawCell('t="inlineStr"', f'<is><t xml:space="preserve">{text}</t></is>')
+
+
+def test_a_large_plain_sheet_is_decoded_in_blocks_to_the_same_rows(monkeypatch):
+    forms = [None, "", "Trà xanh", "_x005F_x000D_", SEP_5, RawCell('s="1"', ""), RawCell('t="b"', "<v>1</v>")]
+    forms += [RawCell(f's="{style}"', "<v>45540.5</v>") for style in range(5)]
+    forms += [RawCell('t="str"', "<v>_x000D_ &lt;</v>"), RawCell('s="1" t="n"', "<v>1e30</v>")]
+    forms += map(inline, ["", " 007\t\n", "a &amp;amp; &#233;", "line_x000D_", "茶 r=\"A1\""])
+    dice = random.Random(5)
+    content = workbook({"Sheet": {row: dice.choices(forms, k=dice.randrange(30)) for row in range(0, 900, 3)}})
+    monkeypatch.setattr(excel, "XML_BLOCK_BYTES", 5000)
+    with monkeypatch.context() as patch:
+        patch.setattr(excel, "SMALL_SHEET_BYTES", len(content))
+        cell_by_cell = decode_all(content)
+    monkeypatch.delattr(excel._Xlsx, "_cells")
+    assert len(cell_by_cell) > 250 and decode_all(content) == cell_by_cell
+
+
+@pytest.mark.parametrize(
+    ("cell", "cells"),
+    [
+        (RawCell('t="inlineStr"', RICH_TEXT), ["a & b"]),
+        (RawCell('t="str"', "<f>A2</f><v>N/A</v>"), ["N/A"]),
+        (inline("a\r\nb"), ["a\nb"]),
+        (inline("&unknown;"), None),
+        (RawCell('t="s"', "<v>99999</v>"), None),
+        (RawCell('s="0"', "<v>"), None),
+    ],
+)
+def test_a_large_sheet_with_a_late_odd_cell_is_read_whole_or_not_at_all(monkeypatch, cell, cells):
+    monkeypatch.setattr(excel, "XML_BLOCK_BYTES", 5000)
+    rows = decode_all(workbook({"Sheet": dict.fromkeys(range(1000), ["a"]) | {1000: [cell]}}))
+    assert [row["cells"] for row in rows] == ([["a"]] * 1000 + [cells] if cells else [None])
+
+
 def test_cell_scan_survives_broken_files(spark, landing, warehouse):
     good = workbook({"First ": {2: [" x ", None, 1.5]}, "Second": {0: [None] * 27 + [SEP_5]}})
     landing.file("good.xlsx", good)
