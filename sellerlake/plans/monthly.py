@@ -16,7 +16,7 @@ from sellerlake.operators.rows import small_table, stack
 from sellerlake.plans import dimensions, lazada, shopee, tiktok
 from sellerlake.plans.loader import TABLE_PERIOD, Batch, Load, by_source, delivered_periods, prepare
 from sellerlake.reports.verdicts import MAX_BAD_ROWS
-from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
+from sellerlake.session import WIDE_ROWS, run_concurrently, scanned_bytes, session_defaults
 from sellerlake.sinks.exports import export_periods
 from sellerlake.sinks.warehouse import Periods, Warehouse, in_periods
 from sellerlake.sources.landing import Landing
@@ -44,6 +44,8 @@ MONTHLY_LOADS = (
     dimensions.PRODUCTS,
 )
 MONTHLY_TABLES = tuple(table for load in MONTHLY_LOADS for table in load.tables)
+# JSON takes some forty times the room of landed rows. A load that reads more than this stages gzip files.
+PLAIN_STAGE_BYTES = 256 * 1024
 
 
 def monthly_load_run(
@@ -144,7 +146,10 @@ class _Run:
         """Replace the staged ``periods``. Each verdict has its own folder, so bad rows are found without the good."""
         marked = checked.withColumns({"table": load.target(), "verdict": F.coalesce("reject_reason", F.lit("good"))})
         folder = f"{self.staging}/{load.tables[0]}"
-        staged = export_periods(marked.drop("reject_reason"), folder, replaced=periods, split_by=["table", "verdict"])
+        is_large = scanned_bytes(checked) > PLAIN_STAGE_BYTES
+        staged = export_periods(
+            marked.drop("reject_reason"), folder, replaced=periods, split_by=["table", "verdict"], compressed=is_large
+        )
         reason = F.nullif("verdict", F.lit("good"))
         return staged.where(in_periods(periods)).withColumn("reject_reason", reason).select(*checked.columns)
 

@@ -12,6 +12,9 @@ from sellerlake.operators.rows import small_table
 from sellerlake.sinks.warehouse import Periods, period_folder
 from sellerlake.storage import checkpoint, matching_paths, qualified
 
+# JSON lines repeat every field's name, so even the quickest level shrinks them severalfold.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def export_periods(
     rows: DataFrame,
@@ -19,21 +22,23 @@ def export_periods(
     order: Sequence[Column | str] = (),
     replaced: Periods = (),
     split_by: Sequence[str] = (),
+    compressed: bool = False,
 ) -> DataFrame:
     """Write ``rows`` as JSON lines, null fields kept, and return the whole export as read back.
 
     The periods of ``rows``, and the ``replaced`` ones even without rows, take the place of their
     earlier exports; other periods stay. With ``order``, a period is sorted across its files: they
     are written in parallel and follow each other by name. ``split_by`` names columns of a few plain
-    words, which divide a period into folders.
+    words, which divide a period into folders. ``compressed`` writes gzip files.
     """
     spark, partitions, written = rows.sparkSession, ["period", *split_by], Observation()
+    options = _GZIP if compressed else {}
     if order:
         rows = rows.repartitionByRange("period", *order).sortWithinPartitions(*partitions, *order)
     (
         rows.observe(written, F.collect_set(F.struct(*partitions)).alias("partitions"))
         .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
+        .options(partitionOverwriteMode="dynamic", ignoreNullFields=False, **options)
         .partitionBy(*partitions)
         .json(folder)
     )

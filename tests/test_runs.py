@@ -1,9 +1,11 @@
 """Jobs that span several tables or runs: failures, restarts and merges."""
 
 import datetime as dt
+import gzip
 import shutil
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -136,6 +138,17 @@ def test_rows_staged_by_an_earlier_run_are_not_loaded_again(spark, landing, ware
         assert (warehouse.read("TikTok_Order").count(), warehouse.read("TikTok_Order_Quarantine").count()) == expected
 
 
+def test_a_large_month_is_staged_compressed_and_can_be_replaced(spark, data_dir, warehouse):
+    run = partial(monthly.monthly_load_run, spark, str(data_dir / "sf0.1"), warehouse.folder, ["TikTok_Order"])
+    [(*_, loaded)] = first = rows_of(run([SEPTEMBER]))
+    assert rows_of(run([SEPTEMBER], replace=True)) == first
+
+    parts = list(table_folder(warehouse, "exports").glob("staging/TikTok_Order/*/*/verdict=good/part-*"))
+    text = b"".join(gzip.decompress(part.read_bytes()) for part in parts)
+    assert text.count(b"\n") >= loaded > 0 and b'"cancel_by":null' in text
+    assert sum(part.stat().st_size for part in parts) < len(text) / 5
+
+
 def test_any_load_takes_one_month_and_can_replace_it(spark, landing, warehouse):
     for month in ("Sep", "Oct"):
         landing.export("shopee_order_lines", f"Shopee_Order_{month}2024.xlsx", [{}])
