@@ -14,6 +14,8 @@ from sellerlake.storage import checkpoint, matching_paths, qualified
 
 # JSON lines repeat every field's name, so even the quickest level shrinks them severalfold.
 _GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# A gzip file is read by one task, so it must not grow with the input.
+LINES_PER_GZIP_FILE = 100_000
 
 
 def export_periods(
@@ -32,7 +34,7 @@ def export_periods(
     words, which divide a period into folders. ``compressed`` writes gzip files.
     """
     spark, partitions, written = rows.sparkSession, ["period", *split_by], Observation()
-    options = _GZIP if compressed else {}
+    options = {**_GZIP, "maxRecordsPerFile": LINES_PER_GZIP_FILE} if compressed else {}
     if order:
         rows = rows.repartitionByRange("period", *order).sortWithinPartitions(*partitions, *order)
     (

@@ -19,6 +19,7 @@ from sellerlake.plans.dry_run import LOADS, load_dry_run
 from sellerlake.plans.loader import prepare, quarantine_of
 from sellerlake.plans.new_files import TAKEN_FILES_TABLE, load_new_files, taken_files
 from sellerlake.session import run_concurrently
+from sellerlake.sinks import exports
 from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import Landing
 from sellerlake.staged.jobs import staged_file_load
@@ -274,3 +275,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=storage.SHARED_FOLDER_SETTING):
         storage.shared_folder(session)
+
+
+def test_no_compressed_stage_grows_into_one_long_file(spark, landing, warehouse, monkeypatch):
+    monkeypatch.setattr(monthly, "PLAIN_STAGE_BYTES", 0)
+    monkeypatch.setattr(exports, "LINES_PER_GZIP_FILE", 3)
+    landing.export("tiktok_order_lines", "TikTok_Order_Sep2024.csv", [{}] * 50)
+    outcome = monthly.monthly_load_run(spark, landing.folder, warehouse.folder, ["TikTok_Order"])
+    assert rows_of(outcome, "rows_loaded") == [(50,)]
+    parts = table_folder(warehouse, "exports").glob("staging/TikTok_Order/*/*/*/part-*")
+    lengths = [gzip.decompress(part.read_bytes()).count(b"\n") for part in parts]
+    assert (sum(lengths), max(lengths)) == (50, 3)
