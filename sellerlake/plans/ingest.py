@@ -17,7 +17,7 @@ from sellerlake.operators.rows import INPUT_ORDER, first_per_group, stack
 from sellerlake.reports.lazada import ORDER_REPORTS
 from sellerlake.session import WIDE_ROWS, run_concurrently, session_defaults
 from sellerlake.sources.csv_text import csv_records, header_fields, named_fields
-from sellerlake.sources.export_folder import ExportFolder
+from sellerlake.sources.export_folder import SMALL_FILES, ExportFolder
 from sellerlake.sources.landing import CELLS, SCHEMAS, Landing
 from sellerlake.sources.order_headers import headers_of, loaded_headers, undeclared_headers
 from sellerlake.sources.sheets import LAYOUTS, Layout, data_rows, header_rows, named_cells
@@ -30,6 +30,8 @@ CHAT_DETAILS_SHEET = "Responded Chat Details"
 LEDGER = "ingested_files"
 # A file is held whole by one task, and Spark has no value of 2 GB or more.
 MAX_FILE_BYTES = 1024**3
+# Beyond so many files, a list of their names costs a scan more than it spares.
+MAX_NAMED_FILES = 1000
 # The fates that need nobody's attention.
 SETTLED = ("landed", "unchanged")
 
@@ -76,9 +78,9 @@ def ingest_exports(
     landing, exports = Landing(spark, landing_dir), ExportFolder(spark, export_dir)
     files = _described(exports.listing(), max_file_bytes)
     files = files if periods is None else files.where(is_period(periods))
-    files = checkpoint(_unseen(files, landing, LEDGER, "upload_id", among=F.lit(True)))
     is_open, kind = F.col("status").isNull(), F.col("kind")
-    with scratch_folder(spark, "ingest") as folder, session_defaults(spark, WIDE_ROWS):
+    with scratch_folder(spark, "ingest") as folder, session_defaults(spark, WIDE_ROWS | SMALL_FILES):
+        files = checkpoint(_unseen(files, landing, LEDGER, "upload_id", among=F.lit(True)))
         read = Lookup(files.select("uri", "kind"), ["uri"]).join(exports.contents(files.where(is_open)))
         read = write_through(read.withColumn("content_hash", F.sha2("content", 256)), f"{folder}/files", "kind")
         files = checkpoint(_compared(files.join(read.select("uri", "content_hash"), "uri", "left"), landing))
@@ -211,9 +213,11 @@ def _own_rows(files: DataFrame) -> dict[str, Column]:
     """By name and by id, a filter for the rows of ``files``, which a run that broke off may have landed.
 
     Parquet answers it from statistics and dictionaries, so the rows of earlier files are not read.
-    The lists are no longer than the folder's listing, which the application holds anyway.
+    With very many files it lets every row pass, and the join that follows finds theirs.
     """
-    listed = files.select("file_name", "upload_id").collect()
+    listed = files.select("file_name", "upload_id").take(MAX_NAMED_FILES + 1)
+    if len(listed) > MAX_NAMED_FILES:
+        return dict.fromkeys(("file_name", "upload_id"), F.lit(True))
     values = {
         "file_name": ", ".join(quote_text(row.file_name) for row in listed),
         "upload_id": ", ".join(f"{row.upload_id}L" for row in listed),

@@ -5,13 +5,17 @@ from __future__ import annotations
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerlake.functions.quoting import quote_text
 from sellerlake.operators.rows import small_table
+from sellerlake.session import session_defaults
 from sellerlake.storage import qualified
 
+# Spark counts 4 MB for opening a file, and would give a task only 32 downloads, however small.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
+
 
 class ExportFolder:
     """The files in and below a folder, as they were listed when it was opened.
@@ -21,13 +25,17 @@ class ExportFolder:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        # Left alone, Spark starts a task for every subfolder.
+        tasks = str(2 * spark.sparkContext.defaultParallelism)
+        with session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            self._files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        self._uris = _input_files(self._files)
         self._root = qualified(spark, folder)
 
     def listing(self) -> DataFrame:
         """Each file's ``uri``, its ``path`` below the folder, ``length`` and time ``modified``."""
         below = len(_without_host(self._root))
-        paths = {unquote(_without_host(uri))[below:] for uri in self._files.inputFiles()}
+        paths = {unquote(_without_host(uri))[below:] for uri in self._uris}
         details = self._files.selectExpr(
             "_metadata.file_path AS uri",
             f"substr(path, {len(self._root) + 1}) AS path",
@@ -40,11 +48,24 @@ class ExportFolder:
 
     def contents(self, chosen: DataFrame) -> DataFrame:
         """The ``uri`` and ``content`` of some rows of the listing. No other file is opened."""
-        uris = ", ".join(quote_text(row.uri) for row in chosen.where("length > 0").select("uri").collect())
-        files = self._files.where(f"_metadata.file_path IN ({uris})" if uris else "false")
+        files = self._files.where(self._is_among(chosen.where("length > 0").select("uri")))
         empty = chosen.where("length = 0").select("uri", F.lit(b"").alias("content"))
         return files.select(F.col("_metadata.file_path").alias("uri"), "content").unionByName(empty)
 
+    def _is_among(self, wanted: DataFrame) -> Column:
+        """A filter that prunes the scan. Every task carries it, so it names the other files if they are fewer."""
+        is_most = 2 * wanted.count() > len(self._uris)
+        named = self._files.selectExpr("_metadata.file_path AS uri").subtract(wanted) if is_most else wanted
+        uris = ", ".join(quote_text(row.uri) for row in named.collect())
+        is_named = F.expr(f"_metadata.file_path IN ({uris})" if uris else "false")
+        return ~is_named if is_most else is_named
+
+
+def _input_files(files: DataFrame) -> list[str]:
+    """``files.inputFiles()`` in one call to the JVM instead of one per file. URIs hold no line break."""
+    uris = getattr(files.sparkSession._jvm, "scala.Predef").genericWrapArray(files._jdf.inputFiles()).mkString("\n")
+    return uris.split("\n") if uris else []
+
 
 def _without_host(uri: str) -> str:
     return re.sub(r"\A[^:/]+:(//[^/]*)?", "", uri)

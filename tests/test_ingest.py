@@ -10,6 +10,7 @@ import pytest
 from sellerlake.cli import main
 from sellerlake.plans.ingest import LEDGER, _append, ingest_exports
 from sellerlake.plans.order_files import FILE_NOTES_TABLE, load_order_files
+from sellerlake.sources.export_folder import ExportFolder
 from sellerlake.sources.landing import Landing
 from tests.support.compare import query, rows_of
 from tests.support.workbooks import workbook
@@ -173,3 +174,26 @@ def test_order_files_load_in_one_call(exports, zone, warehouse):
         ("landed", ["Payment platform discount"]),
         ("unreadable", []),
     ]
+
+
+def test_many_small_files_need_few_tasks_and_no_list_of_their_names(spark, exports):
+    for number in range(400):
+        (exports / str(number)).mkdir()
+        (exports / str(number) / "Counts_Sep2024.json").write_text("{}\n")
+    # A checksum file that is made up, and makes any attempt to read the file that is not chosen fail.
+    (exports / "7" / ".Counts_Sep2024.json.crc").write_bytes(b"crc\x00\x00\x00\x02\x00junk")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    folder = ExportFolder(spark, str(exports))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= 2 * context.defaultParallelism
+
+    contents = folder.contents(folder.listing().where("path NOT LIKE '%/7/%'"))
+    assert contents.count() == 399
+    assert contents._jdf.queryExecution().analyzed().toString().count("Counts_Sep2024") == 1
+
+
+def test_a_broken_off_run_of_very_many_files_lands_nothing_twice(exports, zone, ingest, monkeypatch):
+    monkeypatch.setattr("sellerlake.plans.ingest.MAX_NAMED_FILES", 1)
+    test_a_run_that_broke_off_before_its_record_lands_nothing_twice(exports, zone, ingest, monkeypatch)
