@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from sellerlake.functions.file_names import file_stem
 from sellerlake.operators.rows import small_table, stack
-from sellerlake.session import partitions_for
+from sellerlake.sinks.line_files import write_line_files
 from sellerlake.sinks.warehouse import Warehouse
 from sellerlake.sources.landing import Landing
 from sellerlake.staged import loader, records
@@ -93,17 +93,8 @@ def staged_date_repair(spark: SparkSession, landing_dir: str, warehouse_dir: str
     warehouse.overwrite(REPAIRS_TABLE, repaired.select(*columns, "file_name", "account_id", line))
     lines = warehouse.read(REPAIRS_TABLE)
     warehouse.overwrite(REJECTS_TABLE, lines.where(~records.is_usable()).drop("date"))
-    (
-        lines.where(records.is_usable())
-        .withColumn("file", file_stem())
-        .repartitionByRange(partitions_for(lines), "upload_id", "line_no")
-        .sortWithinPartitions("file", "upload_id", "line_no")
-        .select("file", "upload_id", "line")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file", "upload_id")
-        .text(warehouse.export_folder("repaired"))
-    )
+    usable = lines.where(records.is_usable()).withColumn("file", file_stem())
+    write_line_files(usable, warehouse.export_folder("repaired"), ["file", "upload_id"], "line_no")
     return lines.select(*columns)
 
 

@@ -245,3 +245,23 @@ def test_an_unknown_type_fails_only_its_own_table(spark, counts, caplog):
     verdicts = jobs.staged_file_load(spark, counts.folder)
     assert rows_of(verdicts, "table_name", "status") == [("Counts", "loaded"), ("Maps", "failed")]
     assert "unknown type GEOGRAPHY" in caplog.text
+
+
+def test_repaired_uploads_are_published_whole_and_replace_their_earlier_files(spark, warehouse, tmp_path):
+    lines = [f'{{"n": {number}}}' for number in range(5000)]
+    files = [(1, "a/b=100% é_Sep2024.json", "\n".join(lines)), (2, "no month.json", GOOD), (3, "x_Sep2024.json", BAD)]
+    given = spark.createDataFrame(files, "upload_id long, file_name string, content string")
+    given.write.parquet(str(tmp_path / "staged_files.parquet"))
+    export = Path(warehouse.export_folder("repaired").removeprefix("file:"))
+    for upload_id in (3, 4):
+        (export / f"file=x_Sep2024/upload_id={upload_id}").mkdir(parents=True)
+        (export / f"file=x_Sep2024/upload_id={upload_id}/part-00007.txt").write_text("{}\n")
+
+    for _ in range(2):
+        jobs.staged_date_repair(spark, str(tmp_path), warehouse.folder)
+
+    [whole] = export.glob("*/upload_id=1/*")
+    assert whole.read_text().splitlines() == lines
+    expected = [(line, "a/b=100% é_Sep2024", 1) for line in lines]
+    expected += [('{"Date":"2024-09-05","n":1}', None, 2), (BAD, "x_Sep2024", 3), ("{}", "x_Sep2024", 4)]
+    assert_rows(spark.read.text(str(export)), expected)
